@@ -1,0 +1,64 @@
+"""Choosing, by its counted size, where each graph is solved."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+import numpy as np
+import pandas as pd
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rinkledger.operators.tasks import runs_in_tasks
+from rinkledger.storage.workspace import materialize
+
+# A graph of this size takes a few hundred megabytes and a few seconds in one task.
+MAX_TASK_EDGES = 1_000_000
+MAX_STEPS = 10_000
+_CONCURRENT_GRAPHS = 16
+
+
+class NotConverged(RuntimeError):
+    """An iteration ran out of steps before it reached its tolerance."""
+
+
+def solve_by_size(
+    edges: DataFrame,
+    in_task: Callable[[pd.DataFrame], pd.DataFrame],
+    with_joins: Callable[[DataFrame], DataFrame],
+    result: str,
+    max_task_edges: int,
+) -> DataFrame:
+    """Solve every graph in `edges`; `result` is the schema that both solvers return.
+
+    A step of an iterative algorithm costs a shuffle when the graph is spread over the cluster, which
+    is wasted on a small graph. So graphs of at most `max_task_edges` edges go to `in_task`, one task
+    each. Larger ones go to `with_joins`, which never gathers a graph or one node's edges in a task.
+    """
+    edges = materialize(edges)
+    sizes = edges.groupBy("graph").count()
+    large = [row.graph for row in sizes.where(F.col("count") > max_task_edges).collect()]
+
+    def solve_small(key: tuple, graph_edges: pd.DataFrame) -> pd.DataFrame:
+        return in_task(graph_edges).assign(graph=key[0])
+
+    @inheritable_thread_target(edges.sparkSession)
+    def solve_large(graph: int) -> DataFrame:
+        return with_joins(edges.where(F.col("graph") == graph).drop("graph")).withColumn("graph", F.lit(graph))
+
+    small = edges.where(~F.col("graph").isin(large)).groupBy("graph")
+    solved = small.applyInPandas(solve_small, f"graph int, {result}")
+    with ThreadPoolExecutor(_CONCURRENT_GRAPHS) as pool:
+        return reduce(DataFrame.unionByName, pool.map(solve_large, large), solved)
+
+
+@runs_in_tasks
+def number_nodes(edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The nodes in code point order, and the number of each edge's source and target among them."""
+    nodes = sorted({*edges["source"], *edges["target"]})
+    numbers = {node: number for number, node in enumerate(nodes)}
+    source, target = (np.array([numbers[node] for node in edges[end]]) for end in ("source", "target"))
+    return np.array(nodes, dtype=object), source, target
