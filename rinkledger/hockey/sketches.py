@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkledger.functions.shots import has_known_event
+from rinkledger.storage.workspace import materialize
 
 # 2^14 hashes per sketch: exact up to that count, and a standard error of 0.8% beyond.
 _SKETCH_BITS = 14
@@ -21,7 +22,7 @@ def season_cardinalities(shots: DataFrame) -> DataFrame:
     """
     home, away = F.col("homeTeamCode"), F.col("awayTeamCode")
 
-    def sketch(*identity):
+    def sketch(*identity: Column | str) -> Column:
         return F.theta_sketch_agg(F.xxhash64(*identity), _SKETCH_BITS)
 
     sketches = {
@@ -32,7 +33,7 @@ def season_cardinalities(shots: DataFrame) -> DataFrame:
     }
     merged = [F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows")]
     merged += [F.theta_union_agg(name, _SKETCH_BITS).alias(name) for name in sketches]
-    per_season = (
+    per_season = materialize(
         shots.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("season", "merge_group")
         .agg(F.count("*").alias("n_rows"), *(column.alias(name) for name, column in sketches.items()))

@@ -25,6 +25,8 @@ def frequent_publishers(sales: DataFrame, min_share: float = 0.01) -> DataFrame:
         .select("Publisher", (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
         .agg(F.count("*").alias("records"), F.expr(f"approx_top_k_accumulate(Publisher, {tracked}) AS sketch"))
+        # Combining sketches fails on an empty partition unless the aggregate has a key.
+        .groupBy(F.lit("all"))
         .agg(F.sum("records").alias("total_records"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
     )
     estimates = F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})"))
