@@ -18,15 +18,10 @@ _FRACTION = r"\.0*+[1-9]"
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields, still quoted; null if a quote is unclosed or stray."""
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",", -1)).when(line.rlike(_LINE), quoted_fields)
-
-
-def field_text(field: Column) -> Column:
-    """A field's text without its quoting, never trimmed; null if it is empty."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    """The line's fields, unquoted but never trimmed; null if a quote is unclosed or stray."""
+    as_written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+    plain = F.when(~line.contains('"'), F.split(line, ",", -1))
+    return plain.when(line.rlike(_LINE), F.transform(as_written, _unquote))
 
 
 def to_number(text: Column, kind: str) -> Column:
@@ -37,3 +32,8 @@ def to_number(text: Column, kind: str) -> Column:
 def to_whole_number(text: Column) -> Column:
     """Decimal text as an int; null if it has a fraction or does not fit. 2006.0 counts as whole."""
     return F.when(~text.rlike(_FRACTION), to_number(text, "double").try_cast("int"))
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)

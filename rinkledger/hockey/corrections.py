@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rinkledger.functions.shots import GAME, is_goal
 from rinkledger.hockey.games import SCORE, game_results, goal_log
+from rinkledger.operators.copies import each_once
 from rinkledger.operators.joins import broadcast_if_small, join_on
 from rinkledger.operators.ranking import first_per_group
 from rinkledger.sources.schemas import SHOTS
@@ -97,7 +98,7 @@ class ShotArchive:
                 "issued_at": F.lit(None).cast("timestamp"),
                 "withdrawn": F.lit(False),
             }
-            self.table.write(shots.select(*SHOTS).distinct().withColumns(uncorrected))
+            self.table.write(each_once(shots.select(*SHOTS), "shotID").withColumns(uncorrected))
 
     def apply(self, corrections: DataFrame, batch: int | None = None) -> None:
         """Insert, replace or withdraw the shots for which `corrections` hold a newer decision."""

@@ -15,6 +15,7 @@ from rinkledger.functions.shots import (
     is_playoff,
     is_regular,
 )
+from rinkledger.operators.copies import distinct_in_block, id_block
 
 VALID = "valid"
 QUARANTINED = "quarantined"
@@ -38,29 +39,20 @@ def value_rules() -> dict[str, Column]:
 
 
 def validate(shots: DataFrame) -> DataFrame:
-    """Every row with the names of its `broken_rules` and a `status` of valid or quarantined."""
+    """Every row with its `broken_rules`, separated by commas, and a `status` of valid or quarantined."""
     verdicts = [F.when(holds, None).otherwise(name) for name, holds in value_rules().items()]
-    status = F.when(F.array_size("broken_rules") == 0, VALID).otherwise(QUARANTINED)
-    return shots.withColumn("broken_rules", F.array_compact(F.array(*verdicts))).withColumn("status", status)
+    status = F.when(F.col("broken_rules") == "", VALID).otherwise(QUARANTINED)
+    return shots.withColumn("broken_rules", F.concat_ws(",", *verdicts)).withColumn("status", status)
 
 
 def rule_breaches(quarantined: DataFrame) -> DataFrame:
     """One row per shot and rule that it breaks, with the number of copies of its row."""
-    breaches = quarantined.select("shotID", F.explode("broken_rules").alias("rule"), "season", "game_id")
+    breaches = quarantined.select("shotID", F.explode(F.split("broken_rules", ",")).alias("rule"), "season", "game_id")
     return breaches.groupBy(*breaches.columns).agg(F.count("*").alias("copies"))
 
 
-def deduplicate(shots: DataFrame) -> DataFrame:
-    """Each shot once, with the number of `copies` that it came in.
-
-    Rows with one shot id are equal throughout, so grouping on all columns finds the same groups as
-    grouping on the id, and lets copies be merged by hash before the shuffle.
-    """
-    return shots.groupBy(*shots.columns).agg(F.count("*").alias("copies"))
-
-
 def repeat_summary(deduplicated: DataFrame) -> DataFrame:
-    """Per season, what the removed copies had added."""
+    """Per season, what the copies had added, from distinct shots with their number of `copies`."""
     surplus = F.col("copies") - 1
     counters = {
         "rows_in": F.sum("copies"),
@@ -75,10 +67,12 @@ def repeat_summary(deduplicated: DataFrame) -> DataFrame:
 
 def inventory(shots: DataFrame) -> DataFrame:
     """Rows, distinct shots and distinct game ids per season and event."""
-    # A shot belongs to one game, so distinct shots add up over games and no row has to be doubled.
-    per_game = shots.groupBy("season", "event", "game_id").agg(
-        F.count("*").alias("n_rows"), F.count_distinct("shotID").alias("n_shots")
+    # A shot belongs to one game, so distinct shots add up over games and their blocks of ids.
+    blocks = shots.groupBy("season", "event", "game_id", id_block("shotID")).agg(
+        F.count("*").alias("n_rows"), distinct_in_block("shotID").alias("n_shots")
     )
-    return per_game.groupBy("season", "event").agg(
-        F.sum("n_rows").alias("n_rows"), F.sum("n_shots").alias("n_shots"), F.count("*").alias("n_game_ids")
+    return blocks.groupBy("season", "event").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_shots").alias("n_shots"),
+        F.count_distinct("game_id").alias("n_game_ids"),
     )

@@ -14,6 +14,7 @@ from rinkledger.functions.shots import (
     is_goal,
     is_regular,
 )
+from rinkledger.operators.copies import each_once
 from rinkledger.operators.sequences import look_back
 
 REBOUND_SECONDS = 3
@@ -96,13 +97,10 @@ def attempts_with_rebounds(shots: DataFrame, *columns: str, seconds: int = REBOU
         gap = F.col("time").cast("bigint") - F.lag("time").over(window)
         return {"is_rebound": ((saved_side == F.col("team")) & (gap <= seconds)).eqNullSafe(True)}
 
-    attempts = shots.where(is_attempt()).select("shotID", *GAME, "time", "team", "event", *columns).distinct()
-    placed = attempts.withColumns(
-        {"clock": F.coalesce("time", F.lit(0)), "untimed": F.when(F.isnull("time"), F.col("shotID"))}
-    )
-    group, order = [*GAME, "untimed"], ["clock", "shotID"]
-    flagged = look_back(placed, group, order, rebound, reach=seconds, slice_width=_SECONDS_PER_SLICE)
-    return flagged.drop("clock", "untimed")
+    attempts = each_once(shots.select("shotID", *GAME, "time", "team", "event", *columns), "shotID").where(is_attempt())
+    # Sorting is quickest when the first key tells most rows apart.
+    game = ["game_id", *(column for column in GAME if column != "game_id")]
+    return look_back(attempts, game, ["time", "shotID"], rebound, reach=seconds, slice_width=_SECONDS_PER_SLICE)
 
 
 def rebound_conversion(shots: DataFrame, seconds: int = REBOUND_SECONDS) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkledger.functions.numbers import finite
-from rinkledger.operators.kmeans import Cluster, fit_kmeans, nearest_centre
+from rinkledger.operators.kmeans import Cluster, fit_kmeans, with_nearest_centre
 from rinkledger.storage.workspace import materialize
 
 # How far a centre may lie from the mean position of its buildings.
@@ -31,15 +31,15 @@ def building_areas(buildings: DataFrame, k: int = 7) -> DataFrame:
     points = materialize(located_buildings(buildings))
     centres = [cluster.centre for cluster in fit_kmeans(points, [k], TOLERANCE_KM)[k]] or [(0.0, 0.0)]
     east, north = (F.lit(list(axis)) for axis in zip(*centres))
-    cluster = F.col("nearest.cluster")
-    return points.withColumn("nearest", nearest_centre(centres)).select(
+    cluster = F.col("cluster")
+    return with_nearest_centre(points, {k: centres}).select(
         "building_id",
         F.col("x").alias("east_km"),
         F.col("y").alias("north_km"),
         cluster,
         east[cluster].alias("centre_east"),
         north[cluster].alias("centre_north"),
-        F.sqrt("nearest.squared_distance").alias("distance_km"),
+        F.sqrt("squared_distance").alias("distance_km"),
     )
 
 

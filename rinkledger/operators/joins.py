@@ -37,7 +37,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 def broadcast_within_limit(rows: DataFrame, size: int) -> DataFrame:
     """Mark rows of a known `size` in bytes for broadcast, if the session's threshold allows it."""
-    return F.broadcast(rows) if size <= _broadcast_limit(rows.sparkSession) else rows
+    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, size) else rows
 
 
 def size_in_bytes(rows: DataFrame) -> Column:
@@ -47,8 +47,8 @@ def size_in_bytes(rows: DataFrame) -> Column:
     return F.expr(f"coalesce(sum({row_size}), 0)")
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative when broadcasts are switched off."""
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether `size` bytes are within the session's broadcast threshold, which -1 switches off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    return size <= int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

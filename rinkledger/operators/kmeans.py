@@ -7,6 +7,7 @@ one pass serves every k, and no cluster is left empty.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -22,10 +23,11 @@ from rinkledger.operators.tasks import runs_in_tasks
 Point = tuple[float, float]
 
 # Cells are finest around the median and widen outwards; at most 257 by 257 of them exist.
-_CELLS_PER_SPREAD = 16
+_CELLS_PER_SPREAD = 32
 _OUTERMOST_CELL = 128
 _STARTS = 10
 _MAX_STEPS = 300
+_LAYOUTS = "array<struct<k: int, xs: array<double>, ys: array<double>>>"
 
 
 @dataclass(frozen=True)
@@ -72,24 +74,32 @@ def fit_kmeans(points: DataFrame, ks: Sequence[int], tolerance: float, seed: int
     raise RuntimeError(f"K-Means did not settle in {_MAX_STEPS} steps for k in {sorted(moving)}")
 
 
-def nearest_centre(centres: Sequence[Point]) -> Column:
-    """A struct with the `squared_distance` from (`x`, `y`) to the nearest centre, and its `cluster`."""
-    options = [
-        f"named_struct('squared_distance', pow(x - {x!r}D, 2) + pow(y - {y!r}D, 2), 'cluster', {number})"
-        for number, (x, y) in enumerate(centres)
-    ]
-    return F.expr(f"array_min(array({', '.join(options)}))")
+def with_nearest_centre(points: DataFrame, centres: Mapping[int, Sequence[Point]]) -> DataFrame:
+    """Every point once per k, with the nearest of that k's centres as `cluster` and its `squared_distance`."""
+    # The centres enter the plan as one constant, so the generated code is short and the same in every pass.
+    layouts = json.dumps([{"k": k, "xs": [x for x, _ in own], "ys": [y for _, y in own]} for k, own in centres.items()])
+    slots = range(max(map(len, centres.values())))
+    distances = ", ".join(f"pow(x - get(xs, {slot}), 2) + pow(y - get(ys, {slot}), 2)" for slot in slots)
+    return (
+        points.select("*", F.inline(F.from_json(F.lit(layouts), _LAYOUTS)))
+        .withColumn("distances", F.expr(f"array({distances})"))
+        .selectExpr(
+            *points.columns,
+            "k",
+            "int(array_position(distances, array_min(distances))) - 1 AS cluster",
+            "array_min(distances) AS squared_distance",
+        )
+    )
 
 
 def _assign(points: DataFrame, centres: Mapping[int, Sequence[Point]]) -> dict[int, list[Cluster]]:
     """One pass that measures the non-empty clusters around the given centres of every k."""
-    nearest = [F.struct(F.lit(k).alias("k"), nearest_centre(own).alias("nearest")) for k, own in centres.items()]
     summaries = (
-        points.select("x", "y", F.inline(F.array(*nearest)))
-        .groupBy("k", "nearest.cluster")
+        with_nearest_centre(points.select("x", "y"), centres)
+        .groupBy("k", "cluster")
         .agg(
             F.count("*").alias("members"),
-            F.sum("nearest.squared_distance").alias("cost"),
+            F.sum("squared_distance").alias("cost"),
             F.expr("array(avg(x), avg(y)) AS mean"),
             F.expr("array(min(x), min(y)) AS low"),
             F.expr("array(max(x), max(y)) AS high"),

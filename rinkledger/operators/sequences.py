@@ -55,10 +55,11 @@ def look_back(
 ) -> DataFrame:
     """Add window `columns` that need no row more than `reach` back along the first order column.
 
-    That column holds non-null whole numbers. Rows near the end of a slice are also lent to the next
-    one as context, and dropped from it afterwards.
+    That column holds whole numbers. Rows near the end of a slice are also lent to the next one as
+    context, and dropped from it afterwards. Rows where it is null are spread over arbitrary slices,
+    in which they come first.
     """
-    position = F.col(order[0]).cast("bigint")
+    position = F.coalesce(F.col(order[0]), F.hash(*order)).cast("bigint")
     own_slice = F.floor(position / slice_width)
     slices = F.sequence(own_slice, F.floor((position + reach) / slice_width))
     window = Window.partitionBy(*group, "_slice").orderBy(*order)

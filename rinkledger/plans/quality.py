@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkledger.hockey import audits, quality
+from rinkledger.operators.copies import merge_copies
 from rinkledger.plans.inputs import read_shots
 from rinkledger.sources.parquet import read_table
 from rinkledger.storage.tables import Table
@@ -26,7 +27,7 @@ def shots_validation(spark: SparkSession, data_dir: str, output_dir: str | None
 def shots_deduplicate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each shot once as `distinct_shots`, and report what the repeats had added per season."""
     distinct = Table(spark, f"{output_folder(spark, output_dir)}/distinct_shots")
-    distinct.write(quality.deduplicate(read_table(spark, data_dir, "shots")))
+    distinct.write(merge_copies(read_table(spark, data_dir, "shots"), "shotID"))
     return quality.repeat_summary(distinct.read())
 
 

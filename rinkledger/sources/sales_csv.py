@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkledger.functions.csv_text import field_text, split_fields, to_number, to_whole_number
+from rinkledger.functions.csv_text import split_fields, to_number, to_whole_number
 from rinkledger.operators.joins import broadcast_if_small, join_on
 from rinkledger.sources.schemas import SALES
 
@@ -33,18 +33,17 @@ def parse_exports(lines: DataFrame, figure_type: str = "double") -> DataFrame:
     header are skipped. A line with broken quoting, or with a different number of fields than its
     header, is malformed and has only nulls as data.
     """
-    records = join_on(lines, broadcast_if_small(_layouts(lines)), ["file_id"])
-    records = records.where("line <> '' AND line <> header")
-    # A generator splits each line once; a plain column would be copied into every later filter.
-    records = records.withColumn("fields", F.explode(F.array(split_fields(F.col("line")))))
-
     well_formed = F.array_size("fields") == F.col("width")
-    status = F.when(well_formed, LOADED).otherwise(MALFORMED).alias("status")
-    fields = [F.when(well_formed, F.get("fields", F.col(f"{name}_index"))).alias(name) for name in SALES]
+    texts = {name: F.expr(f"nullif(get(fields, {name}_index), '')") for name in SALES}
     return (
-        records.select("line_id", "file_id", "line", status, *fields)
-        .withColumns({name: field_text(F.col(name)) for name in SALES})
-        .select("line_id", "file_id", "line", "status", *_typed({n: F.col(n) for n in SALES}, figure_type))
+        join_on(lines, broadcast_if_small(_layouts(lines)), ["file_id"])
+        .where("line <> '' AND line <> header")
+        # A generator splits each line once; a plain column would be copied into every later filter.
+        .withColumn("fields", F.explode(F.array(split_fields(F.col("line")))))
+        .withColumns(
+            {"status": F.when(well_formed, LOADED).otherwise(MALFORMED), "fields": F.when(well_formed, F.col("fields"))}
+        )
+        .select("line_id", "file_id", "line", "status", *_typed(texts, figure_type))
     )
 
 
@@ -56,7 +55,7 @@ def export_records(lines: DataFrame, figure_type: str = "double") -> DataFrame:
 def _layouts(lines: DataFrame) -> DataFrame:
     """Per file: its header, its number of fields and the index of each sales column, -1 if absent."""
     headers = lines.groupBy("file_id").agg(F.min_by("line", "line_id").alias("header"))
-    names = F.transform(split_fields(F.col("header")), lambda field: F.lower(field_text(field)))
+    names = F.transform(split_fields(F.col("header")), lambda field: F.lower(field))
     indexes = [(F.array_position("names", name.lower()) - 1).cast("int").alias(f"{name}_index") for name in SALES]
     return headers.withColumn("names", names).select(
         "file_id", "header", F.array_size("names").alias("width"), *indexes

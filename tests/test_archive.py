@@ -5,6 +5,7 @@ import pytest
 from rinkledger.functions.shots import GAME
 from rinkledger.hockey import quality
 from rinkledger.hockey.corrections import ShotArchive, corrected_shots, deduplicated_results
+from rinkledger.operators.copies import merge_copies
 from rinkledger.plans import archive
 from rinkledger.plans.catalog import JOBS
 from rinkledger.plans.quality import shots_deduplicate, shots_validation
@@ -35,7 +36,7 @@ def test_every_row_is_either_valid_or_quarantined(spark, rough_dir, tmp_path):
     shots_validation(spark, rough_dir, str(tmp_path))
     checked = Table(spark, f"{tmp_path}/checked_shots").read()
     assert rows_of(checked, *SHOTS) == rows_of(read_table(spark, rough_dir, "shots"))
-    verdicts = checked.selectExpr("status", "array_size(broken_rules) > 0").distinct()
+    verdicts = checked.selectExpr("status", "broken_rules <> ''").distinct()
     assert rows_of(verdicts) == [("quarantined", True), ("valid", False)]
 
 
@@ -43,7 +44,7 @@ def test_deduplicating_the_output_removes_nothing(spark, rough_dir, tmp_path):
     shots_deduplicate(spark, rough_dir, str(tmp_path))
     kept = Table(spark, f"{tmp_path}/distinct_shots").read().select(*SHOTS)
     assert set(rows_of(kept)) == set(rows_of(read_table(spark, rough_dir, "shots")))
-    assert rows_of(quality.repeat_summary(quality.deduplicate(kept)).where("rows_in <> rows_kept")) == []
+    assert rows_of(quality.repeat_summary(merge_copies(kept, "shotID")).where("rows_in <> rows_kept")) == []
 
 
 @pytest.mark.parametrize(

@@ -1,10 +1,12 @@
 """The general operators against brute force, on rows of which one group holds half."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from rinkledger.operators.copies import merge_copies
 from rinkledger.operators.joins import broadcast_if_small, join_on
 from rinkledger.operators.ranking import with_position
 from rinkledger.operators.sequences import look_back, totals_before
@@ -70,6 +72,14 @@ def test_a_side_is_broadcast_only_if_its_text_fits(spark, configure, limit, broa
     assert ("broadcast" in few_but_wide._jdf.queryExecution().analyzed().toString()) == broadcast
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_copies_are_merged_whether_or_not_their_list_can_be_broadcast(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    ids = [*range(-130, 130), -64, -1, 63, 63, 2**63 - 1, 2**63 - 1, -(2**63), 10**15, *[7] * 200]
+    rows = spark.createDataFrame([(n, None if n % 2 else "even") for n in ids], "id long, label string")
+    assert rows_of(merge_copies(rows, "id"), "id", "copies") == sorted(Counter(ids).items())
+
+
 def test_subtracting_totals_takes_missing_keys_as_zero(spark):
     left = spark.createDataFrame([("a", 5), (None, 2)], "key string, n long")
     right = spark.createDataFrame([("b", 1), (None, 2)], "key string, n long")
