@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rinkledger.functions.rules import names_that_apply
 from rinkledger.functions.shots import GAME, REGULATION_SECONDS, is_goal, is_playoff
 from rinkledger.hockey.games import SCORE, game_results, goal_counts, goal_log
 from rinkledger.operators.joins import join_on
@@ -63,5 +64,4 @@ def impossible_results(shots: DataFrame) -> DataFrame:
         "extra_time_margin": extra_time & (F.abs(lead) > 1),
         "winner_mismatch": ((lead > 0) & F.col("home_loss_recorded")) | ((lead < 0) & F.col("home_win_recorded")),
     }
-    found = F.array_compact(F.array(*(F.when(applies, name) for name, applies in issues.items())))
-    return games.select(*GAME, F.explode(found).alias("issue"), *SCORE)
+    return games.select(*GAME, F.explode(names_that_apply(issues)).alias("issue"), *SCORE)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rinkledger.functions.shots import GAME, is_goal
 from rinkledger.hockey.games import SCORE, game_results, goal_log
 from rinkledger.operators.copies import each_once
-from rinkledger.operators.joins import broadcast_if_small, join_on
+from rinkledger.operators.joins import broadcast_if_small, join_on, key_filter
 from rinkledger.operators.ranking import first_per_group
 from rinkledger.sources.schemas import SHOTS
 from rinkledger.storage.tables import KeyedTable
@@ -44,15 +44,16 @@ def deduplicated_results(shots: DataFrame) -> DataFrame:
 def refresh_games(games: KeyedTable, shots: DataFrame, corrections: DataFrame) -> DataFrame:
     """Bring stored results in line with the corrected shots, and return the results that changed.
 
-    Only games that a corrected shot came from or was ever assigned to are recomputed, and only those
-    whose result differs are written. `corrections` is the whole history since `shots` was archived.
+    Only games that a corrected shot came from or was ever assigned to are compared, and only those whose
+    result differs are written. `corrections` is the whole history since `shots` was archived.
     """
     effective = effective_corrections(corrections)
-    originals = join_on(shots, broadcast_if_small(effective.select("shotID").distinct()), ["shotID"], "left_semi")
-    touched = broadcast_if_small(originals.select(*GAME).union(effective.select(*GAME)).distinct())
+    originals = shots.transform(key_filter(effective, ["shotID"]))
+    touched = key_filter(originals.select(*GAME).union(effective.select(*GAME)), GAME)
 
-    before = join_on(games.read(), touched, GAME, "left_semi")
-    after = deduplicated_results(corrected_shots(join_on(shots, touched, GAME, "left_semi"), corrections))
+    # While the touched games can be broadcast, Spark moves their filter below the roll-up. Beyond that
+    # it filters the rolled-up games, which is cheaper than shuffling the shots to filter them.
+    before, after = touched(games.read()), touched(deduplicated_results(corrected_shots(shots, corrections)))
     changes = materialize(result_changes(before, after))
     games.merge(
         changes.withColumnsRenamed({f"new_{name}": name for name in SCORE}),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rinkledger.functions.rules import names_that_apply
 from rinkledger.functions.shots import (
     PERIOD_SECONDS,
     REGULAR_GAME_LIMIT_SECONDS,
@@ -39,15 +40,15 @@ def value_rules() -> dict[str, Column]:
 
 
 def validate(shots: DataFrame) -> DataFrame:
-    """Every row with its `broken_rules`, separated by commas, and a `status` of valid or quarantined."""
-    verdicts = [F.when(holds, None).otherwise(name) for name, holds in value_rules().items()]
-    status = F.when(F.col("broken_rules") == "", VALID).otherwise(QUARANTINED)
-    return shots.withColumn("broken_rules", F.concat_ws(",", *verdicts)).withColumn("status", status)
+    """Every row with the names of its `broken_rules`, if any, and a `status` of valid or quarantined."""
+    broken = names_that_apply({name: ~holds.eqNullSafe(True) for name, holds in value_rules().items()})
+    status = F.when(F.isnull("broken_rules"), VALID).otherwise(QUARANTINED)
+    return shots.withColumn("broken_rules", broken).withColumn("status", status)
 
 
 def rule_breaches(quarantined: DataFrame) -> DataFrame:
     """One row per shot and rule that it breaks, with the number of copies of its row."""
-    breaches = quarantined.select("shotID", F.explode(F.split("broken_rules", ",")).alias("rule"), "season", "game_id")
+    breaches = quarantined.select("shotID", F.explode("broken_rules").alias("rule"), "season", "game_id")
     return breaches.groupBy(*breaches.columns).agg(F.count("*").alias("copies"))
 
 

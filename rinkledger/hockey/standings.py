@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rinkledger.functions.scoring import THREE_POINTS, TWO_POINTS, PointsScheme
 from rinkledger.functions.shots import REGULATION_SECONDS, TEAM_SEASON, is_playoff, is_regular
-from rinkledger.hockey.games import margin, team_games, team_points
+from rinkledger.hockey.games import game_results, margin, team_games, team_points
 from rinkledger.operators.joins import join_on
 from rinkledger.operators.ranking import leaders, with_position
 from rinkledger.storage.workspace import materialize
@@ -126,6 +126,23 @@ def season_over_season(table: DataFrame) -> DataFrame:
     )
 
 
+def shootout_records(shots: DataFrame) -> DataFrame:
+    """Each team's regular-season games that stayed level through extra time, and how they were settled.
+
+    Shootouts are not logged, so the recorded winner decides. A game whose rows do not agree on one is
+    neither won nor lost.
+    """
+    recorded = F.when(F.col("homeTeamWon").isin(0, 1), F.col("homeTeamWon") == 1)
+    games = game_results(shots, F.when(F.min(recorded) == F.max(recorded), F.max(recorded)).alias("home_won"))
+    level = (F.col("homeGoals") == F.col("awayGoals")) & (F.col("lastGoalTime") <= REGULATION_SECONDS)
+    won = F.col("home_won") == (F.col("side") == "HOME")
+    return (
+        team_games(games.where(is_regular() & level))
+        .groupBy(*TEAM_SEASON)
+        .agg(F.count("*").alias("shootouts"), F.count_if(won).alias("wins"), F.count_if(~won).alias("losses"))
+    )
+
+
 def scoring_trends(games: DataFrame) -> DataFrame:
     """Scoring, home advantage and extra time per season, for regular and playoff games."""
     goals, lead = F.col("homeGoals") + F.col("awayGoals"), F.col("homeGoals") - F.col("awayGoals")

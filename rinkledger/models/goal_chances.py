@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkledger.functions.numbers import clamp
-from rinkledger.functions.shots import PERIOD_SECONDS, REGULATION_SECONDS, SHOT_TYPES, home_lead, is_goal
+from rinkledger.functions.shots import PERIOD_SECONDS, REGULATION_SECONDS, SHOT_TYPES, TEAM_SEASON, home_lead, is_goal
 from rinkledger.hockey.shooting import attempts_with_rebounds
 from rinkledger.models.logistic import FIRST_HELD_OUT_SEASON, fit_logistic
 from rinkledger.storage.workspace import materialize_columns
 
 
-def expected_goals(shots: DataFrame, first_held_out_season: int = FIRST_HELD_OUT_SEASON) -> DataFrame:
-    """Every attempt once, with `is_goal`, `held_out` and its learned `goal_probability`."""
+def expected_goals(
+    shots: DataFrame, first_held_out_season: int = FIRST_HELD_OUT_SEASON, keep: Sequence[str] = ("shotID", "season")
+) -> DataFrame:
+    """Every attempt once: the columns `keep`, `is_goal`, `held_out` and its learned `goal_probability`."""
     situation = _situation()
     attempts = attempts_with_rebounds(shots.withColumns(situation), *situation).select(
-        "shotID",
-        "season",
+        *keep,
         is_goal().alias("is_goal"),
         (F.col("season") >= first_held_out_season).alias("held_out"),
         "time",
@@ -26,7 +29,30 @@ def expected_goals(shots: DataFrame, first_held_out_season: int = FIRST_HELD_OUT
     )
     attempts = materialize_columns(attempts)
     model = fit_logistic(attempts.where("NOT held_out"), _features(), F.col("is_goal"))
-    return attempts.select("shotID", "season", "is_goal", "held_out", model.probability().alias("goal_probability"))
+    return attempts.select(*keep, "is_goal", "held_out", model.probability().alias("goal_probability"))
+
+
+def team_expected_goals(shots: DataFrame, first_held_out_season: int = FIRST_HELD_OUT_SEASON) -> DataFrame:
+    """Each team's goals for and against per season, beside what its shots and its opponents' were worth.
+
+    `finishing` is goals scored beyond expectation and `goaltending` is goals prevented beyond it.
+    """
+    shooter = ["season", "homeTeamCode", "awayTeamCode", "team"]
+    both_views = "stack(2, homeTeamCode, team = 'HOME', awayTeamCode, team = 'AWAY') AS (teamCode, shooting)"
+    return (
+        expected_goals(shots, first_held_out_season, keep=shooter)
+        .groupBy(*shooter)
+        .agg(F.count_if("is_goal").alias("goals"), F.sum("goal_probability").alias("expected"))
+        .selectExpr("*", both_views)
+        .groupBy(*TEAM_SEASON)
+        .agg(
+            F.expr("sum(if(shooting, goals, 0)) AS goals_for"),
+            F.expr("sum(if(shooting, expected, 0)) AS expected_for"),
+            F.expr("sum(if(shooting, 0, goals)) AS goals_against"),
+            F.expr("sum(if(shooting, 0, expected)) AS expected_against"),
+        )
+        .selectExpr("*", "goals_for - expected_for AS finishing", "expected_against - goals_against AS goaltending")
+    )
 
 
 def _situation() -> dict[str, Column]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,25 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def key_filter(wanted: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows whose `key` occurs in `wanted`.
+
+    The range of each whole-number key column is also applied as a plain filter, which lets a Parquet
+    scan skip the files and row groups outside it.
+    """
+    keys = wanted.select(*key).distinct()
+    numeric = [name for name, kind in keys.dtypes if kind in ("int", "bigint")]
+    bounds = {f"{end}_{name}": F.expr(f"{end}(`{name}`)") for name in numeric for end in ("min", "max")}
+    keys, measured = materialize_measured(keys, size=size_in_bytes(keys), **bounds)
+
+    def matching(rows: DataFrame) -> DataFrame:
+        for name in numeric:
+            rows = rows.where(F.isnull(name) | F.col(name).between(measured[f"min_{name}"], measured[f"max_{name}"]))
+        return join_on(rows, broadcast_within_limit(keys, measured["size"]), key, "left_semi")
+
+    return matching
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Materialize a join side, and mark it for broadcast only if its measured size allows that.
 

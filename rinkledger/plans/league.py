@@ -112,6 +112,11 @@ def season_scoring_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return standings.scoring_trends(read_games(spark, data_dir))
 
 
+def shootout_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's shootouts won and lost, which the standings count as losses for both teams."""
+    return standings.shootout_records(read_shots(spark, data_dir, "homeTeamWon"))
+
+
 def standings_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's points game by game, with its form over the last ten."""
     return form.standings_progression(read_games(spark, data_dir))

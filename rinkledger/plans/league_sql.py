@@ -1,6 +1,6 @@
 """The results of the league jobs, stated in SQL for DuckDB."""
 
-from rinkledger.plans.inputs_sql import LEAGUE
+from rinkledger.plans.inputs_sql import GAME, LEAGUE
 
 _ORDER_OF_PLAY = "PARTITION BY season, teamCode ORDER BY game_id, homeTeamCode, awayTeamCode, side"
 
@@ -104,6 +104,21 @@ FROM games
 WHERE isPlayOffGame IN (0, 1)
 GROUP BY ALL"""
 
+SHOOTOUT_RECORDS = f"""
+WITH {LEAGUE},
+verdicts AS (
+    SELECT {GAME}, if(any_value(homeTeamWon) = 1, 'HOME', 'AWAY') AS winner
+    FROM shots
+    WHERE homeTeamWon IN (0, 1)
+    GROUP BY {GAME}
+    HAVING count(DISTINCT homeTeamWon) = 1
+)
+SELECT season, teamCode, count(*) AS shootouts,
+       count(*) FILTER (side = winner) AS wins, count(*) FILTER (side <> winner) AS losses
+FROM regular LEFT JOIN verdicts USING ({GAME})
+WHERE goalsFor = goalsAgainst AND points = 1
+GROUP BY ALL"""
+
 STANDINGS_PROGRESSION = f"""
 WITH {LEAGUE}
 SELECT season, teamCode, row_number() OVER ({_ORDER_OF_PLAY}) AS game_no, game_id, opponent, points,

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rinkledger.models import buildings, eu_sales, game_forecast, goal_chances, win_probability
+from rinkledger.models.evaluation import estimate_score, probability_score
 from rinkledger.models.logistic import FIRST_HELD_OUT_SEASON
 from rinkledger.plans.inputs import read_shots
 from rinkledger.sources.parquet import read_table
 
 _POSITION = ("building_id", "east_km", "north_km")
 _SCOREBOARD = ("homeTeamGoals", "awayTeamGoals")
+_SITUATION = ("shotID", "shotType", "location", *_SCOREBOARD)
 
 
 def building_clusters(spark: SparkSession, data_dir: str, k: int = 7) -> DataFrame:
@@ -25,8 +30,12 @@ def building_cluster_count(spark: SparkSession, data_dir: str, min_k: int = 2, m
 
 def expected_goals(spark: SparkSession, data_dir: str, held_out_from: int = FIRST_HELD_OUT_SEASON) -> DataFrame:
     """Every shot's learned chance of scoring."""
-    shots = read_shots(spark, data_dir, "shotID", "shotType", "location", *_SCOREBOARD)
-    return goal_chances.expected_goals(shots, held_out_from)
+    return goal_chances.expected_goals(read_shots(spark, data_dir, *_SITUATION), held_out_from)
+
+
+def team_expected_goals(spark: SparkSession, data_dir: str, held_out_from: int = FIRST_HELD_OUT_SEASON) -> DataFrame:
+    """Each team's goals for and against per season, beside the expected goals of those shots."""
+    return goal_chances.team_expected_goals(read_shots(spark, data_dir, *_SITUATION), held_out_from)
 
 
 def in_game_win_probability(
@@ -49,3 +58,17 @@ def eu_sales_imputation(
 ) -> DataFrame:
     """An estimate of every record's EU sales, to fill those that lack the figure."""
     return eu_sales.estimate_eu_sales(read_table(spark, data_dir, "game_sales"), held_out_from)
+
+
+def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's error on its held-out rows, beside that of a constant guess."""
+    scores = {
+        job.__name__: score(job(spark, data_dir), predicted, actual)
+        for job, score, predicted, actual in [
+            (expected_goals, probability_score, "goal_probability", "is_goal"),
+            (in_game_win_probability, probability_score, "home_win_probability", "homeTeamWon"),
+            (game_outcome_forecast, probability_score, "home_win_probability", "home_won"),
+            (eu_sales_imputation, estimate_score, "eu_estimate", "EU_Sales"),
+        ]
+    }
+    return reduce(DataFrame.union, (row.select(F.lit(name).alias("model"), "*") for name, row in scores.items()))

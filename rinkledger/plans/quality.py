@@ -1,11 +1,11 @@
-"""Checks and audits of the shot log."""
+"""Checks and audits of the shot log and the live feed."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkledger.hockey import audits, quality
+from rinkledger.hockey import audits, feed_health, quality
 from rinkledger.operators.copies import merge_copies
 from rinkledger.plans.inputs import read_shots
 from rinkledger.sources.parquet import read_table
@@ -44,3 +44,8 @@ def missing_goal_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def impossible_result_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games whose result cannot happen under the rules of play or contradicts the recorded winner."""
     return audits.impossible_results(read_shots(spark, data_dir, "homeTeamWon"))
+
+
+def feed_latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many live messages came promptly, late, or with an unusable clock."""
+    return feed_health.daily_latency(read_table(spark, data_dir, "shot_feed", ["received_at", "shot_at"]))

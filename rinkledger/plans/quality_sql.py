@@ -73,3 +73,17 @@ issues AS (
     WHERE homeGoals <> awayGoals AND list_contains(recorded, (homeGoals < awayGoals)::INT)
 )
 SELECT {GAME}, issue, homeGoals, awayGoals, lastGoalTime FROM issues"""
+
+FEED_LATENCY_PROFILE = """
+WITH delays AS (
+    SELECT timezone('UTC', received_at)::DATE AS day, (epoch_us(received_at) - epoch_us(shot_at)) / 1e6 AS delay,
+           CASE WHEN delay < 0 THEN 'early' WHEN delay <= 60 THEN 'prompt' WHEN delay <= 600 THEN 'delayed'
+                WHEN delay > 600 THEN 'late' ELSE 'untimed' END AS class
+    FROM shot_feed
+)
+SELECT day, count(*) AS messages,
+       count(*) FILTER (class = 'untimed') AS untimed, count(*) FILTER (class = 'early') AS early,
+       count(*) FILTER (class = 'prompt') AS prompt, count(*) FILTER (class = 'delayed') AS delayed,
+       count(*) FILTER (class = 'late') AS late, max(delay) AS longest_delay_seconds
+FROM delays
+GROUP BY day"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rinkledger.plans.inputs import read_sales
 from rinkledger.plans.reporting import log
-from rinkledger.sales import publishers, sketches
+from rinkledger.sales import audits, publishers, sketches
 from rinkledger.sales.catalog import SalesCatalog
 from rinkledger.sales.publishers import FIRST_YEAR, LAST_YEAR
 from rinkledger.sources.parquet import read_table
@@ -71,6 +71,16 @@ def approx_frequent_publishers(spark: SparkSession, data_dir: str, min_share: fl
     return sketches.frequent_publishers(read_table(spark, data_dir, "game_sales", ["Publisher"]), min_share)
 
 
+def sales_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales records with no title, a placeholder year, or figures that cannot be right."""
+    return audits.record_issues(read_table(spark, data_dir, "game_sales"))
+
+
+def publisher_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of one publisher that the totals count as several, each with the commonest spelling."""
+    return audits.publisher_spellings(read_table(spark, data_dir, "game_sales", ["Publisher", "EU_Sales"]))
+
+
 def sales_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the raw CSV exports into typed records, and set malformed lines aside with their text.
 

@@ -88,6 +88,23 @@ SELECT Publisher, Year, eu::DOUBLE AS EU_Total, worldwide::DOUBLE AS Global_Tota
 FROM totals
 WINDOW history AS (PARTITION BY Publisher ORDER BY Year)"""
 
+SALES_RECORD_AUDIT = """
+WITH exact AS (SELECT Name, Platform, Publisher, Year, TRY_CAST(COLUMNS('_Sales$') AS DECIMAL(30, 6)) FROM game_sales),
+summed AS (
+    SELECT *, [NA_Sales, EU_Sales, JP_Sales, Other_Sales] AS regions, coalesce(list_sum(regions), 0) AS total
+    FROM exact
+),
+issues AS (
+    SELECT *, 'no_title' AS issue FROM summed WHERE Name IS NULL OR Platform IS NULL
+    UNION ALL SELECT *, 'implausible_year' FROM summed WHERE Year < 1970
+    UNION ALL SELECT *, 'negative_figure' FROM summed WHERE list_min(regions) < 0 OR Global_Sales < 0
+    UNION ALL SELECT *, 'global_below_regions' FROM summed WHERE total - Global_Sales > 0.025
+    UNION ALL SELECT *, 'global_above_regions' FROM summed
+        WHERE list_count(regions) = 4 AND Global_Sales - total > 0.025
+)
+SELECT Name, Platform, Publisher, Year, issue, total::DOUBLE AS region_sum, Global_Sales::DOUBLE AS Global_Sales
+FROM issues"""
+
 SALES_CSV_LOAD = f"WITH {_exports('DOUBLE')} SELECT * FROM exports"
 
 SALES_UPSERT = f"""

@@ -21,6 +21,10 @@ class Location:
     def contains(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in and below `name`."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
     def subfolders(self, name: str) -> list[str]:
         """The folders directly inside `name`, as paths relative to this location."""
         if not self.contains(name):

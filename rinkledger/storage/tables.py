@@ -10,13 +10,13 @@ from __future__ import annotations
 import bisect
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkledger.operators.joins import broadcast_if_small, join_on
+from rinkledger.operators.joins import join_on, key_filter
 from rinkledger.operators.ranking import first_per_group
 from rinkledger.sources.schemas import ddl
 from rinkledger.storage.files import Location
@@ -96,6 +96,10 @@ class Table:
         fresh = self._store(rows.where(F.col(self.partition_by) == value))
         self._publish(replace(version, folders=kept + fresh))
 
+    def compact(self) -> None:
+        """Rewrite the table into one folder, so that reading it is a plain scan of few files again."""
+        self.write(self.read(), self.version().built_from)
+
     def unused_folders(self) -> list[str]:
         """Folders left by older versions and stopped writes, which a retention policy may expire."""
         version = self.version()
@@ -132,8 +136,9 @@ class Table:
 class KeyedTable(Table):
     """A table that takes upserts and deletes by key.
 
-    A merge writes only the changed rows, and reads lay them over the stored ones, so scattered
-    changes do not rewrite a large table. Every `max_pending` merges are folded in by one rewrite.
+    A merge writes only the changed rows, and reads lay them over the stored ones, so scattered changes
+    do not rewrite a large table. After `max_pending` merges the changes are gathered into one folder,
+    or folded into the table if they have grown to `rewrite_share` of its size.
     """
 
     def __init__(
@@ -143,22 +148,25 @@ class KeyedTable(Table):
         key: Sequence[str],
         partition_by: str | None = None,
         max_pending: int = 32,
+        rewrite_share: float = 0.1,
     ):
         super().__init__(spark, path, partition_by)
         self.key = list(key)
         self.max_pending = max_pending
+        self.rewrite_share = rewrite_share
 
     def read(self) -> DataFrame:
-        return self._current_rows(self._existing_version(), lambda rows: rows)
+        version = self._existing_version()
+        return self._overlay(version, self._scan("data", version.folders, version.columns), self._changes(version))
 
     def look_up(self, wanted: DataFrame) -> DataFrame:
         """The materialized rows that agree with a row of `wanted` on the key columns that it has."""
         version = self._existing_version()
+        stored = self._scan("data", version.folders, version.columns)
         if version.is_empty:
-            return self._scan("data", [], version.columns)
-        shared = [column for column in self.key if column in wanted.columns]
-        keys = broadcast_if_small(wanted.select(*shared).distinct())
-        return materialize(self._current_rows(version, lambda rows: join_on(rows, keys, shared, "left_semi")))
+            return stored
+        matching = key_filter(wanted, [column for column in self.key if column in wanted.columns])
+        return materialize(self._overlay(version, matching(stored), matching(self._changes(version))))
 
     def merge(self, changes: DataFrame, delete_when: Column | None = None, batch: int | None = None) -> None:
         """Let each row of `changes`, at most one per key, replace or delete all stored rows of its key."""
@@ -169,28 +177,38 @@ class KeyedTable(Table):
         if version.is_empty:
             self.append(changes.where(~deleted).select(*version.columns), batch)
             return
-        folder = _new_folder("changes")
-        marks = [deleted.alias("_deleted"), F.lit(version.number).alias("_version")]
-        changes.select(*version.columns, *marks).write.parquet(f"{self.path}/{folder}")
-        pending = [*version.change_folders, folder]
+        marked = changes.select(*version.columns, deleted.alias("_deleted"), F.lit(version.number).alias("_version"))
+        pending = [*version.change_folders, self._store_changes(marked)]
         self._publish(replace(version, change_folders=pending), batch)
         if len(pending) >= self.max_pending:
+            self._tidy(self.version())
+
+    def _tidy(self, version: Version) -> None:
+        changed, stored = (sum(map(self._location.size, part)) for part in (version.change_folders, version.folders))
+        if changed >= self.rewrite_share * stored:
             self.compact()
+        else:
+            gathered = self._store_changes(self._newest(self._changes(version)))
+            self._publish(replace(version, change_folders=[gathered]))
 
-    def compact(self) -> None:
-        """Fold the pending changes into the stored rows, so that reads are plain scans again."""
-        self.write(self.read(), self.version().built_from)
+    def _store_changes(self, changes: DataFrame) -> str:
+        folder = _new_folder("changes")
+        changes.write.parquet(f"{self.path}/{folder}")
+        return folder
+
+    def _changes(self, version: Version) -> DataFrame:
+        columns = {**version.columns, "_deleted": "boolean", "_version": "int"}
+        return self._scan("changes", version.change_folders, columns)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return first_per_group(changes, self.key, [F.desc("_version")])
 
-    def _current_rows(self, version: Version, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        stored = narrow(self._scan("data", version.folders, version.columns))
+    def _overlay(self, version: Version, stored: DataFrame, changes: DataFrame) -> DataFrame:
         if not version.change_folders:
             return stored
-        change_columns = {**version.columns, "_deleted": "boolean", "_version": "int"}
-        changes = narrow(self._scan("changes", version.change_folders, change_columns))
         untouched = join_on(stored, changes.select(*self.key), self.key, "left_anti")
-        if len(version.change_folders) > 1:
-            changes = first_per_group(changes, self.key, [F.desc("_version")])
-        return untouched.unionByName(changes.where("NOT _deleted").select(*version.columns))
+        newest = changes if len(version.change_folders) == 1 else self._newest(changes)
+        return untouched.unionByName(newest.where("NOT _deleted").select(*version.columns))
 
 
 def _version_file(number: int) -> str:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkledger.functions.shots import is_goal
+from rinkledger.hockey.feed_health import LATE_AFTER_SECONDS
 from rinkledger.operators.totals import add_totals
 from rinkledger.storage.tables import KeyedTable
 from rinkledger.storage.workspace import materialize
@@ -14,7 +15,6 @@ from rinkledger.streaming.runner import StreamRun, first_arrivals
 LIVE_GAME = ("season", "game_id")
 WINDOW_LENGTH = "10 minutes"
 WINDOW_STEP = "5 minutes"
-LATE_AFTER = "10 minutes"
 LONGEST_PAUSE = "10 minutes"
 
 
@@ -23,7 +23,7 @@ def follow_shot_rates(feed: DataFrame, run: StreamRun) -> KeyedTable:
 
     Lateness is judged from the message's own two timestamps, so it does not depend on batching.
     """
-    late = F.col("received_at") > F.col("shot_at") + F.expr(f"INTERVAL {LATE_AFTER}")
+    late = F.col("received_at") > F.col("shot_at") + F.expr(f"INTERVAL {LATE_AFTER_SECONDS} SECONDS")
     counters = F.when(late, F.lit(["late_messages"])).when(is_goal(), F.lit(["n_shots", "n_goals"]))
     # A stream cannot count distinct values, but it can count each (counter, id) on its first arrival.
     entries = (

@@ -100,7 +100,10 @@ def deliver(folder, name, rows):
     """Add one file of rows to a table of a data folder."""
     table_dir = Path(folder) / f"{name}.parquet"
     table_dir.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table_dir / f"part-{next(_ids)}.parquet")
+    # Spark ignores hidden files, so a running stream never sees a half-written one.
+    hidden = table_dir / ".incoming"
+    pq.write_table(arrow_table(name, rows), hidden)
+    hidden.rename(table_dir / f"part-{next(_ids)}.parquet")
 
 
 def write_tables(folder, **tables):

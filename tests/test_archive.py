@@ -36,7 +36,7 @@ def test_every_row_is_either_valid_or_quarantined(spark, rough_dir, tmp_path):
     shots_validation(spark, rough_dir, str(tmp_path))
     checked = Table(spark, f"{tmp_path}/checked_shots").read()
     assert rows_of(checked, *SHOTS) == rows_of(read_table(spark, rough_dir, "shots"))
-    verdicts = checked.selectExpr("status", "broken_rules <> ''").distinct()
+    verdicts = checked.selectExpr("status", "broken_rules IS NOT NULL").distinct()
     assert rows_of(verdicts) == [("quarantined", True), ("valid", False)]
 
 
@@ -100,5 +100,6 @@ def test_an_older_correction_neither_overwrites_nor_revives_even_after_compactio
     newer = [correction("UPSERT", amended, issued=9, time=7, season=2011), correction("DELETE", withdrawn, issued=9)]
     stored.apply(frame(spark, "shot_corrections", newer))
     stored.table.compact()
-    stored.apply(frame(spark, "shot_corrections", [correction("UPSERT", row, issued=1) for row in (amended, withdrawn)]))
+    older = [correction("UPSERT", row, issued=1) for row in (amended, withdrawn)]
+    stored.apply(frame(spark, "shot_corrections", older))
     assert rows_of(stored.shots(), "shotID", "season", "time") == [(amended["shotID"], 2011, 7)]

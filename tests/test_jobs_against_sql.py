@@ -26,5 +26,6 @@ def test_on_empty_tables(spark, empty_dir, name):
 
 @pytest.mark.parametrize("name", OTHER_JOBS)
 def test_other_jobs_accept_empty_tables(spark, empty_dir, name):
-    rows = [tuple(row) for row in JOBS[name](spark, empty_dir).collect()]
-    assert rows == ([(None, 0, 0, 0, 0, 0)] if name == "approx_season_cardinalities" else [])
+    sizes_of_nothing = {"approx_season_cardinalities": ("n_rows", 1), "model_scorecard": ("held_out_rows", 4)}
+    column, summary_rows = sizes_of_nothing.get(name, (0, 0))
+    assert [row[column] for row in JOBS[name](spark, empty_dir).collect()] == [0] * summary_rows

@@ -1,6 +1,7 @@
 """Results, points and tables on two tiny seasons that were worked out by hand."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from rinkledger.functions.scoring import PointsScheme
 from rinkledger.hockey import form, game_flow, legacy, playoffs, standings
@@ -37,7 +38,8 @@ def legacy_games(spark):
 
 
 def test_points_for_every_kind_of_result(games):
-    assert rows_of(game_points(games), "season", "game_id", "lastGoalTime", "teamCode", "home_points", "away_points") == [
+    columns = ("season", "game_id", "lastGoalTime", "teamCode", "home_points", "away_points")
+    assert rows_of(game_points(games), *columns) == [
         (2021, 1, 3600, "AAA", 3, 0),
         (2021, 2, 3601, "BBB", 2, 1),
         (2021, 3, 0, None, 1, 1),
@@ -111,12 +113,12 @@ def test_legacy_rules_lose_winless_teams(legacy_games):
 
 
 def test_swapping_home_and_away_leaves_the_standings_unchanged(spark, games):
-    other_side = {"HOME": "AWAY", "AWAY": "HOME"}
-    swapped = [
-        {**row, "homeTeamCode": row["awayTeamCode"], "awayTeamCode": row["homeTeamCode"], "team": other_side[row["team"]]}
-        for row in SHOTS
-    ]
-    mirrored = game_results(frame(spark, "shots", swapped))
+    swap = {
+        "homeTeamCode": F.col("awayTeamCode"),
+        "awayTeamCode": F.col("homeTeamCode"),
+        "team": F.expr("if(team = 'HOME', 'AWAY', 'HOME')"),
+    }
+    mirrored = game_results(frame(spark, "shots", SHOTS).withColumns(swap))
     assert rows_of(standings.standings(mirrored)) == rows_of(standings.standings(games))
 
 

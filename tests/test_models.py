@@ -1,5 +1,7 @@
 """Models are judged on held-out rows, and must not look at what they predict."""
 
+from collections import defaultdict
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -99,8 +101,8 @@ def test_the_forecast_ignores_the_game_itself_and_games_with_the_same_or_a_later
     shots = read_table(spark, rough_dir, "shots").withColumn("game_id", F.expr("game_id DIV 10"))
     hidden = F.expr("season = 2022 AND game_id >= 2042")
     altered = shots.withColumn("team", F.when(hidden, "AWAY").otherwise(F.col("team")))
-    before, after = (forecast_games(log).where("game_id <= 2042").drop("home_won").toArrow() for log in (shots, altered))
-    assert_same_table(after, before)
+    before, after = (forecast_games(log).where("game_id <= 2042").drop("home_won") for log in (shots, altered))
+    assert_same_table(after.toArrow(), before.toArrow())
 
 
 def test_eu_estimates_beat_the_median(spark, sample_dir):
@@ -121,3 +123,35 @@ def test_eu_estimates_ignore_held_out_and_global_figures(spark, rough_dir):
 def test_eu_estimates_with_nothing_to_learn(spark, known, estimate):
     sales = frame(spark, "game_sales", [{"EU_Sales": figure} for figure in [None, *known]])
     assert estimate_eu_sales(sales).where("role = 'missing'").first().eu_estimate == pytest.approx(estimate)
+
+
+def test_team_expected_goals_add_up_the_shots(spark, rough_dir):
+    chances = dict(rows_of(learning.expected_goals(spark, rough_dir), "shotID", "goal_probability"))
+    totals = defaultdict(lambda: np.zeros(4))
+    for shot in read_table(spark, rough_dir, "shots").distinct().collect():
+        if shot.shotID in chances:
+            teams = (shot.homeTeamCode, shot.awayTeamCode)
+            shooter, keeper = teams if shot.team == "HOME" else reversed(teams)
+            totals[shot.season, shooter][:2] += (shot.event == "GOAL", chances[shot.shotID])
+            totals[shot.season, keeper][2:] += (shot.event == "GOAL", chances[shot.shotID])
+    rows = rows_of(learning.team_expected_goals(spark, rough_dir))
+    assert [row[:2] for row in rows] == sorted(totals)
+    for row in rows:
+        scored, earned, conceded, allowed = totals[row[:2]]
+        assert row[2:] == pytest.approx((scored, earned, conceded, allowed, scored - earned, allowed - conceded))
+
+
+def test_the_scorecard_agrees_with_errors_computed_row_by_row(spark, rough_dir):
+    columns = ("model", "held_out_rows", "model_error", "baseline_error")
+    card = {model: figures for model, *figures in rows_of(learning.model_scorecard(spark, rough_dir), *columns)}
+    assert set(card) == set(SCORED_ROWS)
+
+    games = learning.game_outcome_forecast(spark, rough_dir).toPandas()
+    held_out, guess = games[games.held_out], games[~games.held_out].home_won.mean()
+    errors = [squared_error(chance, held_out.home_won) for chance in (held_out.home_win_probability, guess)]
+    assert card["game_outcome_forecast"] == pytest.approx([len(held_out), *errors])
+
+    sales = learning.eu_sales_imputation(spark, rough_dir).toPandas()
+    held_out, guess = sales[sales.role == "held_out"], sales[sales.role == "train"].EU_Sales.quantile(0.5, "lower")
+    errors = [(held_out.EU_Sales - estimate).abs().mean() for estimate in (held_out.eu_estimate, guess)]
+    assert card["eu_sales_imputation"] == pytest.approx([len(held_out), *errors])

@@ -14,7 +14,8 @@ from rinkledger.operators.totals import subtract_totals
 from tests.support import executed_plan, rows_of
 
 _rng = random.Random(7)
-ROWS = [(n, _rng.choice(["hot"] * 3 + ["a", "b", None]), _rng.randrange(-20, 60), _rng.randrange(5)) for n in range(400)]
+KEYS = ["hot", "hot", "hot", "a", "b", None]
+ROWS = [(n, _rng.choice(KEYS), _rng.randrange(-20, 60), _rng.randrange(5)) for n in range(400)]
 
 
 @pytest.fixture

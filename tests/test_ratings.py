@@ -9,13 +9,14 @@ import pytest
 from rinkledger.hockey import ratings
 from rinkledger.hockey.elo import elo_ratings
 from rinkledger.hockey.games import game_results
+from rinkledger.hockey.matchups import season_matchups
 from rinkledger.operators.graphs.components import connected_components
 from rinkledger.plans.inputs import read_games
 from rinkledger.plans.ratings import schedule_components
 from tests.support import assert_matches_sql, frame, game, rows_of
 
 # The rough tables' busiest season has more edges than this, and their other seasons have fewer.
-MIXED_LIMIT = 44
+MIXED_LIMIT = 36
 
 
 def seasons_of(games):
@@ -68,6 +69,11 @@ def count_games(played):
     return Counter(team for home, away, _ in played for team in (home, away))
 
 
+def test_the_mixed_limit_sends_seasons_to_both_solvers(spark, rough_dir):
+    edges = [count for _, count in rows_of(season_matchups(read_games(spark, rough_dir)).groupBy("season").count())]
+    assert min(edges) <= MIXED_LIMIT < max(edges)
+
+
 @pytest.mark.parametrize(("tables", "stretch"), [("sample_dir", 10**6), ("sample_dir", 40), ("rough_dir", 7)])
 def test_elo_equals_a_game_by_game_replay(spark, request, as_if_large, tables, stretch):
     games = read_games(spark, request.getfixturevalue(tables))

@@ -96,3 +96,12 @@ def test_csv_files_are_bound_by_name(spark, tmp_path, year):
     (tmp_path / "sales.csv").write_text(f'Rank,eu_sales,Publisher,Year\n1,0.5,"B, ""Q""",{year}\n2,N/A,,TBA\n')
     sold = read_sales_csv(spark, str(tmp_path / "sales.csv"))
     assert rows_of(sold, "Publisher", "Year", "EU_Sales", "Name") == [(None,) * 4, ('B, "Q"', 2006, 0.5, None)]
+
+
+def test_spellings_of_one_publisher_are_grouped_but_accents_matter(spark, tmp_path, as_if_large):
+    composed, decomposed = "Caf\u00e9 Co", "Cafe\u0301 Co"
+    variants = [composed, decomposed, composed.upper(), f" {composed}".replace(" C", "  C")]
+    names = [*variants, composed, "Cafe Co", "Solo", None, None]
+    data_dir = write_tables(tmp_path, game_sales=[{"Publisher": name} for name in names])
+    found = rows_of(sales.publisher_name_variants(spark, data_dir), "Publisher", "main_spelling", "variants")
+    assert found == sorted((name, composed, 4) for name in variants)

@@ -28,10 +28,15 @@ def test_cardinalities(spark, data_dir):
         assert estimated == pytest.approx([len(values) for values in exact], rel=0.03)
 
 
+def test_an_empty_log_has_only_the_overall_row(spark, empty_dir):
+    assert rows_of(shooting.approx_season_cardinalities(spark, empty_dir)) == [(None, 0, 0, 0, 0, 0)]
+
+
 def test_repeats_and_row_order_do_not_move_an_estimate(spark, sample_dir):
     shots = read_table(spark, sample_dir, "shots").withColumn("season", F.col("season") % 2)
     reshuffled = shots.union(shots.where("shotID % 3 = 0")).repartition(7)
-    assert rows_of(season_cardinalities(reshuffled).drop("n_rows")) == rows_of(season_cardinalities(shots).drop("n_rows"))
+    before, after = (rows_of(season_cardinalities(log).drop("n_rows")) for log in (shots, reshuffled))
+    assert after == before
 
 
 def test_time_quantiles(spark, data_dir):
@@ -58,6 +63,7 @@ def test_frequent_publishers(spark, data_dir):
 
 def test_frequent_publishers_stand_out_of_a_tail_that_overflows_the_sketch(spark, as_if_large):
     name = "CASE WHEN id % 1000 < 11 THEN 'above' WHEN id % 1000 < 15 THEN 'below' ELSE string(id) END AS Publisher"
-    [(publisher, estimate, total)] = rows_of(frequent_publishers(spark.range(0, 300_000, numPartitions=5).selectExpr(name)))
+    records = spark.range(0, 300_000, numPartitions=5).selectExpr(name)
+    [(publisher, estimate, total)] = rows_of(frequent_publishers(records))
     assert (publisher, total) == ("above", 300_000)
     assert estimate == pytest.approx(3300, abs=0.0025 * total)
