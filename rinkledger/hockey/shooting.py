@@ -14,7 +14,7 @@ from rinkledger.functions.shots import (
     is_goal,
     is_regular,
 )
-from rinkledger.operators.copies import each_once
+from rinkledger.operators.copies import without_mass_copies
 from rinkledger.operators.sequences import look_back
 
 REBOUND_SECONDS = 3
@@ -92,15 +92,26 @@ def attempts_with_rebounds(shots: DataFrame, *columns: str, seconds: int = REBOU
     without a time has no place in that order and is not a rebound.
     """
 
-    def rebound(window: WindowSpec) -> dict[str, Column]:
-        saved_side = F.lag(F.when(F.col("event") == "SHOT", F.col("team"))).over(window)
+    def compare_with_previous(window: WindowSpec) -> dict[str, Column]:
+        saved_side = F.when(F.lag("event").over(window) == "SHOT", F.lag("team").over(window))
         gap = F.col("time").cast("bigint") - F.lag("time").over(window)
-        return {"is_rebound": ((saved_side == F.col("team")) & (gap <= seconds)).eqNullSafe(True)}
-
-    attempts = each_once(shots.select("shotID", *GAME, "time", "team", "event", *columns), "shotID").where(is_attempt())
-    # Sorting is quickest when the first key tells most rows apart.
-    game = ["game_id", *(column for column in GAME if column != "game_id")]
-    return look_back(attempts, game, ["time", "shotID"], rebound, reach=seconds, slice_width=_SECONDS_PER_SLICE)
+        return {
+            "is_copy": F.lag("shotID").over(window).eqNullSafe(F.col("shotID")),
+            "is_rebound": ((saved_side == F.col("team")) & (gap <= seconds)).eqNullSafe(True),
+        }
+
+    # Copies sort next to each other, so the shuffle that orders a game's shots also removes them.
+    logged = without_mass_copies(shots.select("shotID", *GAME, "time", "team", "event", *columns), "shotID")
+    compared = look_back(
+        logged.where(is_attempt()),
+        # Sorting is quickest when the first key tells most rows apart.
+        group=["game_id", *(column for column in GAME if column != "game_id")],
+        order=["time", "shotID"],
+        columns=compare_with_previous,
+        reach=seconds,
+        slice_width=_SECONDS_PER_SLICE,
+    )
+    return compared.where("NOT is_copy").drop("is_copy")
 
 
 def rebound_conversion(shots: DataFrame, seconds: int = REBOUND_SECONDS) -> DataFrame:

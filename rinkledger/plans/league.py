@@ -9,7 +9,7 @@ from rinkledger.functions.scoring import PointsScheme
 from rinkledger.hockey import form, matchups, playoffs, standings
 from rinkledger.operators import totals
 from rinkledger.plans.inputs import read_games, read_shots
-from rinkledger.plans.reporting import with_reported_size
+from rinkledger.plans.reporting import print_record, with_reported_size
 from rinkledger.storage.workspace import materialize
 
 LATEST_SEASON = 2022
@@ -70,7 +70,8 @@ def season_report(spark: SparkSession, data_dir: str, season: int = LATEST_SEASO
             worst.selectExpr("'worst_regular' AS title", "*"), allowMissingColumns=True
         )
     )
-    report.show(truncate=False)
+    for record in report.take(2):
+        print_record(record)
     return report
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rinkledger.storage.workspace import materialize_measured
@@ -17,3 +17,9 @@ def with_reported_size(rows: DataFrame, what: str) -> DataFrame:
     stored, measured = materialize_measured(rows, size=F.count("*"))
     log.info("%d %s", measured["size"], what)
     return stored
+
+
+def print_record(record: Row) -> None:
+    """Print a row on one line, headed by its first value and without its nulls."""
+    (_, title), *fields = record.asDict().items()
+    print(f"{title}: " + ", ".join(f"{name} {value}" for name, value in fields if value is not None))

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from rinkledger.operators.copies import merge_copies
+from rinkledger.operators.copies import merge_copies, without_mass_copies
 from rinkledger.operators.joins import broadcast_if_small, join_on
 from rinkledger.operators.ranking import with_position
 from rinkledger.operators.sequences import look_back, totals_before
@@ -81,6 +81,11 @@ def test_copies_are_merged_whether_or_not_their_list_can_be_broadcast(spark, con
     assert rows_of(merge_copies(rows, "id"), "id", "copies") == sorted(Counter(ids).items())
 
 
+def test_only_mass_copies_need_be_merged_in_advance(spark):
+    rows = spark.createDataFrame([(n,) for n in [1, 1, 2, *[500] * 50]], "id long")
+    assert rows_of(without_mass_copies(rows, "id", tolerated=10)) == [(1,), (1,), (2,), (500,)]
+
+
 def test_subtracting_totals_takes_missing_keys_as_zero(spark):
     left = spark.createDataFrame([("a", 5), (None, 2)], "key string, n long")
     right = spark.createDataFrame([("b", 1), (None, 2)], "key string, n long")

@@ -24,11 +24,11 @@ SHUFFLES = {
     "team_shot_shares": 2,
     "shot_conversion_cube": 2,
     "missing_goal_audit": 2,
+    "rebound_conversion": 2,
     "publisher_yearly_growth": 2,
     "legacy_top_publisher_yearly_sales": 2,
     "best_playoff_teams": 3,
     "worst_regular_teams": 3,
-    "rebound_conversion": 3,
 }
 
 
