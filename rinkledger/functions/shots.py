@@ -23,8 +23,7 @@ REGULAR_GAME_LIMIT_SECONDS = 3900
 
 def is_goal(side: str | None = None) -> Column:
     """The row is a goal: by `side` if one is given, otherwise whatever its team column says."""
-    goal = F.col("event") == "GOAL"
-    return goal if side is None else goal & (F.col("team") == side)
+    return F.expr("event = 'GOAL'" if side is None else f"event = 'GOAL' AND team = '{side}'")
 
 
 def has_known_event() -> Column:
@@ -41,11 +40,11 @@ def is_attempt() -> Column:
 
 
 def is_regular() -> Column:
-    return F.col("isPlayOffGame") == 0
+    return F.expr("isPlayOffGame = 0")
 
 
 def is_playoff() -> Column:
-    return F.col("isPlayOffGame") == 1
+    return F.expr("isPlayOffGame = 1")
 
 
 def goal_time() -> Column:
@@ -55,4 +54,4 @@ def goal_time() -> Column:
 
 def home_lead() -> Column:
     """The home side's lead on the scoreboard before the shot; null if either score is unknown."""
-    return F.col("homeTeamGoals").cast("bigint") - F.col("awayTeamGoals")
+    return F.expr("bigint(homeTeamGoals) - awayTeamGoals")

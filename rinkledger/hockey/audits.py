@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkledger.functions.rules import names_that_apply
-from rinkledger.functions.shots import GAME, REGULATION_SECONDS, is_goal, is_playoff
-from rinkledger.hockey.games import SCORE, game_results, goal_counts, goal_log
+from rinkledger.functions.shots import GAME, is_goal, is_playoff
+from rinkledger.hockey.games import SCORE, game_results, goal_counts, goal_log, had_extra_time_goal, home_margin
 from rinkledger.operators.joins import join_on
 
 
@@ -57,7 +57,7 @@ def impossible_results(shots: DataFrame) -> DataFrame:
         F.bool_or(F.col("homeTeamWon") == 1).alias("home_win_recorded"),
         F.bool_or(F.col("homeTeamWon") == 0).alias("home_loss_recorded"),
     )
-    lead, extra_time = F.col("homeGoals") - F.col("awayGoals"), F.col("lastGoalTime") > REGULATION_SECONDS
+    lead, extra_time = home_margin(), had_extra_time_goal()
     issues = {
         "playoff_draw": is_playoff() & (lead == 0),
         "level_after_extra_goal": extra_time & (lead == 0),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkledger.functions.scoring import THREE_POINTS, PointsScheme
-from rinkledger.functions.shots import GAME, goal_time, is_goal, is_regular
+from rinkledger.functions.shots import GAME, REGULATION_SECONDS, goal_time, is_goal, is_regular
 
 # The shot columns that results are computed from.
 RESULT_INPUTS = (*GAME, "time", "team", "event")
@@ -51,9 +51,19 @@ def team_games(games: DataFrame) -> DataFrame:
     return games.selectExpr("*", both_sides).drop("homeGoals", "awayGoals")
 
 
+def home_margin() -> Column:
+    """Home goals less away goals, in a row of `game_results`."""
+    return F.expr("homeGoals - awayGoals")
+
+
+def had_extra_time_goal() -> Column:
+    """The last goal came after regulation, in a row of `game_results` or `team_games`."""
+    return F.expr(f"lastGoalTime > {REGULATION_SECONDS}")
+
+
 def margin() -> Column:
     """Goals for less goals against, in a row of `team_games`."""
-    return F.col("goalsFor") - F.col("goalsAgainst")
+    return F.expr("goalsFor - goalsAgainst")
 
 
 def team_points(scheme: PointsScheme = THREE_POINTS) -> Column:
@@ -68,14 +78,13 @@ def between_two_teams(games: DataFrame) -> DataFrame:
 
 def game_winners(games: DataFrame) -> DataFrame:
     """Regular-season games with the winner as `teamCode`, which is null for a level game."""
-    lead = F.col("homeGoals") - F.col("awayGoals")
-    winner = F.when(lead > 0, F.col("homeTeamCode")).when(lead < 0, F.col("awayTeamCode"))
+    winner = F.when(home_margin() > 0, F.col("homeTeamCode")).when(home_margin() < 0, F.col("awayTeamCode"))
     return games.where(is_regular()).drop("isPlayOffGame").withColumn("teamCode", winner)
 
 
 def game_points(games: DataFrame, scheme: PointsScheme = THREE_POINTS) -> DataFrame:
     """Regular-season games with their winner, `home_points` and `away_points`."""
-    lead, last_goal = F.col("homeGoals") - F.col("awayGoals"), F.col("lastGoalTime")
+    lead, last_goal = home_margin(), F.col("lastGoalTime")
     return game_winners(games).withColumns(
         {
             "home_points": scheme.award(F.lit("HOME"), lead, last_goal),

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkledger.functions.scoring import THREE_POINTS, TWO_POINTS, PointsScheme
-from rinkledger.functions.shots import REGULATION_SECONDS, TEAM_SEASON, is_playoff, is_regular
-from rinkledger.hockey.games import game_results, margin, team_games, team_points
+from rinkledger.functions.shots import TEAM_SEASON, is_playoff, is_regular
+from rinkledger.hockey.games import game_results, had_extra_time_goal, home_margin, margin, team_games, team_points
 from rinkledger.operators.joins import join_on
 from rinkledger.operators.ranking import leaders, with_position
 from rinkledger.storage.workspace import materialize
@@ -134,7 +134,7 @@ def shootout_records(shots: DataFrame) -> DataFrame:
     """
     recorded = F.when(F.col("homeTeamWon").isin(0, 1), F.col("homeTeamWon") == 1)
     games = game_results(shots, F.when(F.min(recorded) == F.max(recorded), F.max(recorded)).alias("home_won"))
-    level = (F.col("homeGoals") == F.col("awayGoals")) & (F.col("lastGoalTime") <= REGULATION_SECONDS)
+    level = (home_margin() == 0) & ~had_extra_time_goal()
     won = F.col("home_won") == (F.col("side") == "HOME")
     return (
         team_games(games.where(is_regular() & level))
@@ -145,7 +145,7 @@ def shootout_records(shots: DataFrame) -> DataFrame:
 
 def scoring_trends(games: DataFrame) -> DataFrame:
     """Scoring, home advantage and extra time per season, for regular and playoff games."""
-    goals, lead = F.col("homeGoals") + F.col("awayGoals"), F.col("homeGoals") - F.col("awayGoals")
+    goals, lead = F.col("homeGoals") + F.col("awayGoals"), home_margin()
 
     def share(condition: Column) -> Column:
         return F.count_if(condition) / F.count("*")
@@ -159,6 +159,6 @@ def scoring_trends(games: DataFrame) -> DataFrame:
             F.avg(goals).alias("goals_per_game"),
             share(lead > 0).alias("home_win_share"),
             share(lead == 0).alias("level_share"),
-            share((lead != 0) & (F.col("lastGoalTime") > REGULATION_SECONDS)).alias("extra_time_share"),
+            share((lead != 0) & had_extra_time_goal()).alias("extra_time_share"),
         )
     )

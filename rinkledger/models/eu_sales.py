@@ -53,7 +53,9 @@ def _with_prediction(records: DataFrame) -> DataFrame:
         # Normal equations need one pass. The penalty weighs about as much as three records.
         LinearRegression(solver="normal", regParam=3 / examples, standardization=False),
     ]
-    return Pipeline(stages=stages).fit(records.where(is_training)).transform(records)
+    # Every task returns a matrix of about a megabyte, so their number follows the cores, not the files.
+    training = records.where(is_training).coalesce(2 * records.sparkSession.sparkContext.defaultParallelism)
+    return Pipeline(stages=stages).fit(training).transform(records)
 
 
 def _with_regional_terms(records: DataFrame) -> tuple[DataFrame, list[str]]:

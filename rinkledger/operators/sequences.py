@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 from rinkledger.storage.workspace import materialize
 
 
-def totals_before(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], **amounts: Column
-) -> DataFrame:
+def totals_before(rows: DataFrame, group: Sequence[str], order: Sequence[str], **amounts: Column) -> DataFrame:
     """Add, for each non-null whole-number amount, its sum over the group's strictly earlier rows.
 
     The slices are range partitions, so they are even whatever the keys look like. They are

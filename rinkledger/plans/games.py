@@ -13,7 +13,7 @@ from rinkledger.plans.reporting import with_reported_size
 
 def game_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per game, by season and game id, with each side's goals and the time of the last goal."""
-    return with_reported_size(read_games(spark, data_dir), "games").orderBy("season", "game_id")
+    return with_reported_size(read_games(spark, data_dir), "games").orderBy(*map(F.asc_nulls_last, GAME))
 
 
 def game_lookup(spark: SparkSession, data_dir: str, game_id: int = 20425) -> DataFrame:

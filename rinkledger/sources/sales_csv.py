@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,11 +56,10 @@ def export_records(lines: DataFrame, figure_type: str = "double") -> DataFrame:
 def _layouts(lines: DataFrame) -> DataFrame:
     """Per file: its header, its number of fields and the index of each sales column, -1 if absent."""
     headers = lines.groupBy("file_id").agg(F.min_by("line", "line_id").alias("header"))
-    names = F.transform(split_fields(F.col("header")), lambda field: F.lower(field))
-    indexes = [(F.array_position("names", name.lower()) - 1).cast("int").alias(f"{name}_index") for name in SALES]
-    return headers.withColumn("names", names).select(
-        "file_id", "header", F.array_size("names").alias("width"), *indexes
-    )
+    # The names sought are ASCII, so folding that range suffices and spares loading Unicode case tables.
+    names = split_fields(F.translate("header", string.ascii_uppercase, string.ascii_lowercase))
+    indexes = [f"int(array_position(names, '{name.lower()}')) - 1 AS {name}_index" for name in SALES]
+    return headers.withColumn("names", names).selectExpr("file_id", "header", "array_size(names) AS width", *indexes)
 
 
 def _typed(texts: Mapping[str, Column], figure_type: str) -> list[Column]:

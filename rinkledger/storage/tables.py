@@ -29,6 +29,8 @@ class Version:
 
     number: int = 0
     columns: dict[str, str] = field(default_factory=dict)
+    key: list[str] = field(default_factory=list)
+    partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
     change_folders: list[str] = field(default_factory=list)
     built_from: str | None = None
@@ -49,32 +51,29 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.path = path
+        self.key: list[str] = []
         self.partition_by = partition_by
         self._location = Location(spark, path)
 
     def version(self) -> Version:
-        """The newest version. Numbers have no gaps, so a binary search finds it without a listing."""
-
-        def unpublished(number: int) -> bool:
-            return not self._location.contains(_version_file(number))
-
-        limit = 1
-        while not unpublished(limit):
-            limit *= 2
-        newest = bisect.bisect_left(range(1, limit), True, key=unpublished)
-        return Version(**json.loads(self._location.read_text(_version_file(newest)))) if newest else Version()
+        """The newest version. Under a wrong layout its folders would be misread, so that is an error."""
+        version = _newest_version(self._location) or Version(key=self.key, partition_by=self.partition_by)
+        if (version.key, version.partition_by) != (self.key, self.partition_by):
+            raise ValueError(f"{self.path} has the key {version.key} and is partitioned by {version.partition_by}")
+        return version
 
     def exists(self) -> bool:
         return self._location.contains(_version_file(1))
 
     def read(self) -> DataFrame:
+        """The rows of the newest version. They stay as they are when later versions are published."""
         version = self._existing_version()
         return self._scan("data", version.folders, version.columns)
 
     def create(self, like: DataFrame) -> None:
         """Start an empty table with the columns of `like`, unless the table exists."""
         if not self.exists():
-            self._publish(Version(columns=dict(like.dtypes)))
+            self._publish(replace(self.version(), columns=dict(like.dtypes)))
 
     def write(self, rows: DataFrame, built_from: str | None = None) -> None:
         """Replace the table's content. `built_from` records which input the rows came from."""
@@ -83,6 +82,7 @@ class Table:
         self._publish(replace(version, built_from=built_from, **content))
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Add rows that have the table's columns."""
         version = self._existing_version()
         if _is_new(batch, version):
             self._publish(replace(version, folders=version.folders + self._store(rows)), batch)
@@ -211,6 +211,29 @@ class KeyedTable(Table):
         return untouched.unionByName(newest.where("NOT _deleted").select(*version.columns))
 
 
+def open_table(spark: SparkSession, path: str) -> Table:
+    """An existing table, with the key and partitioning that it was written with."""
+    version = _newest_version(Location(spark, path))
+    if version is None:
+        raise FileNotFoundError(f"no table is stored at {path}")
+    if version.key:
+        return KeyedTable(spark, path, version.key, version.partition_by)
+    return Table(spark, path, version.partition_by)
+
+
+def _newest_version(location: Location) -> Version | None:
+    """Version numbers have no gaps, so a binary search finds the newest without listing them all."""
+
+    def unpublished(number: int) -> bool:
+        return not location.contains(_version_file(number))
+
+    limit = 1
+    while not unpublished(limit):
+        limit *= 2
+    newest = bisect.bisect_left(range(1, limit), True, key=unpublished)
+    return Version(**json.loads(location.read_text(_version_file(newest)))) if newest else None
+
+
 def _version_file(number: int) -> str:
     return f"versions/{number:010d}.json"
 

@@ -7,6 +7,7 @@ No job sets a watermark, because a message counts however late it comes.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -24,6 +25,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Streams started from several threads must not undo each other's settings.
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -41,7 +44,7 @@ class StreamRun:
         """Call `apply` with the new or updated rows and the number of each micro-batch."""
         trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
-        with _state_on_disk(stream.sparkSession):
+        with _starting, _state_on_disk(stream.sparkSession):
             query = writer.start(checkpointLocation=f"{self.folder}/progress")
         try:
             query.awaitTermination()

@@ -3,7 +3,7 @@ import os
 import pytest
 
 from tests.rough_data import write_rough_tables
-from tests.support import local_session, write_tables
+from tests.support import AS_IF_LARGE, local_session, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -31,8 +31,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Plan small data like large data: nothing is broadcast and shuffles keep all their partitions."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

@@ -16,6 +16,8 @@ from rinkledger.session import build_session
 from rinkledger.sources.schemas import TABLES
 from rinkledger.storage.files import Location
 
+# Plans small data like large data: nothing is broadcast and shuffles keep all their partitions.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 KICKOFF = datetime(2023, 10, 2, 18, 0, tzinfo=timezone.utc)
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -31,6 +33,7 @@ def local_session():
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "8",
         "spark.stage.maxConsecutiveAttempts": "100",
         "spark.ui.enabled": "false",

@@ -11,7 +11,7 @@ from rinkledger.plans.catalog import JOBS
 from rinkledger.plans.quality import shots_deduplicate, shots_validation
 from rinkledger.sources.parquet import read_table
 from rinkledger.sources.schemas import SHOTS
-from rinkledger.storage.tables import KeyedTable, Table
+from rinkledger.storage.tables import KeyedTable, open_table
 from tests.support import (
     Stopped,
     assert_matches_sql,
@@ -29,12 +29,12 @@ from tests.support import (
 def test_loading_twice_stores_every_row_once(spark, rough_dir, tmp_path):
     for _ in range(2):
         archive.shots_load(spark, rough_dir, str(tmp_path))
-    assert rows_of(Table(spark, f"{tmp_path}/shots").read()) == rows_of(read_table(spark, rough_dir, "shots"))
+    assert rows_of(open_table(spark, f"{tmp_path}/shots").read()) == rows_of(read_table(spark, rough_dir, "shots"))
 
 
 def test_every_row_is_either_valid_or_quarantined(spark, rough_dir, tmp_path):
     shots_validation(spark, rough_dir, str(tmp_path))
-    checked = Table(spark, f"{tmp_path}/checked_shots").read()
+    checked = open_table(spark, f"{tmp_path}/checked_shots").read()
     assert rows_of(checked, *SHOTS) == rows_of(read_table(spark, rough_dir, "shots"))
     verdicts = checked.selectExpr("status", "broken_rules IS NOT NULL").distinct()
     assert rows_of(verdicts) == [("quarantined", True), ("valid", False)]
@@ -42,7 +42,7 @@ def test_every_row_is_either_valid_or_quarantined(spark, rough_dir, tmp_path):
 
 def test_deduplicating_the_output_removes_nothing(spark, rough_dir, tmp_path):
     shots_deduplicate(spark, rough_dir, str(tmp_path))
-    kept = Table(spark, f"{tmp_path}/distinct_shots").read().select(*SHOTS)
+    kept = open_table(spark, f"{tmp_path}/distinct_shots").read().select(*SHOTS)
     assert set(rows_of(kept)) == set(rows_of(read_table(spark, rough_dir, "shots")))
     assert rows_of(quality.repeat_summary(merge_copies(kept, "shotID")).where("rows_in <> rows_kept")) == []
 
@@ -69,7 +69,7 @@ def test_league_tables_are_rebuilt_only_when_the_shots_change(spark, tmp_path):
     data_dir, output_dir = write_tables(tmp_path / "in", shots=game(1, "AAA", "BBB", [5])), f"{tmp_path}/out"
     for _ in range(2):
         archive.league_tables_build(spark, data_dir, output_dir)
-    assert Table(spark, f"{output_dir}/games").version().number == 1
+    assert open_table(spark, f"{output_dir}/games").version().number == 1
     deliver(data_dir, "shots", game(2, "AAA", "CCC", [5]))
     assert_matches_sql(archive.league_tables_build(spark, data_dir, output_dir), "league_tables_build", data_dir)
 

@@ -1,4 +1,4 @@
-"""Results stay right while the scheduler keeps losing its executor, and with it all shuffle output."""
+"""Results stay right while the executor's shuffle output keeps vanishing, as it does when one is lost."""
 
 import threading
 
@@ -10,13 +10,12 @@ from tests.support import assert_matches_sql
 
 @pytest.fixture
 def losing_the_executor(spark):
-    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
-    reason = spark._jvm.org.apache.spark.scheduler.ExecutorLossReason("made up for the test")
+    shuffle_outputs = spark.sparkContext._jsc.sc().env().mapOutputTracker()
     finished = threading.Event()
 
     def report_losses():
         while not finished.wait(1):
-            scheduler.executorLost(spark.conf.get("spark.executor.id"), reason)
+            shuffle_outputs.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
 
     reporter = threading.Thread(target=report_losses)
     reporter.start()

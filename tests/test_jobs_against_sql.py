@@ -1,31 +1,45 @@
 """Every job whose result SQL can state returns that result, with the same columns and types."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rinkledger.plans.catalog import JOBS, statement_of
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_same_table, run_sql
 
 STATED_JOBS = [name for name in JOBS if statement_of(name)]
 OTHER_JOBS = [name for name in JOBS if name not in STATED_JOBS]
+SETTINGS = {"sample_dir": {}, "rough_dir": AS_IF_LARGE, "empty_dir": {}}
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), name, sample_dir)
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected tests' jobs, run ahead a few at a time, since one small job leaves most cores idle."""
 
+    def run(name, data_dir, settings):
+        session = spark.newSession()
+        for setting, value in settings.items():
+            session.conf.set(setting, value)
+        return JOBS[name](session, data_dir).toArrow()
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_rough_tables_planned_as_if_large(spark, rough_dir, as_if_large, name):
-    assert_matches_sql(JOBS[name](spark, rough_dir), name, rough_dir)
+    selected = [item.callspec.params for item in request.session.items if item.function is test_job_matches_its_sql]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, tables): pool.submit(run, name, request.getfixturevalue(tables), SETTINGS[tables])
+        for name, tables in ((case["name"], case["tables"]) for case in selected)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", SETTINGS)
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), name, empty_dir)
+def test_job_matches_its_sql(results, request, name, tables):
+    expected = run_sql(statement_of(name), request.getfixturevalue(tables))
+    assert_same_table(results[name, tables].result(), expected)
 
 
 @pytest.mark.parametrize("name", OTHER_JOBS)
 def test_other_jobs_accept_empty_tables(spark, empty_dir, name):
-    sizes_of_nothing = {"approx_season_cardinalities": ("n_rows", 1), "model_scorecard": ("held_out_rows", 4)}
-    column, summary_rows = sizes_of_nothing.get(name, (0, 0))
-    assert [row[column] for row in JOBS[name](spark, empty_dir).collect()] == [0] * summary_rows
+    summaries = {"approx_season_cardinalities": ("n_rows", 1), "model_scorecard": ("held_out_rows", 4)}
+    size_column, summary_rows = summaries.get(name, (0, 0))
+    assert [row[size_column] for row in JOBS[name](spark, empty_dir).collect()] == [0] * summary_rows

@@ -4,7 +4,7 @@ import pytest
 
 from rinkledger.plans import legacy, sales
 from rinkledger.sources.sales_csv import parse_exports, read_sales_csv
-from rinkledger.storage.tables import Table
+from rinkledger.storage.tables import open_table
 from tests.support import frame, rows_of, write_tables
 
 FIGURES = [
@@ -81,7 +81,7 @@ def test_export_lines(spark):
 def test_malformed_lines_are_stored_with_their_text(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", game_sales_csv=export("Name,Year", "Fine,2001", "Cut off"))
     sales.sales_csv_load(spark, data_dir, f"{tmp_path}/out")
-    stored = Table(spark, f"{tmp_path}/out/sales_lines").read()
+    stored = open_table(spark, f"{tmp_path}/out/sales_lines").read()
     assert rows_of(stored, "status", "Name", "line") == [("loaded", "Fine", None), ("malformed", None, "Cut off")]
 
 
