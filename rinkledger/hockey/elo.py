@@ -19,7 +19,7 @@ from rinkledger.functions.shots import TEAM_SEASON, is_regular
 from rinkledger.hockey.games import between_two_teams
 from rinkledger.operators.sequences import totals_before
 from rinkledger.operators.tasks import runs_in_tasks
-from rinkledger.storage.workspace import materialize_measured
+from rinkledger.storage.workspace import materialize, materialize_measured
 
 START_RATING = 1500.0
 K_FACTOR = 20.0
@@ -38,9 +38,8 @@ def elo_ratings(games: DataFrame, games_per_stretch: int = GAMES_PER_STRETCH) ->
     played = between_two_teams(games.where(is_regular())).select(
         "season", *_ORDER_OF_PLAY, F.expr("(signum(homeGoals - awayGoals) + 1) / 2").alias("result")
     )
-    schedule = totals_before(played, ["season"], _ORDER_OF_PLAY, number=F.lit(1)).withColumn(
-        "stretch", F.floor(F.col("number") / games_per_stretch)
-    )
+    numbered = totals_before(played, ["season"], _ORDER_OF_PLAY, number=F.lit(1))
+    schedule = materialize(numbered.withColumn("stretch", F.floor(F.col("number") / games_per_stretch)))
     # A team has at most one row per stretch, so its window stays small.
     handed_over = F.lag("closing", default=START_RATING).over(Window.partitionBy(*TEAM_SEASON).orderBy("stretch"))
     disagrees = F.abs(F.col("handed_over") - F.col("opening")) > _AGREEMENT

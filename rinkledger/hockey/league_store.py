@@ -31,7 +31,8 @@ def build_league_tables(shots: DataFrame, folder: str, input_version: str) -> di
         tables[name] = table.read()
         return tables[name]
 
-    games = store("games", game_results(shots), partition_by="season")
+    # Without rebalancing, every task would write a small file into every season.
+    games = store("games", game_results(shots).hint("rebalance", "season"), partition_by="season")
     records = store("playoff_records", playoff_records(games))
     table = store("standings", standings(games))
     store("best_playoff_teams", best_teams(records))

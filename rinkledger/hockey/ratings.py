@@ -48,7 +48,7 @@ def schedule_components(shots: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
     fixtures = shots.select("season", "homeTeamCode", "awayTeamCode").distinct()
     both_ways = "stack(2, homeTeamCode, awayTeamCode, awayTeamCode, homeTeamCode) AS (teamCode, opponent)"
     links = materialize(fixtures.selectExpr("season", both_ways).distinct())
-    labels = connected_components(links.withColumnsRenamed(_AS_EDGES), max_task_edges)
+    labels = connected_components(links.where("teamCode <= opponent").withColumnsRenamed(_AS_EDGES), max_task_edges)
     opponents = links.groupBy(*TEAM_SEASON).agg(F.expr("count_if(opponent <> teamCode) AS opponents"))
     teams = materialize(labels.withColumnsRenamed(_AS_TEAMS).join(opponents, list(TEAM_SEASON)))
     sizes = teams.groupBy("season", "component").agg(F.count("*").alias("component_teams"))

@@ -11,7 +11,7 @@ from rinkledger.functions.numbers import clamp
 from rinkledger.functions.shots import PERIOD_SECONDS, REGULATION_SECONDS, SHOT_TYPES, TEAM_SEASON, home_lead, is_goal
 from rinkledger.hockey.shooting import attempts_with_rebounds
 from rinkledger.models.logistic import FIRST_HELD_OUT_SEASON, fit_logistic
-from rinkledger.storage.workspace import materialize_columns
+from rinkledger.storage.workspace import materialize_as_parquet
 
 
 def expected_goals(
@@ -27,7 +27,7 @@ def expected_goals(
         "is_rebound",
         *situation,
     )
-    attempts = materialize_columns(attempts)
+    attempts = materialize_as_parquet(attempts)
     model = fit_logistic(attempts.where("NOT held_out"), _features(), F.col("is_goal"))
     return attempts.select(*keep, "is_goal", "held_out", model.probability().alias("goal_probability"))
 

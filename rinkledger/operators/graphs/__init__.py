@@ -1,5 +1,5 @@
 """Graph algorithms over many graphs at once.
 
 Each takes edges with the columns `graph` (int), `source` and `target` (strings), and returns one row
-per `graph` and `node`.
+per `graph` and `node`. The edges are read many times, so pass them materialized.
 """

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkledger.operators.tasks import runs_in_tasks
-from rinkledger.storage.workspace import materialize
 
 # A graph of this size takes a few hundred megabytes and a few seconds in one task.
 MAX_TASK_EDGES = 1_000_000
@@ -38,7 +37,6 @@ def solve_by_size(
     is wasted on a small graph. So graphs of at most `max_task_edges` edges go to `in_task`, one task
     each. Larger ones go to `with_joins`, which never gathers a graph or one node's edges in a task.
     """
-    edges = materialize(edges)
     sizes = edges.groupBy("graph").count()
     large = [row.graph for row in sizes.where(F.col("count") > max_task_edges).collect()]
 

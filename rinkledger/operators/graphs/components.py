@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rinkledger.operators.graphs.by_size import MAX_TASK_EDGES, number_nodes, solve_by_size
 from rinkledger.operators.joins import join_on
 from rinkledger.operators.tasks import runs_in_tasks
-from rinkledger.storage.workspace import materialize, materialize_measured
+from rinkledger.storage.workspace import materialize_as_parquet, materialize_measured
 
 
 def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
@@ -58,7 +58,9 @@ def _with_joins(edges: DataFrame) -> DataFrame:
         if not progress["unsettled"]:
             return nodes.join(reach, "node", "left").selectExpr("node", "coalesce(lowest, node) AS component")
         large_star = links.join(reach.selectExpr("node AS low", "lowest"), "low").selectExpr("high", "lowest AS low")
-        links = materialize(_small_star(large_star.distinct()))
+        # Files have a true size. A checkpoint would inherit the planner's estimate, which these
+        # self-joins square in every step until merely computing it takes minutes.
+        links = materialize_as_parquet(_small_star(large_star.distinct()))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -14,14 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkledger.operators.graphs.by_size import (
-    MAX_STEPS,
-    MAX_TASK_EDGES,
-    NotConverged,
-    number_nodes,
-    solve_by_size,
-)
-from rinkledger.operators.joins import broadcast_within_limit, size_in_bytes
+from rinkledger.operators.graphs.by_size import MAX_STEPS, MAX_TASK_EDGES, NotConverged, number_nodes, solve_by_size
+from rinkledger.operators.graphs.flows import flows_along
 from rinkledger.operators.tasks import runs_in_tasks
 from rinkledger.storage.workspace import materialize_measured
 
@@ -65,34 +59,34 @@ def _with_joins(edges: DataFrame, tolerance: float) -> DataFrame:
     nodes = edges.groupBy(F.col("source").alias("node")).agg(
         (F.sum("weight") + 1.0).alias("diagonal"), F.sum("difference").cast("double").alias("residual")
     )
-    nodes, graph = materialize_measured(nodes, size=size_in_bytes(nodes))
     state = nodes.withColumns({name: F.lit(0.0) for name in ("value", "direction", "image")})
+    # An infinite start makes the first step's momentum zero.
     energy = stride = float("inf")
-    for _ in range(MAX_STEPS):
-        state = state.withColumn("scaled", F.expr("residual / diagonal"))
-        pulls = (
-            edges.join(broadcast_within_limit(state.selectExpr("node AS target", "scaled"), graph["size"]), "target")
-            .groupBy(F.col("source").alias("node"))
-            .agg(F.expr("sum(weight * scaled) AS pull"))
-        )
-        state, sums = materialize_measured(
-            state.join(pulls, "node").withColumn("scaled_image", F.expr("diagonal * scaled - pull")),
-            worst=F.expr("max(abs(residual))"),
-            energy=F.expr("sum(residual * scaled)"),
-            curvature=F.expr("sum(scaled_image * scaled)"),
-        )
-        if sums["worst"] <= tolerance:
-            return state.select("node", "value")
-        momentum, energy = sums["energy"] / energy, sums["energy"]
-        stride = energy / (sums["curvature"] - momentum * energy / stride)
-        direction = F.col("scaled") + momentum * F.col("direction")
-        image = F.col("scaled_image") + momentum * F.col("image")
-        state = state.select(
-            "node",
-            "diagonal",
-            (F.col("value") + stride * direction).alias("value"),
-            (F.col("residual") - stride * image).alias("residual"),
-            direction.alias("direction"),
-            image.alias("image"),
-        )
+    with flows_along(edges) as send:
+        for _ in range(MAX_STEPS):
+            state = send(state.withColumn("scaled", F.expr("residual / diagonal")), F.col("scaled"))
+            state, sums = materialize_measured(
+                state.withColumn("scaled_image", F.expr("diagonal * scaled - received")),
+                worst=F.expr("max(abs(residual))"),
+                energy=F.expr("sum(residual * scaled)"),
+                curvature=F.expr("sum(scaled_image * scaled)"),
+            )
+            if sums["worst"] <= tolerance:
+                return state.select("node", "value")
+            momentum, energy = sums["energy"] / energy, sums["energy"]
+            stride = energy / (sums["curvature"] - momentum * energy / stride)
+            state = _advance(state, momentum, stride)
     raise NotConverged("conjugate gradients")
+
+
+def _advance(state: DataFrame, momentum: float, stride: float) -> DataFrame:
+    direction = F.col("scaled") + momentum * F.col("direction")
+    image = F.col("scaled_image") + momentum * F.col("image")
+    return state.select(
+        "node",
+        "diagonal",
+        (F.col("value") + stride * direction).alias("value"),
+        (F.col("residual") - stride * image).alias("residual"),
+        direction.alias("direction"),
+        image.alias("image"),
+    )

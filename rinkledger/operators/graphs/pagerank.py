@@ -9,14 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkledger.operators.graphs.by_size import (
-    MAX_STEPS,
-    MAX_TASK_EDGES,
-    NotConverged,
-    number_nodes,
-    solve_by_size,
-)
-from rinkledger.operators.joins import broadcast_within_limit, size_in_bytes
+from rinkledger.operators.graphs.by_size import MAX_STEPS, MAX_TASK_EDGES, NotConverged, number_nodes, solve_by_size
+from rinkledger.operators.graphs.flows import flows_along
 from rinkledger.operators.tasks import runs_in_tasks
 from rinkledger.storage.workspace import materialize_measured
 
@@ -57,28 +51,18 @@ def _in_task(edges: pd.DataFrame, damping: float, tolerance: float) -> pd.DataFr
 def _with_joins(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     ends = edges.selectExpr("stack(2, source, double(weight), target, 0D) AS (node, outflow)")
     nodes = ends.groupBy("node").agg(F.sum("outflow").alias("outflow"))
-    nodes, graph = materialize_measured(
-        nodes, n=F.count("*"), senders=F.count_if(F.col("outflow") > 0), size=size_in_bytes(nodes)
-    )
+    nodes, graph = materialize_measured(nodes, n=F.count("*"), senders=F.count_if(F.col("outflow") > 0))
     scores, handed_on = nodes.withColumn("score", F.lit(1 / graph["n"])), graph["senders"] / graph["n"]
-    for _ in range(MAX_STEPS):
-        rates = scores.where("outflow > 0").selectExpr("node AS source", "score / outflow AS rate")
-        flows = edges.join(broadcast_within_limit(rates, graph["size"]), "source")
-        received = damping * F.coalesce(F.sum("flow"), F.lit(0.0))
-        step = (
-            flows.selectExpr("target AS node", "weight * rate AS flow")
-            .unionByName(scores, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(
-                F.max("outflow").alias("outflow"),
-                F.max("score").alias("previous"),
-                (received + (1 - damping * handed_on) / graph["n"]).alias("score"),
+    with flows_along(edges.where("weight > 0")) as send:
+        for _ in range(MAX_STEPS):
+            score = damping * F.col("received") + (1 - damping * handed_on) / graph["n"]
+            step = send(scores, F.try_divide("score", "outflow"))
+            scores, progress = materialize_measured(
+                step.select("node", "outflow", F.col("score").alias("previous"), score.alias("score")),
+                moved=F.expr("max(abs(previous / score - 1))"),
+                handed_on=F.expr("sum(if(outflow > 0, score, 0))"),
             )
-        )
-        scores, progress = materialize_measured(
-            step, moved=F.expr("max(abs(previous / score - 1))"), handed_on=F.expr("sum(if(outflow > 0, score, 0))")
-        )
-        if progress["moved"] <= tolerance:
-            return scores.select("node", "score")
-        handed_on = progress["handed_on"]
+            if progress["moved"] <= tolerance:
+                return scores.select("node", "score")
+            handed_on = progress["handed_on"]
     raise NotConverged("PageRank")

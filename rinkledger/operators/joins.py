@@ -39,7 +39,7 @@ def key_filter(wanted: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], D
     def matching(rows: DataFrame) -> DataFrame:
         for name in numeric:
             rows = rows.where(F.isnull(name) | F.col(name).between(measured[f"min_{name}"], measured[f"max_{name}"]))
-        return join_on(rows, broadcast_within_limit(keys, measured["size"]), key, "left_semi")
+        return join_on(rows, _broadcast_within_limit(keys, measured["size"]), key, "left_semi")
 
     return matching
 
@@ -51,12 +51,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     large comes back unmarked and is joined by shuffle.
     """
     stored, measured = materialize_measured(rows, size=size_in_bytes(rows))
-    return broadcast_within_limit(stored, measured["size"])
-
-
-def broadcast_within_limit(rows: DataFrame, size: int) -> DataFrame:
-    """Mark rows of a known `size` in bytes for broadcast, if the session's threshold allows it."""
-    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, size) else rows
+    return _broadcast_within_limit(stored, measured["size"])
 
 
 def size_in_bytes(rows: DataFrame) -> Column:
@@ -71,3 +66,8 @@ def fits_broadcast(spark: SparkSession, size: int) -> bool:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return size <= int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
+def _broadcast_within_limit(rows: DataFrame, size: int) -> DataFrame:
+    """Mark rows of a known `size` in bytes for broadcast, if the session's threshold allows it."""
+    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, size) else rows

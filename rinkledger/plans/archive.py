@@ -58,7 +58,7 @@ def standings_season_reload(
     """Replace one season of the stored `season_standings` with its corrected figures; return all seasons."""
     stored = Table(spark, f"{output_folder(spark, output_dir)}/season_standings", partition_by="season")
     if not stored.exists():
-        stored.write(standings(read_games(spark, data_dir)))
+        stored.write(standings(read_games(spark, data_dir)).hint("rebalance", "season"))
     shots = corrected_shots(read_shots(spark, data_dir, "shotID"), read_table(spark, data_dir, "shot_corrections"))
     stored.replace_partition(season, standings(deduplicated_results(shots)))
     return stored.read()

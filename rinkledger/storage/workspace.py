@@ -43,7 +43,7 @@ def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame,
     return stored, observation.get
 
 
-def materialize_columns(rows: DataFrame) -> DataFrame:
+def materialize_as_parquet(rows: DataFrame) -> DataFrame:
     """Materialize `rows` as Parquet, which suits large results of which each reader needs a part."""
     path = f"{checkpoint_folder(rows.sparkSession)}/rows-{uuid.uuid4().hex}"
     rows.write.parquet(path)

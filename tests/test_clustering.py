@@ -67,6 +67,14 @@ def test_few_distinct_positions_limit_the_number_of_clusters(spark):
     assert rows_of(compare_cluster_counts(buildings).select("k").distinct()) == [(2,), (3,)]
 
 
+def test_far_outliers_and_a_crowded_position_still_give_settled_clusters(spark):
+    towns = np.random.default_rng(2).uniform(1, 900, size=(60, 2)).tolist()
+    areas = building_areas(buildings_at(spark, [(40.0, 40.0)] * 900 + towns + [(1e9, 1e9), (-1e12, 5.0)])).toPandas()
+    means = areas.groupby("cluster")[["east_km", "north_km", "centre_east", "centre_north"]].mean().to_numpy()
+    assert len(means) == 7 and np.linalg.norm(means[:, :2] - means[:, 2:], axis=1).max() <= 1
+    assert areas.distance_km.max() < 900
+
+
 def test_one_position_is_one_cluster(spark):
     buildings = buildings_at(spark, [(5.0, 5.0)] * 3)
     assert rows_of(building_areas(buildings), "cluster", "distance_km") == [(0, 0.0)] * 3

@@ -5,11 +5,13 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rinkledger.hockey import ratings
 from rinkledger.hockey.elo import elo_ratings
 from rinkledger.hockey.games import game_results
 from rinkledger.hockey.matchups import season_matchups
+from rinkledger.operators.graphs import flows
 from rinkledger.operators.graphs.components import connected_components
 from rinkledger.plans.inputs import read_games
 from rinkledger.plans.ratings import schedule_components
@@ -119,3 +121,19 @@ def test_long_chains_are_followed_to_their_end(spark, as_if_large, limit):
     edges = [(1, *ends) for chain in chains for ends in zip(chain, chain[1:])]
     labels = connected_components(spark.createDataFrame(edges, "graph int, source string, target string"), limit)
     assert rows_of(labels, "node", "component") == sorted({(node, min(chain)) for chain in chains for node in chain})
+
+
+def test_a_chain_that_needs_many_steps_is_solved_with_joins(spark):
+    edges = spark.range(20_000).selectExpr("1 AS graph", "lpad(id, 6, '0') AS source", "lpad(id + 1, 6, '0') AS target")
+    labels = connected_components(edges, max_task_edges=0)
+    assert rows_of(labels.groupBy("component").count()) == [("000000", 20_001)]
+
+
+def test_a_hub_whose_edges_are_split_still_reaches_every_neighbour_once(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(flows, "EDGES_PER_PIECE", 7)
+    spokes = [f"T{number:02}" for number in range(50)]
+    links = [("HUB", spoke, 2) for spoke in spokes] + [(spoke, "HUB", 1) for spoke in spokes]
+    values = [("HUB", 10.0), ("LONE", 5.0), *((spoke, 1.0) for spoke in spokes)]
+    with flows.flows_along(spark.createDataFrame(links, "source string, target string, weight long")) as send:
+        received = rows_of(send(spark.createDataFrame(values, "node string, x double"), F.col("x")), "node", "received")
+    assert received == [("HUB", 50.0), ("LONE", 0.0), *((spoke, 20.0) for spoke in spokes)]

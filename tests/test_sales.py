@@ -1,4 +1,7 @@
+import csv
+import io
 import logging
+import random
 
 import pytest
 
@@ -78,6 +81,20 @@ def test_export_lines(spark):
     assert found == [outcome for _, outcome in cases]
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_any_text_survives_being_exported_and_parsed(spark, quoting):
+    def as_line(fields):
+        text = io.StringIO()
+        csv.writer(text, quoting=quoting).writerow(fields)
+        return text.getvalue().removesuffix("\r\n")
+
+    rng = random.Random(5)
+    rows = [["".join(rng.choices('",\\ \t\n#é𝒜a', k=rng.randrange(6))) for _ in range(3)] for _ in range(3000)]
+    parsed = parse_exports(frame(spark, "game_sales_csv", export("Name,Genre,Publisher", *map(as_line, rows))))
+    found = [row[1:] for row in rows_of(parsed, "line_id", "Name", "Genre", "Publisher")]
+    assert found == [tuple(field or None for field in row) for row in rows]
+
+
 def test_malformed_lines_are_stored_with_their_text(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", game_sales_csv=export("Name,Year", "Fine,2001", "Cut off"))
     sales.sales_csv_load(spark, data_dir, f"{tmp_path}/out")
