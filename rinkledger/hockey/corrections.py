@@ -16,6 +16,7 @@ from rinkledger.storage.workspace import materialize
 
 UPSERT = "UPSERT"
 DELETE = "DELETE"
+_PRECEDENCE = ("issued_at", "correction_id")
 
 
 def effective_corrections(corrections: DataFrame) -> DataFrame:
@@ -25,8 +26,7 @@ def effective_corrections(corrections: DataFrame) -> DataFrame:
 
 def latest_corrections(corrections: DataFrame) -> DataFrame:
     """The correction that counts for each shot: the last one issued, whenever it arrived."""
-    newest_first = [F.desc("issued_at"), F.desc("correction_id")]
-    return first_per_group(effective_corrections(corrections), ["shotID"], newest_first)
+    return first_per_group(effective_corrections(corrections), ["shotID"], [F.desc(name) for name in _PRECEDENCE])
 
 
 def corrected_shots(shots: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -82,39 +82,36 @@ def result_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 class ShotArchive:
-    """The stored archive: each shot once, by season, kept current by corrections.
+    """The stored table `archive`: each shot once, by season, kept current by corrections.
 
-    A corrected row remembers its correction, and a withdrawn shot stays behind as a hidden marker.
-    So corrections may arrive in any order and any number of times: an older one never wins.
+    Beside it, `decisions` remembers the last correction applied to each shot, deleted ones included.
+    So corrections may arrive in any order and any number of times, and applying them never has to
+    read the archive.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, key=["shotID"], partition_by="season")
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = KeyedTable(spark, f"{folder}/archive", key=["shotID"], partition_by="season")
+        self.decisions = KeyedTable(spark, f"{folder}/decisions", key=["shotID"])
 
     def load(self, shots: DataFrame) -> None:
         """Store the uncorrected shots, unless the archive already exists."""
         if not self.table.exists():
-            uncorrected = {
-                "correction_id": F.lit(None).cast("bigint"),
-                "issued_at": F.lit(None).cast("timestamp"),
-                "withdrawn": F.lit(False),
-            }
-            self.table.write(each_once(shots.select(*SHOTS), "shotID").withColumns(uncorrected))
+            distinct = each_once(shots.select(*SHOTS), "shotID")
+            self.table.write(distinct.withColumn("correction_id", F.lit(None).cast("bigint")))
 
     def apply(self, corrections: DataFrame, batch: int | None = None) -> None:
-        """Insert, replace or withdraw the shots for which `corrections` hold a newer decision."""
-        decision = F.struct("issued_at", "correction_id")
-        applied = self.table.read().where("correction_id IS NOT NULL").select("shotID", decision.alias("applied"))
-        newer = (
-            latest_corrections(corrections)
-            .join(applied, "shotID", "left")
-            .where(F.isnull("applied") | (decision > F.col("applied")))
-        )
-        self.table.merge(newer.withColumn("withdrawn", F.col("op") == DELETE), batch=batch)
+        """Insert, replace or delete the shots for which `corrections` hold a newer decision."""
+        self.decisions.create(like=corrections.select("shotID", *_PRECEDENCE))
+        latest, precedence = materialize(latest_corrections(corrections.drop("note"))), F.struct(*_PRECEDENCE)
+        applied = self.decisions.look_up(latest).select("shotID", precedence.alias("applied"))
+        newer = latest.join(applied, "shotID", "left").where(F.isnull("applied") | (precedence > F.col("applied")))
+        # A decision is recorded only after it took effect, so a stop in between merely repeats it.
+        self.table.merge(newer, delete_when=F.col("op") == DELETE, batch=batch)
+        self.decisions.merge(newer, batch=batch)
 
     def shots(self) -> DataFrame:
         """The shots that remain, each with the `correction_id` that it came from, if any."""
-        return self.table.read().where(~F.col("withdrawn")).select(*SHOTS, "correction_id")
+        return self.table.read()
 
     def game_summary(self) -> DataFrame:
         """Per season and game id: shots, goals, corrected shots and the time of the last shot."""

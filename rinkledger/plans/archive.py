@@ -37,7 +37,7 @@ def league_tables_build(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def shot_corrections_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge late, amended and withdrawn shots into the stored `archive`, and return its shots."""
-    archive = ShotArchive(spark, f"{output_folder(spark, output_dir)}/archive")
+    archive = ShotArchive(spark, output_folder(spark, output_dir))
     archive.load(read_table(spark, data_dir, "shots"))
     archive.apply(read_table(spark, data_dir, "shot_corrections"))
     return archive.shots()

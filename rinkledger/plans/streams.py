@@ -54,7 +54,7 @@ def stream_corrections_upsert(
 ) -> DataFrame:
     """Apply corrections to the stored `archive` as they arrive, and sum it up by game."""
     run = StreamRun(f"{output_folder(spark, output_dir)}/corrections_upsert", poll_seconds)
-    archive = ShotArchive(spark, f"{run.folder}/archive")
+    archive = ShotArchive(spark, run.folder)
     archive.load(read_table(spark, data_dir, "shots"))
     run.for_each_batch(stream_table(spark, data_dir, "shot_corrections", files_per_batch), archive.apply)
     return archive.game_summary()

@@ -26,15 +26,12 @@ def follow_shot_rates(feed: DataFrame, run: StreamRun) -> KeyedTable:
     late = F.col("received_at") > F.col("shot_at") + F.expr(f"INTERVAL {LATE_AFTER_SECONDS} SECONDS")
     counters = F.when(late, F.lit(["late_messages"])).when(is_goal(), F.lit(["n_shots", "n_goals"]))
     # A stream cannot count distinct values, but it can count each (counter, id) on its first arrival.
-    entries = (
-        feed.withColumn("window", F.window("shot_at", WINDOW_LENGTH, WINDOW_STEP))
-        .select(
-            *LIVE_GAME,
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            F.explode(counters.otherwise(F.lit(["n_shots"]))).alias("counter"),
-            F.when(late, F.col("msg_id")).otherwise(F.col("shotID")).alias("id"),
-        )
+    entries = feed.withColumn("window", F.window("shot_at", WINDOW_LENGTH, WINDOW_STEP)).select(
+        *LIVE_GAME,
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        F.explode(counters.otherwise(F.lit(["n_shots"]))).alias("counter"),
+        F.when(late, F.col("msg_id")).otherwise(F.col("shotID")).alias("id"),
     )
     key = [*LIVE_GAME, "window_start", "window_end"]
     counts = [F.count_if(F.col("counter") == name).alias(name) for name in ("n_shots", "n_goals", "late_messages")]

@@ -54,6 +54,6 @@ def word_length_profile(documents: DataFrame) -> DataFrame:
 
 
 def _spread(documents: DataFrame) -> DataFrame:
-    """Splitting text costs far more than moving it, so input with fewer splits than cores is spread out."""
+    """Deal out an input of few splits, which may all be one row group. Moving text is cheaper than splitting it."""
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents.repartition(cores) if documents.rdd.getNumPartitions() < cores else documents
+    return documents.repartition(cores) if documents.rdd.getNumPartitions() <= cores else documents

@@ -53,7 +53,8 @@ def test_deduplicating_the_output_removes_nothing(spark, rough_dir, tmp_path):
         ("league_tables_build", 1),
         ("league_tables_build", 4),
         ("shot_corrections_merge", 1),
-        ("shot_corrections_merge", 2),
+        ("shot_corrections_merge", 3),
+        ("shot_corrections_merge", 4),
         ("standings_season_reload", 2),
         ("sales_upsert", 2),
     ],
@@ -100,6 +101,7 @@ def test_an_older_correction_neither_overwrites_nor_revives_even_after_compactio
     newer = [correction("UPSERT", amended, issued=9, time=7, season=2011), correction("DELETE", withdrawn, issued=9)]
     stored.apply(frame(spark, "shot_corrections", newer))
     stored.table.compact()
+    stored.decisions.compact()
     older = [correction("UPSERT", row, issued=1) for row in (amended, withdrawn)]
     stored.apply(frame(spark, "shot_corrections", older))
     assert rows_of(stored.shots(), "shotID", "season", "time") == [(amended["shotID"], 2011, 7)]
