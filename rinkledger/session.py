@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A shot takes about four bytes on disk, so even a file of a few megabytes is worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+    # One open file per season, so that storing by season need not sort and spill every split.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Iterative and streaming jobs checkpoint often; let Spark drop the files no plan refers to.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes plans slow to build.
