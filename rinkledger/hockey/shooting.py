@@ -2,20 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkledger.functions.shots import (
-    GAME,
-    TEAM_SEASON,
-    has_known_event,
-    home_lead,
-    is_attempt,
-    is_goal,
-    is_regular,
-)
-from rinkledger.operators.copies import without_mass_copies
-from rinkledger.operators.sequences import look_back
+from rinkledger.functions.shots import GAME, TEAM_SEASON, has_known_event, home_lead, is_attempt, is_goal, is_regular
+from rinkledger.operators.sequences import with_previous
 
 REBOUND_SECONDS = 3
 _SECONDS_PER_SLICE = 30
@@ -91,27 +82,13 @@ def attempts_with_rebounds(shots: DataFrame, *columns: str, seconds: int = REBOU
     A rebound directly follows a saved shot by the same side, at most `seconds` later. An attempt
     without a time has no place in that order and is not a rebound.
     """
-
-    def compare_with_previous(window: WindowSpec) -> dict[str, Column]:
-        saved_side = F.when(F.lag("event").over(window) == "SHOT", F.lag("team").over(window))
-        gap = F.col("time").cast("bigint") - F.lag("time").over(window)
-        return {
-            "is_copy": F.lag("shotID").over(window).eqNullSafe(F.col("shotID")),
-            "is_rebound": ((saved_side == F.col("team")) & (gap <= seconds)).eqNullSafe(True),
-        }
-
-    # Copies sort next to each other, so the shuffle that orders a game's shots also removes them.
-    logged = without_mass_copies(shots.select("shotID", *GAME, "time", "team", "event", *columns), "shotID")
-    compared = look_back(
-        logged.where(is_attempt()),
-        # Sorting is quickest when the first key tells most rows apart.
-        group=["game_id", *(column for column in GAME if column != "game_id")],
-        order=["time", "shotID"],
-        columns=compare_with_previous,
-        reach=seconds,
-        slice_width=_SECONDS_PER_SLICE,
+    attempts = shots.where(is_attempt()).select("shotID", *GAME, "time", "team", "event", *columns)
+    game = ["game_id", *(column for column in GAME if column != "game_id")]
+    ordered = with_previous(
+        attempts, game, "time", "shotID", ["team", "event"], reach=seconds, slice_width=_SECONDS_PER_SLICE
     )
-    return compared.where("NOT is_copy").drop("is_copy")
+    rebound = f"previous_event = 'SHOT' AND previous_team = team AND bigint(time) - previous_time <= {seconds}"
+    return ordered.select(*attempts.columns, F.expr(rebound).eqNullSafe(True).alias("is_rebound"))
 
 
 def rebound_conversion(shots: DataFrame, seconds: int = REBOUND_SECONDS) -> DataFrame:

@@ -1,6 +1,6 @@
 """Removing repeated rows, where rows with the same non-null whole-number id are equal throughout.
 
-Repeats are rare, so a pass over the ids alone first lists the blocks of ids that need merging. If that
+Repeats are rare, so a pass over the ids alone first lists the blocks of ids that hold any. If that
 list is small enough to broadcast, only those blocks are shuffled and the other rows keep their place
 and order. Otherwise all rows are shuffled. Either way, each task merges its own copies first.
 """
@@ -16,7 +16,14 @@ from rinkledger.storage.workspace import materialize_measured
 
 def merge_copies(rows: DataFrame, id_column: str) -> DataFrame:
     """Each row once, with the number of `copies` that it came in."""
-    return _merge_in_blocks(rows, id_column, F.count("*") > distinct_in_block(id_column))
+    repeats = (F.count("*") > distinct_in_block(id_column)).alias("repeats")
+    blocks = rows.groupBy(id_block(id_column).alias("_block")).agg(repeats).where("repeats").select("_block")
+    blocks, measured = materialize_measured(blocks, size=size_in_bytes(blocks))
+    if not fits_broadcast(rows.sparkSession, measured["size"]):
+        return _count_copies(rows)
+    listed = id_block(id_column) == F.col("_block")
+    single = rows.join(F.broadcast(blocks), listed, "left_anti").withColumn("copies", F.lit(1))
+    return single.unionByName(_count_copies(rows.join(F.broadcast(blocks), listed, "left_semi")))
 
 
 def each_once(rows: DataFrame, id_column: str) -> DataFrame:
@@ -24,15 +31,6 @@ def each_once(rows: DataFrame, id_column: str) -> DataFrame:
     return merge_copies(rows, id_column).drop("copies")
 
 
-def without_mass_copies(rows: DataFrame, id_column: str, tolerated: int = 10_000) -> DataFrame:
-    """Each row at least once and at most `tolerated` times.
-
-    This is for a step that shuffles the rows anyway and drops stray copies as it goes, but that a huge
-    set of copies would overload.
-    """
-    return _merge_in_blocks(rows, id_column, F.count("*") > tolerated).drop("copies")
-
-
 def id_block(id_column: str) -> Column:
     """The block of 64 consecutive ids that a row belongs to."""
     return F.shiftright(id_column, 6)
@@ -43,19 +41,5 @@ def distinct_in_block(id_column: str) -> Column:
     return F.expr(f"bit_count(bit_or(shiftleft(1L, int(`{id_column}` & 63))))")
 
 
-def _merge_in_blocks(rows: DataFrame, id_column: str, needs_merging: Column) -> DataFrame:
-    verdicts = rows.groupBy(id_block(id_column).alias("_block")).agg(needs_merging.alias("listed"))
-    blocks = verdicts.where("listed").select("_block")
-    blocks, measured = materialize_measured(blocks, size=size_in_bytes(blocks))
-    if not fits_broadcast(rows.sparkSession, measured["size"]):
-        return _count_copies(rows)
-    unmerged = rows.withColumn("copies", F.lit(1).cast("bigint"))
-    if not measured["size"]:
-        return unmerged
-    listed = id_block(id_column) == F.col("_block")
-    merged = _count_copies(rows.join(F.broadcast(blocks), listed, "left_semi"))
-    return unmerged.join(F.broadcast(blocks), listed, "left_anti").unionByName(merged)
-
-
 def _count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))

@@ -11,7 +11,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rinkledger.storage.workspace import materialize
+from rinkledger.storage.workspace import materialize, materialize_measured
+
+# A slice is crowded from this many rows. Its rows are then ordered in runs of at most 2^20 ids.
+CROWD = 100_000
+_RUN_BITS = 20
+_CENSUS_BUCKETS = 16_384
 
 
 def totals_before(rows: DataFrame, group: Sequence[str], order: Sequence[str], **amounts: Column) -> DataFrame:
@@ -67,3 +72,58 @@ def look_back(
         .where(F.col("_slice") == own_slice)
         .drop("_slice")
     )
+
+
+def with_previous(
+    rows: DataFrame,
+    group: Sequence[str],
+    clock: str,
+    id_column: str,
+    columns: Sequence[str],
+    *,
+    reach: int,
+    slice_width: int,
+) -> DataFrame:
+    """Each row once, with the clock, id and `columns` of the row before it in its group as `previous_*`.
+
+    Rows run in order of clock and id, and rows with one id are copies. Only a predecessor at most
+    `reach` earlier is sure to be found, so compare the clocks. Name the group's most selective column
+    first. Copies sort next to each other, so the shuffle that orders the rows also removes them.
+    """
+
+    def previous(window: WindowSpec) -> dict[str, Column]:
+        return {f"previous_{name}": F.lag(name).over(window) for name in (clock, id_column, *columns)}
+
+    def by_slices(part: DataFrame) -> DataFrame:
+        compared = look_back(part, group, [clock, id_column], previous, reach=reach, slice_width=slice_width)
+        return compared.where(~F.col(f"previous_{id_column}").eqNullSafe(F.col(id_column)))
+
+    crowded = _is_crowded(rows, F.hash(group[0], F.floor(F.col(clock) / slice_width)))
+    if crowded is None:
+        return by_slices(rows)
+
+    # Within a run, every row but the first finds its predecessor. So only a run's first row joins the
+    # other rows, and its last row as a predecessor for them.
+    run_key = [*group, clock, "_run"]
+    run = Window.partitionBy(*run_key).orderBy(id_column)
+    marks = {"_settled": F.lag(id_column).over(run).isNotNull(), "_last": F.lead(id_column).over(run).isNull()}
+    runs = (
+        rows.where(crowded)
+        .distinct()
+        .withColumn("_run", F.shiftright(id_column, _RUN_BITS))
+        # Such rows compress so well that, left to size, adaptive execution would put them together again.
+        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *run_key)
+        .withColumns({**previous(run), **marks})
+    )
+    run_ends = runs.where("NOT _settled OR _last").select(*rows.columns, "_settled")
+    others = by_slices(rows.where(~crowded).withColumn("_settled", F.lit(False)).unionByName(run_ends))
+    return others.where("NOT _settled").unionByName(runs.where("_settled").drop("_run", "_last")).drop("_settled")
+
+
+def _is_crowded(rows: DataFrame, slice_hash: Column) -> Column | None:
+    """A condition that covers every crowded slice, found by counting a fixed number of hash buckets."""
+    bucket = F.pmod(slice_hash, _CENSUS_BUCKETS)
+    census, seen = materialize_measured(rows.groupBy(bucket.alias("bucket")).count(), total=F.sum("count"))
+    limit = CROWD + 2 * (seen["total"] or 0) // _CENSUS_BUCKETS
+    crowded = [row.bucket for row in census.where(F.col("count") > limit).collect()]
+    return bucket.isin(crowded) if crowded else None

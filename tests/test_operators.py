@@ -6,10 +6,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from rinkledger.operators.copies import merge_copies, without_mass_copies
+from rinkledger.operators import sequences
+from rinkledger.operators.copies import merge_copies
 from rinkledger.operators.joins import broadcast_if_small, join_on
 from rinkledger.operators.ranking import with_position
-from rinkledger.operators.sequences import look_back, totals_before
+from rinkledger.operators.sequences import look_back, totals_before, with_previous
 from rinkledger.operators.totals import subtract_totals
 from tests.support import executed_plan, rows_of
 
@@ -44,6 +45,21 @@ def test_look_back_sees_across_slices(rows, slice_width):
     assert rows_of(result, "id", "recent") == [(n, brute_force(key, step)) for n, key, step, _ in ROWS]
 
 
+@pytest.mark.parametrize("crowd", [0, 60, 10**6])
+def test_each_row_finds_its_predecessor_in_crowded_and_quiet_slices(spark, as_if_large, monkeypatch, crowd):
+    monkeypatch.setattr(sequences, "CROWD", crowd)
+    distinct = [(n * 50_000, key, [step, step, 13, None][n % 4]) for n, key, step, _ in ROWS]
+    logged = spark.createDataFrame(distinct + distinct[::7] + distinct[:4] * 70, "id long, key string, step int")
+
+    def brute_force(row_id, key, step):
+        timed = [(at, other_id) for other_id, other, at in distinct if other == key and None not in (at, step)]
+        return max((place for place in timed if (step - 3, 0) <= place < (step, row_id)), default=(None, None))[1]
+
+    result = with_previous(logged, ["key"], "step", "id", [], reach=3, slice_width=7)
+    found = result.selectExpr("id", "if(step - previous_step <= 3, previous_id, NULL)")
+    assert rows_of(found) == [(row[0], brute_force(*row)) for row in distinct]
+
+
 def test_positions_count_the_rows_strictly_ahead(rows):
     def brute_force(key, step, amount):
         return 1 + sum(other == key and (more, at) > (amount, step) for _, other, at, more in ROWS)
@@ -81,11 +97,6 @@ def test_copies_are_merged_whether_or_not_their_list_can_be_broadcast(spark, con
     assert rows_of(merge_copies(rows, "id"), "id", "copies") == sorted(Counter(ids).items())
 
 
-def test_only_mass_copies_need_be_merged_in_advance(spark):
-    rows = spark.createDataFrame([(n,) for n in [1, 1, 2, *[500] * 50]], "id long")
-    assert rows_of(without_mass_copies(rows, "id", tolerated=10)) == [(1,), (1,), (2,), (500,)]
-
-
 def test_subtracting_totals_takes_missing_keys_as_zero(spark):
     left = spark.createDataFrame([("a", 5), (None, 2)], "key string, n long")
     right = spark.createDataFrame([("b", 1), (None, 2)], "key string, n long")
