@@ -22,6 +22,8 @@ from rinkledger.sources.schemas import ddl
 from rinkledger.storage.files import Location
 from rinkledger.storage.workspace import materialize
 
+MAX_PENDING = 32
+
 
 @dataclass(frozen=True)
 class Version:
@@ -48,11 +50,14 @@ class Table:
     a replayed micro-batch harmless.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, max_pending: int = MAX_PENDING):
+        if max_pending < 2:
+            raise ValueError("folders can only be gathered two or more at a time")
         self.spark = spark
         self.path = path
         self.key: list[str] = []
         self.partition_by = partition_by
+        self.max_pending = max_pending
         self._location = Location(spark, path)
 
     def version(self) -> Version:
@@ -82,10 +87,20 @@ class Table:
         self._publish(replace(version, built_from=built_from, **content))
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add rows that have the table's columns."""
+        """Add rows that have the table's columns.
+
+        The newest `max_pending` folders are gathered into one whenever that many have built up, and so
+        are the gathered ones in turn. A long stream thus leaves few folders and rewrites each row rarely.
+        """
         version = self._existing_version()
-        if _is_new(batch, version):
-            self._publish(replace(version, folders=version.folders + self._store(rows)), batch)
+        if not _is_new(batch, version):
+            return
+        folders, count = version.folders + self._store(rows), version.number
+        while count % self.max_pending == 0:
+            newest = slice(-self.max_pending, None)
+            folders[newest] = self._store(self._scan("data", folders[newest], version.columns))
+            count //= self.max_pending
+        self._publish(replace(version, folders=folders), batch)
 
     def replace_partition(self, value: int, rows: DataFrame) -> None:
         """Swap one partition for its share of `rows`; the files of the others stay untouched."""
@@ -147,12 +162,11 @@ class KeyedTable(Table):
         path: str,
         key: Sequence[str],
         partition_by: str | None = None,
-        max_pending: int = 32,
+        max_pending: int = MAX_PENDING,
         rewrite_share: float = 0.1,
     ):
-        super().__init__(spark, path, partition_by)
+        super().__init__(spark, path, partition_by, max_pending)
         self.key = list(key)
-        self.max_pending = max_pending
         self.rewrite_share = rewrite_share
 
     def read(self) -> DataFrame:
