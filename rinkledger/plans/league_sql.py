@@ -90,7 +90,7 @@ SELECT later.season, later.teamCode, later.games,
        earlier.points / earlier.games AS previous_points_per_game,
        points_per_game - previous_points_per_game AS change
 FROM standings later
-LEFT JOIN standings earlier ON earlier.teamCode = later.teamCode AND earlier.season = later.season - 1"""
+LEFT JOIN standings earlier ON earlier.teamCode = later.teamCode AND earlier.season = later.season::BIGINT - 1"""
 
 SEASON_SCORING_TRENDS = f"""
 WITH {LEAGUE}

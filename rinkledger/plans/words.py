@@ -10,9 +10,15 @@ from rinkledger.text import words
 
 def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word with its occurrences, the number of documents that hold it, and its rank."""
-    return words.word_frequencies(read_table(spark, data_dir, "documents", ["text"]))
+    return words.word_frequencies(_texts(spark, data_dir))
 
 
 def word_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words by length, with the commonest word of each length."""
-    return words.word_length_profile(read_table(spark, data_dir, "documents", ["text"]))
+    return words.word_length_profile(_texts(spark, data_dir))
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The texts, dealt out to all cores if the scan has few splits: moving text costs less than splitting it."""
+    texts, cores = read_table(spark, data_dir, "documents", ["text"]), spark.sparkContext.defaultParallelism
+    return texts.repartition(cores) if texts.rdd.getNumPartitions() <= cores else texts

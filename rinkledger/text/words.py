@@ -22,7 +22,8 @@ def vocabulary(documents: DataFrame) -> DataFrame:
     Each document emits its words and then its distinct words. Both counts are therefore plain sums
     that combine before the one shuffle, and no pair of word and document is ever shuffled.
     """
-    tokens = _spread(documents).select(F.explode(F.array(words(F.col("text")))).alias("words")).select(
+    # The generator splits each text once; a plain column would be split again for every use.
+    tokens = documents.select(F.explode(F.array(words(F.col("text")))).alias("words")).select(
         F.array_size("words").alias("n_words"),
         F.concat("words", F.array_distinct("words")).alias("entries"),
     )
@@ -42,7 +43,7 @@ def word_frequencies(documents: DataFrame) -> DataFrame:
 
 def word_length_profile(documents: DataFrame) -> DataFrame:
     """Per word length: occurrences, distinct words, share of all words and the commonest word."""
-    counts = _spread(documents).select(F.explode(words(F.col("text"))).alias("word")).groupBy("word").count()
+    counts = documents.select(F.explode(words(F.col("text"))).alias("word")).groupBy("word").count()
     lengths = counts.groupBy(F.length("word").alias("word_length")).agg(
         F.sum("count").alias("occurrences"),
         F.count("*").alias("distinct_words"),
@@ -51,9 +52,3 @@ def word_length_profile(documents: DataFrame) -> DataFrame:
     lengths, measured = materialize_measured(lengths, total=F.sum("occurrences"))
     share = (F.col("occurrences") / F.lit(measured["total"])).alias("share")
     return lengths.select("word_length", "occurrences", "distinct_words", share, "commonest_word")
-
-
-def _spread(documents: DataFrame) -> DataFrame:
-    """Deal out an input of few splits, which may all be one row group. Moving text is cheaper than splitting it."""
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents.repartition(cores) if documents.rdd.getNumPartitions() <= cores else documents
