@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from rinkledger.functions.shots import TEAM_SEASON
 from rinkledger.hockey.matchups import season_matchups
-from rinkledger.operators.graphs.by_size import MAX_TASK_EDGES
 from rinkledger.operators.graphs.components import connected_components
 from rinkledger.operators.graphs.least_squares import fit_differences
 from rinkledger.operators.graphs.pagerank import pagerank
@@ -15,11 +14,11 @@ from rinkledger.operators.joins import join_on
 from rinkledger.storage.workspace import materialize
 
 AVERAGE_RATING = 100.0
-_AS_EDGES = {"season": "graph", "teamCode": "source", "opponent": "target"}
-_AS_TEAMS = {"graph": "season", "node": "teamCode"}
+_AS_EDGES = {"teamCode": "source", "opponent": "target"}
+_AS_TEAMS = {"node": "teamCode"}
 
 
-def margin_ratings(games: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+def margin_ratings(games: DataFrame) -> DataFrame:
     """Ratings whose differences best predict regular-season goal margins, so opponents are allowed for.
 
     Each rating is also pulled toward 100 as if by one more game. That steadies teams with few games
@@ -27,7 +26,7 @@ def margin_ratings(games: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> Da
     """
     matchups = materialize(season_matchups(games))
     edges = matchups.withColumnsRenamed({**_AS_EDGES, "games": "weight", "margin": "difference"})
-    offsets = fit_differences(edges, max_task_edges=max_task_edges).withColumnsRenamed(_AS_TEAMS)
+    offsets = fit_differences(edges, by=["season"]).withColumnsRenamed(_AS_TEAMS)
     records = matchups.groupBy(*TEAM_SEASON).agg(
         F.sum("games").alias("games"), (F.sum("margin") / F.sum("games")).alias("mean_margin")
     )
@@ -35,20 +34,20 @@ def margin_ratings(games: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> Da
     return records.join(offsets, list(TEAM_SEASON)).select(*records.columns, rating)
 
 
-def win_graph_scores(games: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+def win_graph_scores(games: DataFrame) -> DataFrame:
     """PageRank in which every regular-season defeat passes credit to the winner."""
     matchups = materialize(season_matchups(games))
     edges = matchups.withColumnsRenamed({**_AS_EDGES, "defeats": "weight"})
-    scores = pagerank(edges, max_task_edges=max_task_edges).withColumnsRenamed(_AS_TEAMS)
+    scores = pagerank(edges, by=["season"]).withColumnsRenamed(_AS_TEAMS)
     return matchups.groupBy(*TEAM_SEASON).agg(F.sum("defeats").alias("defeats")).join(scores, list(TEAM_SEASON))
 
 
-def schedule_components(shots: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+def schedule_components(shots: DataFrame) -> DataFrame:
     """Each team's group of teams linked by chains of games, the group's size and its own opponents."""
     fixtures = shots.select("season", "homeTeamCode", "awayTeamCode").distinct()
     both_ways = "stack(2, homeTeamCode, awayTeamCode, awayTeamCode, homeTeamCode) AS (teamCode, opponent)"
     links = materialize(fixtures.selectExpr("season", both_ways).distinct())
-    labels = connected_components(links.where("teamCode <= opponent").withColumnsRenamed(_AS_EDGES), max_task_edges)
+    labels = connected_components(links.where("teamCode <= opponent").withColumnsRenamed(_AS_EDGES), by=["season"])
     opponents = links.groupBy(*TEAM_SEASON).agg(F.expr("count_if(opponent <> teamCode) AS opponents"))
     teams = materialize(labels.withColumnsRenamed(_AS_TEAMS).join(opponents, list(TEAM_SEASON)))
     sizes = teams.groupBy("season", "component").agg(F.count("*").alias("component_teams"))

@@ -1,5 +1,11 @@
-"""Graph algorithms over many graphs at once.
+"""Graph algorithms as Spark iterations, over any number of graphs at once.
 
-Each takes edges with the columns `graph` (int), `source` and `target` (strings), and returns one row
-per `graph` and `node`. The edges are read many times, so pass them materialized.
+Each takes edges with the columns `source` and `target`. The columns named in `by` tell the graphs apart and are never
+null. The result has one row per graph and `node`. The edges are read many times, so pass them materialized.
 """
+
+MAX_STEPS = 10_000
+
+
+class NotConverged(RuntimeError):
+    """An iteration ran out of steps before it reached its tolerance."""

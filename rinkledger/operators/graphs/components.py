@@ -2,69 +2,43 @@
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkledger.operators.graphs.by_size import MAX_TASK_EDGES, number_nodes, solve_by_size
 from rinkledger.operators.joins import join_on
-from rinkledger.operators.tasks import runs_in_tasks
 from rinkledger.storage.workspace import materialize_as_parquet, materialize_measured
 
 
-def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
-    """Each node's `component`: the first node, by code point, that a chain of edges links it to."""
-    return solve_by_size(
-        edges.select("graph", "source", "target"),
-        in_task=_in_task,
-        with_joins=_with_joins,
-        result="node string, component string",
-        max_task_edges=max_task_edges,
-    )
-
-
-@runs_in_tasks
-def _in_task(edges: pd.DataFrame) -> pd.DataFrame:
-    nodes, source, target = number_nodes(edges)
-    parent = list(range(len(nodes)))
-
-    def root(node: int) -> int:
-        while parent[node] != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for ends in zip(source.tolist(), target.tolist()):
-        low, high = sorted(map(root, ends))
-        parent[high] = low
-    return pd.DataFrame({"node": nodes, "component": nodes[[root(node) for node in range(len(nodes))]]})
-
-
-def _with_joins(edges: DataFrame) -> DataFrame:
-    """Alternating large-star and small-star steps (Kiveris et al., 2014).
+def connected_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each node's `component`: the lowest node that a chain of edges links it to.
 
-    Each step relinks neighbours to the lowest node in reach. It adds no links, and the number of
-    steps grows with the logarithm of a chain's length, not with the length.
+    Large-star and small-star steps alternate (Kiveris et al., 2014). Each relinks neighbours to the lowest node in
+    reach. It adds no links, and the number of steps grows with the logarithm of a chain's length, not with the length.
     """
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    links = edges.selectExpr("greatest(source, target) AS high", "least(source, target) AS low").where("high > low")
+    nodes = edges.select(*by, F.explode(F.array("source", "target")).alias("node")).distinct()
+    ends = edges.selectExpr(*by, "greatest(source, target) AS high", "least(source, target) AS low")
+    links = ends.where("high > low")
     while True:
-        around = links.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)").groupBy("node")
+        around = links.selectExpr(*by, "stack(2, high, low, low, high) AS (node, neighbour)").groupBy(*by, "node")
         # Done when every node that has a lower neighbour has no other: each component is a star.
         reach, progress = materialize_measured(
             around.agg(F.expr("least(node, min(neighbour)) AS lowest"), F.count("*").alias("degree")),
             unsettled=F.expr("count_if(lowest < node AND degree > 1)"),
         )
         if not progress["unsettled"]:
-            return nodes.join(reach, "node", "left").selectExpr("node", "coalesce(lowest, node) AS component")
-        large_star = links.join(reach.selectExpr("node AS low", "lowest"), "low").selectExpr("high", "lowest AS low")
+            labelled = nodes.join(reach, [*by, "node"], "left")
+            return labelled.selectExpr(*by, "node", "coalesce(lowest, node) AS component")
+        relinked = join_on(links, reach.selectExpr(*by, "node AS low", "lowest"), [*by, "low"])
+        large_star = relinked.selectExpr(*by, "high", "lowest AS low").distinct()
         # Files have a true size. A checkpoint would inherit the planner's estimate, which these
         # self-joins square in every step until merely computing it takes minutes.
-        links = materialize_as_parquet(_small_star(large_star.distinct()))
+        links = materialize_as_parquet(_small_star(large_star, by))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, by: Sequence[str]) -> DataFrame:
     """Link every node and its lower neighbours to the lowest of them."""
-    lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
-    relinked = join_on(links, lowest, ["high"]).selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
-    return relinked.distinct()
+    lowest = links.groupBy(*by, "high").agg(F.min("low").alias("lowest"))
+    relinked = join_on(links, lowest, [*by, "high"])
+    return relinked.selectExpr(*by, "if(low = lowest, high, low) AS high", "lowest AS low").distinct()

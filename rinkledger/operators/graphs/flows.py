@@ -1,8 +1,8 @@
-"""Sending node values along the edges of one large graph, step after step."""
+"""Sending node values along the edges of graphs, step after step."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
@@ -14,32 +14,28 @@ EDGES_PER_PIECE = 50_000
 
 
 @contextmanager
-def flows_along(edges: DataFrame) -> Iterator[Callable[[DataFrame, Column], DataFrame]]:
-    """Yield `send(nodes, value)`, which adds to each `node` what it has `received` over its edges.
+def flows_along(edges: DataFrame, by: Sequence[str] = ()) -> Iterator[Callable[[DataFrame, Column], DataFrame]]:
+    """Yield `send(nodes, value)`, which gives each `node` that an edge leads to with all that it has `received`.
 
     Each edge carries its source's value times its `weight`. The edges are partitioned and sorted once,
     so a step moves only the values to them. A hub's edges are salted into pieces, and each piece gets
     its own copy of the hub's value.
     """
-    pieces = edges.groupBy("source").agg(F.ceil(F.count("*") / EDGES_PER_PIECE).alias("pieces"))
+    source, piece = [*by, "source"], [*by, "source", "piece"]
+    pieces = edges.groupBy(source).agg(F.ceil(F.count("*") / EDGES_PER_PIECE).alias("pieces"))
     hubs = broadcast_if_small(pieces.where("pieces > 1"))
 
     def with_pieces(rows: DataFrame) -> DataFrame:
-        return rows.join(hubs, "source", "left").fillna({"pieces": 1})
+        return rows.join(hubs, source, "left").fillna({"pieces": 1})
 
-    piece = ["source", "piece"]
-    salted = with_pieces(edges).selectExpr("source", "pmod(xxhash64(target), pieces) AS piece", "target", "weight")
+    salted = with_pieces(edges).selectExpr(*source, "pmod(xxhash64(target), pieces) AS piece", "target", "weight")
     laid_out = salted.repartition(*piece).sortWithinPartitions(*piece).persist()
 
     def send(nodes: DataFrame, value: Column) -> DataFrame:
-        values = with_pieces(nodes.select(F.col("node").alias("source"), value.alias("value")))
-        copies = values.selectExpr("source", "explode(sequence(0, pieces - 1)) AS piece", "value")
-        arrivals = (
-            laid_out.join(copies.hint("merge"), piece)
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.expr("sum(weight * value) AS received"))
-        )
-        return nodes.join(arrivals, "node", "left").fillna({"received": 0.0})
+        values = with_pieces(nodes.select(*by, F.col("node").alias("source"), value.alias("value")))
+        copies = values.selectExpr(*source, "explode(sequence(0, pieces - 1)) AS piece", "value")
+        arrivals = laid_out.join(copies.hint("merge"), piece).groupBy(*by, F.col("target").alias("node"))
+        return arrivals.agg(F.expr("sum(weight * value) AS received"))
 
     try:
         # Plans can rely on a cache's partitioning only once it is filled.

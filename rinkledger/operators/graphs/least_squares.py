@@ -1,92 +1,60 @@
 """Node values whose differences best explain the differences observed along edges.
 
-The best values x solve (L + I) x = b, where L is the graph's Laplacian and b sums the observed
-differences per node. Both solvers use conjugate gradients, preconditioned by the diagonal. The rows of
-the inverse of L + I add up to 1, so no value is further off than the largest residual.
+The best values x solve (L + I) x = b, where L is the Laplacian of all graphs together and b sums the observed
+differences per node. The system is solved by conjugate gradients, preconditioned by the diagonal, in the form of
+Chronopoulos and Gear (1989), whose inner products all come from one pass per step. The rows of the inverse of L + I add
+up to 1, so no value is further off than the largest residual.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkledger.operators.graphs.by_size import MAX_STEPS, MAX_TASK_EDGES, NotConverged, number_nodes, solve_by_size
+from rinkledger.operators.graphs import MAX_STEPS, NotConverged
 from rinkledger.operators.graphs.flows import flows_along
-from rinkledger.operators.tasks import runs_in_tasks
 from rinkledger.storage.workspace import materialize_measured
 
 
-def fit_differences(edges: DataFrame, tolerance: float = 1e-6, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+def fit_differences(edges: DataFrame, by: Sequence[str] = (), tolerance: float = 1e-6) -> DataFrame:
     """Each node's `value`, minimising the observations' squared errors plus the squared values.
 
     An edge stands for `weight` observations of source minus target that add up to `difference`, and
     must be given in both directions. Every value is within `tolerance` of the best one.
     """
-    return solve_by_size(
-        edges.select("graph", "source", "target", "weight", "difference"),
-        in_task=partial(_in_task, tolerance=tolerance),
-        with_joins=partial(_with_joins, tolerance=tolerance),
-        result="node string, value double",
-        max_task_edges=max_task_edges,
-    )
-
-
-@runs_in_tasks
-def _in_task(edges: pd.DataFrame, tolerance: float) -> pd.DataFrame:
-    nodes, source, target = number_nodes(edges)
-    weight = edges["weight"].to_numpy(float)
-    diagonal = np.bincount(source, weight) + 1
-    value, residual = np.zeros(len(nodes)), np.bincount(source, edges["difference"].to_numpy(float))
-    direction = residual / diagonal
-    energy = residual @ direction
-    for _ in range(MAX_STEPS):
-        if np.abs(residual).max() <= tolerance:
-            return pd.DataFrame({"node": nodes, "value": value})
-        image = diagonal * direction - np.bincount(source, weight * direction[target])
-        stride = energy / (direction @ image)
-        value, residual = value + stride * direction, residual - stride * image
-        previous_energy, energy = energy, residual @ (residual / diagonal)
-        direction = residual / diagonal + energy / previous_energy * direction
-    raise NotConverged("conjugate gradients")
-
-
-def _with_joins(edges: DataFrame, tolerance: float) -> DataFrame:
-    """The form of Chronopoulos and Gear (1989), whose inner products all come from one pass per step."""
-    nodes = edges.groupBy(F.col("source").alias("node")).agg(
+    key = [*by, "node"]
+    nodes = edges.groupBy(*by, F.col("source").alias("node")).agg(
         (F.sum("weight") + 1.0).alias("diagonal"), F.sum("difference").cast("double").alias("residual")
     )
     state = nodes.withColumns({name: F.lit(0.0) for name in ("value", "direction", "image")})
     # An infinite start makes the first step's momentum zero.
     energy = stride = float("inf")
-    with flows_along(edges) as send:
+    with flows_along(edges, by) as send:
         for _ in range(MAX_STEPS):
-            state = send(state.withColumn("scaled", F.expr("residual / diagonal")), F.col("scaled"))
+            state = state.withColumn("scaled", F.expr("residual / diagonal"))
+            state = state.join(send(state, F.col("scaled")), key)
             state, sums = materialize_measured(
                 state.withColumn("scaled_image", F.expr("diagonal * scaled - received")),
-                worst=F.expr("max(abs(residual))"),
+                worst=F.expr("coalesce(max(abs(residual)), 0)"),
                 energy=F.expr("sum(residual * scaled)"),
                 curvature=F.expr("sum(scaled_image * scaled)"),
             )
             if sums["worst"] <= tolerance:
-                return state.select("node", "value")
+                return state.select(*key, "value")
             momentum, energy = sums["energy"] / energy, sums["energy"]
             stride = energy / (sums["curvature"] - momentum * energy / stride)
-            state = _advance(state, momentum, stride)
+            state = state.select(*key, "diagonal", *_advanced(momentum, stride))
     raise NotConverged("conjugate gradients")
 
 
-def _advance(state: DataFrame, momentum: float, stride: float) -> DataFrame:
+def _advanced(momentum: float, stride: float) -> list[Column]:
     direction = F.col("scaled") + momentum * F.col("direction")
     image = F.col("scaled_image") + momentum * F.col("image")
-    return state.select(
-        "node",
-        "diagonal",
+    return [
         (F.col("value") + stride * direction).alias("value"),
         (F.col("residual") - stride * image).alias("residual"),
         direction.alias("direction"),
         image.alias("image"),
-    )
+    ]

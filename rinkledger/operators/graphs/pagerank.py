@@ -1,68 +1,46 @@
-"""Weighted PageRank by power iteration."""
+"""Weighted PageRank.
+
+What nodes without edges spread evenly only scales a graph's scores. So the iteration lets it drain away, and each graph
+is scaled once at the end. A step then needs no total, and several steps fit into one plan.
+"""
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkledger.operators.graphs.by_size import MAX_STEPS, MAX_TASK_EDGES, NotConverged, number_nodes, solve_by_size
+from rinkledger.operators.graphs import MAX_STEPS, NotConverged
 from rinkledger.operators.graphs.flows import flows_along
-from rinkledger.operators.tasks import runs_in_tasks
-from rinkledger.storage.workspace import materialize_measured
+from rinkledger.operators.joins import join_on
+from rinkledger.storage.workspace import materialize_as_parquet
+
+_STEPS_PER_PLAN = 6
 
 
-def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_task_edges: int = MAX_TASK_EDGES
-) -> DataFrame:
+def pagerank(edges: DataFrame, by: Sequence[str], damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Each node's `score`; a graph's scores add up to 1.
 
     A node hands on its score in proportion to the `weight` of its edges, or evenly to all nodes if
-    those weigh nothing. Iteration ends when no score moves by more than `tolerance` of itself.
+    those weigh nothing. Iteration ends when no score moves by more than `tolerance` of itself per step.
     """
-    settings = {"damping": damping, "tolerance": tolerance}
-    return solve_by_size(
-        edges.select("graph", "source", "target", "weight"),
-        in_task=partial(_in_task, **settings),
-        with_joins=partial(_with_joins, **settings),
-        result="node string, score double",
-        max_task_edges=max_task_edges,
-    )
-
-
-@runs_in_tasks
-def _in_task(edges: pd.DataFrame, damping: float, tolerance: float) -> pd.DataFrame:
-    nodes, source, target = number_nodes(edges)
-    n, weight = len(nodes), edges["weight"].to_numpy(float)
-    outflow = np.bincount(source, weight, n)[source]
-    share = np.divide(weight, outflow, out=np.zeros_like(weight), where=outflow > 0)
-    score = np.full(n, 1 / n)
-    for _ in range(MAX_STEPS):
-        received = damping * np.bincount(target, share * score[source], n)
-        previous, score = score, received + (1 - received.sum()) / n
-        if np.abs(previous / score - 1).max() <= tolerance:
-            return pd.DataFrame({"node": nodes, "score": score})
-    raise NotConverged("PageRank")
-
-
-def _with_joins(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    ends = edges.selectExpr("stack(2, source, double(weight), target, 0D) AS (node, outflow)")
-    nodes = ends.groupBy("node").agg(F.sum("outflow").alias("outflow"))
-    nodes, graph = materialize_measured(nodes, n=F.count("*"), senders=F.count_if(F.col("outflow") > 0))
-    scores, handed_on = nodes.withColumn("score", F.lit(1 / graph["n"])), graph["senders"] / graph["n"]
-    with flows_along(edges.where("weight > 0")) as send:
-        for _ in range(MAX_STEPS):
-            score = damping * F.col("received") + (1 - damping * handed_on) / graph["n"]
-            step = send(scores, F.try_divide("score", "outflow"))
-            scores, progress = materialize_measured(
-                step.select("node", "outflow", F.col("score").alias("previous"), score.alias("score")),
-                moved=F.expr("max(abs(previous / score - 1))"),
-                handed_on=F.expr("sum(if(outflow > 0, score, 0))"),
-            )
-            if progress["moved"] <= tolerance:
-                return scores.select("node", "score")
-            handed_on = progress["handed_on"]
+    key = [*by, "node"]
+    nodes = edges.select(*by, F.explode(F.array("source", "target")).alias("node")).distinct()
+    scores = materialize_as_parquet(nodes.withColumn("score", F.lit(1.0)))
+    weighty = edges.where("weight > 0")
+    outflows = weighty.groupBy(*by, "source").agg(F.sum("weight").alias("outflow"))
+    shares = join_on(weighty, outflows, [*by, "source"]).selectExpr(*by, "source", "target", "weight / outflow AS weight")
+    # A weightless loop keeps every node in each step's result.
+    loops = scores.selectExpr(*by, "node AS source", "node AS target", "0D AS weight")
+    with flows_along(materialize_as_parquet(shares.union(loops)), by) as send:
+        for _ in range(0, MAX_STEPS, _STEPS_PER_PLAN):
+            previous = scores.withColumnRenamed("score", "previous")
+            for _ in range(_STEPS_PER_PLAN):
+                scores = send(scores, F.col("score")).withColumn("score", 1 - damping + damping * F.col("received"))
+            scores = materialize_as_parquet(scores.drop("received"))
+            moved = F.expr("abs(previous / score - 1)") > _STEPS_PER_PLAN * tolerance
+            if scores.join(previous, key).where(moved).isEmpty():
+                totals = scores.groupBy(*by).agg(F.sum("score").alias("total"))
+                return join_on(scores, totals, by).selectExpr(*key, "score / total AS score")
     raise NotConverged("PageRank")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkledger.hockey import elo, ratings
-from rinkledger.operators.graphs.by_size import MAX_TASK_EDGES
 from rinkledger.plans.inputs import read_games, read_shots
 
 
@@ -14,16 +13,16 @@ def team_elo_ratings(spark: SparkSession, data_dir: str, games_per_stretch: int
     return elo.elo_ratings(read_games(spark, data_dir), games_per_stretch)
 
 
-def team_margin_ratings(spark: SparkSession, data_dir: str, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+def team_margin_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team ratings by goal margin, adjusted for the strength of the opponents."""
-    return ratings.margin_ratings(read_games(spark, data_dir), max_task_edges)
+    return ratings.margin_ratings(read_games(spark, data_dir))
 
 
-def win_graph_rank(spark: SparkSession, data_dir: str, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+def win_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team scores in which beating strong teams counts for more."""
-    return ratings.win_graph_scores(read_games(spark, data_dir), max_task_edges)
+    return ratings.win_graph_scores(read_games(spark, data_dir))
 
 
-def schedule_components(spark: SparkSession, data_dir: str, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+def schedule_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of teams linked by chains of games; only records within one group are comparable."""
-    return ratings.schedule_components(read_shots(spark, data_dir), max_task_edges)
+    return ratings.schedule_components(read_shots(spark, data_dir))
