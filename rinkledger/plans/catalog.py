@@ -6,19 +6,24 @@ import inspect
 from collections.abc import Callable
 from importlib import import_module
 from importlib.util import find_spec
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from rinkledger.plans import archive, games, league, learning, legacy, quality, ratings, sales, shooting, streams, words
 
-JOB_MODULES = (games, league, shooting, quality, archive, sales, streams, ratings, learning, words, legacy)
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in JOB_MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
-}
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that the modules define."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_in(games, league, shooting, quality, archive, sales, streams, ratings, learning, words, legacy)
 
 
 def statement_of(name: str) -> str | None:

@@ -5,12 +5,16 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 log = logging.getLogger(__name__)
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """The session's folder under `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -45,6 +49,23 @@ def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame,
 
 def materialize_as_parquet(rows: DataFrame) -> DataFrame:
     """Materialize `rows` as Parquet, which suits large results of which each reader needs a part."""
-    path = f"{checkpoint_folder(rows.sparkSession)}/rows-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    path = scratch_folder(rows.sparkSession)
+    with _releasing_shuffles(rows.sparkSession):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new path in the shared folder."""
+    return f"{checkpoint_folder(spark)}/rows-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop a query's shuffle files as soon as it ends, instead of at some later garbage collection."""
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
