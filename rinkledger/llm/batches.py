@@ -15,7 +15,6 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
 
 # The code of this package travels with each task, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
@@ -33,13 +32,13 @@ def text_function(
 ) -> Callable[[Column | str], Column]:
     """A column function over texts. `prepare` runs once per task and returns the work to do on each slice."""
 
-    def over_texts(batches):
+    def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = None
         for batch in batches:
             work = work or prepare()
             yield from map(work, text_slices(batch, slice_bytes))
 
-    return F.arrow_udf(over_texts, result_type, ArrowUDFType.SCALAR_ITER)
+    return F.arrow_udf(over_texts, result_type)
 
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:

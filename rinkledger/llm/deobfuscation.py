@@ -35,17 +35,17 @@ _SPACING_AS_WRITTEN, _DOUBLE_IN_STRETCH = 2.0, 0.7
 # Longer stretches of doubt are decoded in parts of this many bytes, side by side.
 _MAX_STEPS = 128
 # No UTF-8 text holds this byte.
-_NOTHING = 0xFF
+NOTHING = 0xFF
 
 
-def _symbol(byte: int) -> int:
+def symbol_of(byte: int) -> int:
     """The model's alphabet: a to z, any separator, any digit, and four classes for the bytes of other letters."""
     if byte >= 0x80:
         return 28 if byte >= 0xC0 else 29 + byte % 3
     return byte - ord("a") if chr(byte).islower() else 27 if chr(byte).isdigit() else 26
 
 
-_SYMBOLS = bytes(map(_symbol, range(256)))
+_SYMBOLS = bytes(map(symbol_of, range(256)))
 _SIGNS = bytes((chr(byte) in LEETSPEAK) + 2 * (chr(byte) in GAPS) for byte in range(256))
 _READINGS = np.array([list(LEETSPEAK.get(chr(byte), "").encode().ljust(2, b"\0")) for byte in range(256)], np.uint8).T
 
@@ -56,15 +56,15 @@ def fit_character_model(docs: DataFrame) -> np.ndarray:
     totals = partial.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(N_GRAMS)
     counts[totals["gram"].to_numpy()] = totals["count"].to_numpy()
-    return _witten_bell_costs(counts)
+    return _witten_bell_costs(counts * ~_looks_disguised())
 
 
 def restore(texts: pa.Array, model: np.ndarray) -> pa.Array:
     """The most likely original of each text, in lower case."""
     data, bounds = spaced_bytes(pc.utf8_lower(texts))
-    decoded = _Lattice(data).decode(model)
-    decoded[ranges(bounds - MARGIN, np.full(len(bounds), MARGIN))] = _NOTHING
-    dropped = decoded == _NOTHING
+    decoded = Lattice(data).decode(model)
+    decoded[ranges(bounds - MARGIN, np.full(len(bounds), MARGIN))] = NOTHING
+    dropped = decoded == NOTHING
     return to_binary(decoded[~dropped], bounds - np.searchsorted(np.flatnonzero(dropped), bounds)).view(pa.string())
 
 
@@ -86,6 +86,14 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"gram": seen, "count": counts[seen]})
 
 
+def _looks_disguised() -> np.ndarray:
+    """Grams with a digit beside a letter or with a letter thrice. Counting them would teach the model the disguises."""
+    symbols = np.indices((N_SYMBOLS,) * ORDER, np.uint8).reshape(ORDER, -1)
+    letter, digit, same = symbols < 26, symbols == symbol_of(ord("0")), symbols[1:] == symbols[:-1]
+    mixed = (letter[1:] & digit[:-1]) | (digit[1:] & letter[:-1])
+    return mixed.any(axis=0) | (letter[2:] & same[1:] & same[:-1]).any(axis=0)
+
+
 def _witten_bell_costs(counts: np.ndarray) -> np.ndarray:
     """Blend each context with the next shorter one, the more so the more different symbols have followed it."""
     chances = np.full((1, N_SYMBOLS), 1 / N_SYMBOLS)
@@ -97,7 +105,7 @@ def _witten_bell_costs(counts: np.ndarray) -> np.ndarray:
     return -np.log(chances).astype(np.float32).ravel()
 
 
-class _Lattice:
+class Lattice:
     """The readings of each byte: as written, as a letter where it is `swappable`, or as nothing where it can be skipped."""
 
     def __init__(self, data: np.ndarray):
@@ -141,10 +149,10 @@ class _Lattice:
             context = context << SYMBOL_BITS | _translate(self.data[starts - back], _SYMBOLS)
         steps, alive = [], np.arange(len(starts))
         while len(alive):
-            path, reading, channel_cost = self._arcs(starts[stretch[alive]] + len(steps))
+            path, reading, channel_cost = self.arcs(starts[stretch[alive]] + len(steps))
             parent = alive[path]
             gram = context[parent] << SYMBOL_BITS | _translate(reading, _SYMBOLS)
-            silent = reading == _NOTHING
+            silent = reading == NOTHING
             cost = cost[parent] + channel_cost + np.where(silent, 0, model[gram])
             context = np.where(silent, context[parent], gram % (N_GRAMS // N_SYMBOLS))
             best = _cheapest(stretch[parent] * N_GRAMS + context, cost)
@@ -170,13 +178,13 @@ class _Lattice:
         starts = np.repeat(starts, parts) + _MAX_STEPS * ranges(0, parts)
         return starts, np.minimum(np.repeat(ends, parts), starts + _MAX_STEPS)
 
-    def _arcs(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def arcs(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For every way to go on from these positions: which of them it leaves, its reading and its cost."""
         written, skip_cost = self.data[positions], self.skip_cost[positions]
         skips, signs = np.flatnonzero(skip_cost > 0), np.flatnonzero(self.swappable[positions])
         arcs = [
             (np.arange(len(positions)), written, self.written_cost[positions]),
-            (skips, np.full(len(skips), _NOTHING, np.uint8), skip_cost[skips]),
+            (skips, np.full(len(skips), NOTHING, np.uint8), skip_cost[skips]),
         ]
         for letters in _READINGS:
             swaps = signs[letters[written[signs]] > 0]

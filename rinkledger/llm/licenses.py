@@ -10,7 +10,8 @@ A pattern that Spark applies picks the texts with legal vocabulary; only those r
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
 from typing import NamedTuple
 
@@ -30,9 +31,11 @@ CUES = r"licen[sc]e|copyright|permission|redistribut|reserved|public\s+domain|co
 _DECISIVE = re.compile(r"not?|non\w*|never|lesser|affero|nc|nd|sa|sharealike|noderivatives|\d+\.\d+")
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version"}
-_WINNERS, _LEAST_SAVING = 6, 0.3
-_WORDS_BEFORE = 3
-_COMPRESSION = {"window_log": 17, "hash_log": 12, "chain_log": 12, "search_log": 4, "min_match": 4}
+_WINNERS, _LEAST_SAVING = 12, 0.3
+# A block reaches this many characters beyond a notice, and a negation this many words before one cancels it.
+_MARGIN, _WORDS_BEFORE = 40, 3
+# With these settings zstandard stores unmatched text as it is, so that only matches can save bytes.
+_COMPRESSION = {"strategy": zstandard.STRATEGY_FAST, "target_length": 1, "min_match": 4, "hash_log": 12}
 
 
 class Notice(NamedTuple):
@@ -76,15 +79,19 @@ class NoticeFinder:
     def __init__(self, templates: Sequence[Template], cues: str, least_similarity: float):
         self._cues, self._least_similarity = re.compile(cues, re.IGNORECASE | re.ASCII), least_similarity
         self._plain = _compressor(b"")
-        self._templates = [_Dictionary(template, self._cues, self._plain) for template in templates]
-        self._reach = max(template.reach for template in self._templates)
-        self._stride = 2 * max(len(template.wording) for template in templates)
+        # In a long block, chance savings would drown those of a short template. So blocks come in several sizes.
+        self._by_reach = defaultdict(list)
+        for template in templates:
+            self._by_reach[1 << (len(template.wording) + _MARGIN).bit_length()].append(_Dictionary(template, self._plain))
 
     def find_all(self, texts: pa.Array) -> pa.Array:
         return pa.array([self.find(text) for text in texts.to_pylist()], _NOTICES)
 
     def find(self, text: str) -> list[Notice]:
-        found = [scored for start, end in self._blocks(text) for scored in self._in_block(text, start, end)]
+        cues, found = list(self._cues.finditer(text)), []
+        for reach, templates in self._by_reach.items():
+            for start, end in _blocks(cues, reach):
+                found += self._in_block(text, start, end, templates)
         taken, notices = bytearray(len(text)), []
         for _, notice in sorted(found, key=lambda scored: (-scored[0], scored[1])):
             if not any(taken[notice.start : notice.end]):
@@ -92,25 +99,17 @@ class NoticeFinder:
                 notices.append(notice)
         return sorted(notices)
 
-    def rank(self, words: Sequence[str]) -> list[tuple[int, _Dictionary]]:
+    def _rank(self, words: Sequence[str], templates: Sequence[_Dictionary]) -> list[tuple[int, _Dictionary]]:
         """The templates that save most on these words, for what they save on themselves, with the bytes saved."""
         block = " ".join(words).encode()
         alone = len(self._plain.compress(block))
-        savings = [(alone - len(template.compressor.compress(block)), template) for template in self._templates]
+        savings = [(alone - len(template.compressor.compress(block)), template) for template in templates]
         savings.sort(key=lambda saving: -saving[0] / saving[1].own_saving)
         return [(saved, one) for saved, one in savings[:_WINNERS] if saved >= _LEAST_SAVING * one.own_saving]
 
-    def _blocks(self, text: str) -> Iterator[tuple[int, int]]:
-        """The surroundings of the cues. A long stretch is cut into blocks that overlap by more than any template."""
-        stretches = []
-        for cue in self._cues.finditer(text):
-            start, end = max(cue.start() - self._reach, 0), cue.end() + self._reach
-            stretches.append((stretches.pop()[0] if stretches and start <= stretches[-1][1] else start, end))
-        for start, end in stretches:
-            for first in range(start, max(end - self._stride, start + 1), self._stride):
-                yield first, min(first + 2 * self._stride, end)
-
-    def _in_block(self, text: str, start: int, end: int) -> Iterator[tuple[int, Notice]]:
+    def _in_block(
+        self, text: str, start: int, end: int, templates: Sequence[_Dictionary]
+    ) -> Iterator[tuple[int, Notice]]:
         """Take the best confirmed winner out of the block, and go on with what lies before and after it."""
         parts = [list(_WORD.finditer(text, start, end))]
         while parts:
@@ -118,7 +117,7 @@ class NoticeFinder:
             if not tokens or not self._cues.search(text, tokens[0].start(), tokens[-1].end()):
                 continue
             words = _spelt(token[0] for token in tokens)
-            compared = (self._confirm(template, saved, tokens, words) for saved, template in self.rank(words))
+            compared = (self._confirm(winner, saved, tokens, words) for saved, winner in self._rank(words, templates))
             if confirmed := [scored for scored in compared if scored]:
                 score, notice = min(confirmed, key=lambda scored: (-scored[0], scored[1]))
                 before = [token for token in tokens if token.end() <= notice.start]
@@ -151,21 +150,31 @@ class NoticeFinder:
 
 
 class _Dictionary:
-    """A template as words and as a compressor, with how far its text can lie from one of its cues."""
+    """A template as words and as a compressor that has seen them."""
 
-    def __init__(self, template: Template, cues: re.Pattern, plain: zstandard.ZstdCompressor):
+    def __init__(self, template: Template, plain: zstandard.ZstdCompressor):
         self.license, self.words = template.license, _spelt(_WORD.findall(template.wording))
         content = f" {' '.join(self.words)} ".encode()
         self.compressor = _compressor(content)
         self.own_saving = max(len(plain.compress(content)) - len(self.compressor.compress(content)), 1)
-        self.reach = 40 + max(map(len, cues.split(template.wording)))
 
 
-def _spelt(words) -> list[str]:
+def _blocks(cues: Sequence[re.Match], reach: int) -> Iterator[tuple[int, int]]:
+    """The surroundings of the cues. A long stretch is cut into blocks that overlap by twice the reach."""
+    stretches, stride = [], 2 * reach
+    for cue in cues:
+        start, end = max(cue.start() - reach, 0), cue.end() + reach
+        stretches.append((stretches.pop()[0] if stretches and start <= stretches[-1][1] else start, end))
+    for start, end in stretches:
+        for first in range(start, max(end - stride, start + 1), stride):
+            yield first, min(first + 2 * stride, end)
+
+
+def _spelt(words: Iterable[str]) -> list[str]:
     return [_SPELLINGS.get(word, word) for word in map(str.lower, words)]
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    parameters = zstandard.ZstdCompressionParameters(strategy=zstandard.STRATEGY_LAZY2, **_COMPRESSION)
+    parameters = zstandard.ZstdCompressionParameters(**_COMPRESSION)
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT) if content else None
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)

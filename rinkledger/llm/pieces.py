@@ -6,14 +6,13 @@ normalised text into pieces, whose widths then lead back through that alignment
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
 from sentencepiece import SentencePieceProcessor
 
 from rinkledger.llm.batches import bounds_of, text_function, to_binary, to_lists, to_struct
@@ -42,14 +41,14 @@ def piece_decoder(spark: SparkSession, model_path: str | None = None) -> Callabl
     """A column function from arrays of ids to their text. A null array gives the empty text."""
     model = broadcast_vocabulary(spark, model_path, DEFAULT_MODEL)
 
-    def decode_pieces(batches):
+    def decode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = SentencePieceProcessor(model_proto=model.value)
         for lists in batches:
             bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
             sequences = np.split(lists.flatten().to_numpy(), bounds[1:-1])
             yield pa.array(processor.decode(sequences, num_threads=1), pa.string())
 
-    return F.arrow_udf(decode_pieces, "string", ArrowUDFType.SCALAR_ITER)
+    return F.arrow_udf(decode_pieces, "string")
 
 
 class PieceEncoder:

@@ -33,8 +33,8 @@ from rinkledger.storage.workspace import materialize_as_parquet
 STEM_BYTES = (4, 5, 6, 7, 8)
 
 # A cue must multiply the odds of toxicity by this much, and be this unlikely (in nats) to do so by chance.
-_LEAST_ODDS_RATIO, _LEAST_SURPRISE = 6.0, 6.0
-_PENALTY, _STEPS, _STEP_SIZE = 0.05, 400, 0.2
+_LEAST_ODDS_RATIO, _LEAST_SURPRISE = 6.0, 9.0
+_PENALTY, _STEPS, _STEP_SIZE = 0.1, 400, 0.2
 _COUNTING_SLICE_BYTES = 3 << 20
 _FILTER_BITS = 20
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -22,7 +22,6 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
 from pyspark.sql.pandas.types import from_arrow_type
 
 from rinkledger.llm.dom import LAYOUT_TAGS, Block, Node, Shape, TreeMatcher, parse
@@ -110,14 +109,14 @@ def _typical_tree(seeds: list[str]) -> str:
 def _page_function(prepare: Callable[[], Callable], result_type: pa.DataType) -> Callable[..., Column]:
     """A column function that applies the function which `prepare` returns, once per task, to each row's values."""
 
-    def over_pages(batches):
+    def over_pages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = prepare()
         for rows in batches:
             for start in range(0, len(rows), _ROWS_AT_ONCE):
                 columns = rows.slice(start, _ROWS_AT_ONCE).flatten()
                 yield pa.array(list(map(work, *(column.to_pylist() for column in columns))), result_type)
 
-    function = F.arrow_udf(over_pages, from_arrow_type(result_type), ArrowUDFType.SCALAR_ITER)
+    function = F.arrow_udf(over_pages, from_arrow_type(result_type))
     return lambda *columns: function(F.struct(*columns))
 
 
