@@ -1,12 +1,8 @@
 """Elo ratings through each regular season.
 
-Every game depends on the ones before it, but a season may not fit in one task. So a season is cut
-into stretches of consecutive games, which are all replayed at once from assumed opening ratings. Each
-team's closing rating is then handed to its next stretch, and the stretches whose openings were wrong
-are replayed, until all agree. The result is that of playing the season from start to end.
-
-Every pass settles at least one more stretch. In practice a few passes settle all of them, because a
-rating forgets its opening value within a few hundred games.
+Every game depends on the ones before it, and a season may not fit in one task. So each season is cut into stretches of
+consecutive games, which are played in order, all seasons side by side. A stretch files each team's closing rating under
+the stretch in which that team plays next. Every game is thus played exactly once, and every rating is read once.
 """
 
 from __future__ import annotations
@@ -19,7 +15,7 @@ from rinkledger.functions.shots import TEAM_SEASON, is_regular
 from rinkledger.hockey.games import between_two_teams
 from rinkledger.operators.sequences import totals_before
 from rinkledger.operators.tasks import runs_in_tasks
-from rinkledger.storage.workspace import materialize, materialize_measured
+from rinkledger.storage.workspace import materialize_measured, scratch_folder
 
 START_RATING = 1500.0
 K_FACTOR = 20.0
@@ -27,48 +23,52 @@ RATING_SCALE = 400.0
 GAMES_PER_STRETCH = 250_000
 
 _ORDER_OF_PLAY = ["game_id", "homeTeamCode", "awayTeamCode"]
-_STRETCH = ["season", "stretch"]
-_REPLAYED = "season int, stretch bigint, teamCode string, games bigint, opening double, closing double"
-# Openings this close to the handed-over rating differ only by floating-point noise.
-_AGREEMENT = 1e-10
+_GAMES = "season int, number bigint, homeTeamCode string, awayTeamCode string, result double"
+# What a stretch is told about a team: where it plays next, and in another row its games and rating so far, if any.
+_NOTES = "season int, teamCode string, next_stretch bigint, games bigint, rating double"
 
 
 def elo_ratings(games: DataFrame, games_per_stretch: int = GAMES_PER_STRETCH) -> DataFrame:
     """Each team's games and final rating per regular season; every season starts afresh."""
+    spark, folder = games.sparkSession, scratch_folder(games.sparkSession)
+
+    def file(rows: DataFrame, name: str) -> None:
+        rows.write.parquet(f"{folder}/{name}", mode="append", partitionBy="stretch")
+
+    def filed(name: str, schema: str, stretch: int) -> DataFrame:
+        return spark.read.schema(schema).parquet(f"{folder}/{name}/stretch={stretch}")
+
     played = between_two_teams(games.where(is_regular())).select(
         "season", *_ORDER_OF_PLAY, F.expr("(signum(homeGoals - awayGoals) + 1) / 2").alias("result")
     )
     numbered = totals_before(played, ["season"], _ORDER_OF_PLAY, number=F.lit(1))
-    schedule = materialize(numbered.withColumn("stretch", F.floor(F.col("number") / games_per_stretch)))
-    # A team has at most one row per stretch, so its window stays small.
-    handed_over = F.lag("closing", default=START_RATING).over(Window.partitionBy(*TEAM_SEASON).orderBy("stretch"))
-    disagrees = F.abs(F.col("handed_over") - F.col("opening")) > _AGREEMENT
-
-    no_openings = schedule.limit(0).selectExpr(*_STRETCH, "homeTeamCode AS teamCode", "0D AS handed_over")
-    ratings = _replay_stretches(schedule, no_openings)
-    while True:
-        ratings, progress = materialize_measured(
-            ratings.withColumn("handed_over", handed_over), disagreements=F.count_if(disagrees)
-        )
-        if not progress["disagreements"]:
-            final = F.max_by("closing", "stretch").alias("rating")
-            return ratings.groupBy(*TEAM_SEASON).agg(F.sum("games").alias("games"), final)
-        stale = ratings.where(disagrees).select(*_STRETCH).distinct()
-        again = _replay_stretches(*(rows.join(stale, _STRETCH, "left_semi") for rows in (schedule, ratings)))
-        ratings = ratings.join(stale, _STRETCH, "left_anti").drop("handed_over").unionByName(again)
+    schedule, size = materialize_measured(
+        numbered.withColumn("stretch", F.expr(f"number DIV {games_per_stretch}")), stretches=F.max("stretch") + 1
+    )
+    if size["stretches"] is None:
+        return spark.createDataFrame([], _NOTES).drop("next_stretch")
+    file(schedule, "games")
+    file(_itineraries(schedule, size["stretches"]), "notes")
+    for stretch in range(size["stretches"]):
+        notes = filed("notes", _NOTES, stretch).groupBy("season")
+        seasons = filed("games", _GAMES, stretch).groupBy("season").cogroup(notes)
+        file(seasons.applyInPandas(_play, _NOTES).withColumnRenamed("next_stretch", "stretch"), "notes")
+    return filed("notes", _NOTES, size["stretches"]).drop("next_stretch")
 
 
-def _replay_stretches(schedule: DataFrame, openings: DataFrame) -> DataFrame:
-    return schedule.groupBy(*_STRETCH).cogroup(openings.groupBy(*_STRETCH)).applyInPandas(_replay, _REPLAYED)
+def _itineraries(schedule: DataFrame, after_last: int) -> DataFrame:
+    """For each team in each of its stretches, the next one. It has one row per stretch, so its window stays small."""
+    teams = F.explode(F.array("homeTeamCode", "awayTeamCode")).alias("teamCode")
+    following = F.lead("stretch", default=after_last).over(Window.partitionBy(*TEAM_SEASON).orderBy("stretch"))
+    return schedule.select("season", teams, "stretch").distinct().withColumn("next_stretch", following)
 
 
 @runs_in_tasks
-def _replay(key: tuple, games: pd.DataFrame, openings: pd.DataFrame) -> pd.DataFrame:
+def _play(games: pd.DataFrame, notes: pd.DataFrame) -> pd.DataFrame:
+    teams, so_far = notes.dropna(subset="next_stretch"), notes.dropna(subset="rating").set_index("teamCode")
+    rating = dict.fromkeys(teams["teamCode"], START_RATING) | so_far["rating"].to_dict()
+    played = dict.fromkeys(teams["teamCode"], 0) | so_far["games"].to_dict()
     games = games.sort_values("number")
-    handed_over = dict(zip(openings["teamCode"], openings["handed_over"]))
-    played = dict.fromkeys([*games["homeTeamCode"], *games["awayTeamCode"]], 0)
-    opening = {team: handed_over.get(team, START_RATING) for team in played}
-    rating = dict(opening)
     for home, away, result in zip(games["homeTeamCode"], games["awayTeamCode"], games["result"]):
         expected = 1 / (1 + 10 ** ((rating[away] - rating[home]) / RATING_SCALE))
         gain = K_FACTOR * (result - expected)
@@ -76,5 +76,4 @@ def _replay(key: tuple, games: pd.DataFrame, openings: pd.DataFrame) -> pd.DataF
         rating[away] -= gain
         played[home] += 1
         played[away] += 1
-    rows = [(*key, team, count, opening[team], rating[team]) for team, count in played.items()]
-    return pd.DataFrame(rows, columns=[*_STRETCH, "teamCode", "games", "opening", "closing"])
+    return teams.assign(games=teams["teamCode"].map(played), rating=teams["teamCode"].map(rating))

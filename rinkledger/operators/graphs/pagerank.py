@@ -30,7 +30,8 @@ def pagerank(edges: DataFrame, by: Sequence[str], damping: float = 0.85, toleran
     scores = materialize_as_parquet(nodes.withColumn("score", F.lit(1.0)))
     weighty = edges.where("weight > 0")
     outflows = weighty.groupBy(*by, "source").agg(F.sum("weight").alias("outflow"))
-    shares = join_on(weighty, outflows, [*by, "source"]).selectExpr(*by, "source", "target", "weight / outflow AS weight")
+    sent = join_on(weighty, outflows, [*by, "source"])
+    shares = sent.selectExpr(*by, "source", "target", "weight / outflow AS weight")
     # A weightless loop keeps every node in each step's result.
     loops = scores.selectExpr(*by, "node AS source", "node AS target", "0D AS weight")
     with flows_along(materialize_as_parquet(shares.union(loops)), by) as send:

@@ -1,4 +1,4 @@
-"""Ratings against direct solutions, both within single tasks and spread over the cluster."""
+"""Ratings against direct solutions."""
 
 import random
 from collections import Counter, defaultdict
@@ -7,19 +7,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rinkledger.hockey import ratings
+from rinkledger.hockey import elo, ratings
 from rinkledger.hockey.elo import elo_ratings
 from rinkledger.hockey.games import game_results
-from rinkledger.hockey.matchups import season_matchups
 from rinkledger.operators.graphs import flows
 from rinkledger.operators.graphs.components import connected_components
 from rinkledger.plans.inputs import read_games
 from rinkledger.plans.ratings import schedule_components
 from tests.support import assert_matches_sql, frame, game, rows_of
 
-# The rough tables' busiest season has more edges than this, and their other seasons have fewer.
-MIXED_LIMIT = 36
-
 
 def seasons_of(games):
     """Per season, the regular games between two teams in order of play, as (home, away, home margin)."""
@@ -71,11 +67,6 @@ def count_games(played):
     return Counter(team for home, away, _ in played for team in (home, away))
 
 
-def test_the_mixed_limit_sends_seasons_to_both_solvers(spark, rough_dir):
-    edges = [count for _, count in rows_of(season_matchups(read_games(spark, rough_dir)).groupBy("season").count())]
-    assert min(edges) <= MIXED_LIMIT < max(edges)
-
-
 @pytest.mark.parametrize(("tables", "stretch"), [("sample_dir", 10**6), ("sample_dir", 40), ("rough_dir", 7)])
 def test_elo_equals_a_game_by_game_replay(spark, request, as_if_large, tables, stretch):
     games = read_games(spark, request.getfixturevalue(tables))
@@ -84,48 +75,61 @@ def test_elo_equals_a_game_by_game_replay(spark, request, as_if_large, tables, s
     assert by_team(result, "games") == expected_by(count_games, games)
 
 
-@pytest.mark.parametrize(("tables", "limit"), [("sample_dir", 10**6), ("rough_dir", MIXED_LIMIT), ("rough_dir", 0)])
-def test_margin_ratings_equal_the_least_squares_solution(spark, request, tables, limit):
+@pytest.mark.parametrize("stretches", [5, 45])
+def test_elo_plays_every_game_once_however_a_season_is_cut(spark, large_sample_dir, monkeypatch, stretches):
+    games, play, replayed = read_games(spark, large_sample_dir), elo._play, spark.sparkContext.accumulator(0)
+
+    def counting(own_games, notes):
+        replayed.add(len(own_games))
+        return play(own_games, notes)
+
+    monkeypatch.setattr(elo, "_play", counting)
+    sizes = [len(played) for played in seasons_of(games).values()]
+    result = by_team(elo_ratings(games, -(-max(sizes) // stretches)), "rating")
+    assert result == pytest.approx(expected_by(replay_elo, games), abs=1e-8)
+    assert replayed.value == sum(sizes)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "rough_dir"])
+def test_margin_ratings_equal_the_least_squares_solution(spark, request, tables):
     def mean_margins(played):
         total = {team: sum(m * ((team == h) - (team == a)) for h, a, m in played) for team in teams_of(played)}
         return {team: total[team] / count for team, count in count_games(played).items()}
 
     games = read_games(spark, request.getfixturevalue(tables))
-    result = ratings.margin_ratings(games, limit)
+    result = ratings.margin_ratings(games)
     assert by_team(result, "rating") == pytest.approx(expected_by(solve_margins, games), abs=1e-6)
     assert by_team(result, "mean_margin") == pytest.approx(expected_by(mean_margins, games))
 
 
-@pytest.mark.parametrize(("tables", "limit"), [("sample_dir", 10**6), ("rough_dir", 10**6), ("rough_dir", 0)])
-def test_win_graph_scores_equal_the_linear_solution(spark, request, tables, limit):
+@pytest.mark.parametrize("tables", ["sample_dir", "rough_dir"])
+def test_win_graph_scores_equal_the_linear_solution(spark, request, tables):
     games = read_games(spark, request.getfixturevalue(tables))
-    scores = by_team(ratings.win_graph_scores(games, limit), "score")
+    scores = by_team(ratings.win_graph_scores(games), "score")
     assert scores == pytest.approx(expected_by(solve_win_graph, games), rel=1e-8)
 
 
-@pytest.mark.parametrize("limit", [10**6, 0])
-def test_a_season_of_level_games_rates_everyone_alike(spark, as_if_large, limit):
+def test_a_season_of_level_games_rates_everyone_alike(spark, as_if_large):
     games = game_results(frame(spark, "shots", game(1, "AAA", "BBB")))
-    assert rows_of(ratings.margin_ratings(games, limit), "rating") == [(100.0,)] * 2
-    assert rows_of(ratings.win_graph_scores(games, limit), "defeats", "score") == [(0, 0.5)] * 2
+    assert rows_of(ratings.margin_ratings(games), "rating") == [(100.0,)] * 2
+    assert rows_of(ratings.win_graph_scores(games), "defeats", "score") == [(0, 0.5)] * 2
 
 
-def test_components_found_with_joins_match_sql(spark, rough_dir):
-    assert_matches_sql(schedule_components(spark, rough_dir, max_task_edges=0), "schedule_components", rough_dir)
+def test_components_match_sql(spark, rough_dir):
+    assert_matches_sql(schedule_components(spark, rough_dir), "schedule_components", rough_dir)
 
 
-@pytest.mark.parametrize("limit", [10**6, 0])
-def test_long_chains_are_followed_to_their_end(spark, as_if_large, limit):
+def test_long_chains_are_followed_to_their_end(spark, as_if_large):
     nodes = random.Random(3).sample([f"T{number}" for number in range(300)], 300)
     chains = [nodes[:200], nodes[200:299], [nodes[299]] * 2]
     edges = [(1, *ends) for chain in chains for ends in zip(chain, chain[1:])]
-    labels = connected_components(spark.createDataFrame(edges, "graph int, source string, target string"), limit)
+    labels = connected_components(spark.createDataFrame(edges, "graph int, source string, target string"), ["graph"])
     assert rows_of(labels, "node", "component") == sorted({(node, min(chain)) for chain in chains for node in chain})
 
 
-def test_a_chain_that_needs_many_steps_is_solved_with_joins(spark):
-    edges = spark.range(20_000).selectExpr("1 AS graph", "lpad(id, 6, '0') AS source", "lpad(id + 1, 6, '0') AS target")
-    labels = connected_components(edges, max_task_edges=0)
+def test_a_chain_that_needs_many_steps_is_solved(spark):
+    edges = spark.range(20_000).selectExpr("lpad(id, 6, '0') AS source", "lpad(id + 1, 6, '0') AS target")
+    labels = connected_components(edges)
     assert rows_of(labels.groupBy("component").count()) == [("000000", 20_001)]
 
 
@@ -136,4 +140,4 @@ def test_a_hub_whose_edges_are_split_still_reaches_every_neighbour_once(spark, a
     values = [("HUB", 10.0), ("LONE", 5.0), *((spoke, 1.0) for spoke in spokes)]
     with flows.flows_along(spark.createDataFrame(links, "source string, target string, weight long")) as send:
         received = rows_of(send(spark.createDataFrame(values, "node string, x double"), F.col("x")), "node", "received")
-    assert received == [("HUB", 50.0), ("LONE", 0.0), *((spoke, 20.0) for spoke in spokes)]
+    assert received == [("HUB", 50.0), *((spoke, 20.0) for spoke in spokes)]
