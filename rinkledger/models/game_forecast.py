@@ -14,9 +14,8 @@ from rinkledger.operators.sequences import totals_before
 from rinkledger.storage.workspace import materialize
 
 _FIXTURE = ("season", "game_id", "homeTeamCode", "awayTeamCode")
-# A game counts this much less for every season since it was played, over this many seasons.
+# A game counts this much less for every season since it was played.
 _SEASON_DECAY = 0.6
-_SEASONS_REMEMBERED = 8
 # Every record starts with this many level games, so a new team is taken as average.
 _PRIOR_GAMES = 15
 
@@ -58,12 +57,12 @@ def fixture_edges(shots: DataFrame) -> DataFrame:
 def _with_history(appearances: DataFrame, record: dict[str, Column]) -> DataFrame:
     """Sum each amount over the team's lower game ids this season and, decayed, over earlier seasons."""
     seasons = appearances.groupBy(*TEAM_SEASON).agg(*(F.sum(c).alias(name) for name, c in record.items()))
-    by_season = Window.partitionBy("teamCode").orderBy(F.col("season").cast("bigint"))
-    remembered = F.collect_list(F.struct("season", *record)).over(by_season.rangeBetween(-_SEASONS_REMEMBERED, -1))
+    by_season = Window.partitionBy("teamCode").orderBy("season")
+    remembered = F.collect_list(F.struct("season", *record)).over(by_season.rowsBetween(Window.unboundedPreceding, -1))
 
     def decayed(name: str) -> Column:
         def add(total: Column, past: Column) -> Column:
-            return total + past[name] * F.pow(_SEASON_DECAY, F.col("season") - past["season"])
+            return total + past[name] * F.pow(_SEASON_DECAY, F.col("season").cast("bigint") - past["season"])
 
         return F.aggregate("remembered", F.lit(0.0), add).alias(f"past_{name}")
 

@@ -7,13 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from rinkledger.models.eu_sales import estimate_eu_sales
-from rinkledger.models.game_forecast import forecast_games
+from rinkledger.models.game_forecast import fixture_edges, forecast_games
 from rinkledger.models.goal_chances import expected_goals
 from rinkledger.models.logistic import fit_logistic
 from rinkledger.plans import learning
 from rinkledger.plans.catalog import JOBS
 from rinkledger.sources.parquet import read_table
-from tests.support import assert_same_table, frame, rows_of, run_sql
+from tests.support import assert_same_table, frame, game, rows_of, run_sql
 
 SCORED_ROWS = {
     "expected_goals": """
@@ -105,6 +105,12 @@ def test_the_forecast_ignores_the_game_itself_and_games_with_the_same_or_a_later
     assert_same_table(after.toArrow(), before.toArrow())
 
 
+def test_a_game_eleven_seasons_back_still_counts_in_the_forecast(spark):
+    shots = frame(spark, "shots", game(1, "AAA", "CCC", [1, 2, 3], season=2011) + game(1, "AAA", "BBB"))
+    [(edge,)] = rows_of(fixture_edges(shots).where("season = 2022"), "goal_edge")
+    assert edge == pytest.approx(3 * 0.6**11 / (15 + 0.6**11))
+
+
 def test_eu_estimates_beat_the_median(spark, sample_dir):
     sales = learning.eu_sales_imputation(spark, sample_dir).toPandas()
     held_out, median = sales[sales.role == "held_out"], sales[sales.role == "train"].EU_Sales.median()
