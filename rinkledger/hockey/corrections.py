@@ -1,21 +1,21 @@
-"""Applying late, amended and withdrawn shots to the archive and to the tables built from it."""
+"""Applying late, amended and withdrawn shots to the archive."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkledger.functions.shots import GAME, is_goal
-from rinkledger.hockey.games import SCORE, game_results, goal_log
+from rinkledger.functions.shots import is_goal
+from rinkledger.hockey.games import game_results, goal_log
 from rinkledger.operators.copies import each_once
-from rinkledger.operators.joins import broadcast_if_small, join_on, key_filter
+from rinkledger.operators.joins import broadcast_if_small, join_on
 from rinkledger.operators.ranking import first_per_group
 from rinkledger.sources.schemas import SHOTS
-from rinkledger.storage.tables import KeyedTable
-from rinkledger.storage.workspace import materialize
+from rinkledger.storage.tables import KeyedTable, id_ranges
 
 UPSERT = "UPSERT"
 DELETE = "DELETE"
+SHOTS_PER_RANGE = 1 << 18
 _PRECEDENCE = ("issued_at", "correction_id")
 
 
@@ -29,6 +29,13 @@ def latest_corrections(corrections: DataFrame) -> DataFrame:
     return first_per_group(effective_corrections(corrections), ["shotID"], [F.desc(name) for name in _PRECEDENCE])
 
 
+def latest_so_far(corrections: DataFrame) -> DataFrame:
+    """`latest_corrections` for a stream. The state keeps each shot's winner, so an older correction changes nothing."""
+    content = F.struct(*_PRECEDENCE, "op", *(name for name in SHOTS if name != "shotID"))
+    latest = effective_corrections(corrections).groupBy("shotID").agg(F.max(content).alias("latest"))
+    return latest.select("shotID", "latest.*")
+
+
 def corrected_shots(shots: DataFrame, corrections: DataFrame) -> DataFrame:
     """`shots` with corrected shots replaced, added or removed. Copies of untouched shots remain."""
     superseded = broadcast_if_small(effective_corrections(corrections).select("shotID").distinct())
@@ -41,73 +48,20 @@ def deduplicated_results(shots: DataFrame) -> DataFrame:
     return game_results(goal_log(shots))
 
 
-def refresh_games(games: KeyedTable, shots: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Bring stored results in line with the corrected shots, and return the results that changed.
-
-    Only games that a corrected shot came from or was ever assigned to are compared, and only those whose
-    result differs are written. `corrections` is the whole history since `shots` was archived.
-    """
-    effective = effective_corrections(corrections)
-    originals = shots.transform(key_filter(effective, ["shotID"]))
-    touched = key_filter(originals.select(*GAME).union(effective.select(*GAME)), GAME)
-
-    # While the touched games can be broadcast, Spark moves their filter below the roll-up. Beyond that
-    # it filters the rolled-up games, which is cheaper than shuffling the shots to filter them.
-    before, after = touched(games.read()), touched(deduplicated_results(corrected_shots(shots, corrections)))
-    changes = materialize(result_changes(before, after))
-    games.merge(
-        changes.withColumnsRenamed({f"new_{name}": name for name in SCORE}),
-        delete_when=F.col("change") == "removed",
-    )
-    return changes
-
-
-def result_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Games that were added, removed or changed between two result tables, with old and new scores."""
-    old, new = ([f"{prefix}_{name}" for name in SCORE] for prefix in ("old", "new"))
-    both = before.withColumnsRenamed(dict(zip(SCORE, old))).unionByName(
-        after.withColumnsRenamed(dict(zip(SCORE, new))), allowMissingColumns=True
-    )
-    change = (
-        F.when(F.isnull(old[0]), "added")
-        .when(F.isnull(new[0]), "removed")
-        .when(F.struct(*old) != F.struct(*new), "changed")
-    )
-    return (
-        both.groupBy(*GAME)
-        .agg(*(F.max(name).alias(name) for name in old + new))
-        .select(*GAME, change.alias("change"), *old, *new)
-        .where("change IS NOT NULL")
-    )
-
-
 class ShotArchive:
-    """The stored table `archive`: each shot once, by season, kept current by corrections.
-
-    Beside it, `decisions` remembers the last correction applied to each shot, deleted ones included.
-    So corrections may arrive in any order and any number of times, and applying them never has to
-    read the archive.
-    """
+    """The stored table `archive`: each shot once, in ranges of ids, kept current by corrections."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, f"{folder}/archive", key=["shotID"], partition_by="season")
-        self.decisions = KeyedTable(spark, f"{folder}/decisions", key=["shotID"])
-
-    def load(self, shots: DataFrame) -> None:
-        """Store the uncorrected shots, unless the archive already exists."""
-        if not self.table.exists():
-            distinct = each_once(shots.select(*SHOTS), "shotID")
-            self.table.write(distinct.withColumn("correction_id", F.lit(None).cast("bigint")))
-
-    def apply(self, corrections: DataFrame, batch: int | None = None) -> None:
-        """Insert, replace or delete the shots for which `corrections` hold a newer decision."""
-        self.decisions.create(like=corrections.select("shotID", *_PRECEDENCE))
-        latest, precedence = materialize(latest_corrections(corrections.drop("note"))), F.struct(*_PRECEDENCE)
-        applied = self.decisions.look_up(latest).select("shotID", precedence.alias("applied"))
-        newer = latest.join(applied, "shotID", "left").where(F.isnull("applied") | (precedence > F.col("applied")))
-        # A decision is recorded only after it took effect, so a stop in between merely repeats it.
-        self.table.merge(newer, delete_when=F.col("op") == DELETE, batch=batch)
-        self.decisions.merge(newer, batch=batch)
+        self.table = KeyedTable(spark, f"{folder}/archive", ["shotID"], id_ranges("shotID", SHOTS_PER_RANGE))
+
+    def load(self, shots: DataFrame, fingerprint: str) -> None:
+        """Start from the uncorrected shots, unless the archive was loaded from the files with this fingerprint."""
+        uncorrected = F.lit(None).cast("bigint").alias("correction_id")
+        self.table.build(lambda: each_once(shots.select(*SHOTS), "shotID").select(*SHOTS, uncorrected), fingerprint)
+
+    def apply(self, latest: DataFrame, batch: int | None = None) -> None:
+        """Insert, replace or delete shots, given the one correction that counts for each of them."""
+        self.table.merge(latest, delete_when=F.col("op") == DELETE, batch=batch)
 
     def shots(self) -> DataFrame:
         """The shots that remain, each with the `correction_id` that it came from, if any."""

@@ -6,6 +6,8 @@ combines rows before the shuffle, so everything after it handles about one row i
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,14 +34,15 @@ def game_results(shots: DataFrame, *extras: Column) -> DataFrame:
     return shots.groupBy(*GAME).agg(*goal_counts(), last_goal, *extras)
 
 
-def goal_log(shots: DataFrame, *extras: Column) -> DataFrame:
+def goal_log(shots: DataFrame, *extras: Column, by: Sequence[str] = ()) -> DataFrame:
     """One row per distinct goal, and one row per game that stands for all its other shots.
 
     This removes repeated goals while shuffling only a small part of the log. In the row for the
     other shots, `shotID`, `time`, `team` and `event` are null. `copies` counts the merged rows.
+    Rows that differ in a column named in `by` stay apart.
     """
     goal = [F.when(is_goal(), F.col(name)).alias(name) for name in ("shotID", "time", "team", "event")]
-    return shots.groupBy(*GAME, *goal).agg(F.count("*").alias("copies"), *extras)
+    return shots.groupBy(*GAME, *by, *goal).agg(F.count("*").alias("copies"), *extras)
 
 
 def team_games(games: DataFrame) -> DataFrame:

@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame
 from rinkledger.hockey.games import game_results
 from rinkledger.hockey.playoffs import best_teams, playoff_records
 from rinkledger.hockey.standings import standings, worst_teams
-from rinkledger.storage.tables import Table
+from rinkledger.storage.tables import Table, id_ranges
 
 log = logging.getLogger(__name__)
 
+# Games that are played at the same time have close ids, so a change to a table of games touches few of these.
+GAMES_PER_RANGE = 256
+GAME_RANGES = id_ranges("game_id", GAMES_PER_RANGE)
+
 
 def build_league_tables(shots: DataFrame, folder: str, input_version: str) -> dict[str, DataFrame]:
     """Store games, playoff records, standings and the best and worst teams, and return them by name.

@@ -36,9 +36,14 @@ def id_block(id_column: str) -> Column:
     return F.shiftright(id_column, 6)
 
 
+def id_bit(id_column: str) -> Column:
+    """The bit that stands for a row within its `id_block`."""
+    return F.expr(f"shiftleft(1L, int(`{id_column}` & 63))")
+
+
 def distinct_in_block(id_column: str) -> Column:
     """An aggregate that counts the distinct ids within one `id_block` exactly, using a bit for each."""
-    return F.expr(f"bit_count(bit_or(shiftleft(1L, int(`{id_column}` & 63))))")
+    return F.bit_count(F.bit_or(id_bit(id_column)))
 
 
 def _count_copies(rows: DataFrame) -> DataFrame:

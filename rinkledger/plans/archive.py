@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rinkledger.functions.shots import GAME
-from rinkledger.hockey.corrections import ShotArchive, corrected_shots, deduplicated_results, refresh_games
+from rinkledger.hockey.corrected_games import CorrectedGames, result_history
+from rinkledger.hockey.corrections import ShotArchive, corrected_shots, deduplicated_results, latest_corrections
 from rinkledger.hockey.league_store import build_league_tables
+from rinkledger.hockey.live_season import close_season
 from rinkledger.hockey.quality import inventory
 from rinkledger.hockey.standings import standings
 from rinkledger.operators.totals import row_counts
@@ -15,7 +16,7 @@ from rinkledger.plans.inputs import read_games, read_shots
 from rinkledger.plans.league import LATEST_SEASON
 from rinkledger.plans.reporting import log
 from rinkledger.sources.parquet import read_table, table_fingerprint
-from rinkledger.storage.tables import KeyedTable, Table
+from rinkledger.storage.tables import StaleTable, Table
 from rinkledger.storage.workspace import output_folder
 
 
@@ -38,27 +39,56 @@ def league_tables_build(spark: SparkSession, data_dir: str, output_dir: str | No
 def shot_corrections_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge late, amended and withdrawn shots into the stored `archive`, and return its shots."""
     archive = ShotArchive(spark, output_folder(spark, output_dir))
-    archive.load(read_table(spark, data_dir, "shots"))
-    archive.apply(read_table(spark, data_dir, "shot_corrections"))
+    archive.load(read_table(spark, data_dir, "shots"), table_fingerprint(spark, data_dir, "shots"))
+    archive.apply(latest_corrections(read_table(spark, data_dir, "shot_corrections")))
     return archive.shots()
 
 
 def games_incremental_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the stored `corrected_games` that corrections touch, and list the results that changed."""
-    shots = read_shots(spark, data_dir, "shotID")
-    games = KeyedTable(spark, f"{output_folder(spark, output_dir)}/corrected_games", key=GAME)
-    if not games.exists():
-        games.write(deduplicated_results(shots))
-    return refresh_games(games, shots, read_table(spark, data_dir, "shot_corrections"))
+    games = CorrectedGames(spark, output_folder(spark, output_dir))
+    games.load(read_shots(spark, data_dir, "shotID"), table_fingerprint(spark, data_dir, "shots"))
+    return games.refresh(read_table(spark, data_dir, "shot_corrections"))
 
 
 def standings_season_reload(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, season: int = LATEST_SEASON
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    season: int = LATEST_SEASON,
+    rebuild: bool = False,
 ) -> DataFrame:
-    """Replace one season of the stored `season_standings` with its corrected figures; return all seasons."""
+    """Replace one season of the stored `season_standings` with its corrected figures; return all seasons.
+
+    The other seasons are left alone. If the files of `shots` have changed since those were stored, they may be stale,
+    and the job stops unless it may `rebuild` them, uncorrected.
+    """
     stored = Table(spark, f"{output_folder(spark, output_dir)}/season_standings", partition_by="season")
-    if not stored.exists():
-        stored.write(standings(read_games(spark, data_dir)).hint("rebalance", "season"))
+    fingerprint = table_fingerprint(spark, data_dir, "shots")
+    if stored.exists() and stored.version().built_from != fingerprint and not rebuild:
+        raise StaleTable(f"{stored.path} was built from other shot files; run with rebuild to store all seasons anew")
+    stored.build(lambda: standings(read_games(spark, data_dir)).hint("rebalance", "season"), fingerprint)
     shots = corrected_shots(read_shots(spark, data_dir, "shotID"), read_table(spark, data_dir, "shot_corrections"))
     stored.replace_partition(season, standings(deduplicated_results(shots)))
     return stored.read()
+
+
+def live_season_archive(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, shots_path: str | None = None
+) -> DataFrame:
+    """Close the live season: add each shot's final version from the feed to the stored `season_archive`."""
+    archive = Table(spark, f"{output_folder(spark, output_dir)}/season_archive", partition_by="season")
+    source = shots_path or data_dir
+    shots, feed = read_table(spark, source, "shots"), read_table(spark, data_dir, "shot_feed")
+    close_season(archive, shots, table_fingerprint(spark, source, "shots"), feed)
+    return archive.read()
+
+
+def game_result_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, shots_path: str | None = None
+) -> DataFrame:
+    """Store every score that a game has had as corrections were issued, as `result_history`, and return it."""
+    shots = read_shots(spark, shots_path or data_dir, "shotID")
+    stored = Table(spark, f"{output_folder(spark, output_dir)}/result_history")
+    stored.write(result_history(shots, read_table(spark, data_dir, "shot_corrections")))
+    return stored.read()

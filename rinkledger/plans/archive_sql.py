@@ -40,3 +40,53 @@ mixed AS (
 ),
 {league_of("mixed")}
 SELECT * FROM standings"""
+
+LIVE_SEASON_ARCHIVE = f"""
+WITH final AS (
+    SELECT {SHOT_COLUMNS}, msg_id FROM shot_feed
+    QUALIFY row_number() OVER (PARTITION BY shotID ORDER BY received_at DESC, msg_id DESC) = 1
+),
+decided AS (
+    SELECT *, count(*) FILTER (event = 'GOAL' AND team = 'HOME') OVER game
+            - count(*) FILTER (event = 'GOAL' AND team = 'AWAY') OVER game AS margin
+    FROM final
+    WINDOW game AS (PARTITION BY {GAME})
+)
+SELECT DISTINCT {SHOT_COLUMNS}, NULL::BIGINT AS msg_id FROM shots
+UNION ALL
+SELECT * EXCLUDE (margin) REPLACE (coalesce(homeTeamWon, (nullif(margin, 0) > 0)::INT) AS homeTeamWon)
+FROM decided
+WHERE shotID NOT IN (SELECT shotID FROM shots)"""
+
+# Every game is counted afresh at each instant at which one of its shots came or went.
+GAME_RESULT_HISTORY = f"""
+WITH entries AS (
+    SELECT DISTINCT shotID, '-infinity'::TIMESTAMPTZ AS since, 0 AS correction_id, 'UPSERT' AS op,
+           struct_pack({GAME}) AS game, team, event
+    FROM shots
+    UNION ALL
+    SELECT DISTINCT shotID, issued_at, correction_id, op, struct_pack({GAME}), team, event
+    FROM shot_corrections WHERE op IN ('UPSERT', 'DELETE')
+),
+lives AS (
+    SELECT *, lead(since, 1, 'infinity') OVER (PARTITION BY shotID ORDER BY since, correction_id) AS until
+    FROM entries
+    QUALIFY op = 'UPSERT'
+),
+instants AS (SELECT DISTINCT game, unnest([since, until]) AS instant FROM lives),
+states AS (
+    SELECT instants.game, instant,
+           CASE WHEN count(shotID) > 0 THEN [
+               count(*) FILTER (event = 'GOAL' AND team = 'HOME'), count(*) FILTER (event = 'GOAL' AND team = 'AWAY')
+           ] END AS score
+    FROM instants
+    LEFT JOIN lives ON lives.game IS NOT DISTINCT FROM instants.game AND since <= instant AND instant < until
+    GROUP BY ALL
+),
+turns AS (SELECT * FROM states QUALIFY score IS DISTINCT FROM lag(score) OVER (PARTITION BY game ORDER BY instant)),
+spans AS (SELECT *, lead(instant) OVER (PARTITION BY game ORDER BY instant) AS until FROM turns)
+SELECT unnest(game), row_number() OVER (PARTITION BY game ORDER BY instant)::INT AS version,
+       nullif(instant, '-infinity') AS valid_from, nullif(until, 'infinity') AS valid_to,
+       score[1] AS homeGoals, score[2] AS awayGoals
+FROM spans
+WHERE score IS NOT NULL"""

@@ -19,6 +19,13 @@ def with_reported_size(rows: DataFrame, what: str) -> DataFrame:
     return stored
 
 
+def with_reported_publisher(years: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """Log whose yearly totals these are, and return them in order."""
+    years, top = materialize_measured(years, name=F.max("Publisher"))
+    log.info("most EU sales from %d to %d: %s", first_year, last_year, top["name"] or "no named publisher")
+    return years.orderBy("Year")
+
+
 def print_record(record: Row) -> None:
     """Print a row on one line, headed by its first value and without its nulls."""
     (_, title), *fields = record.asDict().items()

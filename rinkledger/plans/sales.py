@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkledger.plans.inputs import read_sales
-from rinkledger.plans.reporting import log
+from rinkledger.plans.reporting import with_reported_publisher
 from rinkledger.sales import audits, publishers, sketches
 from rinkledger.sales.catalog import SalesCatalog
 from rinkledger.sales.publishers import FIRST_YEAR, LAST_YEAR
-from rinkledger.sources.parquet import read_table
+from rinkledger.sources.parquet import read_table, table_fingerprint
 from rinkledger.sources.sales_csv import MALFORMED, export_records, parse_exports
 from rinkledger.storage.tables import Table
-from rinkledger.storage.workspace import materialize_measured, output_folder
+from rinkledger.storage.workspace import output_folder
 
 # Wide enough to sum figures exactly as the exports spell them.
 _FIGURE_AS_WRITTEN = "decimal(38,18)"
@@ -47,9 +47,7 @@ def top_publisher_yearly_sales(
     """From the raw CSV exports: the top EU publisher of a period and its yearly EU and global totals."""
     records = export_records(read_table(spark, data_dir, "game_sales_csv"), _FIGURE_AS_WRITTEN)
     years = publishers.top_publisher_years(publishers.in_period(records, first_year, last_year))
-    years, top = materialize_measured(years, name=F.max("Publisher"))
-    log.info("most EU sales from %d to %d: %s", first_year, last_year, top["name"] or "no named publisher")
-    return years.orderBy("Year")
+    return with_reported_publisher(years, first_year, last_year)
 
 
 def publisher_yearly_leaders(
@@ -93,9 +91,12 @@ def sales_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     return stored.read().drop("line")
 
 
-def sales_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert the exports' new and revised records into the stored `sales`, by title and platform."""
-    catalog = SalesCatalog(spark, f"{output_folder(spark, output_dir)}/sales")
-    catalog.load(read_table(spark, data_dir, "game_sales"))
+def sales_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None, partitions: int = 16) -> DataFrame:
+    """Upsert the exports' new and revised records into the stored `sales`, by title and platform.
+
+    A change rewrites only the table's `partitions` that it touches. Their number is fixed by the first run.
+    """
+    catalog = SalesCatalog(spark, f"{output_folder(spark, output_dir)}/sales", partitions)
+    catalog.load(read_table(spark, data_dir, "game_sales"), table_fingerprint(spark, data_dir, "game_sales"))
     catalog.upsert(export_records(read_table(spark, data_dir, "game_sales_csv")))
     return catalog.records()

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkledger.functions.shots import GAME
-from rinkledger.hockey.corrections import ShotArchive
+from rinkledger.hockey.corrections import ShotArchive, latest_so_far
 from rinkledger.hockey.games import game_results
 from rinkledger.sales import publishers
-from rinkledger.sources.parquet import read_table, stream_table
+from rinkledger.sources.parquet import read_table, stream_table, table_fingerprint
+from rinkledger.storage.tables import id_ranges
 from rinkledger.storage.workspace import output_folder
 from rinkledger.streaming import ingest, live_standings, replies, tempo
 from rinkledger.streaming.runner import StreamRun
@@ -42,7 +43,7 @@ def stream_publisher_totals(
     run = StreamRun(f"{output_folder(spark, output_dir)}/publisher_totals", poll_seconds)
     sales = publishers.in_period(stream_table(spark, data_dir, "game_sales", files_per_batch))
     totals = publishers.to_two_places(publishers.yearly_totals(publishers.with_exact_figures(sales)))
-    return run.keep_current(totals, "publisher_totals", key=["Publisher", "Year"]).read()
+    return run.keep_current(totals, "publisher_totals", key=["Publisher", "Year"], ranges=id_ranges("Year", 1)).read()
 
 
 def stream_corrections_upsert(
@@ -52,11 +53,16 @@ def stream_corrections_upsert(
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Apply corrections to the stored `archive` as they arrive, and sum it up by game."""
-    run = StreamRun(f"{output_folder(spark, output_dir)}/corrections_upsert", poll_seconds)
-    archive = ShotArchive(spark, run.folder)
-    archive.load(read_table(spark, data_dir, "shots"))
-    run.for_each_batch(stream_table(spark, data_dir, "shot_corrections", files_per_batch), archive.apply)
+    """Apply corrections to the stored `archive` as they arrive, and sum it up by game.
+
+    If the files of `shots` have changed, the archive is loaded anew and all corrections are replayed.
+    """
+    folder = f"{output_folder(spark, output_dir)}/corrections_upsert"
+    corrections = stream_table(spark, data_dir, "shot_corrections", files_per_batch)
+    archive = ShotArchive(spark, folder)
+    archive.load(read_table(spark, data_dir, "shots"), table_fingerprint(spark, data_dir, "shots"))
+    run = StreamRun(f"{folder}/load-{archive.table.version().epoch}", poll_seconds)
+    run.for_each_update(latest_so_far(corrections), archive.apply)
     return archive.game_summary()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkledger.operators.ranking import first_per_group
-from rinkledger.storage.tables import KeyedTable
+from rinkledger.storage.tables import KeyedTable, hash_ranges
 
 TITLE = ["Name", "Platform"]
 
@@ -18,13 +18,12 @@ class SalesCatalog:
     on how often an export was applied, so applying one again changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, key=TITLE)
+    def __init__(self, spark: SparkSession, path: str, partitions: int):
+        self.table = KeyedTable(spark, path, TITLE, hash_ranges(TITLE, partitions))
 
-    def load(self, sales: DataFrame) -> None:
-        """Store the first load as it is, repeats and null keys included, unless the table exists."""
-        if not self.table.exists():
-            self.table.write(sales.withColumn("action", F.lit("kept")))
+    def load(self, sales: DataFrame, fingerprint: str) -> None:
+        """Start from `sales`, repeats and null keys included, unless the files with this fingerprint were loaded."""
+        self.table.build(lambda: sales.withColumn("action", F.lit("kept")), fingerprint)
 
     def upsert(self, records: DataFrame) -> None:
         """Let the last exported record of each title and platform replace all stored rows of it."""

@@ -1,38 +1,59 @@
-"""Readers for a data folder, in which table NAME is the Parquet file or folder NAME.parquet."""
+"""Readers for Parquet input.
+
+In a data folder, table NAME is the Parquet file or folder NAME.parquet. Any other path is taken as the table itself: a
+file, a folder of files with or without subfolders, or a table that a job of this library has stored.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkledger.sources.schemas import TABLES, conform, ddl
 from rinkledger.storage.files import Location
+from rinkledger.storage.tables import Table, open_table
+
+
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table lies, given a data folder or the table's own path."""
+    location = Location(spark, data_dir)
+    is_data_folder = not location.is_file() and any(location.contains(f"{table}.parquet") for table in (name, *TABLES))
+    return f"{data_dir}/{name}.parquet" if is_data_folder else data_dir
 
 
 def read_table(
     spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
     """Read a table under its declared types. Only `columns` must be present; by default, all."""
-    declared = TABLES[name]
-    path = f"{data_dir}/{name}.parquet"
-    return conform(spark.read.parquet(path), {c: declared[c] for c in columns or declared}, path)
+    declared, path = TABLES[name], table_path(spark, data_dir, name)
+    return conform(_open(spark, path), {c: declared[c] for c in columns or declared}, path)
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a table as a stream of arriving files, under its declared schema."""
+    """Read a table as a stream of arriving files, under its declared schema.
+
+    A stream would fill a missing column with nulls, so the oldest and the newest file present are checked first.
+    """
+    path = table_path(spark, data_dir, name)
+    ends = _files(spark, path).selectExpr("min_by(path, modificationTime)", "max_by(path, modificationTime)").first()
+    is_file = Location(spark, path).is_file()
+    for file in set(ends) - {None}:
+        reader = spark.read if is_file else spark.read.option("basePath", path)
+        conform(reader.parquet(literal_path(file)), TABLES[name], file)
+
     reader = spark.readStream.schema(ddl(TABLES[name]))
     # By default Spark skips files a week older than the newest one; late files must always count.
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = f"{data_dir}/{name}.parquet"
-    if Location(spark, path).is_file():
-        # The file source takes a folder or a pattern, so a lone file is named by a pattern.
-        path = f"{data_dir}/{{{name}.parquet}}"
-    return reader.parquet(path)
+    # The file source takes a folder or a pattern, so a lone file is named by a pattern.
+    pattern = re.sub("[^/]+$", r"{\g<0>}", path) if is_file else path
+    return reader.parquet(pattern, recursiveFileLookup=not _has_partitions(spark, path))
 
 
 def table_fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -40,6 +61,27 @@ def table_fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
 
     Only the files' names, sizes and times are read.
     """
-    listing = spark.read.format("binaryFile").load(f"{data_dir}/{name}.parquet")
+    listing = _files(spark, table_path(spark, data_dir, name))
     files, digest = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
     return f"{files} files, {digest}"
+
+
+def literal_path(uri: str) -> str:
+    """A file's address as Spark reports it, in the form in which its readers take it: decoded, and not a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
+def _open(spark: SparkSession, path: str) -> DataFrame:
+    if not Location(spark, path).is_file() and Table(spark, path).exists():
+        return open_table(spark, path).read()
+    return spark.read.parquet(path, recursiveFileLookup=not _has_partitions(spark, path))
+
+
+def _has_partitions(spark: SparkSession, path: str) -> bool:
+    """Whether subfolders such as `season=2021` supply a column. Others are merely searched for files."""
+    return Location(spark, path).has_match("*=*")
+
+
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return listing.selectExpr("_metadata.file_path AS path", "length", "modificationTime")

@@ -21,6 +21,10 @@ class Location:
     def contains(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether anything inside matches a glob pattern."""
+        return bool(self._fs.globStatus(self._child(pattern)))
+
     def size(self, name: str) -> int:
         """The bytes in and below `name`."""
         return self._fs.getContentSummary(self._child(name)).getLength()

@@ -10,38 +10,42 @@ from __future__ import annotations
 import bisect
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkledger.operators.joins import join_on, key_filter
-from rinkledger.operators.ranking import first_per_group
+from rinkledger.operators.joins import broadcast_if_small, join_on
 from rinkledger.sources.schemas import ddl
 from rinkledger.storage.files import Location
 from rinkledger.storage.workspace import materialize
 
 MAX_PENDING = 32
+MAX_RANGES = 4096
+
+
+class StaleTable(RuntimeError):
+    """A stored table no longer reflects its input, and the job may not rebuild it."""
 
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. Number 0 stands for a table that was never written."""
+    """One published state of a table. Number 0 stands for a table that was never written.
+
+    `epoch` is the number of the version that last replaced the whole content.
+    """
 
     number: int = 0
+    epoch: int = 0
     columns: dict[str, str] = field(default_factory=dict)
     key: list[str] = field(default_factory=list)
+    ranges: str | None = None
     partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
-    change_folders: list[str] = field(default_factory=list)
     built_from: str | None = None
     last_batch: int = -1
 
-    @property
-    def is_empty(self) -> bool:
-        return not (self.folders or self.change_folders)
-
 
 class Table:
     """A stored table, optionally laid out in one folder per value of `partition_by`.
@@ -56,15 +60,18 @@ class Table:
         self.spark = spark
         self.path = path
         self.key: list[str] = []
+        self.ranges: str | None = None
         self.partition_by = partition_by
         self.max_pending = max_pending
         self._location = Location(spark, path)
 
     def version(self) -> Version:
         """The newest version. Under a wrong layout its folders would be misread, so that is an error."""
-        version = _newest_version(self._location) or Version(key=self.key, partition_by=self.partition_by)
-        if (version.key, version.partition_by) != (self.key, self.partition_by):
-            raise ValueError(f"{self.path} has the key {version.key} and is partitioned by {version.partition_by}")
+        layout = {"key": self.key, "ranges": self.ranges, "partition_by": self.partition_by}
+        version = _newest_version(self._location) or Version(**layout)
+        if replace(version, **layout) != version:
+            partitioning = version.ranges or version.partition_by
+            raise ValueError(f"{self.path} has the key {version.key} and is partitioned by {partitioning}")
         return version
 
     def exists(self) -> bool:
@@ -73,7 +80,7 @@ class Table:
     def read(self) -> DataFrame:
         """The rows of the newest version. They stay as they are when later versions are published."""
         version = self._existing_version()
-        return self._scan("data", version.folders, version.columns)
+        return self._scan(version.folders, version.columns)
 
     def create(self, like: DataFrame) -> None:
         """Start an empty table with the columns of `like`, unless the table exists."""
@@ -83,45 +90,46 @@ class Table:
     def write(self, rows: DataFrame, built_from: str | None = None) -> None:
         """Replace the table's content. `built_from` records which input the rows came from."""
         version = self.version()
-        content = {"columns": dict(rows.dtypes), "folders": self._store(rows), "change_folders": []}
-        self._publish(replace(version, built_from=built_from, **content))
+        content = {"columns": dict(rows.dtypes), "folders": self._store(rows), "built_from": built_from}
+        self._publish(replace(version, epoch=version.number + 1, last_batch=-1, **content))
+
+    def build(self, rows: Callable[[], DataFrame], built_from: str) -> None:
+        """Replace the table's content by `rows()`, unless it was built from this very input."""
+        if self.version().built_from != built_from:
+            self.write(rows(), built_from)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows that have the table's columns.
 
-        The newest `max_pending` folders are gathered into one whenever that many have built up, and so
-        are the gathered ones in turn. A long stream thus leaves few folders and rewrites each row rarely.
+        In a table without partitions, the newest `max_pending` folders are gathered into one whenever that many have
+        built up, and so are the gathered ones in turn. A long stream thus leaves few folders and rarely rewrites a row.
         """
         version = self._existing_version()
         if not _is_new(batch, version):
             return
         folders, count = version.folders + self._store(rows), version.number
-        while count % self.max_pending == 0:
+        while not self.partition_by and count % self.max_pending == 0:
             newest = slice(-self.max_pending, None)
-            folders[newest] = self._store(self._scan("data", folders[newest], version.columns))
+            folders[newest] = self._store(self._scan(folders[newest], version.columns))
             count //= self.max_pending
         self._publish(replace(version, folders=folders), batch)
 
     def replace_partition(self, value: int, rows: DataFrame) -> None:
         """Swap one partition for its share of `rows`; the files of the others stay untouched."""
-        version = self._existing_version()
-        if self.partition_by is None or version.change_folders:
-            raise ValueError(f"{self.path} must be partitioned and have no pending changes")
-        kept = [folder for folder in version.folders if not folder.endswith(f"/{self.partition_by}={value}")]
-        fresh = self._store(rows.where(F.col(self.partition_by) == value))
-        self._publish(replace(version, folders=kept + fresh))
+        if self.partition_by is None:
+            raise ValueError(f"{self.path} must be partitioned")
+        self._swap(self._existing_version(), [value], rows.where(F.col(self.partition_by) == value))
 
     def compact(self) -> None:
-        """Rewrite the table into one folder, so that reading it is a plain scan of few files again."""
-        self.write(self.read(), self.version().built_from)
+        """Rewrite the table into few files."""
+        self._publish(replace(self.version(), folders=self._store(self.read())))
 
     def unused_folders(self) -> list[str]:
         """Folders left by older versions and stopped writes, which a retention policy may expire."""
-        version = self.version()
-        written = self._location.subfolders("changes")
+        written = []
         for folder in self._location.subfolders("data"):
             written += self._location.subfolders(folder) if self.partition_by else [folder]
-        unused = set(written) - set(version.folders) - set(version.change_folders)
+        unused = set(written) - set(self.version().folders)
         return [f"{self.path}/{folder}" for folder in sorted(unused)]
 
     def _existing_version(self) -> Version:
@@ -130,16 +138,25 @@ class Table:
             raise FileNotFoundError(f"no table is stored at {self.path}")
         return version
 
+    def _folders_of(self, version: Version, partitions: Sequence[int]) -> list[str]:
+        names = {f"{self.partition_by}={value}" for value in partitions}
+        return [folder for folder in version.folders if folder.rpartition("/")[2] in names]
+
+    def _swap(self, version: Version, partitions: Sequence[int], rows: DataFrame, batch: int | None = None) -> None:
+        kept = set(version.folders) - set(self._folders_of(version, partitions))
+        self._publish(replace(version, folders=sorted(kept) + self._store(rows.select(*version.columns))), batch)
+
     def _store(self, rows: DataFrame) -> list[str]:
-        folder = _new_folder("data")
+        # Named like a partition, which lets one scan cover the folders of many writes.
+        folder = f"data/write={uuid.uuid4()}"
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)
         return self._location.subfolders(folder) if self.partition_by else [folder]
 
-    def _scan(self, area: str, folders: Sequence[str], columns: dict[str, str]) -> DataFrame:
+    def _scan(self, folders: Sequence[str], columns: dict[str, str]) -> DataFrame:
         if not folders:
             typed_nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
             return self.spark.range(1).selectExpr(*typed_nulls).limit(0)
-        reader = self.spark.read.schema(ddl(columns)).option("basePath", f"{self.path}/{area}")
+        reader = self.spark.read.schema(ddl(columns)).option("basePath", f"{self.path}/data")
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*columns)
 
     def _publish(self, version: Version, batch: int | None = None) -> None:
@@ -151,78 +168,67 @@ class Table:
 class KeyedTable(Table):
     """A table that takes upserts and deletes by key.
 
-    A merge writes only the changed rows, and reads lay them over the stored ones, so scattered changes
-    do not rewrite a large table. After `max_pending` merges the changes are gathered into one folder,
-    or folded into the table if they have grown to `rewrite_share` of its size.
+    It is partitioned by `ranges`, a SQL expression over the key such as `id_ranges` or `hash_ranges` give. A change
+    reads and rewrites only the partitions that it touches, so reading the table is always a plain scan.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str],
-        partition_by: str | None = None,
-        max_pending: int = MAX_PENDING,
-        rewrite_share: float = 0.1,
-    ):
-        super().__init__(spark, path, partition_by, max_pending)
-        self.key = list(key)
-        self.rewrite_share = rewrite_share
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], ranges: str):
+        super().__init__(spark, path, partition_by="key_range")
+        self.key, self.ranges = list(key), ranges
 
-    def read(self) -> DataFrame:
+    def around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that `rows` fall into."""
         version = self._existing_version()
-        return self._overlay(version, self._scan("data", version.folders, version.columns), self._changes(version))
+        return self._scan_ranges(version, self._ranges_of(rows) if version.folders else [])
 
-    def look_up(self, wanted: DataFrame) -> DataFrame:
-        """The materialized rows that agree with a row of `wanted` on the key columns that it has."""
+    def fold_in(
+        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: int | None = None
+    ) -> None:
+        """Replace what is stored `around` the rows by `combine(stored, rows)`. Pass them materialized."""
         version = self._existing_version()
-        stored = self._scan("data", version.folders, version.columns)
-        if version.is_empty:
-            return stored
-        matching = key_filter(wanted, [column for column in self.key if column in wanted.columns])
-        return materialize(self._overlay(version, matching(stored), matching(self._changes(version))))
+        if _is_new(batch, version) and (touched := self._ranges_of(rows)):
+            self._swap(version, touched, combine(self._scan_ranges(version, touched), rows), batch)
 
     def merge(self, changes: DataFrame, delete_when: Column | None = None, batch: int | None = None) -> None:
-        """Let each row of `changes`, at most one per key, replace or delete all stored rows of its key."""
+        """Let each row of `changes`, at most one per key, replace or delete all stored rows of its key.
+
+        A partition in which that would alter nothing is not written again.
+        """
         version = self._existing_version()
         if not _is_new(batch, version):
             return
         deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
-        if version.is_empty:
-            self.append(changes.where(~deleted).select(*version.columns), batch)
+        if not version.folders:
+            self._swap(version, [], changes.where(~deleted), batch)
             return
-        marked = changes.select(*version.columns, deleted.alias("_deleted"), F.lit(version.number).alias("_version"))
-        pending = [*version.change_folders, self._store_changes(marked)]
-        self._publish(replace(version, change_folders=pending), batch)
-        if len(pending) >= self.max_pending:
-            self._tidy(self.version())
-
-    def _tidy(self, version: Version) -> None:
-        changed, stored = (sum(map(self._location.size, part)) for part in (version.change_folders, version.folders))
-        if changed >= self.rewrite_share * stored:
-            self.compact()
-        else:
-            gathered = self._store_changes(self._newest(self._changes(version)))
-            self._publish(replace(version, change_folders=[gathered]))
-
-    def _store_changes(self, changes: DataFrame) -> str:
-        folder = _new_folder("changes")
-        changes.write.parquet(f"{self.path}/{folder}")
-        return folder
-
-    def _changes(self, version: Version) -> DataFrame:
-        columns = {**version.columns, "_deleted": "boolean", "_version": "int"}
-        return self._scan("changes", version.change_folders, columns)
-
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        return first_per_group(changes, self.key, [F.desc("_version")])
-
-    def _overlay(self, version: Version, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        if not version.change_folders:
-            return stored
-        untouched = join_on(stored, changes.select(*self.key), self.key, "left_anti")
-        newest = changes if len(version.change_folders) == 1 else self._newest(changes)
-        return untouched.unionByName(newest.where("NOT _deleted").select(*version.columns))
+        changes = materialize(changes.select(*version.columns, deleted.alias("_deleted")))
+        keys, upserts = broadcast_if_small(changes.select(*self.key)), changes.where("NOT _deleted").drop("_deleted")
+        replaced = join_on(self.around(changes), keys, self.key, "left_semi")
+        balance = upserts.withColumn("_rows", F.lit(1)).unionByName(replaced.withColumn("_rows", F.lit(-1)))
+        differing = balance.groupBy(*version.columns).agg(F.sum("_rows").alias("_rows")).where("_rows <> 0")
+        if altered := self._ranges_of(differing):
+            untouched = join_on(self._scan_ranges(version, altered), keys, self.key, "left_anti")
+            self._swap(version, altered, untouched.unionByName(upserts.where(F.expr(self.ranges).isin(altered))), batch)
+
+    def _ranges_of(self, rows: DataFrame) -> list[int]:
+        return rows.agg(F.collect_set(F.expr(self.ranges))).first()[0]
+
+    def _scan_ranges(self, version: Version, ranges: Sequence[int]) -> DataFrame:
+        return self._scan(self._folders_of(version, ranges), version.columns)
+
+    def _store(self, rows: DataFrame) -> list[str]:
+        placed = rows.withColumn(self.partition_by, F.expr(self.ranges))
+        return super()._store(placed.hint("rebalance", self.partition_by))
+
+
+def id_ranges(column: str, width: int) -> str:
+    """Partitions of `width` consecutive ids. Their numbers wrap around, so that there are at most `MAX_RANGES`."""
+    return f"pmod(coalesce(`{column}`, 0) DIV {width}, {MAX_RANGES})"
+
+
+def hash_ranges(columns: Sequence[str], count: int) -> str:
+    """`count` even partitions, for keys that have no useful order."""
+    return f"pmod(xxhash64({', '.join(f'`{column}`' for column in columns)}), {count})"
 
 
 def open_table(spark: SparkSession, path: str) -> Table:
@@ -231,7 +237,7 @@ def open_table(spark: SparkSession, path: str) -> Table:
     if version is None:
         raise FileNotFoundError(f"no table is stored at {path}")
     if version.key:
-        return KeyedTable(spark, path, version.key, version.partition_by)
+        return KeyedTable(spark, path, version.key, version.ranges)
     return Table(spark, path, version.partition_by)
 
 
@@ -252,10 +258,5 @@ def _version_file(number: int) -> str:
     return f"versions/{number:010d}.json"
 
 
-def _new_folder(area: str) -> str:
-    # Named like a partition, which lets one scan cover the folders of many writes.
-    return f"{area}/write={uuid.uuid4()}"
-
-
 def _is_new(batch: int | None, version: Version) -> bool:
     return batch is None or batch > version.last_batch

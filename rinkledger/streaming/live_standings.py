@@ -1,62 +1,81 @@
 """Standings of the running season, following shots that are revised after they were counted.
 
-A revision can take back a goal, move a shot to another game or dissolve a game, and Spark's streaming
-aggregates cannot retract. So three stored tables hold the state: the latest version of each shot,
-counters per game, and the standings. A batch works out what its shots change at each level and writes
-only those rows.
+A revision can take back a goal, move a shot to another game or dissolve a game. Spark's state store
+holds the latest version of each shot, and a revision comes out as the old version retracted and the new
+one added. Those differences are added to the stored scores, and what that does to them to the standings.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkledger.functions.shots import GAME, REGULATION_SECONDS, TEAM_SEASON, goal_time, is_regular
-from rinkledger.hockey.games import RESULT_INPUTS, goal_counts
+from rinkledger.functions.shots import REGULATION_SECONDS, TEAM_SEASON, goal_time, is_goal, is_regular
 from rinkledger.hockey.standings import standings
-from rinkledger.operators.ranking import first_per_group
+from rinkledger.operators.tasks import runs_in_tasks
 from rinkledger.operators.totals import add_totals, subtract_totals
-from rinkledger.storage.tables import KeyedTable
+from rinkledger.storage.tables import KeyedTable, hash_ranges
 from rinkledger.storage.workspace import materialize
+from rinkledger.streaming.retractions import with_retractions
 from rinkledger.streaming.runner import StreamRun
 
+_FIXTURE = ("season", "game_id", "homeTeamCode", "awayTeamCode")
+# One state entry holds up to 2 ** 8 shots with consecutive ids.
+_BLOCK_BITS = 8
+_TEAM_RANGES = hash_ranges(TEAM_SEASON, 16)
+
 
 def follow_standings(feed: DataFrame, run: StreamRun) -> KeyedTable:
-    """Keep the table `standings` current, counting only the last received message of each shot."""
-    messages = feed.select("shotID", "received_at", "msg_id", *RESULT_INPUTS)
-    shots = run.keyed_table("latest_shots", ["shotID"], like=messages)
-    games = run.keyed_table("game_counters", GAME, like=_game_counters(messages))
-    teams = run.keyed_table("standings", TEAM_SEASON, like=_standings(_game_counters(messages)))
-
-    def apply(arrivals: DataFrame, batch: int) -> None:
-        old_shots = shots.look_up(arrivals)
-        newest_first = [F.desc("received_at"), F.desc("msg_id")]
-        new_shots = materialize(first_per_group(old_shots.unionByName(arrivals), ["shotID"], newest_first))
-
-        game_changes = subtract_totals(_game_counters(new_shots), _game_counters(old_shots), GAME)
-        old_games = games.look_up(game_changes)
-        new_games = materialize(add_totals(old_games, game_changes, GAME))
-
-        team_changes = subtract_totals(_standings(new_games), _standings(old_games), TEAM_SEASON)
-        new_teams = add_totals(teams.look_up(team_changes), team_changes, TEAM_SEASON)
-
-        # Each table is written before the one that its changes come from. If the job stops in between,
-        # the replay finds the unwritten tables as they were and works out the same changes for them.
-        teams.merge(new_teams, delete_when=F.col("games") == 0, batch=batch)
-        games.merge(new_games, delete_when=F.col("shots") == 0, batch=batch)
-        shots.merge(new_shots, batch=batch)
-
-    run.for_each_batch(messages, apply)
+    """Keep the tables `scores` and `standings` current, counting only the last received message of each shot."""
+    counts_as = {
+        "shots": F.lit(True),
+        "homeGoals": is_goal("HOME"),
+        "awayGoals": is_goal("AWAY"),
+        "extra_time_goals": goal_time() > REGULATION_SECONDS,
+    }
+    versions = feed.select(
+        F.shiftright("shotID", _BLOCK_BITS).alias("block"),
+        "shotID",
+        F.unix_micros("received_at").alias("received"),
+        "msg_id",
+        *_FIXTURE,
+        *((is_regular() & holds).eqNullSafe(True).cast("int").alias(name) for name, holds in counts_as.items()),
+    )
+    revisions = with_retractions(versions, ["block"], _last_received)
+
+    def score_changes(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_FIXTURE).agg(*(F.sum(F.col(name) * F.col("sign")).alias(name) for name in counts_as))
+
+    scores = run.keyed_table("scores", _FIXTURE, like=score_changes(revisions))
+    teams = run.keyed_table("standings", TEAM_SEASON, like=_standings(scores.read()), ranges=_TEAM_RANGES)
+
+    def apply(rows: DataFrame, batch: int) -> None:
+        changes = materialize(score_changes(rows))
+        before = scores.around(changes)
+        team_changes = subtract_totals(_standings(_add_scores(before, changes)), _standings(before), TEAM_SEASON)
+        # The scores are written last. If the job stops in between, the replay finds them as they were.
+        teams.fold_in(materialize(team_changes), _add_records, batch)
+        scores.fold_in(changes, _add_scores, batch)
+
+    run.for_each_update(revisions, apply)
     return teams
 
 
-def _game_counters(shots: DataFrame) -> DataFrame:
-    """What the standings need to know of each regular-season game, as counts that can be taken back."""
-    extra_time_goals = F.count_if(goal_time() > REGULATION_SECONDS).alias("extra_time_goals")
-    return shots.where(is_regular()).groupBy(*GAME).agg(F.count("*").alias("shots"), *goal_counts(), extra_time_goals)
+@runs_in_tasks
+def _last_received(versions: pd.DataFrame) -> pd.DataFrame:
+    return versions.sort_values(["received", "msg_id"]).drop_duplicates("shotID", keep="last")
+
+
+def _add_scores(scores: DataFrame, changes: DataFrame) -> DataFrame:
+    return add_totals(scores, changes, _FIXTURE).where("shots > 0")
+
+
+def _add_records(records: DataFrame, changes: DataFrame) -> DataFrame:
+    return add_totals(records, changes, TEAM_SEASON).where("games > 0")
 
 
-def _standings(counters: DataFrame) -> DataFrame:
+def _standings(scores: DataFrame) -> DataFrame:
     # Points depend only on which side of the end of regulation the last goal fell.
     last_goal = F.when(F.col("extra_time_goals") > 0, REGULATION_SECONDS + 1).otherwise(0)
-    return standings(counters.where("shots > 0").withColumn("lastGoalTime", last_goal))
+    return standings(scores.withColumns({"isPlayOffGame": F.lit(0), "lastGoalTime": last_goal}))

@@ -6,68 +6,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkledger.functions.shots import has_known_side, is_goal
-from rinkledger.operators.joins import join_on
 from rinkledger.storage.tables import KeyedTable
-from rinkledger.storage.workspace import materialize
 from rinkledger.streaming.runner import StreamRun
 
 REPLY_SECONDS = 300
 _MICROS = 1_000_000
-_SLOT = ("season", "game_id", "team", "slot")
+_LANES = 8
 _REPLY = ("season", "game_id", "goal_shot_id", "reply_shot_id")
 
 
 def follow_quick_replies(feed: DataFrame, run: StreamRun, seconds: int = REPLY_SECONDS) -> KeyedTable:
     """Keep the table `quick_replies` current: each goal and reply within `seconds`, at their smallest gap.
 
-    Goals are filed under time slots as long as the limit. A new goal then meets only the other side's
-    goals in its own slot and the two beside it, whichever of them arrived first.
+    Spark's state files a side's goals under time slots as long as the limit, each with the other side's goals of that
+    slot and the next. Whichever of a pair arrives second changes the entry, which is then paired up again. A slot is
+    salted into lanes, so that the pairs of a crowded one are made by several tasks.
     """
-    goals = (
-        feed.where(is_goal() & has_known_side() & F.col("shot_at").isNotNull())
-        .select("season", "game_id", "team", "shotID", F.unix_micros("shot_at").alias("micros"))
-        .withColumn("slot", F.expr(f"micros DIV {seconds * _MICROS}"))
-    )
-    known = run.keyed_table("goals", goals.columns, like=goals)
-    replies = run.keyed_table("quick_replies", _REPLY, like=_matches(_searches(goals), known.read(), seconds))
-
-    def apply(arrivals: DataFrame, batch: int) -> None:
-        new_goals = materialize(arrivals.distinct())
-        known.merge(new_goals, batch=batch)
-        searches = _searches(new_goals)
-        found = materialize(_smallest_gaps(_matches(searches, known.look_up(searches), seconds)))
-        replies.merge(_smallest_gaps(replies.look_up(found).unionByName(found)), batch=batch)
-
-    run.for_each_batch(goals, apply)
-    return replies
-
-
-def _searches(goals: DataFrame) -> DataFrame:
-    """For each goal, the three slots of the other side in which a partner can lie."""
-    return goals.selectExpr(
+    goals = feed.where(is_goal() & has_known_side() & F.col("shot_at").isNotNull()).selectExpr(
         "season",
         "game_id",
-        "if(team = 'HOME', 'AWAY', 'HOME') AS team",
-        "explode(array(slot - 1, slot, slot + 1)) AS slot",
-        "shotID AS own_id",
-        "micros AS own_micros",
+        "team = 'HOME' AS home",
+        "named_struct('id', shotID, 'at', unix_micros(shot_at)) AS goal",
+        f"unix_micros(shot_at) DIV {seconds * _MICROS} AS slot",
     )
+    as_goal = F.struct(F.lit(False), "home", "slot", F.pmod(F.hash("goal.id"), _LANES))
+    as_reply = [
+        F.struct(F.lit(True), ~F.col("home"), F.col("slot") - back, F.lit(lane))
+        for back in (0, 1)
+        for lane in range(_LANES)
+    ]
+    place = "struct<replies:boolean,first_home:boolean,first_slot:bigint,lane:int>"
+    filed = goals.select("*", F.inline(F.array(*(role.cast(place) for role in (as_goal, *as_reply)))))
+    entries = filed.groupBy("season", "game_id", "first_home", "first_slot", "lane").agg(
+        F.collect_set(F.when(~F.col("replies"), F.col("goal"))).alias("firsts"),
+        F.collect_set(F.when(F.col("replies"), F.col("goal"))).alias("seconds"),
+    )
+    replies = run.keyed_table("quick_replies", _REPLY, like=_pairs(entries, seconds))
+    run.for_each_update(_pairs(entries, seconds), lambda pairs, batch: replies.fold_in(pairs, _smallest_gaps, batch))
+    return replies
 
 
-def _matches(searches: DataFrame, goals: DataFrame, seconds: int) -> DataFrame:
-    close = F.abs(F.col("micros") - F.col("own_micros")).between(1, seconds * _MICROS)
+def _pairs(entries: DataFrame, seconds: int) -> DataFrame:
     return (
-        join_on(searches, goals, _SLOT)
-        .where(close & (F.col("shotID") != F.col("own_id")))
+        entries.withColumn("first", F.explode("firsts"))
+        .withColumn("second", F.explode("seconds"))
+        .where(f"first.id <> second.id AND second.at - first.at BETWEEN 1 AND {seconds * _MICROS}")
         .selectExpr(
             "season",
             "game_id",
-            "if(own_micros < micros, own_id, shotID) AS goal_shot_id",
-            "if(own_micros < micros, shotID, own_id) AS reply_shot_id",
-            f"abs(micros - own_micros) DIV {_MICROS} AS gap_seconds",
+            "first.id AS goal_shot_id",
+            "second.id AS reply_shot_id",
+            f"(second.at - first.at) DIV {_MICROS} AS gap_seconds",
         )
     )
 
 
-def _smallest_gaps(matches: DataFrame) -> DataFrame:
-    return matches.groupBy(*_REPLY).agg(F.min("gap_seconds").alias("gap_seconds"))
+def _smallest_gaps(stored: DataFrame, pairs: DataFrame) -> DataFrame:
+    return stored.unionByName(pairs).groupBy(*_REPLY).agg(F.min("gap_seconds").alias("gap_seconds"))

@@ -3,6 +3,9 @@
 Spark's checkpoint remembers which input each micro-batch covered, and every table remembers the last
 batch that it took in. A batch replayed after a stop is therefore applied only where it is missing.
 No job sets a watermark, because a message counts however late it comes.
+
+What a job must remember lives in Spark's state store. The tables only receive results, and a batch
+reads and rewrites no more of them than the partitions that it changes.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rinkledger.hockey.league_store import GAME_RANGES
 from rinkledger.storage.tables import KeyedTable
 from rinkledger.storage.workspace import materialize
 
@@ -40,10 +44,15 @@ class StreamRun:
     folder: str
     poll_seconds: int | None = None
 
-    def for_each_batch(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
-        """Call `apply` with the new or updated rows and the number of each micro-batch."""
+    def for_each_update(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
+        """Call `apply` with the new or updated rows and the number of each micro-batch.
+
+        State advances only when a batch is computed, so each one is materialized exactly once, even
+        if `apply` skips it or reads it twice.
+        """
         trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
+        writer = stream.writeStream.outputMode("update").trigger(**trigger)
+        writer = writer.foreachBatch(lambda rows, batch: apply(materialize(rows), batch))
         with _starting, _state_on_disk(stream.sparkSession):
             query = writer.start(checkpointLocation=f"{self.folder}/progress")
         try:
@@ -51,23 +60,17 @@ class StreamRun:
         finally:
             query.stop()
 
-    def for_each_update(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
-        """`for_each_batch` for a stateful stream.
-
-        State advances only when a batch is computed, so each one is materialized exactly once, even
-        if `apply` skips it or reads it twice.
-        """
-        self.for_each_batch(stream, lambda rows, batch: apply(materialize(rows), batch))
-
-    def keyed_table(self, name: str, key: Sequence[str], like: DataFrame) -> KeyedTable:
+    def keyed_table(self, name: str, key: Sequence[str], like: DataFrame, ranges: str = GAME_RANGES) -> KeyedTable:
         """The job's table `name`, started empty with the columns of `like` on the first run."""
-        table = KeyedTable(like.sparkSession, f"{self.folder}/{name}", key)
+        table = KeyedTable(like.sparkSession, f"{self.folder}/{name}", key, ranges)
         table.create(like)
         return table
 
-    def keep_current(self, aggregate: DataFrame, name: str, key: Sequence[str]) -> KeyedTable:
-        """Mirror a streaming aggregate in a stored table, writing only the rows that a batch changed."""
-        table = self.keyed_table(name, key, like=aggregate)
+    def keep_current(
+        self, aggregate: DataFrame, name: str, key: Sequence[str], ranges: str = GAME_RANGES
+    ) -> KeyedTable:
+        """Mirror a streaming aggregate in a stored table, writing only the partitions that a batch changed."""
+        table = self.keyed_table(name, key, aggregate, ranges)
         self.for_each_update(aggregate, lambda rows, batch: table.merge(rows, batch=batch))
         return table
 

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkledger.functions.shots import is_goal
 from rinkledger.hockey.feed_health import LATE_AFTER_SECONDS
+from rinkledger.operators.ranking import first_per_group
+from rinkledger.operators.tasks import runs_in_tasks
 from rinkledger.operators.totals import add_totals
 from rinkledger.storage.tables import KeyedTable
-from rinkledger.storage.workspace import materialize
+from rinkledger.streaming.retractions import with_retractions
 from rinkledger.streaming.runner import StreamRun, first_arrivals
 
 LIVE_GAME = ("season", "game_id")
 WINDOW_LENGTH = "10 minutes"
 WINDOW_STEP = "5 minutes"
-LONGEST_PAUSE = "10 minutes"
+LONGEST_PAUSE_SECONDS = 600
+_SPAN = ("first_shot_at", "last_shot_at")
 
 
 def follow_shot_rates(feed: DataFrame, run: StreamRun) -> KeyedTable:
@@ -38,7 +43,7 @@ def follow_shot_rates(feed: DataFrame, run: StreamRun) -> KeyedTable:
     table = run.keyed_table("shot_rates", key, like=entries.groupBy(*key).agg(*counts))
 
     def apply(arrivals: DataFrame, batch: int) -> None:
-        table.merge(add_totals(table.look_up(arrivals), arrivals.groupBy(*key).agg(*counts), key), batch=batch)
+        table.fold_in(arrivals, lambda stored, new: add_totals(stored, new.groupBy(*key).agg(*counts), key), batch)
 
     run.for_each_update(first_arrivals(entries), apply)
     return table
@@ -47,52 +52,31 @@ def follow_shot_rates(feed: DataFrame, run: StreamRun) -> KeyedTable:
 def follow_play_sessions(feed: DataFrame, run: StreamRun) -> KeyedTable:
     """Keep the table `play_sessions` current: each game's spells of play between longer pauses.
 
-    A batch is merged with the stored sessions of its own games, so a late message may extend a
-    session or join two. Spark's session windows could do that only by re-emitting every session.
+    Every message is a spell of its own until it is joined with its game's others, so a late one may extend a session
+    or join two. Spark's session windows could do that only by re-emitting every session.
     """
-    messages = feed.where("shot_at IS NOT NULL").select(*LIVE_GAME, "shot_at", "event")
-    table = run.keyed_table("play_sessions", [*LIVE_GAME, "first_shot_at"], like=_fragments(messages))
-
-    def apply(arrivals: DataFrame, batch: int) -> None:
-        fragments = materialize(_fragments(arrivals))
-        stored = table.look_up(fragments.select(*LIVE_GAME))
-        sessions = _join_fragments(stored.unionByName(fragments))
-        absorbed = stored.select(*table.key).join(sessions, table.key, "left_anti")
-        changes = sessions.unionByName(absorbed, allowMissingColumns=True)
-        table.merge(changes, delete_when=F.isnull("messages"), batch=batch)
-
-    run.for_each_batch(messages, apply)
-    return table
+    spells = feed.where("shot_at IS NOT NULL").select(
+        *LIVE_GAME,
+        *(F.unix_micros("shot_at").alias(name) for name in _SPAN),
+        F.lit(1).cast("bigint").alias("messages"),
+        is_goal().eqNullSafe(True).cast("bigint").alias("goal_messages"),
+    )
+    changes = with_retractions(spells, LIVE_GAME, _join_spells).withColumns({n: F.timestamp_micros(n) for n in _SPAN})
+    table = run.keyed_table("play_sessions", [*LIVE_GAME, "first_shot_at"], like=changes.drop("sign"))
 
+    def apply(rows: DataFrame, batch: int) -> None:
+        table.merge(first_per_group(rows, table.key, [F.desc("sign")]), delete_when=F.col("sign") < 0, batch=batch)
 
-def _fragments(messages: DataFrame) -> DataFrame:
-    """Messages summed up in time slots too short to hold a pause, which bounds a busy game's rows."""
-    return (
-        messages.groupBy(*LIVE_GAME, F.window("shot_at", LONGEST_PAUSE))
-        .agg(
-            F.min("shot_at").alias("first_shot_at"),
-            F.max("shot_at").alias("last_shot_at"),
-            F.count("*").alias("messages"),
-            F.count_if(is_goal()).alias("goal_messages"),
-        )
-        .drop("window")
-    )
+    run.for_each_update(changes, apply)
+    return table
 
 
-def _join_fragments(fragments: DataFrame) -> DataFrame:
-    """Merge a game's spans of play wherever they overlap or lie at most the longest pause apart."""
-    in_order = Window.partitionBy(*LIVE_GAME).orderBy("first_shot_at")
-    played_until = F.max("last_shot_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    after_break = F.col("first_shot_at") > played_until + F.expr(f"INTERVAL {LONGEST_PAUSE}")
-    return (
-        fragments.withColumn("after_break", after_break)
-        .withColumn("session", F.count_if("after_break").over(in_order))
-        .groupBy(*LIVE_GAME, "session")
-        .agg(
-            F.min("first_shot_at").alias("first_shot_at"),
-            F.max("last_shot_at").alias("last_shot_at"),
-            F.sum("messages").alias("messages"),
-            F.sum("goal_messages").alias("goal_messages"),
-        )
-        .drop("session")
-    )
+@runs_in_tasks
+def _join_spells(spells: pd.DataFrame) -> pd.DataFrame:
+    """Merge a game's spells wherever they overlap or lie at most the longest pause apart."""
+    game = list(LIVE_GAME)
+    spells = spells.sort_values([*game, "first_shot_at"], ignore_index=True)
+    played_until = np.roll(spells.groupby(game)["last_shot_at"].cummax(), 1)
+    opens = ~spells.duplicated(game) | (spells["first_shot_at"] - played_until > LONGEST_PAUSE_SECONDS * 1_000_000)
+    merged = {**dict.fromkeys([*game, "first_shot_at"], "first"), "last_shot_at": "max"}
+    return spells.groupby(opens.cumsum()).agg({**merged, "messages": "sum", "goal_messages": "sum"})

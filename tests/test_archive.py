@@ -1,26 +1,31 @@
 """Stored tables: what lands in them, and that stopped or repeated jobs end in the same state."""
 
+from unittest import mock
+
 import pytest
 
-from rinkledger.functions.shots import GAME
-from rinkledger.hockey import quality
-from rinkledger.hockey.corrections import ShotArchive, corrected_shots, deduplicated_results
+from rinkledger.hockey import corrected_games, quality
+from rinkledger.hockey.corrections import corrected_shots, deduplicated_results
 from rinkledger.operators.copies import merge_copies
 from rinkledger.plans import archive
 from rinkledger.plans.catalog import JOBS
 from rinkledger.plans.quality import shots_deduplicate, shots_validation
 from rinkledger.sources.parquet import read_table
 from rinkledger.sources.schemas import SHOTS
-from rinkledger.storage.tables import KeyedTable, open_table
+from rinkledger.storage.tables import StaleTable, open_table
+from tests.rough_data import rough_tables
 from tests.support import (
     Stopped,
     assert_matches_sql,
+    at,
     correction,
     deliver,
     frame,
     game,
     goal,
+    message,
     rows_of,
+    shot,
     stop_at_commit,
     write_tables,
 )
@@ -53,8 +58,9 @@ def test_deduplicating_the_output_removes_nothing(spark, rough_dir, tmp_path):
         ("league_tables_build", 1),
         ("league_tables_build", 4),
         ("shot_corrections_merge", 1),
-        ("shot_corrections_merge", 3),
-        ("shot_corrections_merge", 4),
+        ("shot_corrections_merge", 2),
+        ("live_season_archive", 1),
+        ("shots_repair", 2),
         ("standings_season_reload", 2),
         ("sales_upsert", 2),
     ],
@@ -75,11 +81,15 @@ def test_league_tables_are_rebuilt_only_when_the_shots_change(spark, tmp_path):
     assert_matches_sql(archive.league_tables_build(spark, data_dir, output_dir), "league_tables_build", data_dir)
 
 
-def test_a_refresh_equals_a_rebuild_and_a_second_one_changes_nothing(spark, rough_dir, tmp_path):
+@pytest.mark.parametrize("commit", [2, 4, 5])
+def test_a_stopped_refresh_ends_like_a_rebuild_and_a_further_one_changes_nothing(spark, rough_dir, tmp_path, commit):
     shots, corrections = (read_table(spark, rough_dir, name) for name in ("shots", "shot_corrections"))
     rebuilt = rows_of(deduplicated_results(corrected_shots(shots, corrections)))
-    games = KeyedTable(spark, f"{tmp_path}/corrected_games", GAME)
-    assert rows_of(archive.games_incremental_refresh(spark, rough_dir, str(tmp_path)))
+    with stop_at_commit(commit), pytest.raises(Stopped):
+        archive.games_incremental_refresh(spark, rough_dir, str(tmp_path))
+    # The fourth commit is the one that changes the games.
+    assert bool(rows_of(archive.games_incremental_refresh(spark, rough_dir, str(tmp_path)))) == (commit <= 4)
+    games = open_table(spark, f"{tmp_path}/corrected_games")
     assert rows_of(games.read()) == rebuilt
     assert rows_of(archive.games_incremental_refresh(spark, rough_dir, str(tmp_path))) == []
     assert rows_of(games.read()) == rebuilt
@@ -94,14 +104,102 @@ def test_a_shot_that_moves_twice_leaves_no_game_behind(spark, tmp_path):
         assert rows_of(changes, "game_id", "change") == [(game_id - 1, "removed"), (game_id, "added")]
 
 
-def test_an_older_correction_neither_overwrites_nor_revives_even_after_compaction(spark, tmp_path):
+def test_a_refresh_rolls_up_only_the_games_that_new_corrections_touch(spark, as_if_large, tmp_path):
+    goals = [goal(game_id=number) for number in range(5)]
+    data_dir = write_tables(tmp_path / "in", shots=goals, shot_corrections=[correction("UPSERT", goals[0], time=9)])
+    archive.games_incremental_refresh(spark, data_dir, f"{tmp_path}/out")
+    deliver(data_dir, "shot_corrections", [correction("UPSERT", goal(game_id=3))])
+    with mock.patch.object(corrected_games, "game_results", wraps=corrected_games.game_results) as roll_up:
+        changes = archive.games_incremental_refresh(spark, data_dir, f"{tmp_path}/out")
+    assert [rows_of(call.args[0], "game_id") for call in roll_up.call_args_list] == [[(3,), (3,)]]
+    assert rows_of(changes, "game_id", "old_homeGoals", "new_homeGoals") == [(3, 1, 2)]
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [("shot_corrections_merge", "archive"), ("stream_corrections_upsert", "corrections_upsert/archive")],
+)
+def test_an_older_correction_neither_overwrites_nor_revives_even_after_compaction(spark, tmp_path, job, table):
     amended, withdrawn = goal(), goal()
-    stored = ShotArchive(spark, str(tmp_path))
-    stored.load(frame(spark, "shots", [amended, withdrawn]))
     newer = [correction("UPSERT", amended, issued=9, time=7, season=2011), correction("DELETE", withdrawn, issued=9)]
-    stored.apply(frame(spark, "shot_corrections", newer))
-    stored.table.compact()
-    stored.decisions.compact()
-    older = [correction("UPSERT", row, issued=1) for row in (amended, withdrawn)]
-    stored.apply(frame(spark, "shot_corrections", older))
-    assert rows_of(stored.shots(), "shotID", "season", "time") == [(amended["shotID"], 2011, 7)]
+    data_dir = write_tables(tmp_path / "in", shots=[amended, withdrawn], shot_corrections=newer)
+    JOBS[job](spark, data_dir, f"{tmp_path}/out")
+    stored = open_table(spark, f"{tmp_path}/out/{table}")
+    stored.compact()
+    deliver(data_dir, "shot_corrections", [correction("UPSERT", row, issued=1) for row in (amended, withdrawn)])
+    JOBS[job](spark, data_dir, f"{tmp_path}/out")
+    assert rows_of(stored.read(), "shotID", "season", "time") == [(amended["shotID"], 2011, 7)]
+
+
+@pytest.mark.parametrize(
+    ("job", "base"),
+    [
+        ("shot_corrections_merge", "shots"),
+        ("stream_corrections_upsert", "shots"),
+        ("games_incremental_refresh", "shots"),
+        ("live_season_archive", "shots"),
+        ("sales_upsert", "game_sales"),
+    ],
+)
+def test_a_base_file_that_arrives_between_two_runs_is_taken_in(spark, tmp_path, job, base):
+    tables = rough_tables(seed=2)
+    rows = tables.pop(base)
+    data_dir = write_tables(tmp_path / "in", **tables, **{base: rows[::2]})
+    JOBS[job](spark, data_dir, f"{tmp_path}/out")
+    deliver(data_dir, base, rows[1::2])
+    assert_matches_sql(JOBS[job](spark, data_dir, f"{tmp_path}/out"), job, data_dir)
+
+
+def test_reloading_one_season_reports_that_the_others_are_stale(spark, tmp_path):
+    data_dir, output_dir = write_tables(tmp_path / "in", shots=[goal()]), f"{tmp_path}/out"
+    archive.standings_season_reload(spark, data_dir, output_dir)
+    deliver(data_dir, "shots", [goal(season=2015)])
+    with pytest.raises(StaleTable):
+        archive.standings_season_reload(spark, data_dir, output_dir)
+    rebuilt = archive.standings_season_reload(spark, data_dir, output_dir, rebuild=True)
+    assert_matches_sql(rebuilt, "standings_season_reload", data_dir)
+
+
+@pytest.mark.parametrize(
+    "job", ["shot_corrections_merge", "games_incremental_refresh", "live_season_archive", "sales_upsert"]
+)
+def test_a_repeated_run_writes_nothing(spark, rough_dir, tmp_path, job):
+    JOBS[job](spark, rough_dir, str(tmp_path))
+    written = set(tmp_path.rglob("*"))
+    JOBS[job](spark, rough_dir, str(tmp_path))
+    assert set(tmp_path.rglob("*")) == written
+
+
+def test_closing_a_season_takes_last_versions_and_fills_in_winners(spark, tmp_path):
+    live = {"season": 2023, "homeTeamWon": None}
+    held, revised, winner = goal(shotID=1), goal(shotID=2, **live), goal("AWAY", shotID=3, **live)
+    level = shot(shotID=4, game_id=2, **live)
+    feed = [message(row, msg_id=row["shotID"]) for row in ({**held, **live, "game_id": 3}, revised, winner, level)]
+    feed.append(message(revised, delay=60, msg_id=0, event="MISS"))
+    data_dir = write_tables(tmp_path / "in", shot_feed=feed)
+    frame(spark, "shots", [held, held]).write.parquet(f"{tmp_path}/elsewhere")
+    arguments = spark, data_dir, f"{tmp_path}/out", f"{tmp_path}/elsewhere"
+    with stop_at_commit(2), pytest.raises(Stopped):
+        archive.live_season_archive(*arguments)
+    closed = archive.live_season_archive(*arguments)
+    assert rows_of(closed, "shotID", "season", "event", "homeTeamWon", "msg_id") == [
+        (1, 2022, "GOAL", 1, None), (2, 2023, "MISS", 0, 0), (3, 2023, "GOAL", 0, 3), (4, 2023, "SHOT", None, 4),
+    ]
+    assert len(list(tmp_path.glob("out/**/season=2022"))) == 1
+
+
+def test_the_history_follows_a_goal_that_moves_away_and_back(spark, tmp_path):
+    wanderer, saved = goal(game_id=1), shot(game_id=2)
+    corrections = [
+        correction("UPSERT", wanderer, issued=10, game_id=2),
+        correction("UPSERT", saved, issued=15, event="MISS"),
+        correction("DELETE", wanderer, issued=20),
+        correction("UPSERT", wanderer, issued=20, team="AWAY"),
+        correction("REVIEW", wanderer, issued=30),
+    ]
+    data_dir = write_tables(tmp_path, shots=[wanderer, saved], shot_corrections=corrections)
+    history = archive.game_result_history(spark, data_dir)
+    assert rows_of(history, "game_id", "version", "valid_from", "valid_to", "homeGoals", "awayGoals") == [
+        (1, 1, None, at(10), 1, 0), (1, 2, at(20), None, 0, 1),
+        (2, 1, None, at(10), 0, 0), (2, 2, at(10), at(20), 1, 0), (2, 3, at(20), None, 0, 0),
+    ]

@@ -1,10 +1,12 @@
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from rinkledger.plans.games import game_results
+from rinkledger.plans.streams import stream_game_results
 from rinkledger.sources.parquet import read_table, table_fingerprint
 from rinkledger.sources.schemas import SchemaError
-from tests.support import deliver, frame, goal, rows_of, write_tables
+from tests.support import arrow_table, deliver, frame, goal, rows_of, write_tables
 
 
 def test_narrow_ids_and_extra_or_unneeded_columns_are_accepted(spark, tmp_path):
@@ -30,3 +32,17 @@ def test_the_fingerprint_changes_only_with_the_files(spark, tmp_path):
     assert table_fingerprint(spark, data_dir, "shots") == before
     deliver(data_dir, "shots", [goal()])
     assert table_fingerprint(spark, data_dir, "shots") != before
+
+
+@pytest.mark.parametrize("job", [game_results, stream_game_results])
+@pytest.mark.parametrize("layout", ["file", "partitions", "subfolders"])
+def test_shots_can_lie_at_any_path(spark, tmp_path, job, layout):
+    rows, path = [goal(season=2021), goal(season=2022)], f"{tmp_path}/nhl export"
+    if layout == "file":
+        pq.write_table(arrow_table("shots", rows), path)
+    elif layout == "partitions":
+        frame(spark, "shots", rows).write.parquet(path, partitionBy="season")
+    else:
+        for row in rows:
+            frame(spark, "shots", [row]).write.parquet(f"{path}/{row['season']}")
+    assert rows_of(job(spark, path), "season", "homeGoals") == [(2021, 1), (2022, 1)]
