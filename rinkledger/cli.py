@@ -8,30 +8,30 @@ import logging
 import typing
 from collections.abc import Callable, Mapping, Sequence
 
-from rinkledger.plans.catalog import JOBS
+from rinkledger.plans.catalog import FILE_JOBS, JOBS
 from rinkledger.session import build_session
 
 
-def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS | FILE_JOBS) -> None:
     options = vars(build_parser(jobs).parse_args(arguments))
     name, save_to, rows_shown = options.pop("job"), options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("rinkledger").setLevel(logging.INFO)
 
-    result = jobs[name](build_session(f"rinkledger {name}"), **options)
+    result = jobs[name](build_session(f"rinkledger {name}"), options.pop("input"), **options)
     if save_to:
         result.write.parquet(save_to)
     else:
         result.show(rows_shown)
 
 
-def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS | FILE_JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rinkledger", description="Run a job on a folder of Parquet tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("data_dir", help="folder that holds the input tables")
+        command.add_argument("input", help="folder that holds the input tables, or the path of the job's only input")
         command.add_argument("--save", metavar="FOLDER", help="write the result to this new Parquet folder")
         command.add_argument("--show", metavar="N", type=int, default=20, help="otherwise print this many rows")
         _add_job_parameters(command, job)
@@ -44,4 +44,5 @@ def _add_job_parameters(command: argparse.ArgumentParser, job: Callable) -> None
         if parameter.default is not parameter.empty:
             kind = (typing.get_args(types[name]) or [types[name]])[0]
             option = f"--{name.replace('_', '-')}"
-            command.add_argument(option, type=kind, default=parameter.default, help="default: %(default)s")
+            reading = {"action": "store_true"} if kind is bool else {"type": kind}
+            command.add_argument(option, default=parameter.default, help="default: %(default)s", **reading)

@@ -9,11 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BYTE_ORDER_MARK = "\ufeff"
+
 # A quoted field, within which a doubled quote is one quote, or a bare field without any quote.
 # Possessive repetition keeps matching linear and off the stack for lines of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++) *+\z"
+_DIGITS = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_DECIMAL = rf"\A *+{_DIGITS} *+\z"
+_SCIENTIFIC = rf"\A *+{_DIGITS}(?:[eE][+-]?[0-9]++)? *+\z"
 _FRACTION = r"\.0*+[1-9]"
 
 
@@ -25,8 +29,17 @@ def split_fields(line: Column) -> Column:
 
 
 def to_number(text: Column, kind: str) -> Column:
-    """Plain decimal text as the numeric type `kind`; null for other text, such as N/A, NaN or 0,4."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast(kind))
+    """Plain decimal text as the numeric type `kind`; null for other text, such as N/A, NaN or 0,4.
+
+    A number too large for `kind` is an error, since taking it as missing would falsify every total.
+    """
+    too_large = F.raise_error(F.concat(F.lit(f"A figure does not fit {kind}: "), text))
+    return F.when(text.rlike(_DECIMAL), F.coalesce(text.try_cast(kind), too_large))
+
+
+def to_double(text: Column) -> Column:
+    """Decimal text, with or without an exponent, as a double; null for other text."""
+    return F.when(text.rlike(_SCIENTIFIC), text.try_cast("double"))
 
 
 def to_whole_number(text: Column) -> Column:

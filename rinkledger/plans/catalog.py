@@ -10,7 +10,20 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from rinkledger.plans import archive, games, league, learning, legacy, quality, ratings, sales, shooting, streams, words
+from rinkledger.plans import (
+    archive,
+    games,
+    league,
+    learning,
+    legacy,
+    quality,
+    ratings,
+    sales,
+    sales_files,
+    shooting,
+    streams,
+    words,
+)
 
 
 def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
@@ -23,7 +36,9 @@ def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+# Jobs that read Parquet tables, and jobs that read CSV files.
 JOBS = jobs_in(games, league, shooting, quality, archive, sales, streams, ratings, learning, words, legacy)
+FILE_JOBS = jobs_in(sales_files)
 
 
 def statement_of(name: str) -> str | None:

@@ -55,12 +55,13 @@ def to_two_places(totals: DataFrame) -> DataFrame:
     return totals.withColumns({name: F.round(name, 2).cast("double") for name in ("EU_Total", "Global_Total")})
 
 
-def top_publisher_years(sales: DataFrame) -> DataFrame:
+def top_publisher_years(sales: DataFrame, *extras: str) -> DataFrame:
     """The yearly totals of the publisher with the most EU sales; empty if that is the unnamed group.
 
     Each publisher carries its few yearly rows along to the ranking, so the records are read once.
+    `extras` names further columns of `yearly_totals` to return.
     """
-    years = F.sort_array(F.collect_list(F.struct("Year", "EU_Total", "Global_Total")))
+    years = F.sort_array(F.collect_list(F.struct("Year", *extras, "EU_Total", "Global_Total")))
     publishers = yearly_totals(sales).groupBy("Publisher").agg(F.sum("EU_Total").alias("total"), years.alias("years"))
     top = _largest_first(publishers.where("total IS NOT NULL")).limit(1).where("Publisher IS NOT NULL")
     return to_two_places(top.select("Publisher", F.inline("years"))).orderBy("Year")

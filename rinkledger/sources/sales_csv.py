@@ -1,32 +1,22 @@
-"""Sales records from CSV: files on a store, or exports delivered as a table of raw lines."""
+"""Sales records from CSV exports that were delivered as a table of raw lines."""
 
 from __future__ import annotations
 
 import string
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkledger.functions.csv_text import split_fields, to_number, to_whole_number
-from rinkledger.operators.joins import broadcast_if_small, join_on
+from rinkledger.functions.csv_text import BYTE_ORDER_MARK, split_fields, to_number, to_whole_number
+from rinkledger.operators.joins import broadcast_if_small, broadcast_within_limit, join_on, size_in_bytes
 from rinkledger.sources.schemas import SALES
+from rinkledger.storage.workspace import materialize_measured
 
 LOADED = "loaded"
 MALFORMED = "malformed"
 
 
-def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files that share one header as sales records, without a pass to infer types.
-
-    Columns are bound by name, whatever their case. Absent ones are null and others are dropped.
-    """
-    fields = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
-    present = {name.lower(): fields[f"`{name}`"] for name in fields.columns}
-    absent = F.lit(None).cast("string")
-    return fields.select(*_typed({name: present.get(name.lower(), absent) for name in SALES}, "double"))
-
-
 def parse_exports(lines: DataFrame, figure_type: str = "double") -> DataFrame:
     """Turn raw export lines into `line_id`, `file_id`, `line`, `status` and the typed sales columns.
 
@@ -37,7 +27,7 @@ def parse_exports(lines: DataFrame, figure_type: str = "double") -> DataFrame:
     well_formed = F.array_size("fields") == F.col("width")
     texts = {name: F.expr(f"nullif(get(fields, {name}_index), '')") for name in SALES}
     return (
-        join_on(lines, broadcast_if_small(_layouts(lines)), ["file_id"])
+        _beside_layouts(lines)
         .where("line <> '' AND line <> header")
         # A generator splits each line once; a plain column would be copied into every later filter.
         .withColumn("fields", F.explode(F.array(split_fields(F.col("line")))))
@@ -53,13 +43,28 @@ def export_records(lines: DataFrame, figure_type: str = "double") -> DataFrame:
     return parse_exports(lines, figure_type).where(F.col("status") == LOADED).select("line_id", *SALES)
 
 
-def _layouts(lines: DataFrame) -> DataFrame:
-    """Per file: its header, its number of fields and the index of each sales column, -1 if absent."""
-    headers = lines.groupBy("file_id").agg(F.min_by("line", "line_id").alias("header"))
+def _beside_layouts(lines: DataFrame) -> DataFrame:
+    """The lines with their file's layout.
+
+    Headers are found from the two id columns alone, and many files share one. So what is joined per file is two
+    numbers, and the text is neither sorted nor, up to some hundred thousand files, shuffled.
+    """
+    firsts = broadcast_if_small(lines.groupBy("file_id").agg(F.min("line_id").alias("line_id")).select("line_id"))
+    first_lines = lines.join(firsts, "line_id", "left_semi")
+    headers = first_lines.selectExpr("file_id", "line AS header", "xxhash64(line) AS layout")
+    headers, measured = materialize_measured(headers, size=size_in_bytes(headers.drop("header")))
+    files = broadcast_within_limit(headers.drop("header"), measured["size"])
+    layouts = broadcast_if_small(_layouts(headers.drop("file_id").distinct()))
+    return join_on(join_on(lines, files, ["file_id"]), layouts, ["layout"])
+
+
+def _layouts(headers: DataFrame) -> DataFrame:
+    """For each header: its number of fields and the index of each sales column, -1 if absent."""
     # The names sought are ASCII, so folding that range suffices and spares loading Unicode case tables.
-    names = split_fields(F.translate("header", string.ascii_uppercase, string.ascii_lowercase))
+    folded = F.translate(F.ltrim("header", F.lit(BYTE_ORDER_MARK)), string.ascii_uppercase, string.ascii_lowercase)
     indexes = [f"int(array_position(names, '{name.lower()}')) - 1 AS {name}_index" for name in SALES]
-    return headers.withColumn("names", names).selectExpr("file_id", "header", "array_size(names) AS width", *indexes)
+    named = headers.withColumn("names", split_fields(folded))
+    return named.selectExpr("layout", "header", "array_size(names) AS width", *indexes)
 
 
 def _typed(texts: Mapping[str, Column], figure_type: str) -> list[Column]:

@@ -2,13 +2,17 @@ import csv
 import io
 import logging
 import random
+import re
+from unittest import mock
 
 import pytest
+from pyspark.errors import PySparkException
 
 from rinkledger.plans import legacy, sales
-from rinkledger.sources.sales_csv import parse_exports, read_sales_csv
+from rinkledger.sources import sales_csv
+from rinkledger.sources.sales_csv import parse_exports
 from rinkledger.storage.tables import open_table
-from tests.support import frame, rows_of, write_tables
+from tests.support import executed_plan, frame, rows_of, write_tables
 
 FIGURES = [
     ("Alpha", 1999, 9.0, 20.0),
@@ -108,11 +112,26 @@ def test_upserting_again_changes_nothing(spark, rough_dir, tmp_path):
     assert rows_of(sales.sales_upsert(spark, rough_dir, str(tmp_path)).fillna(0.0)) == first
 
 
-@pytest.mark.parametrize("year", ["2006", "2006.0"])
-def test_csv_files_are_bound_by_name(spark, tmp_path, year):
-    (tmp_path / "sales.csv").write_text(f'Rank,eu_sales,Publisher,Year\n1,0.5,"B, ""Q""",{year}\n2,N/A,,TBA\n')
-    sold = read_sales_csv(spark, str(tmp_path / "sales.csv"))
-    assert rows_of(sold, "Publisher", "Year", "EU_Sales", "Name") == [(None,) * 4, ('B, "Q"', 2006, 0.5, None)]
+def test_a_byte_order_mark_does_not_hide_the_first_column(spark):
+    parsed = parse_exports(frame(spark, "game_sales_csv", export('\ufeff"Publisher",Year', "A,2001")))
+    assert rows_of(parsed, "Publisher", "Year") == [("A", 2001)]
+
+
+def test_a_figure_too_large_to_sum_exactly_is_an_error(spark, tmp_path):
+    data_dir = write_tables(tmp_path, game_sales_csv=export("Publisher,Year,EU_Sales", f"A,2001,{10**20}", "B,2001,1"))
+    with pytest.raises(PySparkException, match="does not fit"):
+        sales.top_publisher_yearly_sales(spark, data_dir)
+
+
+def test_the_lines_of_a_hundred_thousand_files_are_neither_sorted_nor_shuffled(spark, tmp_path):
+    line = "if(id % 3 = 0, if(id % 2 = 0, 'Name,Year', 'Genre,Year'), 'x,2001') AS line"
+    spark.range(300_000).selectExpr("id AS line_id", "id DIV 3 AS file_id", line).write.parquet(f"{tmp_path}/lines")
+    with mock.patch.object(sales_csv, "materialize_measured", wraps=sales_csv.materialize_measured) as find_headers:
+        parsed = parse_exports(spark.read.parquet(f"{tmp_path}/lines"))
+    for step in (find_headers.call_args.args[0], parsed.where("Year IS NULL")):
+        plan = executed_plan(step)
+        assert "FileScan" in plan and not re.search(r"Sort|\bExchange", plan)
+    assert rows_of(parsed.selectExpr("count(Name)", "count(Genre)")) == [(100_000, 100_000)]
 
 
 def test_spellings_of_one_publisher_are_grouped_but_accents_matter(spark, tmp_path, as_if_large):
