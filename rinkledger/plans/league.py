@@ -76,7 +76,7 @@ def season_report(spark: SparkSession, data_dir: str, season: int = LATEST_SEASO
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sizes of the shot log, the games, the playoff records and the standings, storing nothing."""
+    """The sizes of the shot log, the games, the playoff records and the standings, publishing no table."""
     games = materialize(read_games(spark, data_dir))
     return totals.row_counts(
         {

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkledger.hockey import audits, feed_health, quality
+from rinkledger.hockey import audits, feed_health, quality, repair
 from rinkledger.operators.copies import merge_copies
+from rinkledger.operators.profiles import profile_columns
 from rinkledger.plans.inputs import read_shots
 from rinkledger.sources.parquet import read_table
 from rinkledger.storage.tables import Table
@@ -31,6 +32,23 @@ def shots_deduplicate(spark: SparkSession, data_dir: str, output_dir: str | None
     return quality.repeat_summary(distinct.read())
 
 
+def shots_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season and column of the shot log: its nulls, distinct values, range and commonest value."""
+    return profile_columns(read_table(spark, data_dir, "shots"), by="season")
+
+
+def shots_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each shot once as `repaired_shots`, with spellings, game identities and gaps in the clock put right.
+
+    The other shot jobs take that table's path as their input. `repair_log` lists every value that was changed.
+    """
+    folder = output_folder(spark, output_dir)
+    shots = Table(spark, f"{folder}/repaired_shots", partition_by="season")
+    shots.write(repair.repair_shots(read_table(spark, data_dir, "shots")))
+    Table(spark, f"{folder}/repair_log").write(shots.read().select("shotID", F.inline("changes")))
+    return shots.read().drop("changes")
+
+
 def game_identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Game ids whose shots disagree on the teams or the playoff flag, and so count as several games."""
     return audits.identity_conflicts(read_shots(spark, data_dir, "shotID"))

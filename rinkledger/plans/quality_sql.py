@@ -1,6 +1,9 @@
 """The results of the quality jobs, stated in SQL for DuckDB."""
 
+import string
+
 from rinkledger.plans.inputs_sql import GAME
+from rinkledger.sources.schemas import SHOTS
 
 SHOTS_VALIDATION = """
 WITH verdicts AS (
@@ -87,3 +90,51 @@ SELECT day, count(*) AS messages,
        count(*) FILTER (class = 'late') AS late, max(delay) AS longest_delay_seconds
 FROM delays
 GROUP BY day"""
+
+SHOTS_PROFILE = " UNION ALL ".join(
+    f"""
+SELECT season, '{column}' AS column_name, sum(n)::BIGINT AS n_rows,
+       coalesce(sum(n) FILTER (value IS NULL), 0)::BIGINT AS n_nulls, count(value) AS n_distinct,
+       min(value)::VARCHAR AS min_value, max(value)::VARCHAR AS max_value,
+       (first(value ORDER BY n DESC, value) FILTER (value IS NOT NULL))::VARCHAR AS top_value,
+       coalesce(max(n) FILTER (value IS NOT NULL), 0) AS top_count
+FROM (SELECT season, {column} AS value, count(*) AS n FROM shots GROUP BY ALL)
+GROUP BY season"""
+    for column in SHOTS
+    if column != "season"
+)
+
+
+def _commonest(value: str, condition: str) -> str:
+    return f"""(
+    SELECT season, game_id, first(value ORDER BY votes DESC, lowest) AS value
+    FROM (SELECT season, game_id, {value} AS value, count(*) AS votes, min(shotID) AS lowest
+          FROM once WHERE {condition} GROUP BY ALL)
+    GROUP BY ALL)"""
+
+
+def _spelling(column: str, *values: str) -> str:
+    folded = f"translate(trim({column}, ' '), '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
+    cases = " ".join(f"WHEN '{value.upper()}' THEN '{value}'" for value in values)
+    return f"CASE {folded} {cases} END AS {column}"
+
+
+SHOTS_REPAIR = f"""
+WITH once AS (SELECT DISTINCT {", ".join(SHOTS)} FROM shots),
+clock AS (SELECT season, game_id, shotID, time FROM once WHERE time >= 0),
+mended AS (
+    SELECT once.* REPLACE (
+        teams.value[1] AS homeTeamCode, teams.value[2] AS awayTeamCode, flag.value AS isPlayOffGame,
+        winner.value AS homeTeamWon, clock.time AS time,
+        CASE WHEN period >= 1 THEN period WHEN clock.time >= 0 THEN greatest(ceil(clock.time / 1200), 1)::INT END
+            AS period,
+        {_spelling("team", "HOME", "AWAY")},
+        {_spelling("event", "SHOT", "GOAL", "MISS")},
+        {_spelling("location", "HOMEZONE", "AWAYZONE", "Neu. Zone")})
+    FROM once
+    ASOF LEFT JOIN clock USING (season, game_id, shotID)
+    LEFT JOIN {_commonest("[homeTeamCode, awayTeamCode]", "true")} AS teams USING (season, game_id)
+    LEFT JOIN {_commonest("isPlayOffGame", "isPlayOffGame IN (0, 1)")} AS flag USING (season, game_id)
+    LEFT JOIN {_commonest("homeTeamWon", "homeTeamWon IN (0, 1)")} AS winner USING (season, game_id)
+)
+SELECT mended.*, mended IS DISTINCT FROM once AS repaired FROM mended JOIN once USING (shotID)"""

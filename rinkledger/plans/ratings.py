@@ -1,10 +1,10 @@
-"""Team ratings."""
+"""Team ratings and chances."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rinkledger.hockey import elo, ratings
+from rinkledger.hockey import elo, ratings, simulation
 from rinkledger.plans.inputs import read_games, read_shots
 
 
@@ -26,3 +26,8 @@ def win_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def schedule_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of teams linked by chains of games; only records within one group are comparable."""
     return ratings.schedule_components(read_shots(spark, data_dir))
+
+
+def season_simulation(spark: SparkSession, data_dir: str, replays: int = 1000, seed: int = 0) -> DataFrame:
+    """Each team's expected points and its chance of finishing last, from random replays of every regular season."""
+    return simulation.simulate_seasons(read_games(spark, data_dir), replays, seed)
