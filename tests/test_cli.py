@@ -33,3 +33,11 @@ def test_tables_come_in_order_and_report_their_size(spark, rough_dir, caplog, jo
         keys = [row[:2] for row in JOBS[job](spark, rough_dir).collect()]
     assert keys == sorted(keys)
     assert caplog.messages[-1].startswith(f"{len(keys)} ")
+
+
+@pytest.mark.parametrize(
+    ("job", "keys"), [("games_preview", 2), ("legacy_playoff_records", 1), ("legacy_standings", 1)]
+)
+def test_other_ordered_results_come_in_order(spark, rough_dir, as_if_large, job, keys):
+    returned = [row[:keys] for row in JOBS[job](spark, rough_dir).collect()]
+    assert len(set(returned)) > 1 and returned == sorted(returned)
