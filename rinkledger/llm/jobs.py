@@ -84,9 +84,8 @@ def token_export(
     """Store the corpus as packed token ids, then read each document's place, length and checksum from the files."""
     folder = f"{output_folder(spark, output_dir)}/tokens"
     write_token_files(read_corpus_table(spark, data_dir, "documents", "doc_id", "text"), folder, tokenizer_path)
-    return read_token_files(spark, folder).select(
-        "doc_id", "start", F.size("ids").cast("bigint").alias("n_tokens"), F.crc32(id_bytes("ids")).alias("ids_crc32")
-    )
+    stored = read_token_files(spark, folder, as_bytes=True)
+    return stored.selectExpr("doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str, percent: int = 75) -> DataFrame:

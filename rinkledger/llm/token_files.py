@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rinkledger.llm import pfor
-from rinkledger.llm.batches import bounds_of, ranges, text_slices, to_lists
+from rinkledger.llm.batches import bounds_of, ranges, text_slices, to_binary, to_lists
 from rinkledger.llm.expressions import group_count, or_empty, text_bytes
 from rinkledger.llm.vocabularies import broadcast_vocabulary
 
@@ -78,10 +78,13 @@ def write_token_files(
     totals.select("shard", shard_start.alias("shard_start")).write.parquet(f"{folder}/shards")
 
 
-def read_token_files(spark: SparkSession, folder: str, doc_id_range: tuple[int, int] | None = None) -> DataFrame:
+def read_token_files(
+    spark: SparkSession, folder: str, doc_id_range: tuple[int, int] | None = None, as_bytes: bool = False
+) -> DataFrame:
     """One row per stored document: `doc_id`, `start` (the number of ids of all documents before it) and `ids`.
 
     With an inclusive `doc_id_range`, only the segments that overlap it are read, and only its blocks are unpacked.
+    `as_bytes` gives the ids as little-endian unsigned 32-bit integers, as training loaders take them, not as an array.
     """
     segments = spark.read.schema(_SEGMENTS).parquet(f"{folder}/segments")
     if doc_id_range:
@@ -99,10 +102,11 @@ def read_token_files(spark: SparkSession, folder: str, doc_id_range: tuple[int,
                     first = doc_ids.null_count + np.searchsorted(known, doc_id_range[0])
                     last = max(first, doc_ids.null_count + np.searchsorted(known, doc_id_range[1], "right"))
                     doc_ids, bounds = doc_ids[first:last], bounds[first : last + 1]
-                ids = to_lists(pfor.decode(blocks.as_py(), bounds[0], bounds[-1]).view(np.int32), bounds - bounds[0])
+                values = pfor.decode(blocks.as_py(), bounds[0], bounds[-1]).astype("<i4")
+                ids = (to_binary if as_bytes else to_lists)(values, bounds - bounds[0])
                 yield pa.record_batch({"doc_id": doc_ids, "start": start.as_py() + bounds[:-1], "ids": ids})
 
-    return placed.mapInArrow(documents, "doc_id bigint, start bigint, ids array<int>")
+    return placed.mapInArrow(documents, f"doc_id bigint, start bigint, ids {'binary' if as_bytes else 'array<int>'}")
 
 
 def _segment(offset: int, doc_ids: pa.Array, lengths: np.ndarray, blocks: bytes) -> pa.RecordBatch:
@@ -143,7 +147,8 @@ class TextEncoder:
             return np.fromiter(chain.from_iterable(sequences), np.uint32), bounds_of(list(map(len, sequences)))
         split = pc.ascii_split_whitespace(texts)
         words = pc.dictionary_encode(split.flatten())
-        numbers, occurrences = self._numbers_of(words.dictionary.to_pylist()), words.indices.to_numpy()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        numbers, occurrences = self._numbers_of(distinct), words.indices.to_numpy()
         firsts = self._bounds[numbers]
         counts = (self._bounds[numbers + 1] - firsts)[occurrences]
         return self._ids[ranges(firsts[occurrences], counts)], bounds_of(counts)[split.offsets.to_numpy()]
