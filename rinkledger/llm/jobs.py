@@ -9,13 +9,12 @@ from rinkledger.llm.decontamination import benchmark_matches
 from rinkledger.llm.inputs import held_out, read_corpus_table, read_texts, training_labels
 from rinkledger.llm.licenses import scan_licenses
 from rinkledger.llm.near_duplicates import Likeness, near_duplicate_groups
-from rinkledger.llm.pieces import encode_pieces, piece_decoder
+from rinkledger.llm.pieces import encode_pieces
 from rinkledger.llm.quality import judge_quality
 from rinkledger.llm.secret_scan import CERTAIN_KINDS, scan_secrets
 from rinkledger.llm.substrings import remove_repeated_passages
 from rinkledger.llm.token_files import read_token_files, write_token_files
 from rinkledger.llm.toxicity import fit_toxicity, score_toxicity
-from rinkledger.llm.vocabularies import id_bytes
 from rinkledger.llm.wrappers import extract_main_text
 from rinkledger.storage.workspace import output_folder
 
@@ -63,12 +62,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str, max_training_rows: int =
 
 def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode each document with a SentencePiece model and decode it again, with digests of both results."""
-    return encode_pieces(_documents(spark, data_dir), model_path).select(
+    return encode_pieces(_documents(spark, data_dir), model_path, decoded=True, as_bytes=True).selectExpr(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(id_bytes("ids"), 256).alias("ids_sha256"),
-        F.sha2(piece_decoder(spark, model_path)("ids"), 256).alias("decoded_sha256"),
-        (F.element_at("ends", -2) - F.element_at("starts", 2)).cast("bigint").alias("bytes_spanned"),
+        "length(ids) DIV 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(text, 256) AS decoded_sha256",
+        "bigint(element_at(ends, -2) - element_at(starts, 2)) AS bytes_spanned",
     )
 
 

@@ -7,6 +7,7 @@ normalised text into pieces, whose widths then lead back through that alignment
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,18 +23,24 @@ from rinkledger.llm.vocabularies import broadcast_vocabulary
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 
-def encode_pieces(docs: DataFrame, model_path: str | None = None) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model_path: str | None = None, decoded: bool = False, as_bytes: bool = False
+) -> DataFrame:
     """One row per input row: `doc_id`, `ids`, and each id's span in the text's UTF-8 bytes as `starts` and `ends`.
 
     The ids are those of the sentencepiece library, between the model's begin and end ids, which have empty spans. When
-    several pieces share one source character, as fallback bytes do, the last of them has its span.
+    several pieces share one source character, as fallback bytes do, the last of them has its span. `decoded` adds the
+    `text` that the ids decode to, and `as_bytes` gives them as little-endian unsigned 32-bit integers, not as an array.
 
     A null text counts as empty and has only those two ids. Null ids and repeated rows are carried along. A text of any
     length is encoded whole. No rows give no rows. `model_path` defaults to `DEFAULT_MODEL` in `TOKENIZER_DIR`.
     """
     model = broadcast_vocabulary(docs.sparkSession, model_path, DEFAULT_MODEL)
-    schema = "ids array<int>, starts array<int>, ends array<int>"
-    encoded = text_function(lambda: PieceEncoder(model.value).encode, schema)("text")
+    schema = f"ids {'binary' if as_bytes else 'array<int>'}, starts array<int>, ends array<int>"
+    encoded = text_function(
+        lambda: partial(PieceEncoder(model.value).encode, decoded=decoded, as_bytes=as_bytes),
+        f"{schema}, text string" if decoded else schema,
+    )("text")
     return docs.select("doc_id", encoded.alias("encoded")).select("doc_id", "encoded.*")
 
 
@@ -45,8 +52,7 @@ def piece_decoder(spark: SparkSession, model_path: str | None = None) -> Callabl
         processor = SentencePieceProcessor(model_proto=model.value)
         for lists in batches:
             bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
-            sequences = np.split(lists.flatten().to_numpy(), bounds[1:-1])
-            yield pa.array(processor.decode(sequences, num_threads=1), pa.string())
+            yield _decode(processor, lists.flatten().to_numpy(), bounds)
 
     return F.arrow_udf(decode_pieces, "string")
 
@@ -55,14 +61,14 @@ class PieceEncoder:
     """Encodes batches of texts with one model file."""
 
     def __init__(self, model: bytes):
-        self._normalizer = Normalizer(model)
+        self._normalizer, self._decoder = Normalizer(model), SentencePieceProcessor(model_proto=model)
         self._segmenter = segmenter = SentencePieceProcessor(model_proto=without_normalization(model))
         if min(segmenter.bos_id(), segmenter.eos_id()) < 0:
             raise ValueError("The model has no begin or no end id")
         ids = list(range(segmenter.vocab_size()))
         self._widths = np.where(segmenter.is_byte(ids), 1, list(map(_width, segmenter.id_to_piece(ids))))
 
-    def encode(self, texts: pa.Array) -> pa.Array:
+    def encode(self, texts: pa.Array, decoded: bool = False, as_bytes: bool = False) -> pa.Array:
         sizes = pc.binary_length(texts).to_numpy()
         source_starts, normalized = bounds_of(sizes)[:-1], self._normalizer.normalize(texts)
         ids, bounds, widths = self._segment(to_binary(normalized.data, normalized.bounds).to_pylist())
@@ -75,15 +81,17 @@ class PieceEncoder:
         firsts, lasts, inner = framed_bounds[:-1], framed_bounds[1:] - 1, np.ones(framed_bounds[-1], bool)
         inner[firsts] = inner[lasts] = False
 
-        def framed(first: int, values: np.ndarray, last: np.ndarray | int) -> pa.Array:
-            flat = np.empty(len(inner), np.int32)
+        def framed(first: int, values: np.ndarray, last: np.ndarray | int) -> np.ndarray:
+            flat = np.empty(len(inner), "<i4")
             flat[firsts], flat[inner], flat[lasts] = first, values, last
-            return to_lists(flat, framed_bounds)
+            return flat
 
+        ids = framed(self._segmenter.bos_id(), ids, self._segmenter.eos_id())
         return to_struct(
-            ids=framed(self._segmenter.bos_id(), ids, self._segmenter.eos_id()),
-            starts=framed(0, starts, sizes),
-            ends=framed(0, ends, sizes),
+            ids=(to_binary if as_bytes else to_lists)(ids, framed_bounds),
+            starts=to_lists(framed(0, starts, sizes), framed_bounds),
+            ends=to_lists(framed(0, ends, sizes), framed_bounds),
+            **({"text": _decode(self._decoder, ids, framed_bounds)} if decoded else {}),
         )
 
     def _segment(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -98,5 +106,9 @@ class PieceEncoder:
         return ids, bounds, widths
 
 
+def _decode(processor: SentencePieceProcessor, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.array((processor.decode(sequence) for sequence in np.split(ids, bounds[1:-1])), pa.string())
+
+
 def _width(piece: str) -> int:
     return len(piece.replace(SPACE_MARK, " ").encode())

@@ -1,16 +1,12 @@
-"""Vocabulary files, and token ids as bytes."""
+"""Getting vocabulary files to the executors."""
 
 from __future__ import annotations
 
 import os
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
-
-from rinkledger.llm.batches import bounds_of, to_binary
+from pyspark.sql import SparkSession
 
 MAX_VOCABULARY_BYTES = 128 << 20
 
@@ -21,13 +17,3 @@ def broadcast_vocabulary(spark: SparkSession, path: str | None, default_name: st
     if file.stat().st_size > MAX_VOCABULARY_BYTES:
         raise ValueError(f"{file} is too large for a vocabulary")
     return spark.sparkContext.broadcast(file.read_bytes())
-
-
-def id_bytes(ids: Column | str) -> Column:
-    """An array of ids as little-endian unsigned 32-bit integers. A null array gives no bytes."""
-
-    def little_endian(lists: pa.Array) -> pa.Array:
-        counts = lists.value_lengths().fill_null(0).to_numpy()
-        return to_binary(lists.flatten().to_numpy().astype("<i4", copy=False), bounds_of(counts))
-
-    return F.arrow_udf(little_endian, "binary")(ids)
