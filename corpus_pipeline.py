@@ -18,7 +18,7 @@ from rinkledger.llm.decontamination import drop_contaminated
 from rinkledger.llm.expressions import unused_name
 from rinkledger.llm.inputs import read_corpus_table, read_texts, training_labels
 from rinkledger.llm.near_duplicates import drop_near_duplicates
-from rinkledger.llm.pieces import encode_pieces, piece_decoder
+from rinkledger.llm.pieces import encode_pieces
 from rinkledger.llm.secret_scan import redact_secrets
 from rinkledger.llm.toxicity import drop_toxic, fit_toxicity
 from rinkledger.session import build_session
@@ -49,9 +49,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per input row: `doc_id`, its `ids` with their byte spans, `n_tokens`, and the `text` they decode to."""
-    encoded = encode_pieces(docs)
-    return encoded.withColumns({"n_tokens": F.size("ids").cast("bigint"), "text": piece_decoder(spark)("ids")})
+    """One row per input row: `doc_id`, its `ids` with their byte spans, the `text` they decode to, and `n_tokens`."""
+    return encode_pieces(docs, decoded=True).withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 
 STAGES = [
