@@ -8,6 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SIEVE_WORDS = 1 << 19
+
 
 def or_empty(name: str) -> Column:
     """A text column in which null has become the empty text."""
@@ -34,6 +36,18 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose `key` occurs in `wanted`, and few others, so that an exact join has little left to shuffle.
+
+    The sieve is a bitmap of hashes with at most `SIEVE_WORDS` rows of 16 bytes, so it can always be broadcast. Once
+    `wanted` has tens of millions of keys, it lets most rows through.
+    """
+    word, bits = unused_name(), unused_name()
+    place, bit = F.pmod(F.xxhash64(key), SIEVE_WORDS), F.expr(f"shiftleft(1L, hash(`{key}`) & 63)")
+    sieve = F.broadcast(wanted.groupBy(place.alias(word)).agg(F.bit_or(bit).alias(bits)))
+    return rows.join(sieve, (place == F.col(word)) & (F.col(bits).bitwiseAND(bit) != 0), "left_semi")
+
+
 def text_bytes(rows: DataFrame) -> int:
     """The total size of the `text` column."""
     return rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -39,7 +39,7 @@ from rinkledger.llm.batches import (
     to_struct,
     window_hashes,
 )
-from rinkledger.llm.expressions import unused_name
+from rinkledger.llm.expressions import sieved, unused_name
 from rinkledger.operators.graphs.components import connected_components
 from rinkledger.operators.joins import join_on
 from rinkledger.storage.workspace import materialize_as_parquet
@@ -97,7 +97,8 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
         linkable.groupBy("digest", "n_shingles", "registers").agg(F.min("doc_id").alias("node"))
     )
     members = materialize_as_parquet(_neighbourhoods(_shared_buckets(nodes, likeness)))
-    candidates = texts.join(members.selectExpr("node AS doc_id"), "doc_id", "left_semi").distinct()
+    wanted = members.selectExpr("node AS doc_id")
+    candidates = sieved(texts, wanted, "doc_id").join(wanted, "doc_id", "left_semi").distinct()
     sets = _describe(candidates, likeness, "shingles", "registers").withColumnRenamed("doc_id", "node")
     links = _links(members, materialize_as_parquet(sets), likeness)
     components = connected_components(links.selectExpr("node AS source", "root AS target"))
@@ -159,8 +160,8 @@ def _shared_buckets(nodes: DataFrame, likeness: Likeness) -> DataFrame:
     bands = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(likeness.bands - 1))))
     bucket = F.xxhash64("band", F.substring("registers", F.col("band") * width + 1, width))
     entries = bands.select("node", "n_shingles", bucket.alias("bucket"))
-    crowds = entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    return materialize_as_parquet(join_on(entries, crowds, ["bucket"]))
+    crowds = materialize_as_parquet(entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"))
+    return materialize_as_parquet(join_on(sieved(entries, crowds, "bucket"), crowds, ["bucket"]))
 
 
 def _neighbourhoods(entries: DataFrame) -> DataFrame:
