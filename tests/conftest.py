@@ -1,4 +1,5 @@
 import os
+import threading
 
 import pytest
 
@@ -34,6 +35,22 @@ def as_if_large(configure):
     configure(AS_IF_LARGE)
 
 
+@pytest.fixture
+def losing_the_executor(spark):
+    shuffle_outputs = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    finished = threading.Event()
+
+    def report_losses():
+        while not finished.wait(1):
+            shuffle_outputs.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+
+    reporter = threading.Thread(target=report_losses)
+    reporter.start()
+    yield
+    finished.set()
+    reporter.join()
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

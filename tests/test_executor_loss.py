@@ -1,29 +1,11 @@
 """Results stay right while the executor's shuffle output keeps vanishing, as it does when one is lost."""
 
-import threading
-
 import pytest
 
 from rinkledger.plans.catalog import JOBS
 from tests.support import assert_matches_sql
 
 
-@pytest.fixture
-def losing_the_executor(spark):
-    shuffle_outputs = spark.sparkContext._jsc.sc().env().mapOutputTracker()
-    finished = threading.Event()
-
-    def report_losses():
-        while not finished.wait(1):
-            shuffle_outputs.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
-
-    reporter = threading.Thread(target=report_losses)
-    reporter.start()
-    yield
-    finished.set()
-    reporter.join()
-
-
 @pytest.mark.parametrize("job", ["standings_progression", "games_incremental_refresh", "stream_shot_rate_windows"])
 def test_a_job_survives(spark, sample_dir, as_if_large, losing_the_executor, job):
     assert_matches_sql(JOBS[job](spark, sample_dir), job, sample_dir)
