@@ -4,7 +4,7 @@ Windows of every item size slide over each document, word by word. A multi-index
 lies within a Hamming radius of a window's, and the exact similarity of their weighted shingles decides. Sizes are
 rounded down to four steps per doubling, so the work grows with the logarithm of the range of item lengths.
 
-The benchmark goes to the executors in blocks of bounded size. The corpus is only scanned, never shuffled.
+The benchmark goes to the executors in blocks of bounded size. The corpus is scanned once per block, never shuffled.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from rinkledger.llm.batches import Words, bounds_of, spaced_bytes, text_function, window_hashes
 from rinkledger.llm.expressions import text_bytes
 from rinkledger.llm.simhash import MAX_WEIGHT, MAX_WINDOW, HammingIndex, SlidingSimHash
+from rinkledger.storage.workspace import materialize_as_parquet
 
 _MATCHES = "array<struct<item_id:bigint,start:bigint,end:bigint,similarity:double>>"
 _MATCH = pa.struct({"item_id": pa.int64(), "start": pa.int64(), "end": pa.int64(), "similarity": pa.float64()})
@@ -54,12 +56,17 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     Null and wordless texts match nothing, on either side. Ids are only carried along, null ones too. Repeated documents
     are each reported, repeated items once. Texts of any length are searched whole. An empty table gives no rows.
     """
-    return docs.select("doc_id", _matches(benchmark, overlap).alias("found")).select("doc_id", F.inline("found"))
+    blocks = _blocks(benchmark, overlap.block_bytes)
+    scans = (docs.select("doc_id", _matches(items, overlap).alias("found")) for items in blocks)
+    return reduce(DataFrame.union, scans).select("doc_id", F.inline("found"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The rows for which `benchmark_matches` finds nothing, with all their columns."""
-    return docs.where(F.size(_matches(benchmark, overlap)) == 0)
+    for number, items in enumerate(_blocks(benchmark, overlap.block_bytes)):
+        # Storing what the earlier blocks left means that a task never holds more than one index.
+        docs = (materialize_as_parquet(docs) if number else docs).where(F.size(_matches(items, overlap)) == 0)
+    return docs
 
 
 def window_size(n_words: int) -> int:
@@ -68,24 +75,19 @@ def window_size(n_words: int) -> int:
     return min(n_words >> dropped_bits << dropped_bits, MAX_WINDOW)
 
 
-def _matches(benchmark: DataFrame, overlap: Overlap) -> Column:
-    def in_block(items: Broadcast) -> Column:
-        search = text_function(lambda: ItemFinder(items.value, overlap).find, _MATCHES, _SLICE_BYTES)
-        # Otherwise the optimizer may copy the search into a filter of its own making.
-        return search.asNondeterministic()("text")
+def _matches(items: Broadcast, overlap: Overlap) -> Column:
+    search = text_function(lambda: ItemFinder(items.value, overlap).find, _MATCHES, _SLICE_BYTES)
+    # Otherwise the optimizer may copy the search into a filter of its own making.
+    return search.asNondeterministic()("text")
 
-    context = benchmark.sparkSession.sparkContext
-    found = [in_block(context.broadcast(items)) for items in _blocks(benchmark, overlap.block_bytes) if items]
-    return F.concat(F.array().cast(_MATCHES), *found)
 
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[int, str]]]:
-    """The distinct items, dealt by hash into blocks of about `block_bytes`."""
+def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
+    """The distinct items, dealt by hash into one or more blocks of about `block_bytes`."""
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").where("text != ''")
-    n_blocks = -(-text_bytes(items) // block_bytes)
+    n_blocks = text_bytes(items) // block_bytes + 1
     for block in range(n_blocks):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block)
-        yield [tuple(item) for item in chosen.distinct().collect()]
+        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block).distinct()
+        yield benchmark.sparkSession.sparkContext.broadcast(list(map(tuple, chosen.collect())))
 
 
 class ItemFinder:

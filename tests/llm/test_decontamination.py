@@ -39,7 +39,9 @@ def test_items_of_every_length_are_found_at_their_place(spark, block_bytes):
     lengths = [*range(3, 70), 5000]
     texts = [" ".join(prose(n % 7, "before") + prose(n, n) + prose(n % 5, "after")) for n in lengths]
     items = benchmark(spark, [(n, text_of(n, n)) for n in lengths])
-    found = benchmark_matches(documents(spark, texts), items, Overlap(block_bytes=block_bytes))
+    docs, overlap = documents(spark, [*texts, "clean"]).coalesce(1), Overlap(block_bytes=block_bytes)
+    assert rows_of(drop_contaminated(docs, items, overlap), "text") == [("clean",)]
+    found = benchmark_matches(docs, items, overlap)
     assert rows_of(found) == [(i, n, n % 7, n % 7 + n, 1.0) for i, n in enumerate(lengths)]
 
 
@@ -49,7 +51,8 @@ def test_restyled_and_lightly_edited_items_count_but_shuffled_and_partial_ones_d
     texts = [", ".join(item).upper(), " ".join(edited), " ".join(sorted(item)), " ".join(item[:25] + prose(40, 2))]
     found = benchmark_matches(documents(spark, texts), benchmark(spark, [(1, " ".join(item))]))
     weights = [len("".join(item[i : i + 5])) for i in range(52)]
-    assert rows_of(found, "doc_id", "similarity") == [(0, 1.0), (1, pytest.approx(1 - sum(weights[26:31]) / sum(weights)))]
+    unharmed = 1 - sum(weights[26:31]) / sum(weights)
+    assert rows_of(found, "doc_id", "similarity") == [(0, 1.0), (1, pytest.approx(unharmed))]
 
 
 def test_an_item_split_over_two_documents_is_not_found(spark):
