@@ -22,7 +22,9 @@ FLOW_TAGS = frozenset(
     .split()
 )
 # Elements, and words in a class, id or role, by which a page says that something is not its article.
-FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form header menu nav object select svg video".split())
+FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer form header menu nav object select svg video".split()
+)
 FURNITURE_WORDS = frozenset(
     "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation "
@@ -89,7 +91,7 @@ class Block(NamedTuple):
 
 def parse(html: str) -> tuple[Node, list[Block]]:
     """A page's tree, and its non-empty blocks in page order with references decoded and white space collapsed."""
-    builder, parts = _TreeBuilder(), _MARKUP.split(html.removeprefix("﻿"))
+    builder, parts = _TreeBuilder(), _MARKUP.split(html.removeprefix("\ufeff"))
     builder.text(parts[0])
     for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         if closing:
@@ -188,7 +190,7 @@ def _set_shapes(node: Node) -> None:
 
 
 class TreeMatcher:
-    """Simple tree matching (Yang, 1991): the largest pairing of equally labelled nodes that keeps order and ancestry."""
+    """Simple tree matching (Yang, 1991): the largest pairing of equal labels that keeps order and ancestry."""
 
     def __init__(self, remembered: int = 20_000):
         self._known, self._remembered = {}, remembered

@@ -84,10 +84,11 @@ def induce_wrappers(pages: DataFrame, induction: Induction = Induction()) -> Dat
         F.sum("uses").alias("uses"),
         (F.sum(F.expr("chars DIV uses")) / n_pages).alias("fresh_chars"),
         (F.sum("uses") >= induction.rotation * F.count("*")).alias("rotates"),
+        (2 * F.count("*") > F.sum("uses") + 1).alias("varies"),
         F.collect_list(F.when(constant, F.col("text"))).alias("constants"),
     )
     common = slots.where(uses >= _LEAST_SLOT_SHARE * n_pages).groupBy("host")
-    described = F.to_json(F.collect_list(F.struct("slot", "fresh_chars", "rotates", "constants")))
+    described = F.to_json(F.collect_list(F.struct("slot", "fresh_chars", "rotates", "varies", "constants")))
     return common.agg(described.alias("slots")).join(patterns, "host")
 
 
@@ -135,7 +136,8 @@ class _Aligner:
         return sorted({(node.slot, _hash(text), chars) for node, text, chars in self._aligned(html, pattern)})
 
     def main_text(self, html: str, pattern: str | None, slots: str | None) -> str:
-        blocks, slots = _without_furniture(self._aligned(html, pattern)), self._slots(slots)
+        slots = self._slots(slots)
+        blocks = _without_furniture(self._aligned(html, pattern), slots)
         return "\n".join(block.text for block in _without_template(_article(blocks, slots), slots))
 
     def _aligned(self, html: str, pattern: str | None) -> list[Block]:
@@ -154,22 +156,35 @@ class _Aligner:
                 self._number_slots(child, None if place is None else counterpart[1][place])
 
 
-def _without_furniture(blocks: list[Block]) -> list[Block]:
-    """Drop what the page marks as furniture. A mark does not hold for what wraps the page, nor for an article's title."""
-    lineages = [list(block.node.lineage()) for block in blocks]
-    marks, chars = [[node for node in lineage if node.furniture] for lineage in lineages], Counter()
-    for block, marked in zip(blocks, marks):
-        for node in marked:
-            chars[node] += block.unlinked_chars
-    total, wrapping = sum(block.unlinked_chars for block in blocks), set()
-    for block, lineage, marked in zip(blocks, lineages, marks):
-        if marked and block.node.tag == "h1":
-            wrapping.update(node for node in marked if 2 * (chars[node] - block.unlinked_chars) > total)
-            if any(node.tag in ("article", "main") for node in lineage):
-                marked[:] = [node for node in marked if "header" not in node.label]
-        elif marked and "main" in (tags := [node.tag for node in lineage]):
-            wrapping.update(lineage[tags.index("main") :])
-    return [block for block, marked in zip(blocks, marks) if wrapping.issuperset(marked)]
+def _without_furniture(blocks: list[Block], slots: dict[int, dict]) -> list[Block]:
+    """Drop what the page marks as furniture, except for the article's title in a header."""
+    marks = [[node for node in block.node.lineage() if node.furniture] for block in blocks]
+    void = _marks_around_the_page(blocks, marks)
+
+    def is_title(node: Node) -> bool:
+        declared = any(outer.tag in ("article", "main") for outer in node.lineage())
+        return node.tag == "h1" and (declared or slots.get(node.slot, {}).get("varies", False))
+
+    return [
+        block
+        for block, marked in zip(blocks, marks)
+        if all(node in void or ("header" in node.label and is_title(block.node)) for node in marked)
+    ]
+
+
+def _marks_around_the_page(blocks: list[Block], marks: list[list[Node]]) -> set[Node]:
+    """Marked elements that hold the main element, a titled article, or a title and most of the text."""
+    chars, total, around = Counter(), sum(block.unlinked_chars for block in blocks), set()
+    marked_blocks = [(block, marked) for block, marked in zip(blocks, marks) if marked]
+    for block, marked in marked_blocks:
+        chars.update(dict.fromkeys(marked, block.unlinked_chars))
+    for block, marked in marked_blocks:
+        titled = block.node.tag == "h1"
+        around.update(node for node in marked if titled and 2 * (chars[node] - block.unlinked_chars) > total)
+        for node in block.node.lineage():
+            if node.tag == "main" or (titled and node.tag == "article"):
+                around.update(outer for outer in node.lineage() if outer.tag not in ("aside", "footer", "nav"))
+    return around
 
 
 def _article(blocks: list[Block], slots: dict[int, dict]) -> list[Block]:
@@ -204,8 +219,8 @@ def _whole_article(core: Node, containers: Iterable[Node]) -> Node:
             return node
     # Siblings without a name are parts of one text only if they are mere paragraphs; else they lay out the page.
     part_of_text = core.label not in ("div", "td") or not core.children
-    has_twin = any(other is not core and other.parent is core.parent and other.shape == core.shape for other in containers)
-    return core.parent if part_of_text and has_twin else core
+    alike = [other for other in containers if other.parent is core.parent and other.shape == core.shape]
+    return core.parent if part_of_text and len(alike) > 1 else core
 
 
 def _without_link_lists(blocks: list[Block], region: Node) -> list[Block]:

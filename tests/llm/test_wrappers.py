@@ -40,18 +40,18 @@ def unnamed_divs(number, title, *body):
 
 def semantic_tags(number, title, *body):
     return (
-        "<header><h1>Site</h1></header><nav><a href=/>Home</a></nav><main><article>"
+        "<header><h1>Site</h1></header><nav><a href=/>Home</a></nav><div class=sidebar-layout><article>"
         f"<header><h1>{title}</h1><p>Posted on day {number}</p></header>{wrapped(body[:1])}"
         f"<div class='ad-slot-{number}'>{text_of(9, number)}</div>{wrapped(body[1:], '<section><p>', '</section>')}"
         f"<section id=comments>{wrapped(comments(number) * 9, '<article><p>', '</article>')}</section>"
-        f"<form><p>Reply<button>Send</button></form></article></main><aside>{text_of(400, -number)}</aside>"
+        f"<form><p>Reply<button>Send</button></form></article></div><aside>{text_of(400, -number)}</aside>"
     )
 
 
 def named_divs(number, title, *body):
     return (
         f"<form><div class='page has-sidebar'><div class=cookieNotice>We use cookies {number}</div>"
-        f"<div class=top><h1>{title}</h1></div><div class='post post-{number}'>"
+        f"<div class=post-header><h1>{title}</h1></div><div class='post post-{number}'>"
         f"{wrapped(body, '<div class=para>', '</div>')}<div class=x1>{text_of(8, number % 2)}</div></div>"
         f"<div class=x2>{wrapped(comments(number))}</div></div></form>"
     )
