@@ -109,7 +109,9 @@ class CharacterMap:
         sources = ranges(np.where(matched, len(data) + targets, starts), widths)
         return np.concatenate([data, self._replacements])[sources], starts, widths
 
-    def _longest_prefixes(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _longest_prefixes(
+        self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Walk the trie from all starts at once. Returns each longest match's length, or 0, and its replacement."""
         lengths, targets = np.zeros((2, len(starts)), np.int64)
         walking, nodes, depth = np.arange(len(starts)), np.full(len(starts), self._offsets[0]), 0
@@ -155,7 +157,8 @@ def _trim_ends(texts: Normalized) -> Normalized:
 
 def _with_leading_space(texts: Normalized, rows: np.ndarray, origins: np.ndarray) -> Normalized:
     at, bounds = texts.bounds[rows], texts.bounds + np.searchsorted(rows, np.arange(len(texts.bounds)))
-    return Normalized(np.insert(texts.data, at, _SPACE), bounds, np.insert(texts.origins, at, origins), texts.source_ends)
+    data, origins = np.insert(texts.data, at, _SPACE), np.insert(texts.origins, at, origins)
+    return Normalized(data, bounds, origins, texts.source_ends)
 
 
 def _message(model: bytes, number: int) -> dict[int, int | bytes]:

@@ -106,7 +106,7 @@ def _witten_bell_costs(counts: np.ndarray) -> np.ndarray:
 
 
 class Lattice:
-    """The readings of each byte: as written, as a letter where it is `swappable`, or as nothing where it can be skipped."""
+    """The readings of each byte: as written, as a letter if it is `swappable`, or as nothing if it can be skipped."""
 
     def __init__(self, data: np.ndarray):
         def before(flags: np.ndarray, steps: int = 1) -> np.ndarray:

@@ -82,7 +82,8 @@ class NoticeFinder:
         # In a long block, chance savings would drown those of a short template. So blocks come in several sizes.
         self._by_reach = defaultdict(list)
         for template in templates:
-            self._by_reach[1 << (len(template.wording) + _MARGIN).bit_length()].append(_Dictionary(template, self._plain))
+            reach = 1 << (len(template.wording) + _MARGIN).bit_length()
+            self._by_reach[reach].append(_Dictionary(template, self._plain))
 
     def find_all(self, texts: pa.Array) -> pa.Array:
         return pa.array([self.find(text) for text in texts.to_pylist()], _NOTICES)

@@ -151,7 +151,7 @@ def _words_in_repeated_windows(words: Column) -> Column:
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
     def count(windows: Column) -> Column:
-        ordered = F.sort_array(F.transform(windows, lambda window, i: F.struct(window.alias("window"), i.alias("start"))))
+        ordered = F.sort_array(F.transform(windows, lambda one, i: F.struct(one.alias("window"), i.alias("start"))))
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
         return F.when(all_differ, 0).otherwise(let(let(ordered, repeated_starts), covered))
 

@@ -58,7 +58,8 @@ def test_every_notice_of_a_long_run_is_found_once(finder):
 
 
 def test_templates_can_be_replaced_but_need_a_cue(spark):
-    docs, own = documents(spark, ["Shared on house terms, for staff only."]), [Template("House", "on house terms, for staff")]
+    docs = documents(spark, ["Shared on house terms, for staff only."])
+    own = [Template("House", "on house terms, for staff")]
     assert by_id(scan_licenses(docs, own, cues="terms"), "licenses") == {0: ["House"]}
     with pytest.raises(ValueError, match="House"):
         scan_licenses(docs, own)

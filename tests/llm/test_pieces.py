@@ -13,8 +13,8 @@ from rinkledger.llm.pieces import DEFAULT_MODEL, PieceEncoder, encode_pieces, pi
 from tests.llm.corpus import documents, records, sample_texts, text_of
 from tests.support import rows_of
 
-PARTS = ["the", " word", " ", "  ", "\n", "\t", "\r", "▁", "é", "é", "ﬁ", "Ｔｏ", "½", "ｶﾞ", "ﷺ", "¨", "　", "😀", "ꙮ"]
-PARTS += ["\0", "\x01", "<s>", "12", "한", "�"]
+PARTS = ["the", " word", " ", "  ", "\n", "\t", "\r", "▁", "é", "ﬁ", "Ｔｏ", "½", "ｶﾞ", "¨", "😀", "ꙮ"]
+PARTS += ["\0", "\x01", "<s>", "12", "e\u0301", "\u3000", "\u1112\u1161\u11ab", "\ufdfa", "\ufffd"]
 
 
 @pytest.fixture(scope="module")

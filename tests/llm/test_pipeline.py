@@ -41,7 +41,9 @@ def test_each_stage_removes_its_own_cases_and_keeps_all_columns(spark, data_dir)
         result = materialize_as_parquet(stage(spark, docs, data_dir))
         assert result.dtypes == docs.dtypes
         gone[name], docs = by_id(docs, "text").keys() - by_id(result, "text").keys(), result
-    assert gone == {"toxicity": {*TOXIC, 200}, "near_duplicates": {201, 202}, "decontamination": {203}, "secrets": set()}
+    assert gone == {
+        "toxicity": {*TOXIC, 200}, "near_duplicates": {201, 202}, "decontamination": {203}, "secrets": set(),
+    }
     assert rows_of(docs.where("doc_id IN (204, 300)"), "text", "n_chars") == [
         (None, None), ("log in with password=<SECRET> now", 33),
     ]

@@ -71,7 +71,9 @@ def test_odd_rows(spark):
     many = "\n".join(hashlib.sha256(str(i).encode()).hexdigest() for i in range(20_000))
     docs = documents(spark, [(1, None), (2, ""), (None, HEX, None), (3, HEX, None), (3, HEX, None), (4, many)])
     rows = sorted(records(scan_secrets(docs)), key=lambda row: row["doc_id"] or 0)
-    assert [(row["doc_id"], len(row["secrets"])) for row in rows] == [(None, 1), (1, 0), (2, 0), (3, 1), (3, 1), (4, 20_000)]
+    assert [(row["doc_id"], len(row["secrets"])) for row in rows] == [
+        (None, 1), (1, 0), (2, 0), (3, 1), (3, 1), (4, 20_000),
+    ]
     assert (rows[0]["secrets"][0]["n_owners"], rows[0]["secrets"][0]["n_repositories"]) == (1, 2)
     assert rows[-1]["secrets"][-1]["end"] == len(many)
     assert rows_of(redact_secrets(docs, mask="#"), "doc_id", "text") == [

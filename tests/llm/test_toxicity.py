@@ -110,7 +110,9 @@ def test_held_out_documents_are_judged_well(spark, large_sample_dir):
 
 def test_held_out_labels_have_no_effect(spark, sample_dir, tmp_path):
     table = pq.read_table(f"{sample_dir}/labels.parquet")
-    flipped = [row | {"toxic": row["toxic"] ^ (zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0)} for row in table.to_pylist()]
+    flipped = table.to_pylist()
+    for row in flipped:
+        row["toxic"] ^= zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0
     pq.write_table(pa.Table.from_pylist(flipped, table.schema), tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{sample_dir}/documents.parquet")
     scores = [by_id(jobs.toxicity_scores(spark, folder), "score") for folder in (sample_dir, str(tmp_path))]
