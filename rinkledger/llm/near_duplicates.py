@@ -8,8 +8,9 @@
    likelihood, confirms the plausible ones on their full sets, and returns a spanning forest. Pairs never become rows.
 5. The connected components of those forests are the groups.
 
-A crowd of near copies takes linear work, since members that are linked to their pivot need not meet each other. Only
-the other members of a crowd are held against all of it, tile by tile, so that no candidate goes unexamined.
+A crowd of near copies takes linear work, since members that are linked to their pivot need not meet each other. Nor
+need those with too many shingles of their own. Only the rest of a crowd is held against all of it, tile by tile, so
+that no candidate goes unexamined.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ from rinkledger.llm.batches import (
     spaced_bytes,
     text_function,
     to_binary,
+    to_lists,
     to_struct,
     window_hashes,
 )
@@ -48,6 +50,8 @@ from rinkledger.storage.workspace import materialize_as_parquet
 _NODE_WEIGHT = 500
 _CONFIRMED_AT_ONCE = 32
 _SKETCH_SLICE_BYTES = 1 << 19
+_DESCRIPTION = {"n_shingles": "bigint", "shingles": "array<bigint>", "digest": "binary", "registers": "binary"}
+_MEMBER = ("pivot", "node", "shingles", "registers")
 
 
 @dataclass(frozen=True)
@@ -97,10 +101,7 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
         linkable.groupBy("digest", "n_shingles", "registers").agg(F.min("doc_id").alias("node"))
     )
     members = materialize_as_parquet(_neighbourhoods(_shared_buckets(nodes, likeness)))
-    wanted = members.selectExpr("node AS doc_id")
-    candidates = sieved(texts, wanted, "doc_id").join(wanted, "doc_id", "left_semi").distinct()
-    sets = _describe(candidates, likeness, "shingles", "registers").withColumnRenamed("doc_id", "node")
-    links = _links(members, materialize_as_parquet(sets), likeness)
+    links = _links(materialize_as_parquet(_with_sets(members, texts, likeness)), likeness)
     components = connected_components(links.selectExpr("node AS source", "root AS target"))
     classes = nodes.join(components, "node", "left").selectExpr("digest", "coalesce(component, node) AS component")
     grouped = join_on(sketches.drop("registers"), classes, ["digest"], "left")
@@ -135,7 +136,7 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
 
 
 def _describe(texts: DataFrame, likeness: Likeness, *wanted: str) -> DataFrame:
-    """`doc_id` with the wanted ones of `n_shingles`, `shingles`, their 128-bit `digest` and their `registers`."""
+    """Replace `text` by the wanted ones of `n_shingles`, `shingles`, their 128-bit `digest` and their `registers`."""
 
     def describe(batch: pa.Array) -> pa.Array:
         sets = list(shingle_sets(batch, likeness.shingle_words))
@@ -143,15 +144,15 @@ def _describe(texts: DataFrame, likeness: Likeness, *wanted: str) -> DataFrame:
         registers = setsketch.sketch(shingles, bounds, likeness.registers)
         fields = {
             "n_shingles": np.diff(bounds),
-            "shingles": to_binary(shingles, bounds),
+            "shingles": to_lists(shingles.view(np.int64), bounds),
             "digest": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
             "registers": to_binary(registers, np.arange(len(bounds)) * likeness.registers),
         }
         return to_struct(**{name: fields[name] for name in wanted})
 
-    schema = ", ".join(f"{name} {'bigint' if name == 'n_shingles' else 'binary'}" for name in wanted)
+    schema = ", ".join(f"{name} {_DESCRIPTION[name]}" for name in wanted)
     described = text_function(lambda: describe, schema, _SKETCH_SLICE_BYTES)("text")
-    return texts.select("doc_id", described.alias("set")).select("doc_id", "set.*")
+    return texts.withColumn("text", described).select("*", "text.*").drop("text")
 
 
 def _shared_buckets(nodes: DataFrame, likeness: Likeness) -> DataFrame:
@@ -173,43 +174,62 @@ def _neighbourhoods(entries: DataFrame) -> DataFrame:
     company = F.sum("crowd").over(Window.partitionBy("node"))
     ranked = entries.select("bucket", F.struct(company.alias("company"), "node").alias("rank"))
     leaders = ranked.groupBy("bucket").agg(F.max("rank").alias("leader"))
-    led = materialize_as_parquet(join_on(entries, leaders, ["bucket"]).select("leader", "node", "n_shingles").distinct())
+    led = materialize_as_parquet(join_on(entries, leaders, ["bucket"]).drop("bucket", "crowd").distinct())
     pivots = led.groupBy(F.col("node").alias("via")).agg(F.max("leader")["node"].alias("pivot"))
     handed_on = join_on(led.withColumn("via", F.col("leader.node")), pivots, ["via"])
     return handed_on.select("pivot", "node", "n_shingles").distinct()
 
 
-def _links(members: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """(`pivot`, `node`, `root`): a forest with the same components as all confirmed links."""
+def _with_sets(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members with their `shingles`, their `registers`, and the `n_blocks` that their neighbourhood needs."""
+    sizes = members.groupBy("pivot").agg(_blocks_for(F.lit(True), likeness).alias("n_blocks"))
+    candidates = sieved(texts.withColumnRenamed("doc_id", "node"), members, "node").distinct()
+    located = join_on(join_on(members, sizes, ["pivot"]), candidates, ["node"])
+    return _describe(located, likeness, "shingles", "registers")
+
+
+def _blocks_for(chosen: Column, likeness: Likeness) -> Column:
+    weight = F.when(chosen, F.col("n_shingles") + _NODE_WEIGHT).otherwise(0)
+    return F.ceil(F.sum(weight) / likeness.block_shingles)
 
-    def blocks_for(chosen: Column) -> Column:
-        weight = F.when(chosen, F.col("n_shingles") + _NODE_WEIGHT).otherwise(0)
-        return F.ceil(F.sum(weight) / likeness.block_shingles)
 
-    def forest_of(tiles: DataFrame) -> DataFrame:
-        filled = join_on(tiles, sets, ["node"]).groupBy("pivot", "low", "high")
-        schema = "pivot bigint, node bigint, root bigint"
-        return materialize_as_parquet(filled.applyInArrow(lambda tile: _link_tile(tile, likeness), schema))
+def _links(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """(`pivot`, `node`, `root`): a forest with the same components as all confirmed links."""
+
+    def forest_of(placed: DataFrame) -> DataFrame:
+        tiles, schema = placed.groupBy("pivot", "low", "high"), "pivot bigint, node bigint, root bigint"
+        return materialize_as_parquet(tiles.applyInArrow(lambda tile: _link_tile(tile, likeness), schema))
 
-    sizes = members.groupBy("pivot").agg(blocks_for(F.lit(True)).alias("n_blocks"))
-    sized = materialize_as_parquet(join_on(members, sizes, ["pivot"]))
-    forest = forest_of(_tiles_around_pivots(sized))
-    crowded = sized.where("n_blocks > 1")
+    forest, crowded = forest_of(_tiles_around_pivots(members)), members.where("n_blocks > 1")
     if crowded.isEmpty():
         return forest
     reached = forest.where("root = pivot").distinct()
-    settled = F.expr("node = pivot OR root IS NOT NULL")
-    crowded = join_on(crowded, reached, ["pivot", "node"], "left").withColumn("settled", settled)
-    parts = crowded.groupBy("pivot").agg(
-        blocks_for(~F.col("settled")).alias("n_open"), blocks_for(F.col("settled")).alias("n_settled")
+    rest = join_on(_without_loners(crowded, likeness), reached, ["pivot", "node"], "left")
+    rest = materialize_as_parquet(rest.withColumn("settled", F.expr("node = pivot OR root IS NOT NULL")))
+    parts = rest.groupBy("pivot").agg(
+        _blocks_for(~F.col("settled"), likeness).alias("n_open"),
+        _blocks_for(F.col("settled"), likeness).alias("n_settled"),
     )
-    return forest.union(forest_of(_tiles_for_the_rest(join_on(crowded, parts.where("n_open > 0"), ["pivot"]))))
+    return forest.union(forest_of(_tiles_for_the_rest(join_on(rest, parts.where("n_open > 0"), ["pivot"]))))
+
+
+def _without_loners(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """Leave out members with so many shingles that no neighbour has that they cannot reach the threshold.
+
+    This dissolves the crowds that form around a widespread passage, whose members otherwise differ.
+    """
+    marked = members.withColumn("content", F.xxhash64("shingles"))
+    held = marked.select("pivot", "content", F.explode("shingles").alias("shingle")).groupBy("pivot", "shingle")
+    private = held.agg(F.min("content").alias("content"), F.count("*").alias("holders")).where("holders = 1")
+    counts = private.groupBy("pivot", "content").agg(F.count("*").alias("private"))
+    within_reach = 100 * F.coalesce("private", F.lit(0)) <= (100 - likeness.percent) * F.col("n_shingles")
+    return join_on(marked, counts, ["pivot", "content"], "left").where(within_reach).select(members.columns)
 
 
 def _tiles_around_pivots(members: DataFrame) -> DataFrame:
     """Each block of a neighbourhood on its own, with the pivot added to all of them."""
     blocks = "if(node = pivot, sequence(0L, n_blocks - 1), array(pmod(xxhash64(node), n_blocks)))"
-    placed = members.selectExpr("pivot", "node", "node = pivot AS settled", f"explode({blocks}) AS block")
+    placed = members.selectExpr(*_MEMBER, "node = pivot AS settled", f"explode({blocks}) AS block")
     return placed.selectExpr("*", "block AS low", "block AS high")
 
 
@@ -217,7 +237,7 @@ def _tiles_for_the_rest(members: DataFrame) -> DataFrame:
     """Each block of members not yet linked to their pivot, with itself and with every other block."""
     block = "if(settled, n_open + pmod(xxhash64(node), n_settled), pmod(xxhash64(node), n_open)) AS block"
     partners = "explode(sequence(0L, n_open + if(settled, 0, n_settled) - 1)) AS partner"
-    placed = members.selectExpr("pivot", "node", "settled", block, partners)
+    placed = members.selectExpr(*_MEMBER, "settled", block, partners)
     return placed.selectExpr("* EXCEPT (partner)", "least(block, partner) AS low", "greatest(block, partner) AS high")
 
 
@@ -245,7 +265,8 @@ class _TileSets:
 
     def __init__(self, tile: pa.Table, likeness: Likeness):
         self.likeness = likeness
-        self.shingles, self.bounds = from_binary(tile["shingles"], np.uint64)
+        self.shingles = pc.list_flatten(tile["shingles"]).to_numpy().view(np.uint64)
+        self.bounds = bounds_of(pc.list_value_length(tile["shingles"]).to_numpy())
         self.sizes = np.diff(self.bounds)
         self.registers = from_binary(tile["registers"])[0].reshape(-1, likeness.registers)
         bands = np.zeros((tile.num_rows, likeness.bands, 8), np.uint8)

@@ -44,7 +44,9 @@ def test_merged_sketches_are_the_sketch_of_the_union():
     assert np.array_equal(setsketch.merge(np.array(parts)), whole)
 
 
-@pytest.mark.parametrize(("size", "other_size", "common"), [(7, 7, 6), (700, 700, 600), (900, 300, 300), (5000, 4000, 0)])
+@pytest.mark.parametrize(
+    ("size", "other_size", "common"), [(7, 7, 6), (700, 700, 600), (900, 300, 300), (5000, 4000, 0)]
+)
 def test_the_joint_estimate_is_close_to_the_true_similarity(size, other_size, common):
     union = random_elements(size + other_size - common)
     one, other = sketches(union[:size], union[-other_size:])
@@ -53,8 +55,8 @@ def test_the_joint_estimate_is_close_to_the_true_similarity(size, other_size, co
 
 
 def test_the_threshold_is_exact_and_links_form_chains(spark):
-    words, chain = prose(104, "edge"), prose(140, "chain")
-    texts = [words, words[:79], prose(104, "under"), prose(104, "under")[:78], chain[20:120], chain[:100], chain[10:110]]
+    words, under, chain = prose(104, "edge"), prose(104, "under"), prose(140, "chain")
+    texts = [words, words[:79], under, under[:78], chain[20:120], chain[:100], chain[10:110]]
     groups = by_id(near_duplicate_groups(documents(spark, map(" ".join, texts))), "component_id")
     assert groups == {0: 0, 1: 0, 2: 2, 3: 3, 4: 4, 5: 4, 6: 4}
 
@@ -72,6 +74,14 @@ def test_a_crowd_cut_into_many_tiles_loses_no_link(spark, as_if_large):
     assert rows_of(near_duplicate_groups(documents(spark, texts.items()), Likeness(block_shingles=8_000))) == expected
 
 
+def test_a_widespread_passage_links_only_the_documents_that_it_fills(spark):
+    passage = text_of(90, "passage")
+    texts = {i: f"{passage} {text_of(10 + i % 40, i % 130)}" + " end" * (i >= 130) for i in range(160)}
+    expected = groups_by_brute_force(texts)
+    assert 50 < sum(kept for *_, kept in expected) < 130
+    assert rows_of(near_duplicate_groups(documents(spark, texts.items()), Likeness(block_shingles=8_000))) == expected
+
+
 def test_odd_rows(spark):
     long = prose(120_000, "long")
     rows = [(1, None), (2, ""), (3, " \t"), (4, "One Two"), (5, "one\ntwo"), (6, "two one"), (7, "É"), (8, "é")]
@@ -86,7 +96,7 @@ def test_odd_rows(spark):
 
 def test_dropping_keeps_one_whole_row_of_each_group(spark):
     text = text_of(60, 1)
-    docs = documents(spark, [(3, text), (2, f"{text} more"), (2, f"{text} more"), (None, "no id"), (5, None), (6, None)])
+    docs = documents(spark, [(3, text), *[(2, f"{text} more")] * 2, (None, "no id"), (5, None), (6, None)])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id", "kept") == [(None, "extra"), (2, "extra"), (5, "extra"), (6, "extra")]
