@@ -11,7 +11,7 @@ from rinkledger.storage.files import Location
 TABLES = {
     "documents": {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"},
     "pages": {"page_id": "bigint", "url": "string", "html": "string"},
-    "labels": {"doc_id": "bigint", "toxic": "int"},
+    "labels": {"doc_id": "bigint", "toxic": "bigint"},
     "benchmark": {"item_id": "bigint", "text": "string"},
 }
 

@@ -27,8 +27,8 @@ from rinkledger.llm.license_templates import TEMPLATES, Template
 # Every notice holds one of these, in any case. The pattern must suit both Java and Python.
 CUES = r"licen[sc]e|copyright|permission|redistribut|reserved|public\s+domain|commons|cc[\s-]by|cc0"
 
-# Words that change what a notice means, so that they may be neither missing nor added; likewise version numbers.
-_DECISIVE = re.compile(r"not?|non\w*|never|lesser|affero|nc|nd|sa|sharealike|noderivatives|\d+\.\d+")
+# Words that change what a notice means, so that they may be neither missing nor added.
+_DECISIVE = re.compile(r"not?|non\w*|never|lesser|affero|nc|nd|sa|sharealike|noderivatives")
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version"}
 _WINNERS, _LEAST_SAVING = 12, 0.3
@@ -143,7 +143,10 @@ class NoticeFinder:
         first, last = min(places), max(places)
         missing = [word for i, word in enumerate(wanted) if i not in shared]
         added = [words[i] for i in range(first, last) if i not in places]
-        if any(map(_DECISIVE.fullmatch, missing + added)) or any(map(str.isdigit, missing)):
+        # A number counts only right after the word that it follows in the template.
+        numbers = [i for i, word in enumerate(wanted) if word[0].isdigit()]
+        in_place = all(i in shared and shared.get(i - 1, shared[i] - 1) == shared[i] - 1 for i in numbers)
+        if not in_place or any(map(_DECISIVE.fullmatch, missing + added)):
             return None
         span = tokens[first].start(), tokens[last].end()
         notice = Notice(*span, template.license, saved, len(shared) / len(wanted), missing, added)
@@ -172,7 +175,7 @@ def _blocks(cues: Sequence[re.Match], reach: int) -> Iterator[tuple[int, int]]:
 
 
 def _spelt(words: Iterable[str]) -> list[str]:
-    return [_SPELLINGS.get(word, word) for word in map(str.lower, words)]
+    return [_SPELLINGS.get(word, word).removesuffix(".0") for word in map(str.lower, words)]
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:

@@ -38,11 +38,16 @@ def test_a_changed_wording_is_reported_word_by_word(finder):
     assert notice.saved_bytes > 150
 
 
+def test_a_short_notice_may_be_worded_at_more_length(finder):
+    [notice] = finder.find("Distributed under the terms of the GNU General Public Licence v3.0")
+    assert (notice.license, notice.missing, sorted(notice.added)) == ("GPL-3.0", [], ["of", "terms", "the"])
+
+
 @pytest.mark.parametrize(
     "text",
     [
         "Under the GNU General Public License, version 7.",
-        "Licensed under the Apache License, Version 1.1.",
+        "Licensed under the Apache License, Version 1.1, section 2.",
         "This is not released under the MIT License.",
         "Their driving license was issued at MIT, and a table was reserved for all.",
         MIT_TEXT.replace("is hereby granted", "is hereby not granted"),
