@@ -64,12 +64,16 @@ Shape = tuple[str, tuple]
 
 
 class Node:
-    """A block element. Its `label` is its tag with the words of its class, id and role, without numbers."""
+    """A block element.
 
-    __slots__ = ("tag", "label", "furniture", "parent", "children", "groups", "shape", "slot")
+    Its `label` is its tag with the words of its class, id and role, without numbers, which often change from page to
+    page. `classes` is its class attribute as written.
+    """
 
-    def __init__(self, tag: str, label: str, furniture: bool, parent: Node | None):
-        self.tag, self.label, self.furniture, self.parent = tag, label, furniture, parent
+    __slots__ = ("tag", "label", "classes", "furniture", "parent", "children", "groups", "shape", "slot")
+
+    def __init__(self, tag: str, label: str, classes: str, furniture: bool, parent: Node | None):
+        self.tag, self.label, self.classes, self.furniture, self.parent = tag, label, classes, furniture, parent
         self.children: list[Node] = []
         self.groups: list[list[Node]] = []
         self.shape: Shape = (label, ())
@@ -82,6 +86,10 @@ class Node:
             yield node
             node = node.parent
 
+    def container(self) -> Node:
+        """The innermost layout element that is or holds the node."""
+        return next(node for node in self.lineage() if node.tag in LAYOUT_TAGS or not node.parent)
+
 
 class Block(NamedTuple):
     node: Node
@@ -107,7 +115,7 @@ def parse(html: str) -> tuple[Node, list[Block]]:
 
 class _TreeBuilder:
     def __init__(self):
-        self.root, self.blocks = Node("body", "body", False, None), []
+        self.root, self.blocks = Node("body", "body", "", False, None), []
         self._open, self._open_tags = [("", self.root)], Counter()
         self._texts, self._link_chars, self._in_link = [], 0, False
         # An inline element whose text is dropped, and how many elements of its name are open.
@@ -135,7 +143,7 @@ class _TreeBuilder:
             self.end_block()
         elif self._muted:
             self._muted_depth += tag == self._muted
-        elif tag not in _EMPTY_TAGS and not attributes.endswith("/") and _describe(tag, attributes)[1]:
+        elif tag not in _EMPTY_TAGS and not attributes.endswith("/") and _describe(tag, attributes)[-1]:
             self._muted, self._muted_depth = tag, 1
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
@@ -167,15 +175,16 @@ class _TreeBuilder:
         return tag
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's label, and whether it declares itself furniture or is hidden."""
+def _describe(tag: str, attributes: str) -> tuple[str, str, bool]:
+    """An element's label, its classes, and whether it declares itself furniture or is hidden."""
     if not attributes or not _TELLING.search(attributes):
-        return tag, tag in FURNITURE_TAGS
+        return tag, "", tag in FURNITURE_TAGS
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = _STATE_NAME.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
     words = sorted({word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)})
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return ".".join([tag, *words]), hidden or tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
+    furniture = hidden or tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
+    return ".".join([tag, *words]), values.get("class", ""), furniture
 
 
 def _set_shapes(node: Node) -> None:

@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import json
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import groupby
 
 import pyarrow as pa
 import xxhash
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from rinkledger.llm.dom import LAYOUT_TAGS, Block, Node, Shape, TreeMatcher, parse
+from rinkledger.llm.dom import Block, Node, Shape, TreeMatcher, parse
 from rinkledger.llm.expressions import or_empty
 from rinkledger.operators.joins import broadcast_if_small, join_on
 from rinkledger.storage.workspace import materialize_as_parquet
@@ -36,6 +37,7 @@ _ROWS_AT_ONCE = 256
 _LEAST_SLOT_SHARE = 0.02
 # How much more a container's text counts if it lies in an article element or has the page's title.
 _ARTICLE_WEIGHT = 4
+_SHORTEST_MENU = 3
 
 
 @dataclass(frozen=True)
@@ -188,44 +190,52 @@ def _marks_around_the_page(blocks: list[Block], marks: list[list[Node]]) -> set[
 
 
 def _article(blocks: list[Block], slots: dict[int, dict]) -> list[Block]:
-    """The blocks in and around the container with the most fresh text, and the title above them."""
+    """The blocks of the article element around the core. Without one, those from the title to the core's last part."""
     if not blocks:
         return []
-    own_chars, titled = defaultdict(Counter), set()
+    own = defaultdict(list)
     for block in blocks:
-        container = block.node
-        while container.parent and container.tag not in LAYOUT_TAGS:
-            container = container.parent
-        own_chars[container][block.node.slot] += block.unlinked_chars
-        if block.node.tag == "h1":
-            titled.add(container)
-
-    def fresh_chars(container: Node) -> float:
-        fresh = sum(slots[slot]["fresh_chars"] if slot in slots else own for slot, own in own_chars[container].items())
-        declared = container in titled or any(node.tag == "article" for node in container.lineage())
-        return fresh * (_ARTICLE_WEIGHT if declared else 1)
-
-    region = _whole_article(max(own_chars, key=fresh_chars), own_chars)
-    inside = [i for i, block in enumerate(blocks) if region in block.node.lineage()]
-    has_title = any(blocks[i].node.tag == "h1" for i in inside)
-    titles = [] if has_title else [block for block in blocks[: inside[0]] if block.node.tag == "h1"]
-    return titles[-1:] + _without_link_lists([blocks[i] for i in inside], region)
-
-
-def _whole_article(core: Node, containers: Iterable[Node]) -> Node:
-    """The article element around the core, or else its parent if the core is one of several like sections."""
-    for node in core.lineage():
-        if node.tag == "article":
-            return node
-    # Siblings without a name are parts of one text only if they are mere paragraphs; else they lay out the page.
-    part_of_text = core.label not in ("div", "td") or not core.children
-    alike = [other for other in containers if other.parent is core.parent and other.shape == core.shape]
-    return core.parent if part_of_text and len(alike) > 1 else core
-
-
-def _without_link_lists(blocks: list[Block], region: Node) -> list[Block]:
-    """Where no element delimits the article, blocks that are nearly all links are menus."""
-    return blocks if region.parent else [block for block in blocks if 4 * block.unlinked_chars > len(block.text)]
+        own[block.node.container()].append(block)
+    core = max(own, key=lambda container: _promise(container, own[container], slots))
+    declared = [node for node in core.lineage() if node.tag == "article"][:1]
+    parts = set(declared or _parts_like(core, len(own[core])))
+    inside = [i for i, block in enumerate(blocks) if not parts.isdisjoint(block.node.lineage())]
+    body = blocks[inside[0] : inside[-1] + 1]
+    opening = [] if any(block.node.tag == "h1" for block in body) else _opening(blocks[: inside[0]], parts.pop().parent)
+    return _without_link_lists(opening) + body if declared else _without_link_lists(opening + body)
+
+
+def _promise(container: Node, blocks: list[Block], slots: dict[int, dict]) -> float:
+    """The fresh text that a container's slots bring on the host's average page. An unknown slot counts as it is."""
+    chars = Counter()
+    for block in blocks:
+        chars[block.node.slot] += block.unlinked_chars
+    fresh = sum(slots[slot]["fresh_chars"] if slot in slots else own for slot, own in chars.items())
+    titled = any(block.node.tag == "h1" for block in blocks)
+    return fresh * (_ARTICLE_WEIGHT if titled or any(node.tag == "article" for node in container.lineage()) else 1)
+
+
+def _parts_like(core: Node, n_blocks: int) -> list[Node]:
+    """The core with its siblings of the same name. Nameless ones lay out the page, unless each is a mere paragraph."""
+    is_paragraph = n_blocks == 1 and not core.children
+    if not core.parent or (core.label in ("div", "td") and not is_paragraph):
+        return [core]
+    return [node for node in core.parent.children if (node.label, node.classes) == (core.label, core.classes)]
+
+
+def _opening(before: list[Block], around: Node | None) -> list[Block]:
+    """The last title before the text. What follows it comes too if one element, not the whole page, holds them all."""
+    titles = [i for i, block in enumerate(before) if block.node.tag == "h1"]
+    if not titles:
+        return []
+    together = around and around.parent and around in before[titles[-1]].node.lineage()
+    return before[titles[-1] :] if together else [before[titles[-1]]]
+
+
+def _without_link_lists(blocks: list[Block]) -> list[Block]:
+    """Several blocks in a row that are nearly all links are a menu."""
+    runs = ((links, list(run)) for links, run in groupby(blocks, lambda one: 4 * one.unlinked_chars < len(one.text)))
+    return [block for links, run in runs if not links or len(run) < _SHORTEST_MENU for block in run]
 
 
 def _without_template(blocks: list[Block], slots: dict[int, dict]) -> list[Block]:

@@ -8,7 +8,7 @@ import pytest
 from rinkledger.llm import jobs
 from rinkledger.llm.dom import TreeMatcher, parse
 from rinkledger.llm.wrappers import extract_main_text
-from tests.llm.corpus import by_id, sample_rows, text_of, with_clashing_columns
+from tests.llm.corpus import by_id, prose, sample_rows, text_of, with_clashing_columns
 from tests.support import rows_of
 
 
@@ -62,6 +62,19 @@ def table_layout(number, title, *body):
     return f"<table><tr><td colspan=2>Welcome<tr><td>{links}<td><h1>{title}</h1>{wrapped(body, '<p>', '')}</table>Bye"
 
 
+def numbered_divs(number, title, *body):
+    texts = [text_of(15, -number), "<br><br>".join([title, *body]), wrapped(comments(number))]
+    return "".join(f"<div class=c{place}>{text}</div>" for place, text in enumerate(texts))
+
+
+def text_in_parts(number, title, lead, *body):
+    links = wrapped(prose(3, number), "<li><a href=/x>", "</a>")
+    return (
+        f"<div class=story><h1>{title}</h1><div class=lead>{lead}</div><div class=part>{wrapped(body[:3])}</div>"
+        f"<ul>{links}</ul><div class=part>{wrapped(body[3:])}</div></div><div class=z>{wrapped(comments(number))}</div>"
+    )
+
+
 @pytest.mark.parametrize(
     ("markup", "blocks"),
     [
@@ -84,8 +97,8 @@ def test_tree_matching_keeps_order_and_prefers_the_larger_subtree():
 
 
 def test_articles_are_found_in_different_layouts(spark, as_if_large):
-    layouts = [unnamed_divs, semantic_tags, named_divs, table_layout]
-    hosts = {n: layouts[n // 20] for n in range(80)}
+    layouts = [unnamed_divs, semantic_tags, named_divs, table_layout, numbered_divs, text_in_parts]
+    hosts = {n: layouts[n // 20] for n in range(20 * len(layouts))}
     rows = [(n, f"https://{layout.__name__}.example/{n}", layout(n, *article(n))) for n, layout in hosts.items()]
     texts = by_id(extract_main_text(pages(spark, rows)), "text", "page_id")
     for number, layout in hosts.items():
