@@ -158,6 +158,11 @@ class Words:
     def hashes(self) -> np.ndarray:
         return hash_bytes(self.data, self.starts, self.lengths)
 
+    def spelt(self, chosen: np.ndarray) -> pa.Array:
+        """The words with these ascending numbers as texts: every other piece of `data`, cut at their edges."""
+        edges = np.column_stack([self.starts[chosen], self.starts[chosen] + self.lengths[chosen]])
+        return to_binary(self.data, np.append(0, edges)).take(np.arange(1, edges.size, 2)).view(pa.string())
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, with the finalizer of the SplitMix64 generator."""

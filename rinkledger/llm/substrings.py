@@ -21,11 +21,9 @@ from pyspark.sql import functions as F
 
 from rinkledger.llm.batches import (
     Words,
-    bounds_of,
     contained,
     first_of_run,
     from_binary,
-    ranges,
     spaced_bytes,
     to_binary,
     to_lists,
@@ -34,7 +32,7 @@ from rinkledger.llm.batches import (
 )
 from rinkledger.llm.expressions import group_count, or_empty, text_bytes
 
-_CHUNKS_PER_BUCKET = 4
+_CHUNKS_PER_BUCKET = 8
 _PACKET = "chunk bigint, bucket bigint, fingerprints binary"
 _RESULT = "doc_id bigint, text string, n_words bigint, n_removed bigint, removed array<struct<start:bigint,end:bigint>>"
 
@@ -59,7 +57,7 @@ def doubling_levels(first_length: int, window: int) -> list[Level]:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 35, first_length: int = 9, chunk_bytes: int = 4 << 20
+    docs: DataFrame, window: int = 35, first_length: int = 9, chunk_bytes: int = 2 << 20
 ) -> DataFrame:
     """Remove every word covered by `window` consecutive words that also start anywhere else in the corpus.
 
@@ -152,11 +150,10 @@ def _cut(chunk: pa.Table, repeats: pa.Table, level: Level) -> pa.Table:
     covered = np.cumsum(depth[:-1]) > 0
     kept = np.flatnonzero(~covered)
     kept_bounds = np.searchsorted(kept, words.bounds)
-    kept_words = to_binary(words.data[ranges(words.starts[kept], words.lengths[kept])], bounds_of(words.lengths[kept]))
     return pa.table(
         {
             "doc_id": chunk["doc_id"],
-            "text": pc.binary_join(to_lists(kept_words.view(pa.string()), kept_bounds), " "),
+            "text": pc.binary_join(to_lists(words.spelt(kept), kept_bounds), " "),
             "n_words": words.counts,
             "n_removed": words.counts - np.diff(kept_bounds),
             "removed": _word_ranges(np.flatnonzero(covered), words.bounds),
