@@ -67,8 +67,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from all texts how words are spelt, and from `labels` (`doc_id`, `toxic`) which of them are toxic.
 
-    At most `max_training_rows` labels are used, chosen by a hash of the id. They are broadcast, and the driver fits
-    the weights of at most `max_cues` cues on them. Labels with a null or unknown id, or a value other than 0 and 1, are
+    At most `max_training_rows` labels are used, chosen by a hash of the id. They are broadcast, and the weights of at
+    most `max_cues` cues are fitted on them locally. Labels with a null or unknown id, or a value other than 0 or 1, are
     ignored; of conflicting ones, toxic wins. Copies of a text count once. Without labels no text scores as toxic.
     """
     characters = docs.sparkSession.sparkContext.broadcast(fit_character_model(docs))
