@@ -41,7 +41,7 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """Group the files that are not empty by their first line. The driver gets one row per file, as in any listing."""
+    """Group the files that are not empty by their first line. One row per file is collected, as in any listing."""
     lines = spark.read.text(path, recursiveFileLookup=True).where(F.col("_metadata.file_block_start") == 0)
     # Only lines that could be a header keep their text, so that all others collapse into one row per file.
     numbered = lines.where(~F.col("value").isin("", BYTE_ORDER_MARK)).select(
