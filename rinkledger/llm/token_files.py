@@ -10,7 +10,6 @@ A token folder holds two tables, so that Spark's own commit protocol covers fail
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain, count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +17,11 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from rinkledger.llm import pfor
-from rinkledger.llm.batches import bounds_of, ranges, text_slices, to_binary, to_lists
+from rinkledger.llm.batches import bounds_of, to_binary, to_lists
 from rinkledger.llm.expressions import group_count, or_empty, text_bytes
+from rinkledger.llm.text_encoder import TextEncoder
 from rinkledger.llm.vocabularies import broadcast_vocabulary
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -33,8 +32,8 @@ _SEGMENTS = (
 )
 _SHARDS = "shard bigint, shard_start bigint"
 _SEGMENT_TEXT_BYTES = 2 << 20
-_WORDS_PER_CALL, _MAX_REMEMBERED_WORDS = 500, 1_000_000
-_SPACING_PROBE = " One  two,\tthree's\n\n4 5\v(six)\f́seven\r\n. "
+# This much text is encoded at a time. The more it is, the more of its words are repeats.
+_ENCODED_TOGETHER_BYTES = 80 << 20
 
 
 def write_token_files(
@@ -58,13 +57,13 @@ def write_token_files(
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, offset = TextEncoder(vocabulary.value), 0
-        for batch in batches:
+        for rows in _gathered(batches):
             row = 0
-            for texts in text_slices(batch["text"], _SEGMENT_TEXT_BYTES):
-                doc_ids, (ids, bounds) = batch["doc_id"].slice(row, len(texts)), encoder.encode(texts)
+            for ids, bounds in encoder.encode(rows["text"], _SEGMENT_TEXT_BYTES):
+                doc_ids = rows["doc_id"].slice(row, len(bounds) - 1).combine_chunks()
                 ids = np.insert(ids, bounds[1:], end_id)
                 yield _segment(offset, doc_ids, np.diff(bounds) + 1, pfor.encode(ids, percentile))
-                row, offset = row + len(texts), offset + len(ids)
+                row, offset = row + len(doc_ids), offset + len(ids)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text"))
     shards = texts.repartitionByRange(group_count(docs, text_bytes(docs), shard_bytes), "doc_id")
@@ -88,7 +87,8 @@ def read_token_files(
     """
     segments = spark.read.schema(_SEGMENTS).parquet(f"{folder}/segments")
     if doc_id_range:
-        segments = segments.where((F.col("last_doc_id") >= doc_id_range[0]) & (F.col("first_doc_id") <= doc_id_range[1]))
+        lowest, highest = doc_id_range
+        segments = segments.where((F.col("last_doc_id") >= lowest) & (F.col("first_doc_id") <= highest))
     # Sixteen bytes for each task that wrote the folder.
     shards = F.broadcast(spark.read.schema(_SHARDS).parquet(f"{folder}/shards"))
     placed = segments.join(shards, "shard").selectExpr("shard_start + offset AS start", "doc_ids", "lengths", "blocks")
@@ -99,8 +99,8 @@ def read_token_files(
                 doc_ids, bounds = doc_ids.values, bounds_of(lengths.values.to_numpy())
                 if doc_id_range:
                     known = doc_ids.drop_null().to_numpy()
-                    first = doc_ids.null_count + np.searchsorted(known, doc_id_range[0])
-                    last = max(first, doc_ids.null_count + np.searchsorted(known, doc_id_range[1], "right"))
+                    first = doc_ids.null_count + np.searchsorted(known, lowest)
+                    last = max(first, doc_ids.null_count + np.searchsorted(known, highest, "right"))
                     doc_ids, bounds = doc_ids[first:last], bounds[first : last + 1]
                 values = pfor.decode(blocks.as_py(), bounds[0], bounds[-1]).astype("<i4")
                 ids = (to_binary if as_bytes else to_lists)(values, bounds - bounds[0])
@@ -109,6 +109,17 @@ def read_token_files(
     return placed.mapInArrow(documents, f"doc_id bigint, start bigint, ids {'binary' if as_bytes else 'array<int>'}")
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(one.nbytes for one in held) >= _ENCODED_TOGETHER_BYTES:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _segment(offset: int, doc_ids: pa.Array, lengths: np.ndarray, blocks: bytes) -> pa.RecordBatch:
     whole = np.array([0, len(doc_ids)])
     return pa.record_batch(
@@ -123,55 +134,3 @@ def _segment(offset: int, doc_ids: pa.Array, lengths: np.ndarray, blocks: bytes)
             "blocks": [blocks],
         }
     )
-
-
-class TextEncoder:
-    """Gives batches of texts the ids of a tokenizer.
-
-    Many tokenizers drop white space and never look across it. A text's ids are then those of its words, one after the
-    other, and each distinct word needs encoding only once. Any other tokenizer gets whole texts.
-    """
-
-    def __init__(self, vocabulary: bytes):
-        self._tokenizer = Tokenizer.from_buffer(vocabulary)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        whole, *apart = self._each([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self.by_word = whole == list(chain.from_iterable(apart))
-        self._forget()
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the texts as a ragged array."""
-        if not self.by_word:
-            sequences = self._each(texts.to_pylist())
-            return np.fromiter(chain.from_iterable(sequences), np.uint32), bounds_of(list(map(len, sequences)))
-        split = pc.ascii_split_whitespace(texts)
-        words = pc.dictionary_encode(split.flatten())
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        numbers, occurrences = self._numbers_of(distinct), words.indices.to_numpy()
-        firsts = self._bounds[numbers]
-        counts = (self._bounds[numbers + 1] - firsts)[occurrences]
-        return self._ids[ranges(firsts[occurrences], counts)], bounds_of(counts)[split.offsets.to_numpy()]
-
-    def _each(self, texts: list[str]) -> list[list[int]]:
-        return [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-
-    def _forget(self) -> None:
-        self._numbers, self._ids, self._bounds = {}, np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
-    def _numbers_of(self, words: list[str]) -> np.ndarray:
-        """The rows of distinct words in the ragged array of remembered ids, to which new words are added."""
-        if len(self._numbers) > _MAX_REMEMBERED_WORDS:
-            self._forget()
-        numbers = np.fromiter(map(self._numbers.get, words, repeat(-1)), np.int64, len(words))
-        missing = np.flatnonzero(numbers < 0)
-        new, ids, counts = [words[i] for i in missing.tolist()], [self._ids], [np.diff(self._bounds)]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        numbers[missing] = len(self._numbers) + np.arange(len(new))
-        self._numbers.update(zip(new, count(len(self._numbers))))
-        self._ids, self._bounds = np.concatenate(ids), bounds_of(np.concatenate(counts))
-        return numbers

@@ -13,8 +13,9 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
-from rinkledger.llm import jobs, pfor, token_files
-from rinkledger.llm.token_files import DEFAULT_TOKENIZER, TextEncoder, read_token_files, write_token_files
+from rinkledger.llm import jobs, pfor
+from rinkledger.llm.text_encoder import TextEncoder
+from rinkledger.llm.token_files import DEFAULT_TOKENIZER, read_token_files, write_token_files
 from tests.llm.corpus import documents, sample_texts, text_of
 from tests.support import rows_of
 
@@ -55,17 +56,17 @@ def test_other_bytes_are_not_taken_for_a_segment():
 
 
 @pytest.mark.parametrize(("name", "by_word"), [(DEFAULT_TOKENIZER, True), ("byte_bpe_50k.json", False)])
-def test_batches_get_the_ids_of_the_library(monkeypatch, name, by_word):
-    monkeypatch.setattr(token_files, "_MAX_REMEMBERED_WORDS", 300)
-    parts = ["The", "ΟΔΟΣ", "İ", "'s", "'", " ", "  ", "\n", "\v", "\x1c", "\x85", "\xa0", "́", "12", "!", "😀", "\0"]
-    parts += ["<|endoftext|>", "<|startoftext|"]
+def test_batches_get_the_ids_of_the_library(name, by_word):
+    parts = ["The", "ΟΔΟΣ", "'s", "'", " ", "  ", "\n", "\v", "\x1c", "\x85", "\xa0", "12", "!", "😀", "\0", "ß", "_"]
+    parts += ["\N{COMBINING ACUTE ACCENT}", "<|endoftext|>", "<|startoftext|", ".", ",", "a.", "t", "e,"]
     chance, library, encoder = random.Random(8), Tokenizer.from_buffer(vocabulary(name)), TextEncoder(vocabulary(name))
     assert encoder.by_word == by_word
-    for _ in range(10):
-        texts = ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(100)]
-        ids, bounds = encoder.encode(pa.array(["skipped", *texts])[1:])
-        expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
-        assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
+    mixed = ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(3000)]
+    # In lower case, the first letter of the last word becomes a letter and an accent, which splits the word.
+    for texts in (mixed, [""], [" ", ""], ["?"], ["two words", "İstanbul"]):
+        slices = encoder.encode(pa.chunked_array([texts[:1], texts[1:]], pa.string()), slice_bytes=5000)
+        found = [part.tolist() for ids, bounds in slices for part in np.split(ids, bounds[1:-1])]
+        assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
 
 
 def test_odd_rows_are_stored_in_order_and_can_be_looked_up(spark, tmp_path):
@@ -88,5 +89,5 @@ def test_no_rows_give_an_empty_folder_that_is_never_overwritten(spark, tmp_path)
 
 def test_the_job_matches_the_library(spark, sample_dir):
     stored = stored_by_the_library(sorted(sample_texts(sample_dir).items()))
-    expected = [(doc_id, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))) for doc_id, start, ids in stored]
+    expected = [(i, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))) for i, start, ids in stored]
     assert rows_of(jobs.token_export(spark, sample_dir)) == expected
