@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rinkledger.storage.workspace import materialize_measured
 
-_BYTES_PER_FIELD = 16
+BYTES_PER_FIELD = 16
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -57,7 +57,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def size_in_bytes(rows: DataFrame) -> Column:
     """An aggregate that estimates the memory taken by flat rows, counting text at its full length."""
     texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
-    row_size = " + ".join([f"{_BYTES_PER_FIELD * len(rows.columns)}L", *texts])
+    row_size = " + ".join([f"{BYTES_PER_FIELD * len(rows.columns)}L", *texts])
     return F.expr(f"coalesce(sum({row_size}), 0)")
 
 

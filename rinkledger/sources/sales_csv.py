@@ -9,7 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkledger.functions.csv_text import BYTE_ORDER_MARK, split_fields, to_number, to_whole_number
-from rinkledger.operators.joins import broadcast_if_small, broadcast_within_limit, join_on, size_in_bytes
+from rinkledger.operators.joins import (
+    BYTES_PER_FIELD,
+    broadcast_if_small,
+    broadcast_within_limit,
+    join_on,
+    size_in_bytes,
+)
 from rinkledger.sources.schemas import SALES
 from rinkledger.storage.workspace import materialize_measured
 
@@ -50,21 +56,25 @@ def _beside_layouts(lines: DataFrame) -> DataFrame:
     numbers, and the text is neither sorted nor, up to some hundred thousand files, shuffled.
     """
     firsts = broadcast_if_small(lines.groupBy("file_id").agg(F.min("line_id").alias("line_id")).select("line_id"))
-    first_lines = lines.join(firsts, "line_id", "left_semi")
-    headers = first_lines.selectExpr("file_id", "line AS header", "xxhash64(line) AS layout")
-    headers, measured = materialize_measured(headers, size=size_in_bytes(headers.drop("header")))
-    files = broadcast_within_limit(headers.drop("header"), measured["size"])
-    layouts = broadcast_if_small(_layouts(headers.drop("file_id").distinct()))
+    # Files are listed under their header in runs of a bounded number of ids, so that one pass measures both sides.
+    runs = lines.join(firsts, "line_id", "left_semi").selectExpr("file_id", "line AS header", "file_id >> 12 AS run")
+    headers = _with_layout(runs.groupBy("header", "run").agg(F.collect_list("file_id").alias("files")))
+    headers, measured = materialize_measured(
+        headers, size=size_in_bytes(headers), files=F.expr("coalesce(sum(size(files)), 0)")
+    )
+    files = headers.selectExpr("explode(files) AS file_id", "layout")
+    files = broadcast_within_limit(files, 2 * BYTES_PER_FIELD * measured["files"])
+    layouts = broadcast_within_limit(headers.drop("files"), measured["size"])
     return join_on(join_on(lines, files, ["file_id"]), layouts, ["layout"])
 
 
-def _layouts(headers: DataFrame) -> DataFrame:
-    """For each header: its number of fields and the index of each sales column, -1 if absent."""
+def _with_layout(headers: DataFrame) -> DataFrame:
+    """For each header: a `layout` number, its number of fields and the index of each sales column, -1 if absent."""
     # The names sought are ASCII, so folding that range suffices and spares loading Unicode case tables.
     folded = F.translate(F.ltrim("header", F.lit(BYTE_ORDER_MARK)), string.ascii_uppercase, string.ascii_lowercase)
     indexes = [f"int(array_position(names, '{name.lower()}')) - 1 AS {name}_index" for name in SALES]
-    named = headers.withColumn("names", split_fields(folded))
-    return named.selectExpr("layout", "header", "array_size(names) AS width", *indexes)
+    named = headers.withColumns({"layout": F.xxhash64("header", "run"), "names": split_fields(folded)})
+    return named.selectExpr("layout", "files", "header", "array_size(names) AS width", *indexes)
 
 
 def _typed(texts: Mapping[str, Column], figure_type: str) -> list[Column]:

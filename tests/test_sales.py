@@ -128,8 +128,9 @@ def test_the_lines_of_a_hundred_thousand_files_are_neither_sorted_nor_shuffled(s
     spark.range(300_000).selectExpr("id AS line_id", "id DIV 3 AS file_id", line).write.parquet(f"{tmp_path}/lines")
     with mock.patch.object(sales_csv, "materialize_measured", wraps=sales_csv.materialize_measured) as find_headers:
         parsed = parse_exports(spark.read.parquet(f"{tmp_path}/lines"))
-    for step in (find_headers.call_args.args[0], parsed.where("Year IS NULL")):
-        plan = executed_plan(step)
+    # Above its join, the search for headers has only one line per file left.
+    search = executed_plan(find_headers.call_args.args[0]).partition("BroadcastHashJoin")[2]
+    for plan in (search, executed_plan(parsed.where("Year IS NULL"))):
         assert "FileScan" in plan and not re.search(r"Sort|\bExchange", plan)
     assert rows_of(parsed.selectExpr("count(Name)", "count(Genre)")) == [(100_000, 100_000)]
 
