@@ -32,6 +32,8 @@ N_GRAMS = N_SYMBOLS**ORDER
 _SWAP, _SIGN_IN_WORD = 1.5, 4.0
 _SKIP_SPACING, _SKIP_BREAK, _SKIP_DOUBLE, _SKIP_FURTHER = 0.3, 2.5, 4.5, 0.3
 _SPACING_AS_WRITTEN, _DOUBLE_IN_STRETCH = 2.0, 0.7
+# This share of all symbols is taken to be arbitrary, so that one unusual step cannot outweigh a whole word.
+_NOVELTY = 1e-3
 # Longer stretches of doubt are decoded in parts of this many bytes, side by side.
 _MAX_STEPS = 128
 # No UTF-8 text holds this byte.
@@ -102,7 +104,7 @@ def _witten_bell_costs(counts: np.ndarray) -> np.ndarray:
         kinds = np.maximum(np.count_nonzero(seen, axis=1, keepdims=True), 1)
         shorter = np.tile(chances, (len(seen) // len(chances), 1))
         chances = (seen + kinds * shorter) / (seen.sum(axis=1, keepdims=True) + kinds)
-    return -np.log(chances).astype(np.float32).ravel()
+    return -np.log((1 - _NOVELTY) * chances + _NOVELTY / N_SYMBOLS).astype(np.float32).ravel()
 
 
 class Lattice:
