@@ -2,13 +2,15 @@
 
 Windows of every item size slide over each document, word by word. A multi-index returns all items whose fingerprint
 lies within a Hamming radius of a window's, and the exact similarity of their weighted shingles decides. Sizes are
-rounded down to four steps per doubling, so the work grows with the logarithm of the range of item lengths.
+rounded down to four steps per doubling, so the work grows with the logarithm of the range of item lengths. An item is
+also indexed by its shortest beginning and end that could pass for it, since quotations often leave out the other end.
 
 The benchmark goes to the executors in blocks of bounded size. The corpus is scanned once per block, never shuffled.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,8 +30,8 @@ from rinkledger.storage.workspace import materialize_as_parquet
 
 _MATCHES = "array<struct<item_id:bigint,start:bigint,end:bigint,similarity:double>>"
 _MATCH = pa.struct({"item_id": pa.int64(), "start": pa.int64(), "end": pa.int64(), "similarity": pa.float64()})
-# The vote sums take 128 bytes per word, and should stay in the processor's cache.
-_SLICE_BYTES = 96 << 10
+# The vote sums take 128 bytes per word, so slices are kept small.
+_SLICE_BYTES = 256 << 10
 
 
 @dataclass(frozen=True)
@@ -45,13 +47,20 @@ class Overlap:
     similarity: float = 0.75
     block_bytes: int = 1 << 20
 
+    def window_sizes(self, n_words: int) -> set[int]:
+        """The sizes that an item is indexed by: its own, and that of a part with just enough of its shingles."""
+        unshingled = min(self.shingle_words - 1, n_words)
+        enough = unshingled + math.ceil(self.similarity * (n_words - unshingled))
+        return {window_size(n_words), window_size(enough)} - {0}
+
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """One row for each document and each benchmark item (`item_id`, `text`) in it. Clean documents have no row.
 
     Returns `doc_id`, `item_id`, and the most similar window's `start`, `end` (word numbers, end exclusive) and
     `similarity`. A tie goes to the closer fingerprint, then to the earlier window. Case and punctuation do not count.
-    An unchanged item is always found; an edited one if its fingerprint has moved by no more than the radius.
+    An unchanged item is always found. So is one that is cut off at one end, if what is left has enough of its shingles
+    by number and by weight. One that is edited inside is found if a fingerprint has moved by no more than the radius.
 
     Null and wordless texts match nothing, on either side. Ids are only carried along, null ones too. Repeated documents
     are each reported, repeated items once. Texts of any length are searched whole. An empty table gives no rows.
@@ -64,7 +73,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The rows for which `benchmark_matches` finds nothing, with all their columns."""
     for number, items in enumerate(_blocks(benchmark, overlap.block_bytes)):
-        # Storing what the earlier blocks left means that a task never holds more than one index.
+        # Storing what the earlier blocks left means that a task never holds more than one block's indexes.
         docs = (materialize_as_parquet(docs) if number else docs).where(F.size(_matches(items, overlap)) == 0)
     return docs
 
@@ -96,19 +105,18 @@ class ItemFinder:
     def __init__(self, items: list[tuple[int, str]], overlap: Overlap):
         self._overlap, self._item_ids = overlap, [item_id for item_id, _ in items]
         self._items = _Passages(pa.array([text for _, text in items], pa.string()))
-        # An item is indexed by windows that together cover it: usually one at its start and one at its end.
+        # In each size, an item is indexed by windows that together cover it: usually one at either end.
         windows = [
             (item, offset, size)
             for item, count in enumerate(self._items.words.counts.tolist())
-            if (size := window_size(count))
+            for size in overlap.window_sizes(count)
             for offset in (*range(0, count - size, size), count - size)
         ]
-        self._item, self._offset, self._size = np.array(windows, np.int64).reshape(-1, 3).T
-        self._sizes = sorted(set(self._size.tolist()))
-        starts, fingerprints = self._items.words.bounds[self._item] + self._offset, np.zeros(len(windows), np.uint64)
-        for size in self._sizes:
-            fingerprints[self._size == size] = self._items.simhash.fingerprints(size)[starts[self._size == size]]
-        self._index = HammingIndex(fingerprints, overlap.radius)
+        windows, self._indexes = np.array(windows, np.int64).reshape(-1, 3), {}
+        for size in np.unique(windows[:, 2]).tolist():
+            owners, offsets, _ = windows[windows[:, 2] == size].T
+            fingerprints = self._items.simhash.fingerprints(size)[self._items.words.bounds[owners] + offsets]
+            self._indexes[size] = HammingIndex(fingerprints, overlap.radius), owners, offsets
 
     def find(self, texts: pa.Array) -> pa.Array:
         """The matches in each text."""
@@ -132,11 +140,11 @@ class ItemFinder:
     def _candidates(self, passages: _Passages) -> Iterator[tuple[int, int, int, int]]:
         """For each close window: its distance, where the whole item would start, the text and the item."""
         bounds = passages.words.bounds
-        for size in self._sizes:
-            starts, windows, distances = self._index.search(passages.simhash.fingerprints(size))
+        for size, (index, owners, offsets) in self._indexes.items():
+            starts, windows, distances = index.search(passages.simhash.fingerprints(size))
             texts = np.searchsorted(bounds, starts, "right") - 1
-            fitting = (self._size[windows] == size) & (starts + size <= bounds[texts + 1])
-            columns = (distances, starts - self._offset[windows], texts, self._item[windows])
+            fitting = starts + size <= bounds[texts + 1]
+            columns = (distances, starts - offsets[windows], texts, owners[windows])
             yield from zip(*(column[fitting].tolist() for column in columns))
 
 

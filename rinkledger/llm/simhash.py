@@ -6,7 +6,7 @@ from itertools import combinations
 
 import numpy as np
 
-from rinkledger.llm.batches import bounds_of, ranges
+from rinkledger.llm.batches import bounds_of, first_of_run, ranges
 
 MAX_WEIGHT = 8
 # The votes of a window must fit 16 bits.
@@ -14,6 +14,8 @@ MAX_WINDOW = 2048
 
 # The lowest bit and the width of each block of a fingerprint.
 _BLOCKS = ((0, 21), (21, 21), (42, 22))
+# A window's tallies take 128 bytes, and should stay in the processor's cache until they are packed.
+_WINDOWS_AT_ONCE = 2048
 
 
 class SlidingSimHash:
@@ -32,15 +34,21 @@ class SlidingSimHash:
 
     def fingerprints(self, length: int) -> np.ndarray:
         """One fingerprint for each position at which a whole window of `length` features starts."""
-        tallies = (self._sums[length:] - self._sums[:-length]).view(np.uint16)
-        return np.packbits(tallies > MAX_WEIGHT * length).view(np.uint64)
+        at_start, at_end = self._sums[:-length], self._sums[length:]
+        fingerprints = np.empty(len(at_start), np.uint64)
+        for first in range(0, len(fingerprints), _WINDOWS_AT_ONCE):
+            some = slice(first, first + _WINDOWS_AT_ONCE)
+            tallies = (at_end[some] - at_start[some]).view(np.uint16)
+            fingerprints[some] = np.packbits(tallies > MAX_WEIGHT * length).view(np.uint64)
+        return fingerprints
 
 
 class HammingIndex:
     """Multi-index hashing (Norouzi et al., 2012) over three blocks of bits.
 
     Two fingerprints within `radius` differ by at most a third of it in one of the blocks. Each block's table lists a
-    fingerprint under all values that close to its own, so three exact lookups miss nothing.
+    fingerprint under all values that close to its own, so three exact lookups miss nothing. A bitmap of the listed
+    values, small enough for the processor's cache, answers most lookups.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
@@ -49,18 +57,25 @@ class HammingIndex:
             counts = range(radius // len(_BLOCKS) + 1)
             flips = np.array([sum(1 << bit for bit in bits) for n in counts for bits in combinations(range(width), n)])
             keys = (_block(fingerprints, shift, width)[:, None] ^ flips).ravel()
-            listed = np.bincount(keys, minlength=1 << width)
-            entries = (np.argsort(keys) // len(flips)).astype(np.int32)
-            self._tables.append((listed > 0, bounds_of(listed).astype(np.int32), entries))
+            order, occupied = np.argsort(keys), np.zeros(1 << width, bool)
+            occupied[keys] = True
+            bitmap = np.packbits(occupied, bitorder="little")
+            bounds = np.append(np.flatnonzero(first_of_run(keys[order])), len(keys))
+            lookups = (bounds_of(np.bitwise_count(bitmap)), bounds, order // len(flips))
+            self._tables.append((bitmap, *(values.astype(np.int32) for values in lookups)))
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The query number, the fingerprint number and the distance of every close pair, up to once per block."""
         found = []
-        for (shift, width), (occupied, bounds, entries) in zip(_BLOCKS, self._tables):
+        for (shift, width), (bitmap, listed_before, bounds, entries) in zip(_BLOCKS, self._tables):
             keys = _block(queries, shift, width)
-            asking = np.flatnonzero(occupied.take(keys))
-            firsts = bounds.take(keys[asking])
-            counts = bounds.take(keys[asking] + 1) - firsts
+            places, bits = keys >> 3, keys.astype(np.uint8) & 7
+            from_key_on = bitmap.take(places) >> bits
+            asking = np.flatnonzero((from_key_on & 1).view(bool))
+            # A listed value's number is that of the set bits before its own.
+            numbers = listed_before.take(places[asking] + 1) - np.bitwise_count(from_key_on[asking])
+            firsts = bounds.take(numbers)
+            counts = bounds.take(numbers + 1) - firsts
             asking, listed = np.repeat(asking, counts), entries.take(ranges(firsts, counts))
             distances = np.bitwise_count(queries.take(asking) ^ self._fingerprints.take(listed))
             close = np.flatnonzero(distances <= self._radius)

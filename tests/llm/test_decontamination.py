@@ -55,6 +55,17 @@ def test_restyled_and_lightly_edited_items_count_but_shuffled_and_partial_ones_d
     assert rows_of(found, "doc_id", "similarity") == [(0, 1.0), (1, pytest.approx(unharmed))]
 
 
+@pytest.mark.parametrize("end", ["first", "last"])
+def test_an_item_that_is_cut_off_is_found_exactly_as_long_as_enough_is_left(spark, end):
+    items = {n: [f"w{n:03}x{i:03}" for i in range(n)] for n in range(9, 70)}
+    cases = [(n, left) for n in items for left in range(n // 2, n)]
+    parts = [items[n][:left] if end == "first" else items[n][-left:] for n, left in cases]
+    docs = documents(spark, [" ".join(prose(20, i) + part + prose(20, -i)) for i, part in enumerate(parts)])
+    found = benchmark_matches(docs, benchmark(spark, [(n, " ".join(words)) for n, words in items.items()]))
+    expected = [(i, n) for i, (n, left) in enumerate(cases) if left - 4 >= 0.75 * (n - 4)]
+    assert rows_of(found, "doc_id", "item_id") == expected
+
+
 def test_an_item_split_over_two_documents_is_not_found(spark):
     item = prose(32, "item")
     halves = documents(spark, [" ".join(item[:16]), " ".join(item[16:])]).coalesce(1)
