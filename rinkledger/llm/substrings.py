@@ -6,6 +6,9 @@ stretches of repeated ones are extended to twice the length, until the wanted le
 Documents are dealt into chunks once and stay there. At each level a chunk sends the fingerprints of its candidates to
 buckets, and the buckets send back those that they saw twice. No position ever travels, and a chunk sends a fingerprint
 at most twice, so a passage that fills a third of the corpus costs its bucket two entries per chunk.
+
+Rows that agree in both id and text would all be dealt to one chunk. Where they could overfill it, two of them stand in
+for the rest, and the result is joined back to every one.
 """
 
 from __future__ import annotations
@@ -30,11 +33,19 @@ from rinkledger.llm.batches import (
     to_struct,
     window_hashes,
 )
-from rinkledger.llm.expressions import group_count, or_empty, text_bytes
+from rinkledger.llm.expressions import group_count, or_empty
+from rinkledger.operators.joins import broadcast_if_small, join_on
+from rinkledger.storage.workspace import materialize_as_parquet
 
 _CHUNKS_PER_BUCKET = 8
+# What a row takes in its chunk besides its text.
+_ROW_BYTES = 24
+_ROW_KEY = ("doc_id", "text_hash")
 _PACKET = "chunk bigint, bucket bigint, fingerprints binary"
-_RESULT = "doc_id bigint, text string, n_words bigint, n_removed bigint, removed array<struct<start:bigint,end:bigint>>"
+_RESULT = (
+    "doc_id bigint, text_hash bigint, text string, n_words bigint, n_removed bigint, "
+    "removed array<struct<start:bigint,end:bigint>>"
+)
 
 
 @dataclass(frozen=True)
@@ -70,11 +81,29 @@ def remove_repeated_passages(
     """
     if min(window, first_length) < 1:
         raise ValueError("A window needs at least one word")
-    size, levels = text_bytes(docs), doubling_levels(first_length, window)
-    n_chunks, n_buckets = (group_count(docs, size, n * chunk_bytes) for n in (1, _CHUNKS_PER_BUCKET))
-    texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text"))
+    levels = doubling_levels(first_length, window)
+    texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text")).withColumn("text_hash", F.xxhash64("text"))
+    census = texts.groupBy(*_ROW_KEY).agg(
+        F.count("*").alias("copies"), F.sum(F.octet_length("text") + _ROW_BYTES).alias("bytes")
+    )
+    crowded = (F.col("copies") > 2) & (F.col("bytes") > chunk_bytes)
+    size, n_crowds = census.agg(F.coalesce(F.sum("bytes"), F.lit(0)), F.count_if(crowded)).first()
+    if not n_crowds:
+        return _doubled(texts, levels, size, chunk_bytes).drop("text_hash")
+
+    crowds = broadcast_if_small(census.where(crowded).select(*_ROW_KEY))
+    members, others = (join_on(texts, crowds, _ROW_KEY, how) for how in ("left_semi", "left_anti"))
+    stand_ins = members.distinct()
+    results = materialize_as_parquet(_doubled(others.union(stand_ins).union(stand_ins), levels, size, chunk_bytes))
+    shared, own = (join_on(results, crowds, _ROW_KEY, how) for how in ("left_semi", "left_anti"))
+    return own.unionByName(join_on(members.select(*_ROW_KEY), shared.distinct(), _ROW_KEY)).drop("text_hash")
+
+
+def _doubled(texts: DataFrame, levels: list[Level], size: int, chunk_bytes: int) -> DataFrame:
+    """Take rows of about `size` bytes through all levels. Each result keeps its row's `text_hash`."""
+    n_chunks, n_buckets = (group_count(texts, size, n * chunk_bytes) for n in (1, _CHUNKS_PER_BUCKET))
     # Every level reads the files of this one shuffle.
-    chunks = texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), n_chunks)).repartition("chunk")
+    chunks = texts.withColumn("chunk", F.pmod(F.xxhash64(*_ROW_KEY), n_chunks)).repartition("chunk")
 
     def beside_repeats(candidates: DataFrame, level: Level):
         repeats = candidates.groupBy("bucket").applyInArrow(lambda packets: _seen_twice(packets, level), _PACKET)
@@ -153,6 +182,7 @@ def _cut(chunk: pa.Table, repeats: pa.Table, level: Level) -> pa.Table:
     return pa.table(
         {
             "doc_id": chunk["doc_id"],
+            "text_hash": chunk["text_hash"],
             "text": pc.binary_join(to_lists(words.spelt(kept), kept_bounds), " "),
             "n_words": words.counts,
             "n_removed": words.counts - np.diff(kept_bounds),

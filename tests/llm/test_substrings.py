@@ -1,9 +1,10 @@
 import random
 from collections import Counter
+from unittest import mock
 
 import pytest
 
-from rinkledger.llm import jobs, jobs_sql
+from rinkledger.llm import jobs, jobs_sql, substrings
 from rinkledger.llm.substrings import doubling_levels, remove_repeated_passages
 from tests.llm.corpus import by_id, documents, prose, text_of, words_of
 from tests.support import assert_same_table, executed_plan, rows_of, run_sql
@@ -52,6 +53,17 @@ def test_odd_rows(spark):
     ]
 
 
+def test_rows_that_repeat_very_often_keep_their_results_without_filling_a_chunk(spark, as_if_large):
+    crowd = text_of(50, "crowd")
+    rows = [(None, crowd)] * 900 + [(1, "too short")] * 900 + [(2, None)] * 900
+    rows += [(1, text_of(40, "same id")), (None, "no id"), (3, f"{text_of(9, 3)} {crowd}")]
+    with mock.patch.object(substrings, "_doubled", wraps=substrings._doubled) as doubled:
+        result = remove_repeated_passages(documents(spark, rows), chunk_bytes=10_000)
+    expected = [(doc_id, *kept) for (doc_id, _), kept in zip(rows, kept_by_brute_force([row[1] for row in rows], 35))]
+    assert Counter(rows_of(result.drop("removed"))) == Counter(expected)
+    assert doubled.call_args.args[0].count() == 3 * 2 + 3
+
+
 def test_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
 
