@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkledger.llm import pfor
@@ -23,6 +23,8 @@ from rinkledger.llm.batches import bounds_of, to_binary, to_lists
 from rinkledger.llm.expressions import group_count, or_empty, text_bytes
 from rinkledger.llm.text_encoder import TextEncoder
 from rinkledger.llm.vocabularies import broadcast_vocabulary
+from rinkledger.operators.joins import BYTES_PER_FIELD, broadcast_within_limit
+from rinkledger.operators.sequences import totals_before
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
@@ -73,8 +75,8 @@ def write_token_files(
     packed.write.options(**layout).parquet(f"{folder}/segments", compression="none")
 
     totals = spark.read.schema(_SEGMENTS).parquet(f"{folder}/segments").groupBy("shard").agg(F.sum("n_ids").alias("n"))
-    shard_start = F.sum("n").over(Window.orderBy("shard")) - F.col("n")
-    totals.select("shard", shard_start.alias("shard_start")).write.parquet(f"{folder}/shards")
+    starts = totals_before(totals, [], ["shard"], shard_start=F.col("n"))
+    starts.select("shard", "shard_start").write.parquet(f"{folder}/shards")
 
 
 def read_token_files(
@@ -89,8 +91,8 @@ def read_token_files(
     if doc_id_range:
         lowest, highest = doc_id_range
         segments = segments.where((F.col("last_doc_id") >= lowest) & (F.col("first_doc_id") <= highest))
-    # Sixteen bytes for each task that wrote the folder.
-    shards = F.broadcast(spark.read.schema(_SHARDS).parquet(f"{folder}/shards"))
+    shards = spark.read.schema(_SHARDS).parquet(f"{folder}/shards")
+    shards = broadcast_within_limit(shards, shards.count() * len(shards.columns) * BYTES_PER_FIELD)
     placed = segments.join(shards, "shard").selectExpr("shard_start + offset AS start", "doc_ids", "lengths", "blocks")
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
