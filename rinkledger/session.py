@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs serve no web page. Spark's event log holds the same figures.
+    "spark.ui.enabled": "false",
 }
 
 
