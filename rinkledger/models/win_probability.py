@@ -9,6 +9,7 @@ from rinkledger.functions.numbers import clamp
 from rinkledger.functions.shots import REGULATION_SECONDS, home_lead, is_playoff
 from rinkledger.models.logistic import FIRST_HELD_OUT_SEASON, fit_logistic
 from rinkledger.operators.copies import each_once
+from rinkledger.storage.workspace import materialize
 
 _CLOCK_STEP_SECONDS = 30
 # Keeps the weight of a lead finite when no time is left.
@@ -18,7 +19,7 @@ _LAST_MOMENTS = 0.05
 def win_probabilities(shots: DataFrame, first_held_out_season: int = FIRST_HELD_OUT_SEASON) -> DataFrame:
     """Every shot with a known time, score and winner once, with its `home_win_probability`."""
     lead = home_lead().try_cast("int").alias("home_lead")
-    moments = (
+    moments = materialize(
         each_once(shots.select("shotID", "season", "game_id", "time", lead, "homeTeamWon", "isPlayOffGame"), "shotID")
         .where("time IS NOT NULL AND home_lead IS NOT NULL AND homeTeamWon IN (0, 1)")
         .withColumn("held_out", F.col("season") >= first_held_out_season)
