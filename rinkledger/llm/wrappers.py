@@ -2,8 +2,8 @@
 
 1. A few pages of each host are matched with each other, and the most typical tree becomes the host's pattern.
 2. Every page is aligned with that pattern by simple tree matching, which puts each of its blocks into a slot.
-3. Spark counts, over all distinct pages of the host, how often each text fills each slot. Constant texts, and slots
-   that rotate through a few texts, are template. The other slots vary and hold content.
+3. Spark counts, over all distinct articles of the host, how often each text fills each slot. Copies of an article count
+   once. Constant texts, and the few texts that a slot rotates through, are template. Any other text may be content.
 4. On each page, the container whose slots bring the most fresh text is the article.
 
 Reader comments and adverts vary too, so what a page itself marks as such is never content. Only hashes and counts are
@@ -31,7 +31,7 @@ from rinkledger.operators.joins import broadcast_if_small, join_on
 from rinkledger.storage.workspace import materialize_as_parquet
 
 _HOST = r"^(?:[^/?#]*//)?(?:[^/?#]*@)?([^/?#:]*)"
-_FILLINGS = pa.list_(pa.struct({"slot": pa.int64(), "text": pa.int64(), "chars": pa.int64()}))
+_FILLINGS = pa.list_(pa.struct({"slot": pa.int64(), "text": pa.int64(), "chars": pa.int64(), "weight": pa.int64()}))
 _ROWS_AT_ONCE = 256
 # Slots that are rarer than this stay out of the wrapper, which bounds its size. Each page then judges them itself.
 _LEAST_SLOT_SHARE = 0.02
@@ -44,14 +44,16 @@ _SHORTEST_MENU = 3
 class Induction:
     """What counts as template.
 
-    A text does if it fills its slot on `constant_share` of a host's distinct pages, and on `least_pages` of them. A
-    whole slot does if its texts come `rotation` times each on average. `seed_pages` pages compete to be the pattern.
+    A text does if it fills its slot in `constant_share` of a host's distinct articles, and in `least_pages` of them. So
+    does one that recurs in `rotation_share` of the articles, and in `rotation` of them, if such texts make up
+    `constant_share` of all that fills the slot. `seed_pages` pages compete to be the pattern.
     """
 
     constant_share: float = 0.8
     least_pages: int = 3
     rotation: int = 8
     seed_pages: int = 5
+    rotation_share: float = 0.1
 
 
 def extract_main_text(pages: DataFrame, induction: Induction = Induction()) -> DataFrame:
@@ -76,22 +78,35 @@ def induce_wrappers(pages: DataFrame, induction: Induction = Induction()) -> Dat
     aligned = materialize_as_parquet(
         join_on(pages, patterns, ["host"]).select("host", fillings.alias("fillings")).distinct()
     ).where(F.size("fillings") > 0)
+    # Counting by pages shows where the articles are, and thereby which pages are copies of one.
+    by_pages = broadcast_if_small(_describe_slots(aligned, induction))
+    article = _page_function(lambda: _Aligner().article_key, pa.int64())("fillings", "slots")
+    keyed = join_on(aligned, by_pages, ["host"], "left").select("host", "fillings", article.alias("article"))
+    one_copy = F.min_by("fillings", F.xxhash64("fillings")).alias("fillings")
+    articles = materialize_as_parquet(keyed.groupBy("host", "article").agg(one_copy))
+    return _describe_slots(articles, induction).join(patterns, "host")
+
+
+def _describe_slots(aligned: DataFrame, induction: Induction) -> DataFrame:
+    """Each host's `slots` as JSON, from rows of `fillings` that count once each."""
     sizes = aligned.groupBy("host").agg(F.count("*").alias("pages"))
     texts = aligned.select("host", F.inline("fillings")).groupBy("host", "slot", "text")
     counted = join_on(texts.agg(F.count("*").alias("uses"), F.max("chars").alias("chars")), sizes, ["host"])
 
     uses, n_pages = F.col("uses"), F.col("pages")
     constant = (uses >= induction.least_pages) & (uses >= induction.constant_share * n_pages)
+    recurring = constant | ((uses >= induction.rotation) & (uses >= induction.rotation_share * n_pages))
     slots = counted.groupBy("host", "pages", "slot").agg(
         F.sum("uses").alias("uses"),
         (F.sum(F.expr("chars DIV uses")) / n_pages).alias("fresh_chars"),
-        (F.sum("uses") >= induction.rotation * F.count("*")).alias("rotates"),
+        (F.sum(uses * recurring.cast("int")) >= induction.constant_share * F.sum("uses")).alias("rotates"),
         (2 * F.count("*") > F.sum("uses") + 1).alias("varies"),
         F.collect_list(F.when(constant, F.col("text"))).alias("constants"),
+        F.collect_list(F.when(recurring, F.col("text"))).alias("recurring"),
     )
     common = slots.where(uses >= _LEAST_SLOT_SHARE * n_pages).groupBy("host")
-    described = F.to_json(F.collect_list(F.struct("slot", "fresh_chars", "rotates", "varies", "constants")))
-    return common.agg(described.alias("slots")).join(patterns, "host")
+    described = F.struct("slot", "fresh_chars", "rotates", "varies", "constants", "recurring")
+    return common.agg(F.to_json(F.collect_list(described)).alias("slots"))
 
 
 def _patterns(pages: DataFrame, seed_pages: int) -> DataFrame:
@@ -133,9 +148,34 @@ class _Aligner:
         self._slots = remember(lambda text: {slot["slot"]: slot for slot in json.loads(text or "[]")})
         self._slot_number = remember(lambda parent, label, place: _hash(f"{parent}/{label}/{place}"))
 
-    def fillings(self, html: str, pattern: str) -> list[tuple[int, int, int]]:
-        """The page's distinct (slot, hash of the text, characters outside links)."""
-        return sorted({(node.slot, _hash(text), chars) for node, text, chars in self._aligned(html, pattern)})
+    def fillings(self, html: str, pattern: str) -> list[tuple[int, int, int, int]]:
+        """The page's distinct (slot, hash of the text, characters outside links, weight). Furniture weighs nothing."""
+        blocks, weights = self._aligned(html, pattern), {}
+        for container, own in _by_container(_without_furniture(blocks, {})).items():
+            weights.update(dict.fromkeys((block.node for block in own), _weight(container, own)))
+        distinct = {(node.slot, _hash(text)): (chars, weights.get(node, 0)) for node, text, chars in blocks}
+        return sorted(place + size for place, size in distinct.items())
+
+    def article_key(self, fillings: list[dict], slots: str | None) -> int:
+        """What the copies of an article share: a hash of its body, the page's most promising slot.
+
+        Where over two thirds of the body recur on the host, the rest is taken for what was put into this copy.
+        """
+        slots, by_slot = self._slots(slots), defaultdict(list)
+        for filling in fillings:
+            by_slot[filling["slot"]].append(filling)
+
+        def chars(some: list[dict]) -> int:
+            return sum(filling["chars"] for filling in some)
+
+        def promise(slot: int) -> tuple[float, int]:
+            weight, own = max(filling["weight"] for filling in by_slot[slot]), chars(by_slot[slot])
+            return weight * slots.get(slot, {}).get("fresh_chars", own), weight * own
+
+        slot = max(by_slot, key=promise)
+        body, recurring = by_slot[slot], set(slots.get(slot, {}).get("recurring", ()))
+        copied = [filling for filling in body if filling["text"] in recurring]
+        return _hash(str([filling["text"] for filling in (copied if 3 * chars(copied) > 2 * chars(body) else body)]))
 
     def main_text(self, html: str, pattern: str | None, slots: str | None) -> str:
         slots = self._slots(slots)
@@ -193,9 +233,7 @@ def _article(blocks: list[Block], slots: dict[int, dict]) -> list[Block]:
     """The blocks of the article element around the core. Without one, those from the title to the core's last part."""
     if not blocks:
         return []
-    own = defaultdict(list)
-    for block in blocks:
-        own[block.node.container()].append(block)
+    own = _by_container(blocks)
     core = max(own, key=lambda container: _promise(container, own[container], slots))
     declared = [node for node in core.lineage() if node.tag == "article"][:1]
     parts = set(declared or _parts_like(core, len(own[core])))
@@ -205,14 +243,25 @@ def _article(blocks: list[Block], slots: dict[int, dict]) -> list[Block]:
     return _without_link_lists(opening) + body if declared else _without_link_lists(opening + body)
 
 
+def _by_container(blocks: list[Block]) -> dict[Node, list[Block]]:
+    own = defaultdict(list)
+    for block in blocks:
+        own[block.node.container()].append(block)
+    return own
+
+
 def _promise(container: Node, blocks: list[Block], slots: dict[int, dict]) -> float:
     """The fresh text that a container's slots bring on the host's average page. An unknown slot counts as it is."""
     chars = Counter()
     for block in blocks:
         chars[block.node.slot] += block.unlinked_chars
     fresh = sum(slots[slot]["fresh_chars"] if slot in slots else own for slot, own in chars.items())
+    return fresh * _weight(container, blocks)
+
+
+def _weight(container: Node, blocks: list[Block]) -> int:
     titled = any(block.node.tag == "h1" for block in blocks)
-    return fresh * (_ARTICLE_WEIGHT if titled or any(node.tag == "article" for node in container.lineage()) else 1)
+    return _ARTICLE_WEIGHT if titled or any(node.tag == "article" for node in container.lineage()) else 1
 
 
 def _parts_like(core: Node, n_blocks: int) -> list[Node]:
@@ -243,7 +292,8 @@ def _without_template(blocks: list[Block], slots: dict[int, dict]) -> list[Block
 
     def varies(block: Block) -> bool:
         slot = slots.get(block.node.slot)
-        return not slot or not (slot["rotates"] or (slot["constants"] and _hash(block.text) in slot["constants"]))
+        template = slot and slot["recurring" if slot["rotates"] else "constants"]
+        return not template or _hash(block.text) not in template
 
     varying = list(filter(varies, blocks))
     # Judged by the host's usual article as well, so that a short article does not bring the template back.

@@ -110,6 +110,48 @@ def test_an_article_that_a_host_repeats_is_not_template(spark):
     assert set(by_id(extract_main_text(pages(spark, rows)), "text", "page_id").values()) == {"\n".join(article(3))}
 
 
+def count_misread(spark, markups, articles):
+    """How many of these pages, all of one host, do not give exactly their article."""
+    rows = [(n, f"http://host.example/{n}", markup) for n, markup in enumerate(markups)]
+    texts = by_id(extract_main_text(pages(spark, rows)), "text", "page_id")
+    return sum(texts[n].split("\n") != lines for n, lines in enumerate(articles))
+
+
+def mostly_copies():
+    """900 copies of a two-paragraph article, and 100 unique articles of five."""
+    sizes = [("copy", 2)] * 900 + [(n, 5) for n in range(100)]
+    return [[text_of(5, f"title{n}"), *(text_of(30, f"{n}/{i}") for i in range(size))] for n, size in sizes]
+
+
+@pytest.mark.parametrize("advert", ["<div class=ad>{}</div>", "<div>{}</div>"], ids=["marked", "unmarked"])
+def test_copies_that_dominate_a_host_count_as_one_article(spark, advert):
+    articles = mostly_copies()
+    markups = [
+        f"{advert.format(text_of(9, n))}<article><h1>{title}</h1>{wrapped(body)}{'<p>Thanks.' * (n >= 900)}</article>"
+        for n, (title, *body) in enumerate(articles)
+    ]
+    assert count_misread(spark, markups, articles) == 0
+
+
+def test_copies_with_a_line_of_their_own_keep_their_text(spark):
+    articles = [[*texts, text_of(15, n)] for n, texts in enumerate(mostly_copies())]
+    markups = [f"<article><h1>{title}</h1>{wrapped(body)}</article>" for title, *body in articles]
+    assert count_misread(spark, markups, articles) == 0
+
+
+@pytest.mark.parametrize("n_articles", [40, 400])
+def test_subheadings_that_few_articles_share_stay_in_a_crawl_of_any_size(spark, n_articles):
+    articles = [[text_of(3, f"heading{n % 25}"), *article(n)] for n in range(n_articles)]
+    markups = [f"<article><h2>{heading}</h2>{wrapped(body)}</article>" for heading, *body in articles]
+    assert count_misread(spark, markups, articles) == 0
+
+
+def test_a_unique_text_stays_in_a_slot_that_otherwise_rotates(spark):
+    notes = [text_of(8, n % 2 if n else "unique") for n in range(60)]
+    markups = [f"<article>{wrapped(article(n))}<h3>{note}</h3></article>" for n, note in enumerate(notes)]
+    assert count_misread(spark, markups, [[*article(0), notes[0]], *map(article, range(1, 60))]) == 0
+
+
 def test_odd_rows(spark):
     long = [text_of(10, seed) for seed in range(20_000)]
     rows = [(None, "http://a.example", "<p>no id"), (1, "http://a.example/1", None), (2, "http://a.example/2", "")]
