@@ -5,16 +5,20 @@ lies within a Hamming radius of a window's, and the exact similarity of their we
 rounded down to four steps per doubling, so the work grows with the logarithm of the range of item lengths. An item is
 also indexed by its shortest beginning and end that could pass for it, since quotations often leave out the other end.
 
+An edit inside an item can move its fingerprint beyond any affordable radius. So each item also has anchors: its rarest
+shingles, so many that no window can pass without one. The windows around an anchor are verified too, which misses none.
+
 The benchmark goes to the executors in blocks of bounded size. The corpus is scanned once per block, never shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkledger.llm.batches import Words, bounds_of, spaced_bytes, text_function, window_hashes
+from rinkledger.llm.batches import Words, bounds_of, contained, ranges, spaced_bytes, text_function, window_hashes
 from rinkledger.llm.expressions import text_bytes
 from rinkledger.llm.simhash import MAX_WEIGHT, MAX_WINDOW, HammingIndex, SlidingSimHash
 from rinkledger.storage.workspace import materialize_as_parquet
@@ -32,6 +36,7 @@ _MATCHES = "array<struct<item_id:bigint,start:bigint,end:bigint,similarity:doubl
 _MATCH = pa.struct({"item_id": pa.int64(), "start": pa.int64(), "end": pa.int64(), "similarity": pa.float64()})
 # The vote sums take 128 bytes per word, so slices are kept small.
 _SLICE_BYTES = 256 << 10
+_FILTER_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -58,9 +63,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     """One row for each document and each benchmark item (`item_id`, `text`) in it. Clean documents have no row.
 
     Returns `doc_id`, `item_id`, and the most similar window's `start`, `end` (word numbers, end exclusive) and
-    `similarity`. A tie goes to the closer fingerprint, then to the earlier window. Case and punctuation do not count.
-    An unchanged item is always found. So is one that is cut off at one end, if what is left has enough of its shingles
-    by number and by weight. One that is edited inside is found if a fingerprint has moved by no more than the radius.
+    `similarity`. A tie goes to the closer fingerprint within the radius, then to the earlier window. Case and
+    punctuation do not count. An item is found whenever a window of its length is similar enough, be it unchanged, cut
+    off or edited inside.
 
     Null and wordless texts match nothing, on either side. Ids are only carried along, null ones too. Repeated documents
     are each reported, repeated items once. Texts of any length are searched whole. An empty table gives no rows.
@@ -117,15 +122,17 @@ class ItemFinder:
             owners, offsets, _ = windows[windows[:, 2] == size].T
             fingerprints = self._items.simhash.fingerprints(size)[self._items.words.bounds[owners] + offsets]
             self._indexes[size] = HammingIndex(fingerprints, overlap.radius), owners, offsets
+        self._anchors = _AnchorIndex(self._items, overlap)
 
     def find(self, texts: pa.Array) -> pa.Array:
         """The matches in each text."""
         passages = _Passages(texts)
         bounds, item_bounds = passages.words.bounds, self._items.words.bounds
         best, tried = [{} for _ in range(len(texts))], set()
-        for _, start, text, item in sorted(self._candidates(passages)):
+        close = [(text, item, start, 1) for _, start, text, item in sorted(self._candidates(passages))]
+        for text, item, start, at_most in chain(close, self._anchors.candidates(passages)):
             so_far = best[text][item][-1] if item in best[text] else 0
-            if so_far == 1 or (text, item, start) in tried:
+            if so_far >= at_most or (text, item, start) in tried:
                 continue
             tried.add((text, item, start))
             item_start, item_end = item_bounds[item : item + 2]
@@ -148,6 +155,53 @@ class ItemFinder:
             yield from zip(*(column[fitting].tolist() for column in columns))
 
 
+class _AnchorIndex:
+    """Finds every window that could pass for an item. An item shorter than a shingle can only match unchanged."""
+
+    def __init__(self, items: _Passages, overlap: Overlap):
+        self._length, self._similarity = overlap.shingle_words, overlap.similarity
+        self._spans = items.words.counts - self._length + 1
+        shingles = [items.shingles(start, end, self._length) for start, end in pairwise(items.words.bounds)]
+        self._totals = [weights.total() for weights in shingles]
+        self._shingles = [np.array(sorted(weights), np.uint64) for weights in shingles]
+        holders, anchors = Counter(chain.from_iterable(shingles)), []
+        for item, weights in enumerate(shingles):
+            left = self._totals[item]
+            for shingle in sorted(weights, key=lambda shingle: (holders[shingle], -weights[shingle])):
+                anchors.append((shingle, item))
+                left -= weights[shingle]
+                if left / self._totals[item] < self._similarity:
+                    break
+        self._anchors, self._owners = np.array(sorted(anchors), np.uint64).reshape(-1, 2).T.copy()
+        self._possible = np.zeros(1 << _FILTER_BITS, bool)
+        self._possible[self._anchors >> (64 - _FILTER_BITS)] = True
+
+    def candidates(self, passages: _Passages) -> Iterator[tuple[int, int, int, float]]:
+        """For each such window: the text, the item, where it starts, and a similarity that it cannot exceed."""
+        shingles, bounds = window_hashes(passages.hashes, self._length), passages.words.bounds
+        sums = bounds_of(passages.words.lengths)
+        for text, item, first, last in self._runs(shingles, bounds):
+            span = self._spans[item]
+            starts = np.arange(first - span + 1, last + 1)
+            nearby = np.arange(max(starts[0], bounds[text]), min(last + span, bounds[text + 1] - self._length + 1))
+            weights = (sums[nearby + self._length] - sums[nearby]) * contained(shingles[nearby], self._shingles[item])
+            before, through = bounds_of(weights)[np.searchsorted(nearby, [starts, starts + span])]
+            at_most = np.minimum((through - before) / self._totals[item], 1)
+            for window in np.flatnonzero(at_most >= self._similarity):
+                yield text, item, starts[window], at_most[window]
+
+    def _runs(self, shingles: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int, int, int]]:
+        """The text, the item, and the first and last place of each run of anchors that lie within a window's reach."""
+        places = np.flatnonzero(self._possible[shingles >> (64 - _FILTER_BITS)])
+        firsts, ends = (np.searchsorted(self._anchors, shingles[places], side) for side in ("left", "right"))
+        places, items = np.repeat(places, ends - firsts), self._owners[ranges(firsts, ends - firsts)]
+        texts, found = np.searchsorted(bounds, places, "right") - 1, defaultdict(list)
+        for text, item, place in zip(texts.tolist(), items.tolist(), places.tolist()):
+            runs = found[text, item]
+            runs.append((runs.pop()[0] if runs and place - runs[-1][1] < self._spans[item] else place, place))
+        return [(*pair, *run) for pair, runs in found.items() for run in runs]
+
+
 class _Passages:
     """A batch of texts as hashed words, in lower case and without punctuation."""
 

@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -66,6 +67,28 @@ def test_an_item_that_is_cut_off_is_found_exactly_as_long_as_enough_is_left(spar
     assert rows_of(found, "doc_id", "item_id") == expected
 
 
+def best_similarity(item, words):
+    def weights(some):
+        return Counter(tuple(some[i : i + 5]) for i in range(len(some) - 4) for _ in "".join(some[i : i + 5]))
+
+    wanted = weights(item)
+    windows = (weights(words[max(end - len(item), 0) : end]) for end in range(len(words) + len(item)))
+    return max((wanted & seen).total() / max(wanted.total(), seen.total()) for seen in windows)
+
+
+def test_an_edited_item_is_found_exactly_if_some_window_is_similar_enough(spark):
+    items = {n: prose(n, f"item{n}") for n in range(24, 70)}
+    cases = [
+        (n, prose(n % 3, "before") + item[: n // 2] + prose(edit, n) + item[n // 2 + edit :] + prose(n % 4, "after"))
+        for n, item in items.items()
+        for edit in (1, 3, 5, 7, 9)
+    ]
+    docs = documents(spark, [" ".join(words) for _, words in cases])
+    found = benchmark_matches(docs, benchmark(spark, [(n, " ".join(item)) for n, item in items.items()]))
+    best = [(i, n, best_similarity(items[n], words)) for i, (n, words) in enumerate(cases)]
+    assert rows_of(found, "doc_id", "item_id", "similarity") == [match for match in best if match[-1] >= 0.75]
+
+
 def test_an_item_split_over_two_documents_is_not_found(spark):
     item = prose(32, "item")
     halves = documents(spark, [" ".join(item[:16]), " ".join(item[16:])]).coalesce(1)
