@@ -32,8 +32,8 @@ from rinkledger.storage.workspace import materialize_as_parquet
 
 STEM_BYTES = (4, 5, 6, 7, 8)
 
-# A cue must multiply the odds of toxicity by this much, and be this unlikely (in nats) to do so by chance.
-_LEAST_ODDS_RATIO, _LEAST_SURPRISE = 6.0, 9.0
+# A cue must multiply the odds of toxicity by this much. It is sure if this unlikely (in nats) to do so by chance.
+_LEAST_ODDS_RATIO, _SURE_SURPRISE = 6.0, 9.0
 _PENALTY, _STEPS, _STEP_SIZE = 0.1, 400, 0.2
 _COUNTING_SLICE_BYTES = 3 << 20
 _FILTER_BITS = 20
@@ -77,7 +77,7 @@ def fit_toxicity(
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic").distinct()
     examples = materialize_as_parquet(labelled.withColumn("text", _restored("text", characters)))
 
-    cues = _select_cues(examples, max_cues)
+    cues, penalties = _select_cues(examples, max_cues)
 
     def cue_lists(texts: pa.Array) -> pa.Array:
         rows, found = _cues_in(texts, cues)
@@ -85,7 +85,7 @@ def fit_toxicity(
 
     described = examples.select(text_function(lambda: cue_lists, "array<int>")("text").alias("cues"), "toxic")
     patterns = described.groupBy("cues").agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("total"))
-    return ToxicityModel(characters, cues, *_fit_weights(sorted(map(tuple, patterns.collect())), len(cues)))
+    return ToxicityModel(characters, cues, *_fit_weights(sorted(map(tuple, patterns.collect())), penalties))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -138,35 +138,40 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 yield pa.record_batch({"cue": features[firsts], "toxic": counts * label, "clean": counts * (not label)})
 
 
-def _select_cues(examples: DataFrame, max_cues: int) -> np.ndarray:
-    """The features that are most surely, and by far, commoner in toxic documents than in clean ones."""
+def _select_cues(examples: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features that are most surely, and by far, commoner in toxic documents than in clean ones, with penalties.
+
+    A cue that is not sure is penalised as many times more as chance is likelier to explain it. So the many words that
+    merely happen to stand in a toxic document get little weight, and a rare insult gets what its evidence allows.
+    """
     n_toxic, n_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     if not n_toxic or not n_clean:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0)
     counted = examples.mapInArrow(_count_features, "cue bigint, toxic bigint, clean bigint")
     counts = counted.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
     share = (toxic + clean) / (n_toxic + n_clean)
     surprise = toxic * F.log(toxic / (share * n_toxic)) + clean * F.log(F.greatest(clean, F.lit(1)) / (share * n_clean))
-    telling = counts.where((toxic / n_toxic >= _LEAST_ODDS_RATIO * clean / n_clean) & (surprise >= _LEAST_SURPRISE))
-    return np.sort(telling.orderBy(surprise.desc(), "cue").limit(max_cues).select("cue").toArrow()["cue"].to_numpy())
+    telling = counts.where(toxic / n_toxic >= _LEAST_ODDS_RATIO * clean / n_clean).withColumn("surprise", surprise)
+    best = telling.orderBy(F.desc("surprise"), "cue").limit(max_cues).toArrow().sort_by("cue")
+    return best["cue"].to_numpy(), _PENALTY * np.exp(np.maximum(_SURE_SURPRISE - best["surprise"].to_numpy(), 0))
 
 
-def _fit_weights(patterns: list[tuple[list[int], int, int]], n_cues: int) -> tuple[np.ndarray, float]:
+def _fit_weights(patterns: list[tuple[list[int], int, int]], penalties: np.ndarray) -> tuple[np.ndarray, float]:
     """Ridge logistic regression on (cues, toxic documents, all documents), by gradient descent with Adam's steps.
 
     No weight may be negative, so that adding words to a text can never lower its score. One imagined clean document
     without cues keeps the bias defined when there are no examples.
     """
     lists, toxic, total = zip(*patterns, ([], 0, 1))
-    toxic, total = np.array(toxic), np.array(total)
+    toxic, total, n_cues = np.array(toxic), np.array(total), len(penalties)
     # The bias is the weight of one more cue, which every pattern has.
     rows = np.repeat(np.arange(len(lists)), [len(cues) + 1 for cues in lists])
     columns = np.concatenate([[*cues, n_cues] for cues in lists])
     weights, momentum, scale = np.zeros((3, n_cues + 1))
     for step in range(1, _STEPS + 1):
         errors = total * _sigmoid(np.bincount(rows, weights[columns])) - toxic
-        gradient = np.bincount(columns, errors[rows]) + _PENALTY * np.append(weights[:-1], 0)
+        gradient = np.bincount(columns, errors[rows]) + np.append(penalties * weights[:-1], 0)
         momentum, scale = 0.9 * momentum + 0.1 * gradient, 0.9 * scale + 0.1 * gradient**2
         weights -= _STEP_SIZE * (1 - step / _STEPS) * momentum / (np.sqrt(scale) + 1e-9)
         weights[:-1] = np.maximum(weights[:-1], 0)

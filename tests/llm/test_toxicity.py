@@ -84,6 +84,15 @@ def test_disguised_insults_score_like_plain_ones(spark, model):
     assert by_id(docs.withColumn("text", model.restored("text")), "text")[4] == "you good friend"
 
 
+def test_an_insult_with_few_labelled_examples_still_counts(spark):
+    chance = random.Random(3)
+    texts = [" ".join(chance.sample(PLAIN, len(PLAIN)) + ["idiot"] * (i < 3)) for i in range(40)]
+    model = fit_toxicity(documents(spark, texts), labels(spark, [(i, int(i < 3)) for i in range(40)]))
+    scores = by_id(score_toxicity(documents(spark, ["you idiot", "you good friend"]), model), "score")
+    assert scores[0] > 0.5
+    assert scores[1] < 0.1
+
+
 def test_odd_rows(spark, model):
     long = " ".join(PLAIN * 20_000)
     rows = [(None, "loser"), (1, None), (2, ""), (3, "idiot"), (3, "idiot"), (4, f"{long} 1d10t"), (5, long)]
