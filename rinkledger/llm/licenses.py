@@ -31,7 +31,7 @@ CUES = r"licen[sc]e|copyright|permission|redistribut|reserved|public\s+domain|co
 _DECISIVE = re.compile(r"not?|non\w*|never|lesser|affero|nc|nd|sa|sharealike|noderivatives")
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version"}
-_WINNERS, _LEAST_SAVING = 12, 0.3
+_LEAST_SAVING = 0.3
 # A block reaches this many characters beyond a notice, and a negation this many words before one cancels it.
 _MARGIN, _WORDS_BEFORE = 40, 3
 # With these settings zstandard stores unmatched text as it is, so that only matches can save bytes.
@@ -101,12 +101,12 @@ class NoticeFinder:
         return sorted(notices)
 
     def _rank(self, words: Sequence[str], templates: Sequence[_Dictionary]) -> list[tuple[int, _Dictionary]]:
-        """The templates that save most on these words, for what they save on themselves, with the bytes saved."""
+        """All templates that save enough on these words, for what they save on themselves, with the bytes saved."""
         block = " ".join(words).encode()
         alone = len(self._plain.compress(block))
         savings = [(alone - len(template.compressor.compress(block)), template) for template in templates]
         savings.sort(key=lambda saving: -saving[0] / saving[1].own_saving)
-        return [(saved, one) for saved, one in savings[:_WINNERS] if saved >= _LEAST_SAVING * one.own_saving]
+        return [(saved, one) for saved, one in savings if saved >= _LEAST_SAVING * one.own_saving]
 
     def _in_block(
         self, text: str, start: int, end: int, templates: Sequence[_Dictionary]

@@ -62,6 +62,15 @@ def test_every_notice_of_a_long_run_is_found_once(finder):
     assert [n.license for n in finder.find(text)] == ["MIT", "CC-BY-NC-SA-4.0", "LicenseRef-All-Rights-Reserved"] * 60
 
 
+def test_a_notice_is_found_behind_any_number_of_look_alikes():
+    # The wordings are made up for the test. The look-alikes compress the text better, but name other versions.
+    opening, terms = "house license version", text_of(30, "terms").split()
+    look_alikes = [Template(f"House-{n}", f"{opening} {n} {' '.join(terms)}") for n in range(10, 40)]
+    reworded = " ".join("other" if place in (10, 20) else word for place, word in enumerate(terms))
+    finder = NoticeFinder([*look_alikes, Template("House-77", f"{opening} 77 {reworded}")], CUES, 0.9)
+    assert [notice.license for notice in finder.find(f"{opening} 77 {' '.join(terms)}")] == ["House-77"]
+
+
 def test_templates_can_be_replaced_but_need_a_cue(spark):
     docs = documents(spark, ["Shared on house terms, for staff only."])
     own = [Template("House", "on house terms, for staff")]
