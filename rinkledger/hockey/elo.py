@@ -3,6 +3,8 @@
 Every game depends on the ones before it, and a season may not fit in one task. So each season is cut into stretches of
 consecutive games, which are played in order, all seasons side by side. A stretch files each team's closing rating under
 the stretch in which that team plays next. Every game is thus played exactly once, and every rating is read once.
+
+Teams that no chain of games links within a stretch cannot affect each other there, so each component is played apart.
 """
 
 from __future__ import annotations
@@ -13,9 +15,11 @@ from pyspark.sql import functions as F
 
 from rinkledger.functions.shots import TEAM_SEASON, is_regular
 from rinkledger.hockey.games import between_two_teams
+from rinkledger.operators.graphs.components import connected_components
+from rinkledger.operators.joins import join_on
 from rinkledger.operators.sequences import totals_before
 from rinkledger.operators.tasks import runs_in_tasks
-from rinkledger.storage.workspace import materialize_measured, scratch_folder
+from rinkledger.storage.workspace import materialize_as_parquet, materialize_measured, scratch_folder
 
 START_RATING = 1500.0
 K_FACTOR = 20.0
@@ -23,9 +27,13 @@ RATING_SCALE = 400.0
 GAMES_PER_STRETCH = 250_000
 
 _ORDER_OF_PLAY = ["game_id", "homeTeamCode", "awayTeamCode"]
-_GAMES = "season int, number bigint, homeTeamCode string, awayTeamCode string, result double"
+_GAMES = "season int, component string, number bigint, homeTeamCode string, awayTeamCode string, result double"
 # What a stretch is told about a team: where it plays next, and in another row its games and rating so far, if any.
-_NOTES = "season int, teamCode string, next_stretch bigint, games bigint, rating double"
+_NOTES = (
+    "season int, component string, teamCode string, next_stretch bigint, next_component string, "
+    "games bigint, rating double"
+)
+_RATINGS = ["season", "teamCode", "games", "rating"]
 
 
 def elo_ratings(games: DataFrame, games_per_stretch: int = GAMES_PER_STRETCH) -> DataFrame:
@@ -46,21 +54,25 @@ def elo_ratings(games: DataFrame, games_per_stretch: int = GAMES_PER_STRETCH) ->
         numbered.withColumn("stretch", F.expr(f"number DIV {games_per_stretch}")), stretches=F.max("stretch") + 1
     )
     if size["stretches"] is None:
-        return spark.createDataFrame([], _NOTES).drop("next_stretch")
-    file(schedule, "games")
-    file(_itineraries(schedule, size["stretches"]), "notes")
+        return spark.createDataFrame([], _NOTES).select(*_RATINGS)
+    meetings = schedule.selectExpr("season", "stretch", "homeTeamCode AS source", "awayTeamCode AS target")
+    teams = materialize_as_parquet(connected_components(meetings, ["season", "stretch"]))
+    hosts = teams.withColumnRenamed("node", "homeTeamCode")
+    file(join_on(schedule, hosts, ["season", "stretch", "homeTeamCode"]), "games")
+    file(_itineraries(teams.withColumnRenamed("node", "teamCode"), size["stretches"]), "notes")
     for stretch in range(size["stretches"]):
-        notes = filed("notes", _NOTES, stretch).groupBy("season")
-        seasons = filed("games", _GAMES, stretch).groupBy("season").cogroup(notes)
-        file(seasons.applyInPandas(_play, _NOTES).withColumnRenamed("next_stretch", "stretch"), "notes")
-    return filed("notes", _NOTES, size["stretches"]).drop("next_stretch")
+        notes = filed("notes", _NOTES, stretch).groupBy("season", "component")
+        components = filed("games", _GAMES, stretch).groupBy("season", "component").cogroup(notes)
+        closing = components.applyInPandas(_play, _NOTES).drop("component")
+        file(closing.withColumnsRenamed({"next_stretch": "stretch", "next_component": "component"}), "notes")
+    return filed("notes", _NOTES, size["stretches"]).select(*_RATINGS)
 
 
-def _itineraries(schedule: DataFrame, after_last: int) -> DataFrame:
-    """For each team in each of its stretches, the next one. It has one row per stretch, so its window stays small."""
-    teams = F.explode(F.array("homeTeamCode", "awayTeamCode")).alias("teamCode")
-    following = F.lead("stretch", default=after_last).over(Window.partitionBy(*TEAM_SEASON).orderBy("stretch"))
-    return schedule.select("season", teams, "stretch").distinct().withColumn("next_stretch", following)
+def _itineraries(teams: DataFrame, after_last: int) -> DataFrame:
+    """For each team in each of its stretches, where it plays next. With one row per stretch, its window stays small."""
+    in_order = Window.partitionBy(*TEAM_SEASON).orderBy("stretch")
+    stretch, component = F.lead("stretch", default=after_last), F.lead("component")
+    return teams.withColumns({"next_stretch": stretch.over(in_order), "next_component": component.over(in_order)})
 
 
 @runs_in_tasks

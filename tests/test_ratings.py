@@ -90,6 +90,20 @@ def test_elo_plays_every_game_once_however_a_season_is_cut(spark, large_sample_d
     assert replayed.value == sum(sizes)
 
 
+def test_elo_plays_leagues_that_do_not_meet_apart(spark, monkeypatch):
+    pairs = [("A", "B"), ("X", "Y"), ("B", "C"), ("Y", "X")]
+    games = game_results(frame(spark, "shots", [row for n, pair in enumerate(pairs) for row in game(n, *pair, [60])]))
+    play, groups = elo._play, spark.sparkContext.accumulator(0)
+
+    def counting(own_games, notes):
+        groups.add(1)
+        return play(own_games, notes)
+
+    monkeypatch.setattr(elo, "_play", counting)
+    assert by_team(elo_ratings(games), "rating") == pytest.approx(expected_by(replay_elo, games), abs=1e-8)
+    assert groups.value == 2
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "rough_dir"])
 def test_margin_ratings_equal_the_least_squares_solution(spark, request, tables):
     def mean_margins(played):
