@@ -11,7 +11,7 @@ from rinkledger.llm.licenses import scan_licenses
 from rinkledger.llm.near_duplicates import Likeness, near_duplicate_groups
 from rinkledger.llm.pieces import encode_pieces
 from rinkledger.llm.quality import judge_quality
-from rinkledger.llm.secret_scan import CERTAIN_KINDS, scan_secrets
+from rinkledger.llm.secret_scan import CERTAIN_KINDS, DETECTORS, scan_secrets
 from rinkledger.llm.substrings import remove_repeated_passages
 from rinkledger.llm.token_files import read_token_files, write_token_files
 from rinkledger.llm.toxicity import fit_toxicity, score_toxicity
@@ -23,14 +23,21 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials, and how many of them look live or are widely copied examples.
 
     A document stands for a repository and its source for the owner. `spans` lists all as kind:start:end, and
-    `base_sha256` digests those that the patterns alone decide.
+    `base_sha256` digests those that the patterns alone decide. These span their whole match, an assignment's name too.
     """
 
     def having(field: str, *values: str) -> Column:
         return F.filter("secrets", lambda secret: secret[field].isin(*values))
 
+    def span(secret: Column) -> Column:
+        kind = secret["kind"]
+        start = F.when(kind.isin(*CERTAIN_KINDS), secret["match_start"]).otherwise(secret["start"])
+        rank = F.array_position(F.lit([detector.kind for detector in DETECTORS]), kind)
+        return F.struct(start.alias("start"), rank.alias("rank"), secret["end"].alias("end"), kind.alias("kind"))
+
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        spans = F.sort_array(F.transform(secrets, span))
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     return scan_secrets(_documents(spark, data_dir, "source")).select(
         "doc_id",

@@ -19,9 +19,9 @@ PATTERNS = [
 ]
 
 
-def spans_by_brute_force(text):
+def spans_by_brute_force(text, whole_matches=False):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in PATTERNS
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -94,10 +94,26 @@ def test_no_rows(spark):
 
 def test_the_job_matches_brute_force(spark, sample_dir):
     def summary(doc_id, text):
-        spans = spans_by_brute_force(text)
+        spans = spans_by_brute_force(text, whole_matches=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind, *_ in PATTERNS)
         return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()
 
     result = rows_of(jobs.secret_spans(spark, sample_dir), "doc_id", "n_assign", "n_access", "n_hex", "base_sha256")
     assert result == sorted(summary(*row) for row in sample_texts(sample_dir).items())
+
+
+def test_the_job_lists_whole_matches_in_the_order_of_their_starts(spark, tmp_path):
+    texts = [f'😀 Token = "{HEX}"', f"{ACCESS}SECRET:abcdef", "token=short", None]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = ["assign:2:35,hex:11:35", "access:0:26,assign:20:33", "", ""]
+    assert rows_of(jobs.secret_spans(spark, str(tmp_path)), "doc_id", "spans", "base_sha256") == [
+        (doc_id, spans, hashlib.sha256(spans.encode()).hexdigest()) for doc_id, spans in enumerate(expected)
+    ]
+
+
+def test_a_password_that_ends_in_a_repeated_emoji_is_scanned(spark):
+    docs = documents(spark, ["db://app:madeup😀😀@db.example", "token=xXxXxX9"])
+    assert scanned(docs, "kind", "start", "end", "verdict") == {
+        0: [("url_password", 9, 17, "live")], 1: [("assign", 6, 13, "placeholder")],
+    }
