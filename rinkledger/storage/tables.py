@@ -217,8 +217,15 @@ class KeyedTable(Table):
         return self._scan(self._folders_of(version, ranges), version.columns)
 
     def _store(self, rows: DataFrame) -> list[str]:
+        return super()._store(self._gathered(rows))
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, or every task would write a file into every partition."""
         placed = rows.withColumn(self.partition_by, F.expr(self.ranges))
-        return super()._store(placed.hint("rebalance", self.partition_by))
+        # Spark ignores the hint without adaptive execution, which it turns off for the batches of a stateful stream.
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+            return placed.hint("rebalance", self.partition_by)
+        return placed.repartition(self.partition_by)
 
 
 def id_ranges(column: str, width: int) -> str:
