@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rinkledger.operators.joins import broadcast_if_small
 
 EDGES_PER_PIECE = 50_000
+EDGES_PER_TASK = 200_000
 
 
 @contextmanager
@@ -29,7 +30,9 @@ def flows_along(edges: DataFrame, by: Sequence[str] = ()) -> Iterator[Callable[[
         return rows.join(hubs, source, "left").fillna({"pieces": 1})
 
     salted = with_pieces(edges).selectExpr(*source, "pmod(xxhash64(target), pieces) AS piece", "target", "weight")
-    laid_out = salted.repartition(*piece).sortWithinPartitions(*piece).persist()
+    # Every step runs a task per partition, and each reports to the driver, so their number follows the edges.
+    tasks = edges.count() // EDGES_PER_TASK + 1
+    laid_out = salted.repartition(tasks, *piece).sortWithinPartitions(*piece).persist()
 
     def send(nodes: DataFrame, value: Column) -> DataFrame:
         values = with_pieces(nodes.select(*by, F.col("node").alias("source"), value.alias("value")))

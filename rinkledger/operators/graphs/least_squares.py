@@ -34,7 +34,8 @@ def fit_differences(edges: DataFrame, by: Sequence[str] = (), tolerance: float =
     with flows_along(edges, by) as send:
         for _ in range(MAX_STEPS):
             state = state.withColumn("scaled", F.expr("residual / diagonal"))
-            state = state.join(send(state, F.col("scaled")), key)
+            # A broadcast join would take every node through the driver in every step.
+            state = state.join(send(state, F.col("scaled")).hint("merge"), key)
             state, sums = materialize_measured(
                 state.withColumn("scaled_image", F.expr("diagonal * scaled - received")),
                 worst=F.expr("coalesce(max(abs(residual)), 0)"),

@@ -1,6 +1,7 @@
 """Ratings against direct solutions."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -10,11 +11,11 @@ from pyspark.sql import functions as F
 from rinkledger.hockey import elo, ratings
 from rinkledger.hockey.elo import elo_ratings
 from rinkledger.hockey.games import game_results
-from rinkledger.operators.graphs import flows
+from rinkledger.operators.graphs import flows, least_squares
 from rinkledger.operators.graphs.components import connected_components
 from rinkledger.plans.inputs import read_games
 from rinkledger.plans.ratings import schedule_components
-from tests.support import assert_matches_sql, frame, game, rows_of
+from tests.support import assert_matches_sql, executed_plan, frame, game, rows_of
 
 
 def seasons_of(games):
@@ -155,3 +156,16 @@ def test_a_hub_whose_edges_are_split_still_reaches_every_neighbour_once(spark, a
     with flows.flows_along(spark.createDataFrame(links, "source string, target string, weight long")) as send:
         received = rows_of(send(spark.createDataFrame(values, "node string, x double"), F.col("x")), "node", "received")
     assert received == [("HUB", 50.0), *((spoke, 20.0) for spoke in spokes)]
+
+
+def test_no_step_of_a_fit_broadcasts_the_nodes(spark, monkeypatch):
+    def recording(rows, **metrics):
+        plans.append(executed_plan(rows))
+        return materialize(rows, **metrics)
+
+    plans, materialize = [], least_squares.materialize_measured
+    monkeypatch.setattr(least_squares, "materialize_measured", recording)
+    links = [("AAA", "BBB", 1, 3), ("BBB", "AAA", 1, -3)]
+    edges = spark.createDataFrame(links, "source string, target string, weight long, difference long")
+    assert dict(rows_of(least_squares.fit_differences(edges))) == pytest.approx({"AAA": 1, "BBB": -1})
+    assert plans and not any(re.search("BroadcastHashJoin .*Inner", plan) for plan in plans)
