@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkledger.storage.workspace import materialize_measured
+from rinkledger.storage.workspace import byte_setting, materialize_measured
 
 BYTES_PER_FIELD = 16
 
@@ -63,9 +62,7 @@ def size_in_bytes(rows: DataFrame) -> Column:
 
 def fits_broadcast(spark: SparkSession, size: int) -> bool:
     """Whether `size` bytes are within the session's broadcast threshold, which -1 switches off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return size <= int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    return size <= byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def broadcast_within_limit(rows: DataFrame, size: int) -> DataFrame:

@@ -8,16 +8,32 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rinkledger.storage.workspace import SPLIT_BYTES, byte_setting, materialize, small_splits, using_settings
+
+VALUES_PER_TASK = 8_000_000
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_MERGED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 
 def profile_columns(rows: DataFrame, by: str) -> DataFrame:
     """For each value of `by` and each other column: rows, nulls, distinct values, range and commonest value.
 
     The columns must hold text or whole numbers. They compare as what they are and are reported as text. A tie for the
     commonest value goes to the smallest. Each column is read once, and its values are counted before they are shuffled.
+    A task holds a counter for each value that it meets, so a larger table gets more tasks, not larger ones.
     """
     kinds = {name: "string" if kind == "string" else "bigint" for name, kind in rows.dtypes if name != by}
     alike = {kind: [name for name in kinds if kinds[name] == kind] for kind in kinds.values()}
-    return reduce(DataFrame.union, (_profile(rows, by, names, kind) for kind, names in alike.items()))
+    profile = reduce(DataFrame.union, (_profile(rows, by, names, kind) for kind, names in alike.items()))
+    spark = rows.sparkSession
+    with using_settings(spark, small_splits(spark)):
+        small_shuffles = {
+            _PARTITIONS: max(int(spark.conf.get(_PARTITIONS)), rows.count() * len(kinds) // VALUES_PER_TASK + 1),
+            _MERGED_SIZE: min(byte_setting(spark, _MERGED_SIZE), SPLIT_BYTES),
+        }
+        with using_settings(spark, small_shuffles):
+            return materialize(profile)
 
 
 def _profile(rows: DataFrame, by: str, names: Sequence[str], kind: str) -> DataFrame:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
@@ -13,6 +14,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 log = logging.getLogger(__name__)
 
+# A row may take only a few bytes of Parquet, so this is already some millions of rows.
+SPLIT_BYTES = 16 << 20
+
+_SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -60,6 +65,33 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{checkpoint_folder(spark)}/rows-{uuid.uuid4().hex}"
 
 
+def byte_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as `10MB`, in bytes."""
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
+def small_splits(spark: SparkSession) -> dict[str, int]:
+    """The setting under which no task scans more than `SPLIT_BYTES`, however large the input is."""
+    return {_SPLIT_SIZE: min(byte_setting(spark, _SPLIT_SIZE), SPLIT_BYTES)}
+
+
+@contextmanager
+def using_settings(spark: SparkSession, settings: Mapping[str, int]) -> Iterator[None]:
+    """Change session settings for the actions inside the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Let Spark drop a query's shuffle files as soon as it ends, instead of at some later garbage collection."""

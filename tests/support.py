@@ -1,7 +1,9 @@
 """Building small tables and comparing results."""
 
 import itertools
+import json
 import math
+import tempfile
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -167,6 +169,26 @@ def executed_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def task_metrics(spark, folder):
+    """Yield a list that, after the block, holds the metrics of its tasks from Spark's event log."""
+    context, jvm, events, tasks = spark.sparkContext._jsc.sc(), spark._jvm, Path(tempfile.mkdtemp(dir=folder)), []
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    address = jvm.java.net.URI(events.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener("tasks", jvm.scala.Option.empty(), address, plain)
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield tasks
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    entries = map(json.loads, (events / "tasks").read_text().splitlines())
+    tasks += [entry["Task Metrics"] for entry in entries if "Task Metrics" in entry]
+
+
 def _sorted_rows(table):
     def key(row):
         return [(0, 0) if value is None else (1, 0) if value != value else (2, value) for value in row]

@@ -1,10 +1,12 @@
 import pytest
 
+from rinkledger.operators import profiles
 from rinkledger.plans.games import game_results
 from rinkledger.plans.quality import shots_profile, shots_repair
 from rinkledger.sources.schemas import SchemaError
+from rinkledger.storage import workspace
 from rinkledger.storage.tables import open_table
-from tests.support import frame, rows_of, shot, write_tables
+from tests.support import frame, rows_of, shot, task_metrics, write_tables
 
 
 def test_a_game_is_repaired_from_its_own_shots_and_every_change_is_logged(spark, tmp_path):
@@ -49,3 +51,15 @@ def test_a_profile_names_missing_columns(spark, tmp_path):
     frame(spark, "shots", [shot()]).drop("period", "shotType").write.parquet(f"{tmp_path}/log")
     with pytest.raises(SchemaError, match="period is missing.*shotType is missing"):
         shots_profile(spark, f"{tmp_path}/log")
+
+
+def test_no_task_of_a_profile_counts_a_large_share_of_the_ids(spark, tmp_path, as_if_large, configure, monkeypatch):
+    configure({"spark.sql.files.minPartitionNum": "1", "spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr(workspace, "SPLIT_BYTES", 1 << 16)
+    monkeypatch.setattr(profiles, "VALUES_PER_TASK", 1000)
+    spark.range(0, 8000, numPartitions=8).selectExpr("2022 AS season", "id").write.parquet(f"{tmp_path}/ids")
+    with task_metrics(spark, tmp_path) as tasks:
+        profile = rows_of(profiles.profile_columns(spark.read.parquet(f"{tmp_path}/ids"), "season"))
+    assert profile == [(2022, "id", 8000, 0, 8000, "0", "7999", "0", 1)]
+    assert max(task["Input Metrics"]["Records Read"] for task in tasks) <= 1000
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) <= 1000
