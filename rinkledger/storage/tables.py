@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 from rinkledger.operators.joins import broadcast_if_small, join_on
 from rinkledger.sources.schemas import ddl
 from rinkledger.storage.files import Location
-from rinkledger.storage.workspace import materialize
+from rinkledger.storage.workspace import materialize, small_splits, using_settings
 
 MAX_PENDING = 32
 MAX_RANGES = 4096
 
+# With a file open per partition, a task need not sort its rows by partition before it writes them.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": 32}
+
 
 class StaleTable(RuntimeError):
     """A stored table no longer reflects its input, and the job may not rebuild it."""
@@ -149,7 +152,10 @@ class Table:
     def _store(self, rows: DataFrame) -> list[str]:
         # Named like a partition, which lets one scan cover the folders of many writes.
         folder = f"data/write={uuid.uuid4()}"
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)
+        # A task that meets more partitions than it may have files open sorts its other rows, so its split is small.
+        settings = _OPEN_FILES | small_splits(rows.sparkSession) if self.partition_by else {}
+        with using_settings(rows.sparkSession, settings):
+            rows.write.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)
         return self._location.subfolders(folder) if self.partition_by else [folder]
 
     def _scan(self, folders: Sequence[str], columns: dict[str, str]) -> DataFrame:

@@ -27,6 +27,7 @@ from tests.support import (
     rows_of,
     shot,
     stop_at_commit,
+    task_metrics,
     write_tables,
 )
 
@@ -203,3 +204,13 @@ def test_the_history_follows_a_goal_that_moves_away_and_back(spark, tmp_path):
         (1, 1, None, at(10), 1, 0), (1, 2, at(20), None, 0, 1),
         (2, 1, None, at(10), 0, 0), (2, 2, at(10), at(20), 1, 0), (2, 3, at(20), None, 0, 0),
     ]
+
+
+@pytest.mark.parametrize("job", ["shots_validation"])
+def test_rows_are_stored_by_partition_without_being_held_in_memory(spark, configure, rough_dir, tmp_path, job):
+    configure({"spark.sql.maxConcurrentOutputFileWriters": "0"})
+    settings = spark.conf.getAll
+    with task_metrics(spark, tmp_path) as tasks:
+        JOBS[job](spark, rough_dir, f"{tmp_path}/out")
+    assert {task["Peak Execution Memory"] for task in tasks if task["Output Metrics"]["Records Written"]} == {0}
+    assert spark.conf.getAll == settings
