@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rinkledger.functions.shots import is_goal
 from rinkledger.hockey.games import game_results, goal_log
-from rinkledger.operators.copies import each_once
+from rinkledger.operators.copies import split_copies
 from rinkledger.operators.joins import broadcast_if_small, join_on
 from rinkledger.operators.ranking import first_per_group
 from rinkledger.sources.schemas import SHOTS
@@ -56,8 +56,11 @@ class ShotArchive:
 
     def load(self, shots: DataFrame, fingerprint: str) -> None:
         """Start from the uncorrected shots, unless the archive was loaded from the files with this fingerprint."""
+        if self.table.version().built_from == fingerprint:
+            return
         uncorrected = F.lit(None).cast("bigint").alias("correction_id")
-        self.table.build(lambda: each_once(shots.select(*SHOTS), "shotID").select(*SHOTS, uncorrected), fingerprint)
+        unmoved, merged = (part.select(*SHOTS, uncorrected) for part in split_copies(shots.select(*SHOTS), "shotID"))
+        self.table.load(unmoved, merged, fingerprint)
 
     def apply(self, latest: DataFrame, batch: int | None = None) -> None:
         """Insert, replace or delete shots, given the one correction that counts for each of them."""

@@ -1,8 +1,8 @@
 """Removing repeated rows, where rows with the same non-null whole-number id are equal throughout.
 
-Repeats are rare, so a pass over the ids alone first lists the blocks of ids that hold any. If that
-list is small enough to broadcast, only those blocks are shuffled and the other rows keep their place
-and order. Otherwise all rows are shuffled. Either way, each task merges its own copies first.
+Repeats are rare, so a pass over the ids alone first finds those that may be repeated. Only the rows
+that a sieve of these ids catches are shuffled, and the other rows keep their place and order. Each
+task merges its own copies first.
 """
 
 from __future__ import annotations
@@ -10,20 +10,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkledger.operators.joins import fits_broadcast, size_in_bytes
-from rinkledger.storage.workspace import materialize_measured
+from rinkledger.operators.joins import key_sieve
 
 
 def merge_copies(rows: DataFrame, id_column: str) -> DataFrame:
     """Each row once, with the number of `copies` that it came in."""
-    repeats = (F.count("*") > distinct_in_block(id_column)).alias("repeats")
-    blocks = rows.groupBy(id_block(id_column).alias("_block")).agg(repeats).where("repeats").select("_block")
-    blocks, measured = materialize_measured(blocks, size=size_in_bytes(blocks))
-    if not fits_broadcast(rows.sparkSession, measured["size"]):
-        return _count_copies(rows)
-    listed = id_block(id_column) == F.col("_block")
-    single = rows.join(F.broadcast(blocks), listed, "left_anti").withColumn("copies", F.lit(1))
-    return single.unionByName(_count_copies(rows.join(F.broadcast(blocks), listed, "left_semi")))
+    unmoved, merged = split_copies(rows, id_column)
+    return unmoved.unionByName(merged)
+
+
+def split_copies(rows: DataFrame, id_column: str) -> tuple[DataFrame, DataFrame]:
+    """The result of `merge_copies` in two parts: the rows that kept their place, and those that were shuffled."""
+    suspects, single = key_sieve(_suspected_ids(rows, id_column), [id_column])(rows)
+    return single.withColumn("copies", F.lit(1).cast("bigint")), _count_copies(suspects)
 
 
 def each_once(rows: DataFrame, id_column: str) -> DataFrame:
@@ -46,5 +45,24 @@ def distinct_in_block(id_column: str) -> Column:
     return F.bit_count(F.bit_or(id_bit(id_column)))
 
 
+def _suspected_ids(rows: DataFrame, id_column: str) -> DataFrame:
+    """All repeated ids and few others.
+
+    An id that occurs an even number of times cancels out of its block's exclusive or. If those ids do not account for
+    all of the block's surplus rows, every id in it is suspected.
+    """
+    bit = id_bit(id_column)
+    blocks = rows.groupBy(id_block(id_column).alias("block")).agg(
+        (F.count("*") - distinct_in_block(id_column)).alias("surplus"),
+        F.bit_or(bit).alias("present"),
+        F.bit_or(bit).bitwiseXOR(F.bit_xor(bit)).alias("even"),
+    )
+    places = blocks.where("surplus > 0").selectExpr(
+        "block", "if(bit_count(even) = surplus, even, present) AS suspected", "explode(sequence(0, 63)) AS place"
+    )
+    ids = F.expr("shiftleft(block, 6) + place").cast(rows.schema[id_column].dataType)
+    return places.where("bit_get(suspected, place) = 1").select(ids.alias(id_column))
+
+
 def _count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))

@@ -7,9 +7,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkledger.storage.workspace import byte_setting, materialize_measured
+from rinkledger.storage.workspace import byte_setting, materialize, materialize_measured
 
 BYTES_PER_FIELD = 16
+SIEVE_WORDS = 1 << 20
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -43,6 +44,21 @@ def key_filter(wanted: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], D
     return matching
 
 
+def key_sieve(wanted: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], tuple[DataFrame, DataFrame]]:
+    """A function that splits rows, without a shuffle, into those whose `key` may occur in `wanted` and the rest.
+
+    Only the first part then needs an exact join. The key must have the same types on both sides; nulls match. The
+    sieve is a Bloom filter of at most `SIEVE_WORDS` rows of 16 bytes, so it can always be broadcast. It catches about
+    one other row in twenty at ten million keys, and most of them at a hundred million.
+    """
+    digest = f"xxhash64({', '.join(f'`{name}`' for name in key)})"
+    word = F.expr(f"pmod({digest}, {SIEVE_WORDS})")
+    marks = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (32, 40, 48)))
+    sieve = F.broadcast(materialize(wanted.groupBy(word.alias("_word")).agg(F.bit_or(marks).alias("_marks"))))
+    caught = (word == F.col("_word")) & (F.col("_marks").bitwiseAND(marks) == marks)
+    return lambda rows: (rows.join(sieve, caught, "left_semi"), rows.join(sieve, caught, "left_anti"))
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Materialize a join side, and mark it for broadcast only if its measured size allows that.
 

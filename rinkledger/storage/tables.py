@@ -16,13 +16,16 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkledger.operators.joins import broadcast_if_small, join_on
+from rinkledger.operators.joins import broadcast_if_small, join_on, key_sieve
 from rinkledger.sources.schemas import ddl
 from rinkledger.storage.files import Location
 from rinkledger.storage.workspace import materialize, small_splits, using_settings
 
 MAX_PENDING = 32
 MAX_RANGES = 4096
+# Rows are written without a shuffle only if this share of the files then has that many rows.
+MIN_FULL_FILES = 1 / 8
+MIN_ROWS_PER_FILE = 1 << 15
 
 # With a file open per partition, a task need not sort its rows by partition before it writes them.
 _OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": 32}
@@ -92,9 +95,7 @@ class Table:
 
     def write(self, rows: DataFrame, built_from: str | None = None) -> None:
         """Replace the table's content. `built_from` records which input the rows came from."""
-        version = self.version()
-        content = {"columns": dict(rows.dtypes), "folders": self._store(rows), "built_from": built_from}
-        self._publish(replace(version, epoch=version.number + 1, last_batch=-1, **content))
+        self._restart(self.version(), columns=dict(rows.dtypes), folders=self._store(rows), built_from=built_from)
 
     def build(self, rows: Callable[[], DataFrame], built_from: str) -> None:
         """Replace the table's content by `rows()`, unless it was built from this very input."""
@@ -121,7 +122,9 @@ class Table:
         """Swap one partition for its share of `rows`; the files of the others stay untouched."""
         if self.partition_by is None:
             raise ValueError(f"{self.path} must be partitioned")
-        self._swap(self._existing_version(), [value], rows.where(F.col(self.partition_by) == value))
+        version = self._existing_version()
+        share = rows.where(F.col(self.partition_by) == value).select(*version.columns)
+        self._swap(version, [value], self._store(share))
 
     def compact(self) -> None:
         """Rewrite the table into few files."""
@@ -145,9 +148,12 @@ class Table:
         names = {f"{self.partition_by}={value}" for value in partitions}
         return [folder for folder in version.folders if folder.rpartition("/")[2] in names]
 
-    def _swap(self, version: Version, partitions: Sequence[int], rows: DataFrame, batch: int | None = None) -> None:
+    def _restart(self, version: Version, **content: object) -> None:
+        self._publish(replace(version, epoch=version.number + 1, last_batch=-1, **content))
+
+    def _swap(self, version: Version, partitions: Sequence[int], folders: list[str], batch: int | None = None) -> None:
         kept = set(version.folders) - set(self._folders_of(version, partitions))
-        self._publish(replace(version, folders=sorted(kept) + self._store(rows.select(*version.columns))), batch)
+        self._publish(replace(version, folders=sorted(kept) + folders), batch)
 
     def _store(self, rows: DataFrame) -> list[str]:
         # Named like a partition, which lets one scan cover the folders of many writes.
@@ -182,6 +188,11 @@ class KeyedTable(Table):
         super().__init__(spark, path, partition_by="key_range")
         self.key, self.ranges = list(key), ranges
 
+    def load(self, scanned: DataFrame, others: DataFrame, built_from: str) -> None:
+        """Like `write` for the rows of both parts, of which `scanned` is cheap to read twice and may be in order."""
+        version, columns = self.version(), dict(scanned.dtypes)
+        self._restart(version, columns=columns, folders=self._store_unmoved(scanned, others), built_from=built_from)
+
     def around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that `rows` fall into."""
         version = self._existing_version()
@@ -193,28 +204,33 @@ class KeyedTable(Table):
         """Replace what is stored `around` the rows by `combine(stored, rows)`. Pass them materialized."""
         version = self._existing_version()
         if _is_new(batch, version) and (touched := self._ranges_of(rows)):
-            self._swap(version, touched, combine(self._scan_ranges(version, touched), rows), batch)
+            combined = combine(self._scan_ranges(version, touched), rows).select(*version.columns)
+            self._swap(version, touched, self._store(combined), batch)
 
     def merge(self, changes: DataFrame, delete_when: Column | None = None, batch: int | None = None) -> None:
         """Let each row of `changes`, at most one per key, replace or delete all stored rows of its key.
 
-        A partition in which that would alter nothing is not written again.
+        A partition in which that would alter nothing is not written again. In the others, only the rows that a sieve
+        of the keys catches are joined with the changes.
         """
         version = self._existing_version()
         if not _is_new(batch, version):
             return
         deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
         if not version.folders:
-            self._swap(version, [], changes.where(~deleted), batch)
+            self._swap(version, [], self._store(changes.where(~deleted).select(*version.columns)), batch)
             return
         changes = materialize(changes.select(*version.columns, deleted.alias("_deleted")))
         keys, upserts = broadcast_if_small(changes.select(*self.key)), changes.where("NOT _deleted").drop("_deleted")
-        replaced = join_on(self.around(changes), keys, self.key, "left_semi")
+        sift = key_sieve(changes.select(*(F.col(name).cast(version.columns[name]) for name in self.key)), self.key)
+        caught, _ = sift(self.around(changes))
+        replaced = join_on(caught, keys, self.key, "left_semi")
         balance = upserts.withColumn("_rows", F.lit(1)).unionByName(replaced.withColumn("_rows", F.lit(-1)))
         differing = balance.groupBy(*version.columns).agg(F.sum("_rows").alias("_rows")).where("_rows <> 0")
         if altered := self._ranges_of(differing):
-            untouched = join_on(self._scan_ranges(version, altered), keys, self.key, "left_anti")
-            self._swap(version, altered, untouched.unionByName(upserts.where(F.expr(self.ranges).isin(altered))), batch)
+            caught, passed = sift(self._scan_ranges(version, altered))
+            spared, new = join_on(caught, keys, self.key, "left_anti"), upserts.where(F.expr(self.ranges).isin(altered))
+            self._swap(version, altered, self._store_unmoved(passed, spared.unionByName(new)), batch)
 
     def _ranges_of(self, rows: DataFrame) -> list[int]:
         return rows.agg(F.collect_set(F.expr(self.ranges))).first()[0]
@@ -225,6 +241,16 @@ class KeyedTable(Table):
     def _store(self, rows: DataFrame) -> list[str]:
         return super()._store(self._gathered(rows))
 
+    def _store_unmoved(self, scanned: DataFrame, others: DataFrame) -> list[str]:
+        """Store both parts. The tasks that read `scanned` also write it, unless that leaves many small files."""
+        placed = scanned.withColumn(self.partition_by, F.expr(self.ranges))
+        files = placed.select(self.partition_by).groupBy(self.partition_by, F.spark_partition_id()).count()
+        with using_settings(scanned.sparkSession, small_splits(scanned.sparkSession)):
+            full_files = files.agg(F.avg((F.col("count") >= MIN_ROWS_PER_FILE).cast("int"))).first()[0] or 0
+        if full_files < MIN_FULL_FILES:
+            return self._store(scanned.unionByName(others))
+        return super()._store(placed.unionByName(self._gathered(others)))
+
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, or every task would write a file into every partition."""
         placed = rows.withColumn(self.partition_by, F.expr(self.ranges))

@@ -214,3 +214,19 @@ def test_rows_are_stored_by_partition_without_being_held_in_memory(spark, config
         JOBS[job](spark, rough_dir, f"{tmp_path}/out")
     assert {task["Peak Execution Memory"] for task in tasks if task["Output Metrics"]["Records Written"]} == {0}
     assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("job", ["shot_corrections_merge"])
+def test_shots_that_need_no_change_are_not_shuffled(spark, as_if_large, tmp_path, job):
+    shots = [shot(shotID=number, game_id=number // 400) for number in range(40_000)]
+    shots[5]["time"], shots[900]["homeTeamCode"] = None, "ZZZ"
+    data_dir = write_tables(
+        tmp_path / "in",
+        shots=shots + shots[::300],
+        shot_corrections=[correction("UPSERT", shots[7], time=9), correction("DELETE", shots[300])],
+        shot_feed=[message(goal(season=2023))],
+    )
+    with task_metrics(spark, tmp_path) as tasks:
+        result = JOBS[job](spark, data_dir, f"{tmp_path}/out")
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < len(shots) / 10
+    assert_matches_sql(result, job, data_dir)
