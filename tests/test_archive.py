@@ -206,7 +206,7 @@ def test_the_history_follows_a_goal_that_moves_away_and_back(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("job", ["shots_validation"])
+@pytest.mark.parametrize("job", ["shots_validation", "shots_load"])
 def test_rows_are_stored_by_partition_without_being_held_in_memory(spark, configure, rough_dir, tmp_path, job):
     configure({"spark.sql.maxConcurrentOutputFileWriters": "0"})
     settings = spark.conf.getAll
