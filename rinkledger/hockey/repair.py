@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rinkledger.functions.shots import EVENTS, PERIOD_SECONDS, SIDES, ZONES
 from rinkledger.operators.copies import each_once
-from rinkledger.operators.joins import join_on
+from rinkledger.operators.joins import join_on, key_sieve
 from rinkledger.sources.schemas import SHOTS
 from rinkledger.storage.workspace import materialize_as_parquet
 
@@ -26,14 +26,20 @@ def repair_shots(shots: DataFrame) -> DataFrame:
     Side, event and zone take their documented spelling, or become null. All shots of a season's game id take its
     commonest teams, playoff flag and winner. A missing or negative time becomes that of the last timed shot before it,
     and a missing or impossible period follows from the time. Repairing the result changes nothing more.
+
+    Only the shots that may need something from their game are shuffled; the others are repaired where they are read.
     """
     once = materialize_as_parquet(each_once(shots.select(*SHOTS), "shotID"))
-    once = once.withColumn("run", F.shiftright("shotID", _RUN_BITS))
-    runs = join_on(_times_brought_forward(once), _identities(once), _GAME)
-
-    so_far = Window.partitionBy(*_GAME, "run").orderBy("shotID").rowsBetween(Window.unboundedPreceding, 0)
-    time = F.coalesce(F.last(_valid_time(), ignorenulls=True).over(so_far), "time_before")
-    timed = once.join(runs, [*_GAME, "run"]).withColumn("new_time", time)
+    votes = F.count("*").alias("votes"), F.min("shotID").alias("lowest")
+    variants = materialize_as_parquet(once.groupBy(*_GAME, *_IDENTITY).agg(*votes))
+    identities = materialize_as_parquet(_identities(variants))
+    strays = join_on(variants, identities, _GAME).where(" OR ".join(f"NOT {name} <=> new_{name}" for name in _IDENTITY))
+
+    in_games = once.dropna(subset=["shotID", *_GAME])
+    own_time = in_games.where("time >= 0").withColumn("new_time", F.col("time"))
+    doubtful, sound = key_sieve(strays, [*_GAME, *_IDENTITY])(own_time)
+    settled = join_on(doubtful.unionByName(_untimed_shots(in_games)), identities, _GAME)
+    timed = sound.withColumns({f"new_{name}": F.col(name) for name in _IDENTITY}).unionByName(settled)
     by_clock = F.when(F.col("new_time") == 0, 1).otherwise(F.ceil(F.col("new_time") / PERIOD_SECONDS)).cast("int")
     repairs = {
         **{name: F.col(f"new_{name}") for name in (*_IDENTITY, "time")},
@@ -51,6 +57,18 @@ def _valid_time() -> Column:
     return F.when(F.col("time") >= 0, F.col("time"))
 
 
+def _untimed_shots(shots: DataFrame) -> DataFrame:
+    """The shots without a valid time, with a `new_time`. Of their games' other shots only the clock is shuffled."""
+    untimed = _valid_time().isNull()
+    nearby, _ = key_sieve(shots.where(untimed), _GAME)(shots)
+    run, whole = F.shiftright("shotID", _RUN_BITS).alias("run"), F.when(untimed, F.struct(*SHOTS)).alias("untimed")
+    clocks = nearby.select(*_GAME, run, "shotID", "time", whole)
+    so_far = Window.partitionBy(*_GAME, "run").orderBy("shotID").rowsBetween(Window.unboundedPreceding, 0)
+    time = F.coalesce(F.last(_valid_time(), ignorenulls=True).over(so_far), "time_before")
+    timed = clocks.join(_times_brought_forward(clocks), [*_GAME, "run"]).withColumn("new_time", time)
+    return timed.where("untimed IS NOT NULL").select("untimed.*", "new_time")
+
+
 def _times_brought_forward(shots: DataFrame) -> DataFrame:
     """For each run of a game, the last valid time in the runs before it."""
     last_time = F.max_by("time", F.when(_valid_time().isNotNull(), F.col("shotID"))).alias("last_time")
@@ -59,9 +77,8 @@ def _times_brought_forward(shots: DataFrame) -> DataFrame:
     return runs.select(*_GAME, "run", F.last("last_time", ignorenulls=True).over(earlier).alias("time_before"))
 
 
-def _identities(shots: DataFrame) -> DataFrame:
+def _identities(variants: DataFrame) -> DataFrame:
     """Each game's commonest teams, flag and winner, as three separate votes. A tie goes to the lowest shot."""
-    variants = shots.groupBy(*_GAME, *_IDENTITY).agg(F.count("*").alias("votes"), F.min("shotID").alias("lowest"))
     ballots = """stack(3,
         homeTeamCode, awayTeamCode, NULL, NULL,
         NULL, NULL, if(isPlayOffGame IN (0, 1), isPlayOffGame, NULL), NULL,
