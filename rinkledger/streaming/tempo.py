@@ -21,6 +21,8 @@ WINDOW_LENGTH = "10 minutes"
 WINDOW_STEP = "5 minutes"
 LONGEST_PAUSE_SECONDS = 600
 _SPAN = ("first_shot_at", "last_shot_at")
+# Each state entry costs a call into pandas, so one holds up to 2 ** 6 games with consecutive ids.
+_BLOCK_BITS = 6
 
 
 def follow_shot_rates(feed: DataFrame, run: StreamRun) -> KeyedTable:
@@ -56,12 +58,14 @@ def follow_play_sessions(feed: DataFrame, run: StreamRun) -> KeyedTable:
     or join two. Spark's session windows could do that only by re-emitting every session.
     """
     spells = feed.where("shot_at IS NOT NULL").select(
+        F.shiftright("game_id", _BLOCK_BITS).alias("block"),
         *LIVE_GAME,
         *(F.unix_micros("shot_at").alias(name) for name in _SPAN),
         F.lit(1).cast("bigint").alias("messages"),
         is_goal().eqNullSafe(True).cast("bigint").alias("goal_messages"),
     )
-    changes = with_retractions(spells, LIVE_GAME, _join_spells).withColumns({n: F.timestamp_micros(n) for n in _SPAN})
+    joined = with_retractions(spells, ["season", "block"], _join_spells).drop("block")
+    changes = joined.withColumns({name: F.timestamp_micros(name) for name in _SPAN})
     table = run.keyed_table("play_sessions", [*LIVE_GAME, "first_shot_at"], like=changes.drop("sign"))
 
     def apply(rows: DataFrame, batch: int) -> None:
@@ -73,10 +77,10 @@ def follow_play_sessions(feed: DataFrame, run: StreamRun) -> KeyedTable:
 
 @runs_in_tasks
 def _join_spells(spells: pd.DataFrame) -> pd.DataFrame:
-    """Merge a game's spells wherever they overlap or lie at most the longest pause apart."""
+    """Merge each game's spells wherever they overlap or lie at most the longest pause apart."""
     game = list(LIVE_GAME)
     spells = spells.sort_values([*game, "first_shot_at"], ignore_index=True)
     played_until = np.roll(spells.groupby(game)["last_shot_at"].cummax(), 1)
     opens = ~spells.duplicated(game) | (spells["first_shot_at"] - played_until > LONGEST_PAUSE_SECONDS * 1_000_000)
-    merged = {**dict.fromkeys([*game, "first_shot_at"], "first"), "last_shot_at": "max"}
+    merged = {**dict.fromkeys(["block", *game, "first_shot_at"], "first"), "last_shot_at": "max"}
     return spells.groupby(opens.cumsum()).agg({**merged, "messages": "sum", "goal_messages": "sum"})
