@@ -216,7 +216,9 @@ def test_rows_are_stored_by_partition_without_being_held_in_memory(spark, config
     assert spark.conf.getAll == settings
 
 
-@pytest.mark.parametrize("job", ["shot_corrections_merge", "shots_repair"])
+@pytest.mark.parametrize(
+    "job", ["shot_corrections_merge", "shots_repair", "live_season_archive"]
+)
 def test_shots_that_need_no_change_are_not_shuffled(spark, as_if_large, tmp_path, job):
     shots = [shot(shotID=number, game_id=number // 400) for number in range(40_000)]
     shots[5]["time"], shots[900]["homeTeamCode"] = None, "ZZZ"
