@@ -217,7 +217,7 @@ def test_rows_are_stored_by_partition_without_being_held_in_memory(spark, config
 
 
 @pytest.mark.parametrize(
-    "job", ["shot_corrections_merge", "shots_repair", "live_season_archive"]
+    "job", ["shot_corrections_merge", "shots_repair", "live_season_archive", "stream_corrections_upsert"]
 )
 def test_shots_that_need_no_change_are_not_shuffled(spark, as_if_large, tmp_path, job):
     shots = [shot(shotID=number, game_id=number // 400) for number in range(40_000)]
