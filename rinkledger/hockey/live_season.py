@@ -7,20 +7,21 @@ from pyspark.sql import functions as F
 
 from rinkledger.functions.shots import GAME
 from rinkledger.hockey.games import game_results, home_margin
-from rinkledger.operators.copies import each_once
-from rinkledger.operators.joins import join_on, key_filter
+from rinkledger.operators.copies import each_once, new_id_filter
+from rinkledger.operators.joins import broadcast_if_small, join_on
 from rinkledger.operators.ranking import first_per_group
 from rinkledger.sources.schemas import SHOTS
 from rinkledger.storage.tables import Table
-from rinkledger.storage.workspace import materialize
+from rinkledger.storage.workspace import materialize_as_parquet
 
 
 def final_shots(feed: DataFrame) -> DataFrame:
     """Each shot as last received, with its `msg_id`. An unknown winner is filled in unless the game is level."""
     last = first_per_group(feed, ["shotID"], [F.desc("received_at"), F.desc("msg_id")])
-    shots = materialize(last.select(*SHOTS, "msg_id"))
+    shots = materialize_as_parquet(last.select(*SHOTS, "msg_id"))
     decided = game_results(shots).where(home_margin() != 0).select(*GAME, (home_margin() > 0).cast("int").alias("won"))
-    return join_on(shots, decided, GAME, "left").withColumn("homeTeamWon", F.coalesce("homeTeamWon", "won")).drop("won")
+    judged = join_on(shots, broadcast_if_small(decided), GAME, "left")
+    return judged.withColumn("homeTeamWon", F.coalesce("homeTeamWon", "won")).drop("won")
 
 
 def close_season(archive: Table, shots: DataFrame, fingerprint: str, feed: DataFrame) -> None:
@@ -29,8 +30,6 @@ def close_season(archive: Table, shots: DataFrame, fingerprint: str, feed: DataF
     The archive starts as `shots`, each once, and starts so again when the `fingerprint` of their files has changed.
     """
     archive.build(lambda: each_once(shots, "shotID").withColumn("msg_id", F.lit(None).cast("bigint")), fingerprint)
-    final = final_shots(feed)
-    held = archive.read().select("shotID").transform(key_filter(final, ["shotID"]))
-    missing = materialize(join_on(final, held, ["shotID"], "left_anti"))
-    if not missing.isEmpty():
-        archive.append(missing)
+    missing = new_id_filter(feed, archive.read(), "shotID")
+    if not missing(feed).isEmpty():
+        archive.append(missing(final_shots(feed)))

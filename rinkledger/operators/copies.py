@@ -7,10 +7,12 @@ task merges its own copies first.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkledger.operators.joins import key_sieve
+from rinkledger.operators.joins import broadcast_if_small, key_filter, key_sieve
 
 
 def merge_copies(rows: DataFrame, id_column: str) -> DataFrame:
@@ -30,6 +32,20 @@ def each_once(rows: DataFrame, id_column: str) -> DataFrame:
     return merge_copies(rows, id_column).drop("copies")
 
 
+def new_id_filter(offered: DataFrame, known: DataFrame, id_column: str) -> Callable[[DataFrame], DataFrame]:
+    """A function for rows with the ids of `offered`, which keeps those whose id is not in `known`. Nulls match.
+
+    The ids are compared exactly, as bits of their `id_block`, so a task shuffles one row of `known` per block.
+    """
+    block, bit = id_block(id_column), F.coalesce(id_bit(id_column), F.lit(1))
+    first, last = offered.agg(F.min(id_column), F.max(id_column)).first()
+    nearby = known.where(F.isnull(id_column) | F.col(id_column).between(first, last))
+    blocks = nearby.groupBy(block.alias("_block")).agg(F.bit_or(bit).alias("_known"))
+    shared = broadcast_if_small(blocks.transform(key_filter(offered.select(block.alias("_block")), ["_block"])))
+    is_known = block.eqNullSafe(F.col("_block")) & (F.col("_known").bitwiseAND(bit) != 0)
+    return lambda rows: rows.join(shared, is_known, "left_anti")
+
+
 def id_block(id_column: str) -> Column:
     """The block of 64 consecutive ids that a row belongs to."""
     return F.shiftright(id_column, 6)

@@ -29,6 +29,7 @@ MIN_ROWS_PER_FILE = 1 << 15
 
 # With a file open per partition, a task need not sort its rows by partition before it writes them.
 _OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": 32}
+_CODEC = "spark.sql.parquet.compression.codec"
 
 
 class StaleTable(RuntimeError):
@@ -160,8 +161,10 @@ class Table:
         folder = f"data/write={uuid.uuid4()}"
         # A task that meets more partitions than it may have files open sorts its other rows, so its split is small.
         settings = _OPEN_FILES | small_splits(rows.sparkSession) if self.partition_by else {}
+        # Every version of a table stays on disk, and under Snappy half of an archive's bytes are its ids.
+        codec = rows.sparkSession.conf.get(_CODEC, "zstd")
         with using_settings(rows.sparkSession, settings):
-            rows.write.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)
+            rows.write.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by, compression=codec)
         return self._location.subfolders(folder) if self.partition_by else [folder]
 
     def _scan(self, folders: Sequence[str], columns: dict[str, str]) -> DataFrame:

@@ -232,3 +232,22 @@ def test_shots_that_need_no_change_are_not_shuffled(spark, as_if_large, tmp_path
         result = JOBS[job](spark, data_dir, f"{tmp_path}/out")
     assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < len(shots) / 10
     assert_matches_sql(result, job, data_dir)
+
+
+def test_closing_a_season_does_not_shuffle_the_archived_ids_between_those_of_the_feed(spark, as_if_large, tmp_path):
+    shots = [shot(shotID=number, game_id=number // 400) for number in range(40_000) if number != 777]
+    feed = [message(goal(shotID=number, season=2023)) for number in (0, 777, 778, 50_000)]
+    data_dir = write_tables(tmp_path / "in", shots=shots, shot_feed=feed)
+    with task_metrics(spark, tmp_path) as tasks:
+        closed = archive.live_season_archive(spark, data_dir, f"{tmp_path}/out")
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < len(shots) / 10
+    assert_matches_sql(closed, "live_season_archive", data_dir)
+
+
+def test_closing_a_season_twice_adds_null_negative_and_extreme_ids_once(spark, tmp_path):
+    held, added = [-(2**63), -64, 0, 63], [None, -65, -1, 64, 2**63 - 1]
+    feed = [message(goal(shotID=number, season=2023)) for number in held + added]
+    data_dir = write_tables(tmp_path / "in", shots=[shot(shotID=number) for number in held], shot_feed=feed)
+    for _ in range(2):
+        closed = archive.live_season_archive(spark, data_dir, f"{tmp_path}/out")
+        assert rows_of(closed, "season", "shotID") == [(2022, n) for n in held] + [(2023, n) for n in added]
