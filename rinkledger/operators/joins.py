@@ -11,6 +11,8 @@ from rinkledger.storage.workspace import byte_setting, materialize, materialize_
 
 BYTES_PER_FIELD = 16
 SIEVE_WORDS = 1 << 20
+# With this many keys, a sieve catches about one other row in five hundred.
+SIEVE_KEYS = 2 * SIEVE_WORDS
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -10,16 +10,16 @@ from __future__ import annotations
 import bisect
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkledger.operators.joins import broadcast_if_small, join_on, key_sieve
+from rinkledger.operators.joins import SIEVE_KEYS, broadcast_if_small, join_on, key_sieve
 from rinkledger.sources.schemas import ddl
 from rinkledger.storage.files import Location
-from rinkledger.storage.workspace import materialize, small_splits, using_settings
+from rinkledger.storage.workspace import materialize, materialize_as_parquet, small_splits, using_settings
 
 MAX_PENDING = 32
 MAX_RANGES = 4096
@@ -214,7 +214,7 @@ class KeyedTable(Table):
         """Let each row of `changes`, at most one per key, replace or delete all stored rows of its key.
 
         A partition in which that would alter nothing is not written again. In the others, only the rows that a sieve
-        of the keys catches are joined with the changes.
+        of the keys catches are joined with the changes. Many changes are merged in portions and published together.
         """
         version = self._existing_version()
         if not _is_new(batch, version):
@@ -224,16 +224,46 @@ class KeyedTable(Table):
             self._swap(version, [], self._store(changes.where(~deleted).select(*version.columns)), batch)
             return
         changes = materialize(changes.select(*version.columns, deleted.alias("_deleted")))
+        altered, folders = [], []
+        for touched, portion in self._portions(changes):
+            partitions, written = self._rewrite(version, touched, portion)
+            altered += partitions
+            folders += written
+        if altered:
+            self._swap(version, altered, folders, batch)
+
+    def _portions(self, changes: DataFrame) -> Iterator[tuple[list[int], DataFrame]]:
+        """Runs of partitions, each with its changes: at most `SIEVE_KEYS`, unless one partition alone has more.
+
+        One sieve for all keys would fill up, and catch an ever larger share of an ever larger table.
+        """
+        placed = changes.withColumn(self.partition_by, F.expr(self.ranges))
+        runs, room = [], 0
+        for partition, count in sorted(placed.groupBy(self.partition_by).count().dropna().collect()):
+            if count > room:
+                runs.append([])
+                room = SIEVE_KEYS
+            runs[-1].append(partition)
+            room -= count
+        if len(runs) > 1:
+            # In this order, a scan for one run skips the pages of the others.
+            placed = materialize_as_parquet(placed.sortWithinPartitions(self.partition_by))
+        for run in runs:
+            yield run, placed.where(F.col(self.partition_by).between(run[0], run[-1])).drop(self.partition_by)
+
+    def _rewrite(self, version: Version, touched: Sequence[int], changes: DataFrame) -> tuple[list[int], list[str]]:
+        """Store anew those `touched` partitions that `changes` alter. Return them and their unpublished folders."""
         keys, upserts = broadcast_if_small(changes.select(*self.key)), changes.where("NOT _deleted").drop("_deleted")
         sift = key_sieve(changes.select(*(F.col(name).cast(version.columns[name]) for name in self.key)), self.key)
-        caught, _ = sift(self.around(changes))
+        caught, _ = sift(self._scan_ranges(version, touched))
         replaced = join_on(caught, keys, self.key, "left_semi")
         balance = upserts.withColumn("_rows", F.lit(1)).unionByName(replaced.withColumn("_rows", F.lit(-1)))
         differing = balance.groupBy(*version.columns).agg(F.sum("_rows").alias("_rows")).where("_rows <> 0")
-        if altered := self._ranges_of(differing):
-            caught, passed = sift(self._scan_ranges(version, altered))
-            spared, new = join_on(caught, keys, self.key, "left_anti"), upserts.where(F.expr(self.ranges).isin(altered))
-            self._swap(version, altered, self._store_unmoved(passed, spared.unionByName(new)), batch)
+        if not (altered := self._ranges_of(differing)):
+            return [], []
+        caught, passed = sift(self._scan_ranges(version, altered))
+        spared, new = join_on(caught, keys, self.key, "left_anti"), upserts.where(F.expr(self.ranges).isin(altered))
+        return altered, self._store_unmoved(passed, spared.unionByName(new))
 
     def _ranges_of(self, rows: DataFrame) -> list[int]:
         return rows.agg(F.collect_set(F.expr(self.ranges))).first()[0]

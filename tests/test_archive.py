@@ -6,6 +6,7 @@ import pytest
 
 from rinkledger.hockey import corrected_games, quality
 from rinkledger.hockey.corrections import corrected_shots, deduplicated_results
+from rinkledger.operators import joins
 from rinkledger.operators.copies import merge_copies
 from rinkledger.plans import archive
 from rinkledger.plans.catalog import JOBS
@@ -251,3 +252,18 @@ def test_closing_a_season_twice_adds_null_negative_and_extreme_ids_once(spark, t
     for _ in range(2):
         closed = archive.live_season_archive(spark, data_dir, f"{tmp_path}/out")
         assert rows_of(closed, "season", "shotID") == [(2022, n) for n in held] + [(2023, n) for n in added]
+
+
+def test_more_corrections_than_one_sieve_holds_do_not_shuffle_the_archive(spark, as_if_large, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", 8)
+    monkeypatch.setattr("rinkledger.storage.tables.SIEVE_KEYS", 64, raising=False)
+    monkeypatch.setattr("rinkledger.storage.tables.MIN_ROWS_PER_FILE", 1000)
+    monkeypatch.setattr("rinkledger.hockey.corrections.SHOTS_PER_RANGE", 5000)
+    shots = [shot(shotID=number, game_id=number // 400) for number in range(40_000)]
+    corrections = [correction("UPSERT", row, event="GOAL") for row in shots[::400]]
+    corrections += [correction("DELETE", row) for row in shots[1::400]]
+    data_dir = write_tables(tmp_path / "in", shots=shots, shot_corrections=corrections)
+    with task_metrics(spark, tmp_path) as tasks:
+        result = JOBS["stream_corrections_upsert"](spark, data_dir, f"{tmp_path}/out")
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < len(shots) / 4
+    assert_matches_sql(result, "stream_corrections_upsert", data_dir)
