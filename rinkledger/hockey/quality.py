@@ -17,9 +17,11 @@ from rinkledger.functions.shots import (
     is_regular,
 )
 from rinkledger.operators.copies import distinct_in_block, id_block
+from rinkledger.storage.workspace import materialize, small_shuffles, small_splits, using_settings
 
 VALID = "valid"
 QUARANTINED = "quarantined"
+SHOTS_PER_TASK = 2_000_000
 
 
 def value_rules() -> dict[str, Column]:
@@ -67,13 +69,20 @@ def repeat_summary(deduplicated: DataFrame) -> DataFrame:
 
 
 def inventory(shots: DataFrame) -> DataFrame:
-    """Rows, distinct shots and distinct game ids per season and event."""
+    """Rows, distinct shots and distinct game ids per season and event.
+
+    A task holds a counter for each block of ids that it meets, so a larger log gets more tasks, not larger ones.
+    """
     # A shot belongs to one game, so distinct shots add up over games and their blocks of ids.
     blocks = shots.groupBy("season", "event", "game_id", id_block("shotID")).agg(
         F.count("*").alias("n_rows"), distinct_in_block("shotID").alias("n_shots")
     )
-    return blocks.groupBy("season", "event").agg(
+    totals = blocks.groupBy("season", "event").agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum("n_shots").alias("n_shots"),
         F.count_distinct("game_id").alias("n_game_ids"),
     )
+    spark = shots.sparkSession
+    with using_settings(spark, small_splits(spark)):
+        with using_settings(spark, small_shuffles(spark, shots.count() // SHOTS_PER_TASK + 1)):
+            return materialize(totals)

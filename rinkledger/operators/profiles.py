@@ -8,13 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkledger.storage.workspace import SPLIT_BYTES, byte_setting, materialize, small_splits, using_settings
+from rinkledger.storage.workspace import materialize, small_shuffles, small_splits, using_settings
 
 VALUES_PER_TASK = 8_000_000
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_MERGED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-
 
 def profile_columns(rows: DataFrame, by: str) -> DataFrame:
     """For each value of `by` and each other column: rows, nulls, distinct values, range and commonest value.
@@ -28,11 +25,7 @@ def profile_columns(rows: DataFrame, by: str) -> DataFrame:
     profile = reduce(DataFrame.union, (_profile(rows, by, names, kind) for kind, names in alike.items()))
     spark = rows.sparkSession
     with using_settings(spark, small_splits(spark)):
-        small_shuffles = {
-            _PARTITIONS: max(int(spark.conf.get(_PARTITIONS)), rows.count() * len(kinds) // VALUES_PER_TASK + 1),
-            _MERGED_SIZE: min(byte_setting(spark, _MERGED_SIZE), SPLIT_BYTES),
-        }
-        with using_settings(spark, small_shuffles):
+        with using_settings(spark, small_shuffles(spark, rows.count() * len(kinds) // VALUES_PER_TASK + 1)):
             return materialize(profile)
 
 

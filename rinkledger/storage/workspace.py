@@ -18,6 +18,8 @@ log = logging.getLogger(__name__)
 SPLIT_BYTES = 16 << 20
 
 _SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_MERGED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -76,6 +78,14 @@ def small_splits(spark: SparkSession) -> dict[str, int]:
     return {_SPLIT_SIZE: min(byte_setting(spark, _SPLIT_SIZE), SPLIT_BYTES)}
 
 
+def small_shuffles(spark: SparkSession, partitions: int) -> dict[str, int]:
+    """The settings under which a shuffle has at least that many `partitions`, merged only up to `SPLIT_BYTES`."""
+    return {
+        _PARTITIONS: max(int(spark.conf.get(_PARTITIONS)), partitions),
+        _MERGED_SIZE: min(byte_setting(spark, _MERGED_SIZE), SPLIT_BYTES),
+    }
+
+
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, int]) -> Iterator[None]:
     """Change session settings for the actions inside the block."""

@@ -267,3 +267,14 @@ def test_more_corrections_than_one_sieve_holds_do_not_shuffle_the_archive(spark,
         result = JOBS["stream_corrections_upsert"](spark, data_dir, f"{tmp_path}/out")
     assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < len(shots) / 4
     assert_matches_sql(result, "stream_corrections_upsert", data_dir)
+
+
+@pytest.mark.parametrize("size", [8_000, 32_000])
+def test_a_larger_load_is_counted_by_more_tasks_not_larger_ones(spark, as_if_large, tmp_path, monkeypatch, size):
+    monkeypatch.setattr(quality, "SHOTS_PER_TASK", 1000, raising=False)
+    monkeypatch.setattr("rinkledger.storage.workspace.SPLIT_BYTES", 16_000)
+    shots = [shot(shotID=64 * number, game_id=number // 80) for number in range(size)]
+    data_dir = write_tables(tmp_path / "in", shots=shots)
+    with task_metrics(spark, tmp_path) as tasks:
+        assert_matches_sql(archive.shots_load(spark, data_dir, f"{tmp_path}/out"), "shots_load", data_dir)
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 2000
