@@ -1,4 +1,4 @@
-"""Encoding many texts with a tokenizer of the tokenizers library, each distinct word only once.
+"""Encoding many texts with a tokenizer of the tokenizers library, reusing the ids of words that came before.
 
 Many tokenizers drop white space, and look neither across it nor from a letter to a punctuation mark. A text's ids are
 then those of its words, one after the other. A probe tells whether a tokenizer is of that kind; others get whole texts.
@@ -19,16 +19,17 @@ from tokenizers import Tokenizer
 from rinkledger.llm.batches import between, bounds_of, from_binary, text_slices, to_binary
 
 _WORDS_PER_CALL = 200
+_KNOWN_WORDS_BYTES = 32 << 20
 _PROBE = " One  two,\tthree's.\n\n4 5\v(six)...seven\f\N{COMBINING ACUTE ACCENT}e.g., A,B\r\n. "
 
 
 class TextEncoder:
-    """Gives texts the ids of one tokenizer, without special tokens, truncation or padding."""
+    """Gives texts the ids of a tokenizer, loaded or as its file's bytes. No special tokens, truncation or padding."""
 
-    def __init__(self, vocabulary: bytes):
+    def __init__(self, vocabulary: Tokenizer | bytes):
         # Spark runs one task per core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = tokenizer = Tokenizer.from_buffer(vocabulary)
+        self._tokenizer = tokenizer = Tokenizer.from_buffer(vocabulary) if isinstance(vocabulary, bytes) else vocabulary
         tokenizer.no_truncation()
         tokenizer.no_padding()
 
@@ -41,22 +42,33 @@ class TextEncoder:
         suffix, ids = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
         self._ends_word = np.zeros(max(ids.values()) + 1, bool)
         self._ends_word[[ids[token] for token in ids if suffix and token.endswith(suffix)]] = True
+        self._known = pa.record_batch({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
 
     def encode(self, texts: pa.ChunkedArray, slice_bytes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The ids of consecutive slices of the texts, each as a ragged array."""
-        slices = [part for chunk in texts.chunks for part in text_slices(chunk, slice_bytes)]
-        if not self.by_word:
-            yield from (self._each(part.to_pylist()) for part in slices)
-            return
-        words, word_bounds = zip(*((split.flatten(), split.offsets.to_numpy()) for split in map(self._split, slices)))
-        words = pc.dictionary_encode(pa.chunked_array(words)).combine_chunks()
-        encoded, first = self._encode_words(words.dictionary), 0
-        for bounds in word_bounds:
-            ids, id_bounds = from_binary(encoded.take(words.indices.slice(first, bounds[-1])), np.uint32)
-            yield ids, id_bounds[bounds]
-            first += int(bounds[-1])
-
-    def _split(self, texts: pa.Array) -> pa.Array:
+        """The ids of consecutive slices of the texts, each as a ragged array. Only one is worked on at a time."""
+        for part in text_slices(texts, slice_bytes):
+            yield self._word_by_word(part) if self.by_word else self._each(part.to_pylist())
+
+    def _word_by_word(self, texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        split = self._split(texts)
+        words = pc.dictionary_encode(split.flatten())
+        ids, bounds = from_binary(self._look_up(words.dictionary).take(words.indices), np.uint32)
+        return ids, bounds[split.offsets.to_numpy()]
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """`_encode_words` for distinct words, of which only the unknown ones reach the tokenizer.
+
+        Once the known words outgrow `_KNOWN_WORDS_BYTES`, those that are not among `words` are forgotten.
+        """
+        places = pc.index_in(self._known["word"], words)
+        met, met_at = self._known.filter(places.is_valid()), places.drop_null().to_numpy()
+        new_at = np.delete(np.arange(len(words)), met_at)
+        unknown = words.take(new_at)
+        new = pa.record_batch({"word": unknown, "ids": self._encode_words(unknown)})
+        self._known = pa.concat_batches([self._known if self._known.nbytes < _KNOWN_WORDS_BYTES else met, new])
+        return pa.concat_arrays([met["ids"], new["ids"]]).take(np.argsort(np.append(met_at, new_at)))
+
+    def _split(self, texts: pa.Array | pa.ChunkedArray) -> pa.Array:
         """Each text split at white space, and between an ASCII letter and a punctuation mark."""
         data, bounds = from_binary(texts)
         letter = between(data, "a", "z") | between(data, "A", "Z")

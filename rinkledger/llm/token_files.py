@@ -17,14 +17,16 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from rinkledger.llm import pfor
 from rinkledger.llm.batches import bounds_of, to_binary, to_lists
 from rinkledger.llm.expressions import group_count, or_empty, text_bytes
 from rinkledger.llm.text_encoder import TextEncoder
-from rinkledger.llm.vocabularies import broadcast_vocabulary
+from rinkledger.llm.vocabularies import read_vocabulary
 from rinkledger.operators.joins import BYTES_PER_FIELD, broadcast_within_limit
 from rinkledger.operators.sequences import totals_before
+from rinkledger.storage.workspace import byte_setting, using_settings
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
@@ -34,8 +36,9 @@ _SEGMENTS = (
 )
 _SHARDS = "shard bigint, shard_start bigint"
 _SEGMENT_TEXT_BYTES = 2 << 20
-# This much text is encoded at a time. The more it is, the more of its words are repeats.
-_ENCODED_TOGETHER_BYTES = 80 << 20
+# A task holds about this much of its shard at a time. Smaller batches are gathered, so short texts fill segments too.
+_BATCH_BYTES = 8 << 20
+_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def write_token_files(
@@ -55,10 +58,11 @@ def write_token_files(
     the order of their texts. A text of any length stays whole, in one segment. No rows give a valid, empty folder.
     """
     spark = docs.sparkSession
-    vocabulary = broadcast_vocabulary(spark, tokenizer_path, DEFAULT_TOKENIZER)
+    # All tasks of a worker share one tokenizer: the library never frees the word cache of one that is dropped.
+    tokenizer = spark.sparkContext.broadcast(Tokenizer.from_buffer(read_vocabulary(tokenizer_path, DEFAULT_TOKENIZER)))
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, offset = TextEncoder(vocabulary.value), 0
+        encoder, offset = TextEncoder(tokenizer.value), 0
         for rows in _gathered(batches):
             row = 0
             for ids, bounds in encoder.encode(rows["text"], _SEGMENT_TEXT_BYTES):
@@ -72,7 +76,8 @@ def write_token_files(
     packed = shards.sortWithinPartitions("doc_id", "text").mapInArrow(segments, _SEGMENTS)
     # Segments are large and packed already: let Parquet close pages and row groups after few rows, and leave them be.
     layout = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}
-    packed.write.options(**layout).parquet(f"{folder}/segments", compression="none")
+    with using_settings(spark, {_BATCH_SIZE: min(byte_setting(spark, _BATCH_SIZE), _BATCH_BYTES)}):
+        packed.write.options(**layout).parquet(f"{folder}/segments", compression="none")
 
     totals = spark.read.schema(_SEGMENTS).parquet(f"{folder}/segments").groupBy("shard").agg(F.sum("n_ids").alias("n"))
     starts = totals_before(totals, [], ["shard"], shard_start=F.col("n"))
@@ -115,7 +120,7 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     held = []
     for batch in batches:
         held.append(batch)
-        if sum(one.nbytes for one in held) >= _ENCODED_TOGETHER_BYTES:
+        if sum(one.nbytes for one in held) >= _BATCH_BYTES:
             yield pa.Table.from_batches(held)
             held = []
     if held:

@@ -11,9 +11,14 @@ from pyspark.sql import SparkSession
 MAX_VOCABULARY_BYTES = 128 << 20
 
 
-def broadcast_vocabulary(spark: SparkSession, path: str | None, default_name: str) -> Broadcast:
-    """Send a file's bytes to the executors, which need not see its path. By default it lies in `TOKENIZER_DIR`."""
+def read_vocabulary(path: str | None, default_name: str) -> bytes:
+    """A vocabulary file's bytes. By default it lies in `TOKENIZER_DIR`."""
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], default_name)
     if file.stat().st_size > MAX_VOCABULARY_BYTES:
         raise ValueError(f"{file} is too large for a vocabulary")
-    return spark.sparkContext.broadcast(file.read_bytes())
+    return file.read_bytes()
+
+
+def broadcast_vocabulary(spark: SparkSession, path: str | None, default_name: str) -> Broadcast:
+    """Send a file's bytes to the executors, which need not see its path. By default it lies in `TOKENIZER_DIR`."""
+    return spark.sparkContext.broadcast(read_vocabulary(path, default_name))

@@ -1,9 +1,12 @@
+import gc
 import os
 import random
 import struct
+import uuid
 import zlib
 from itertools import accumulate
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +14,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rinkledger.llm import jobs, pfor
+from rinkledger.llm import jobs, pfor, text_encoder, token_files
 from rinkledger.llm.text_encoder import TextEncoder
 from rinkledger.llm.token_files import DEFAULT_TOKENIZER, read_token_files, write_token_files
 from tests.llm.corpus import documents, sample_texts, text_of
@@ -69,6 +73,66 @@ def test_batches_get_the_ids_of_the_library(name, by_word):
         assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_more_text_takes_no_more_memory_to_encode():
+    batch = pa.array([text_of(100, i) for i in range(100)])
+
+    def most_held(n_batches):
+        encoder, before = TextEncoder(vocabulary()), pa.total_allocated_bytes()
+        slices = encoder.encode(pa.chunked_array([batch] * n_batches), slice_bytes=20_000)
+        return max(pa.total_allocated_bytes() for _ in slices) - before
+
+    gc.collect()
+    assert most_held(50) < 1.5 * most_held(2)
+
+
+def test_known_words_are_not_encoded_again():
+    encoder, texts = TextEncoder(vocabulary()), pa.chunked_array([["red green", "green blue", "blue red"]])
+    with mock.patch.object(encoder, "_encode_words", wraps=encoder._encode_words) as encode_words:
+        for _ in range(2):
+            list(encoder.encode(texts, slice_bytes=10))
+    assert [word.as_py() for call in encode_words.call_args_list for word in call.args[0]] == ["red", "green", "blue"]
+
+
+def test_ever_new_words_are_forgotten_without_changing_any_id(monkeypatch):
+    monkeypatch.setattr(text_encoder, "_KNOWN_WORDS_BYTES", 10_000)
+    library, encoder = Tokenizer.from_buffer(vocabulary()), TextEncoder(vocabulary())
+    texts = [text_of(100, i % 40) for i in range(80)]
+    for text, (ids, _) in zip(texts, encoder.encode(pa.chunked_array([texts]), slice_bytes=1), strict=True):
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+        assert encoder._known.nbytes < 15_000
+
+
+def test_a_worker_loads_one_tokenizer_for_all_its_shards(spark, tmp_path, monkeypatch):
+    def reporting_encoder(loaded):
+        encoder = TextEncoder(loaded)
+        name = vars(encoder._tokenizer).setdefault("name", uuid.uuid4().hex)
+        (tmp_path / f"{name}.worker").write_text(str(os.getpid()))
+        return encoder
+
+    monkeypatch.setattr(token_files, "TextEncoder", reporting_encoder)
+    rows = [(i, text_of(20, i)) for i in range(4 * spark.sparkContext.defaultParallelism)]
+    write_token_files(documents(spark, rows), str(tmp_path), shard_bytes=100)
+    workers = [report.read_text() for report in tmp_path.glob("*.worker")]
+    assert len(workers) == len(set(workers)) > 0
+    assert rows_of(read_token_files(spark, str(tmp_path))) == stored_by_the_library(rows)
+
+
+def test_a_task_holds_only_a_part_of_a_large_shard(spark, tmp_path, monkeypatch):
+    class ReportingEncoder(TextEncoder):
+        def encode(self, texts, slice_bytes):
+            (tmp_path / f"{uuid.uuid4().hex}.held").write_text(str(texts.nbytes))
+            return super().encode(texts, slice_bytes)
+
+    monkeypatch.setattr(token_files, "TextEncoder", ReportingEncoder)
+    text = text_of(1000, "copied")
+    write_token_files(spark.range(8000).select(F.lit(1).alias("doc_id"), F.lit(text).alias("text")), str(tmp_path))
+    held = [int(report.read_text()) for report in tmp_path.glob("*.held")]
+    assert max(held) < 20 << 20 and sum(held) > 40 << 20
+    n_ids = len(stored_by_the_library([(1, text)])[0][2])
+    stored = read_token_files(spark, str(tmp_path)).select("start", F.size("ids"))
+    assert rows_of(stored) == [(i * n_ids, n_ids) for i in range(8000)]
+
+
 def test_odd_rows_are_stored_in_order_and_can_be_looked_up(spark, tmp_path):
     rows = [(None, "no id"), (-4, "below zero"), (1, None), (2, ""), (3, "a"), (3, "b"), (3, "b")]
     rows += [(4, text_of(400_000, "long")), *((i, text_of(300, i)) for i in range(10, 60))]
