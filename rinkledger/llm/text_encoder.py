@@ -16,20 +16,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from rinkledger.llm.batches import between, bounds_of, from_binary, text_slices, to_binary
+from rinkledger.llm.batches import MARGIN, between, bounds_of, from_binary, hash_bytes, text_slices, to_binary
 
 _WORDS_PER_CALL = 200
+_KNOWN_WORDS = pa.schema({"slot": pa.int32(), "word": pa.string(), "ids": pa.binary()})
 _KNOWN_WORDS_BYTES = 32 << 20
+_SLOTS = 1 << 21
 _PROBE = " One  two,\tthree's.\n\n4 5\v(six)...seven\f\N{COMBINING ACUTE ACCENT}e.g., A,B\r\n. "
 
 
 class TextEncoder:
-    """Gives texts the ids of a tokenizer, loaded or as its file's bytes. No special tokens, truncation or padding."""
+    """Gives texts the ids of one tokenizer, without special tokens, truncation or padding."""
 
-    def __init__(self, vocabulary: Tokenizer | bytes):
+    def __init__(self, vocabulary: bytes):
         # Spark runs one task per core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = tokenizer = Tokenizer.from_buffer(vocabulary) if isinstance(vocabulary, bytes) else vocabulary
+        self._tokenizer = tokenizer = Tokenizer.from_buffer(vocabulary)
         tokenizer.no_truncation()
         tokenizer.no_padding()
 
@@ -42,7 +44,7 @@ class TextEncoder:
         suffix, ids = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
         self._ends_word = np.zeros(max(ids.values()) + 1, bool)
         self._ends_word[[ids[token] for token in ids if suffix and token.endswith(suffix)]] = True
-        self._known = pa.record_batch({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
+        self._known = pa.record_batch([[], [], []], schema=_KNOWN_WORDS)
 
     def encode(self, texts: pa.ChunkedArray, slice_bytes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The ids of consecutive slices of the texts, each as a ragged array. Only one is worked on at a time."""
@@ -58,13 +60,20 @@ class TextEncoder:
     def _look_up(self, words: pa.Array) -> pa.Array:
         """`_encode_words` for distinct words, of which only the unknown ones reach the tokenizer.
 
+        Hash slots only narrow the search; the words themselves decide.
         Once the known words outgrow `_KNOWN_WORDS_BYTES`, those that are not among `words` are forgotten.
         """
-        places = pc.index_in(self._known["word"], words)
-        met, met_at = self._known.filter(places.is_valid()), places.drop_null().to_numpy()
+        data, bounds = from_binary(words)
+        slots = (hash_bytes(np.pad(data, (0, MARGIN)), bounds[:-1], np.diff(bounds)) % _SLOTS).astype(np.int32)
+        wanted = np.zeros(_SLOTS, bool)
+        wanted[slots] = True
+        candidates = self._known.filter(wanted[self._known["slot"].to_numpy()])
+        places = pc.index_in(candidates["word"], words)
+        met, met_at = candidates.filter(places.is_valid()), places.drop_null().to_numpy()
+
         new_at = np.delete(np.arange(len(words)), met_at)
         unknown = words.take(new_at)
-        new = pa.record_batch({"word": unknown, "ids": self._encode_words(unknown)})
+        new = pa.record_batch([slots[new_at], unknown, self._encode_words(unknown)], schema=_KNOWN_WORDS)
         self._known = pa.concat_batches([self._known if self._known.nbytes < _KNOWN_WORDS_BYTES else met, new])
         return pa.concat_arrays([met["ids"], new["ids"]]).take(np.argsort(np.append(met_at, new_at)))
 

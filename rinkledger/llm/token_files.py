@@ -14,16 +14,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from rinkledger.llm import pfor
 from rinkledger.llm.batches import bounds_of, to_binary, to_lists
 from rinkledger.llm.expressions import group_count, or_empty, text_bytes
 from rinkledger.llm.text_encoder import TextEncoder
-from rinkledger.llm.vocabularies import read_vocabulary
+from rinkledger.llm.vocabularies import broadcast_vocabulary
 from rinkledger.operators.joins import BYTES_PER_FIELD, broadcast_within_limit
 from rinkledger.operators.sequences import totals_before
 from rinkledger.storage.workspace import byte_setting, using_settings
@@ -58,11 +57,10 @@ def write_token_files(
     the order of their texts. A text of any length stays whole, in one segment. No rows give a valid, empty folder.
     """
     spark = docs.sparkSession
-    # All tasks of a worker share one tokenizer: the library never frees the word cache of one that is dropped.
-    tokenizer = spark.sparkContext.broadcast(Tokenizer.from_buffer(read_vocabulary(tokenizer_path, DEFAULT_TOKENIZER)))
+    vocabulary = broadcast_vocabulary(spark, tokenizer_path, DEFAULT_TOKENIZER)
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, offset = TextEncoder(tokenizer.value), 0
+        encoder, offset = _shared_encoder(vocabulary), 0
         for rows in _gathered(batches):
             row = 0
             for ids, bounds in encoder.encode(rows["text"], _SEGMENT_TEXT_BYTES):
@@ -116,6 +114,16 @@ def read_token_files(
     return placed.mapInArrow(documents, f"doc_id bigint, start bigint, ids {'binary' if as_bytes else 'array<int>'}")
 
 
+def _shared_encoder(vocabulary: Broadcast) -> TextEncoder:
+    """One encoder for all tasks of a worker, kept as long as the worker keeps the broadcast.
+
+    Its known words serve later shards too, and the tokenizers library never frees the cache of a dropped tokenizer.
+    """
+    if not hasattr(vocabulary, "encoder"):
+        vocabulary.encoder = TextEncoder(vocabulary.value)
+    return vocabulary.encoder
+
+
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     held = []
     for batch in batches:

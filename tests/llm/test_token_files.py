@@ -102,6 +102,13 @@ def test_ever_new_words_are_forgotten_without_changing_any_id(monkeypatch):
         assert encoder._known.nbytes < 15_000
 
 
+def test_words_that_share_a_hash_slot_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(text_encoder, "_SLOTS", 2)
+    library, texts = Tokenizer.from_buffer(vocabulary()), ["", *(text_of(100, i % 3) for i in range(6)), " "]
+    found = [ids.tolist() for ids, _ in TextEncoder(vocabulary()).encode(pa.chunked_array([texts]), slice_bytes=1)]
+    assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_a_worker_loads_one_tokenizer_for_all_its_shards(spark, tmp_path, monkeypatch):
     def reporting_encoder(loaded):
         encoder = TextEncoder(loaded)
