@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class File(NamedTuple):
+    name: str
+    size: int
+
+
 class Location:
     """A file or folder on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -36,6 +43,22 @@ class Location:
         entries = self._fs.listStatus(self._child(name))
         return sorted(f"{name}/{entry.getPath().getName()}" for entry in entries if entry.isDirectory())
 
+    def files(self, name: str) -> list[File]:
+        """The Parquet files directly inside `name`, with paths relative to this location and sizes in bytes."""
+        entries = self._fs.listStatus(self._child(name))
+        files = (File(f"{name}/{entry.getPath().getName()}", entry.getLen()) for entry in entries)
+        return sorted(file for file in files if file.name.endswith(".parquet"))
+
+    def row_count(self, name: str) -> int:
+        """The number of rows in a Parquet file, as its footer states it."""
+        parquet = self._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._child(name), self._fs.getConf())
+        reader = parquet.ParquetFileReader.open(file)
+        try:
+            return reader.getRecordCount()
+        finally:
+            reader.close()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

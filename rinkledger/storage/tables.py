@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import bisect
 import json
+import math
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -194,7 +195,8 @@ class KeyedTable(Table):
     def load(self, scanned: DataFrame, others: DataFrame, built_from: str) -> None:
         """Like `write` for the rows of both parts, of which `scanned` is cheap to read twice and may be in order."""
         version, columns = self.version(), dict(scanned.dtypes)
-        self._restart(version, columns=columns, folders=self._store_unmoved(scanned, others), built_from=built_from)
+        folders = self._store_unmoved(scanned, others, self._would_fill_files(scanned))
+        self._restart(version, columns=columns, folders=folders, built_from=built_from)
 
     def around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that `rows` fall into."""
@@ -256,14 +258,16 @@ class KeyedTable(Table):
         keys, upserts = broadcast_if_small(changes.select(*self.key)), changes.where("NOT _deleted").drop("_deleted")
         sift = key_sieve(changes.select(*(F.col(name).cast(version.columns[name]) for name in self.key)), self.key)
         caught, _ = sift(self._scan_ranges(version, touched))
-        replaced = join_on(caught, keys, self.key, "left_semi")
+        matched = materialize(join_on(caught, keys.withColumn("_changed", F.lit(True)), self.key, "left"))
+        replaced = matched.where("_changed").drop("_changed")
         balance = upserts.withColumn("_rows", F.lit(1)).unionByName(replaced.withColumn("_rows", F.lit(-1)))
         differing = balance.groupBy(*version.columns).agg(F.sum("_rows").alias("_rows")).where("_rows <> 0")
         if not (altered := self._ranges_of(differing)):
             return [], []
-        caught, passed = sift(self._scan_ranges(version, altered))
-        spared, new = join_on(caught, keys, self.key, "left_anti"), upserts.where(F.expr(self.ranges).isin(altered))
-        return altered, self._store_unmoved(passed, spared.unionByName(new))
+        _, passed = sift(self._scan_ranges(version, altered))
+        spared, is_altered = matched.where("_changed IS NULL").drop("_changed"), F.expr(self.ranges).isin(altered)
+        others = spared.where(is_altered).unionByName(upserts.where(is_altered))
+        return altered, self._store_unmoved(passed, others, self._has_full_files(version, altered))
 
     def _ranges_of(self, rows: DataFrame) -> list[int]:
         return rows.agg(F.collect_set(F.expr(self.ranges))).first()[0]
@@ -274,15 +278,26 @@ class KeyedTable(Table):
     def _store(self, rows: DataFrame) -> list[str]:
         return super()._store(self._gathered(rows))
 
-    def _store_unmoved(self, scanned: DataFrame, others: DataFrame) -> list[str]:
+    def _store_unmoved(self, scanned: DataFrame, others: DataFrame, fills_files: bool) -> list[str]:
         """Store both parts. The tasks that read `scanned` also write it, unless that leaves many small files."""
+        if not fills_files:
+            return self._store(scanned.unionByName(others))
         placed = scanned.withColumn(self.partition_by, F.expr(self.ranges))
-        files = placed.select(self.partition_by).groupBy(self.partition_by, F.spark_partition_id()).count()
+        return super()._store(placed.unionByName(self._gathered(others)))
+
+    def _would_fill_files(self, scanned: DataFrame) -> bool:
+        """Whether enough files would be full if the tasks that read `scanned` wrote it."""
+        placed = scanned.select(F.expr(self.ranges).alias(self.partition_by))
+        files = placed.groupBy(self.partition_by, F.spark_partition_id()).count()
         with using_settings(scanned.sparkSession, small_splits(scanned.sparkSession)):
             full_files = files.agg(F.avg((F.col("count") >= MIN_ROWS_PER_FILE).cast("int"))).first()[0] or 0
-        if full_files < MIN_FULL_FILES:
-            return self._store(scanned.unionByName(others))
-        return super()._store(placed.unionByName(self._gathered(others)))
+        return full_files >= MIN_FULL_FILES
+
+    def _has_full_files(self, version: Version, partitions: Sequence[int]) -> bool:
+        """Whether enough stored files are full. The largest ones must be, so the smallest of those decides."""
+        files = [file for folder in self._folders_of(version, partitions) for file in self._location.files(folder)]
+        largest = sorted(files, key=lambda file: -file.size)[: math.ceil(MIN_FULL_FILES * len(files))]
+        return bool(largest) and self._location.row_count(largest[-1].name) >= MIN_ROWS_PER_FILE
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, or every task would write a file into every partition."""
