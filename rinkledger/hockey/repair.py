shots_repair: stage only the shots that may need a repair

Symptom: The repair wrote a scratch copy of the whole deduplicated archive, scanned it six times, and scanned the stored table again for its log.
Evidence: On 16 million shots the job made 11 full passes and read 179,214,734 rows. The scratch copy took 127 MB and 93 of 386 task CPU seconds, though under 1% of the shots change.
Fix: Only merged copies, outvoted identities and suspect shots are staged. One pass over the clock fills gaps within and across runs of a game. Intact shots go to files of their own, which the log skips by their statistics.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2568 -> 2476 s, shuffle 1.05 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 9.40 -> 4.80 GB, longest task 59 -> 36 s, peak JVM execution memory of a task 471 -> 201 MB; at 6 GB of input CPU 12241 -> 12728 s, shuffle 6.71 -> 6.52 GB, spill 0.26 -> 0.00 GB, read 56.73 -> 28.99 GB, longest task 68 -> 41 s, peak JVM execution memory of a task 1042 -> 570 MB; with hot keys, at 1 GB of input CPU 3172 -> 3340 s, shuffle 3.93 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 10.91 -> 7.60 GB, longest task 51 -> 25 s, peak JVM execution memory of a task 705 -> 373 MB.

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import operator
 import string
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ from rinkledger.storage.workspace import materialize_as_parquet
 
 _GAME = ["season", "game_id"]
 _IDENTITY = ["homeTeamCode", "awayTeamCode", "isPlayOffGame", "homeTeamWon"]
+_VARIANT = [*_GAME, *_IDENTITY]
+_SPELLINGS = {"team": SIDES, "location": ZONES, "event": EVENTS}
 # A game is worked on in runs of at most 2 ** 16 consecutive ids, however many shots it has.
 _RUN_BITS = 16
 
@@ -27,29 +31,29 @@ def repair_shots(shots: DataFrame) -> DataFrame:
     commonest teams, playoff flag and winner. A missing or negative time becomes that of the last timed shot before it,
     and a missing or impossible period follows from the time. Repairing the result changes nothing more.
 
-    Only the shots that may need something from their game are shuffled; the others are repaired where they are read.
+    The shots that may need a repair are set aside, and the others are passed on as they are read, by tasks of their
+    own. Only the shots that may need something from their game are shuffled.
     """
-    once = materialize_as_parquet(each_once(shots.select(*SHOTS), "shotID"))
-    votes = F.count("*").alias("votes"), F.min("shotID").alias("lowest")
-    variants = materialize_as_parquet(once.groupBy(*_GAME, *_IDENTITY).agg(*votes))
-    identities = materialize_as_parquet(_identities(variants))
-    strays = join_on(variants, identities, _GAME).where(" OR ".join(f"NOT {name} <=> new_{name}" for name in _IDENTITY))
-
+    once = each_once(shots.select(*SHOTS), "shotID", reread=True)
+    strays = materialize_as_parquet(_strays(once))
+    sift = key_sieve(strays, _VARIANT)
     in_games = once.dropna(subset=["shotID", *_GAME])
-    own_time = in_games.where("time >= 0").withColumn("new_time", F.col("time"))
-    doubtful, sound = key_sieve(strays, [*_GAME, *_IDENTITY])(own_time)
-    settled = join_on(doubtful.unionByName(_untimed_shots(in_games)), identities, _GAME)
-    timed = sound.withColumns({f"new_{name}": F.col(name) for name in _IDENTITY}).unionByName(settled)
+    suspects, intact = sift(in_games, also=_has_bad_value())
+    suspects = materialize_as_parquet(suspects)
+
+    doubtful, sound = sift(suspects.where("time >= 0").withColumn("new_time", F.col("time")))
+    settled = join_on(doubtful.unionByName(_untimed_shots(suspects, in_games)), strays, _VARIANT, "left")
+    timed = settled.unionByName(sound, allowMissingColumns=True)
     by_clock = F.when(F.col("new_time") == 0, 1).otherwise(F.ceil(F.col("new_time") / PERIOD_SECONDS)).cast("int")
     repairs = {
-        **{name: F.col(f"new_{name}") for name in (*_IDENTITY, "time")},
+        **{name: F.when(F.col("outvoted"), F.col(f"new_{name}")).otherwise(F.col(name)) for name in _IDENTITY},
+        "time": F.col("new_time"),
         "period": F.when(F.col("period") >= 1, F.col("period")).otherwise(by_clock),
-        "team": _spelt("team", SIDES),
-        "location": _spelt("location", ZONES),
-        "event": _spelt("event", EVENTS),
+        **{name: _spelt(name, values) for name, values in _SPELLINGS.items()},
     }
     changes = F.concat(*(_change(name, new) for name, new in repairs.items()))
-    repaired = timed.select(*(repairs.get(name, F.col(name)).alias(name) for name in SHOTS), changes.alias("changes"))
+    mended = timed.select(*(repairs.get(name, F.col(name)).alias(name) for name in SHOTS), changes.alias("changes"))
+    repaired = intact.withColumn("changes", F.array()).unionByName(mended)
     return repaired.select(*SHOTS, (F.size("changes") > 0).alias("repaired"), "changes")
 
 
@@ -57,16 +61,36 @@ def _valid_time() -> Column:
     return F.when(F.col("time") >= 0, F.col("time"))
 
 
-def _untimed_shots(shots: DataFrame) -> DataFrame:
-    """The shots without a valid time, with a `new_time`. Of their games' other shots only the clock is shuffled."""
-    untimed = _valid_time().isNull()
-    nearby, _ = key_sieve(shots.where(untimed), _GAME)(shots)
-    run, whole = F.shiftright("shotID", _RUN_BITS).alias("run"), F.when(untimed, F.struct(*SHOTS)).alias("untimed")
-    clocks = nearby.select(*_GAME, run, "shotID", "time", whole)
-    so_far = Window.partitionBy(*_GAME, "run").orderBy("shotID").rowsBetween(Window.unboundedPreceding, 0)
-    time = F.coalesce(F.last(_valid_time(), ignorenulls=True).over(so_far), "time_before")
-    timed = clocks.join(_times_brought_forward(clocks), [*_GAME, "run"]).withColumn("new_time", time)
-    return timed.where("untimed IS NOT NULL").select("untimed.*", "new_time")
+def _has_bad_value() -> Column:
+    """Whether a shot needs a repair whichever identity its game has."""
+    bad_clock = _valid_time().isNull() | F.isnull("period") | (F.col("period") < 1)
+    misspelt = (F.isnotnull(name) & ~F.col(name).isin(*values) for name, values in _SPELLINGS.items())
+    return reduce(operator.or_, misspelt, bad_clock)
+
+
+def _strays(shots: DataFrame) -> DataFrame:
+    """The identities that are `outvoted` in their game, each with the new values that its shots take."""
+    votes = F.count("*").alias("votes"), F.min("shotID").alias("lowest")
+    variants = materialize_as_parquet(shots.groupBy(*_VARIANT).agg(*votes))
+    outvoted = F.expr(" OR ".join(f"NOT {name} <=> new_{name}" for name in _IDENTITY))
+    judged = join_on(variants.select(*_VARIANT), _identities(variants), _GAME).withColumn("outvoted", outvoted)
+    return judged.where("outvoted")
+
+
+def _untimed_shots(suspects: DataFrame, shots: DataFrame) -> DataFrame:
+    """The `suspects` without a valid time, with a `new_time`. Of their games' other `shots` only the clock is read."""
+    untimed = suspects.where(_valid_time().isNull())
+    nearby, _ = key_sieve(untimed, _GAME)(shots.where("time >= 0"))
+    place = *_GAME, F.shiftright("shotID", _RUN_BITS).alias("run"), "shotID"
+    gaps = untimed.select(*place, F.struct(*SHOTS).alias("untimed"))
+    clocks = nearby.select(*place, "time").unionByName(gaps, allowMissingColumns=True)
+    in_run = Window.partitionBy(*_GAME, "run").orderBy("shotID")
+    time = F.last("time", ignorenulls=True).over(in_run.rowsBetween(Window.unboundedPreceding, 0))
+    filled = clocks.withColumns({"time": time, "ends_run": F.lead("shotID").over(in_run).isNull()})
+    # A run's last shot now holds all that later runs need to know of it.
+    kept = materialize_as_parquet(filled.where("untimed IS NOT NULL OR ends_run"))
+    timed = kept.where("untimed IS NOT NULL").join(_times_brought_forward(kept), [*_GAME, "run"])
+    return timed.select("untimed.*", F.coalesce("time", "time_before").alias("new_time"))
 
 
 def _times_brought_forward(shots: DataFrame) -> DataFrame:

@@ -13,12 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkledger.operators.joins import broadcast_if_small, key_filter, key_sieve
+from rinkledger.storage.workspace import materialize_as_parquet
 
 
-def merge_copies(rows: DataFrame, id_column: str) -> DataFrame:
-    """Each row once, with the number of `copies` that it came in."""
+def merge_copies(rows: DataFrame, id_column: str, reread: bool = False) -> DataFrame:
+    """Each row once, with the number of `copies` that it came in.
+
+    For a result that will be `reread`, the shuffled rows are stored, so that each reading scans `rows` only once.
+    """
     unmoved, merged = split_copies(rows, id_column)
-    return unmoved.unionByName(merged)
+    return unmoved.unionByName(materialize_as_parquet(merged) if reread else merged)
 
 
 def split_copies(rows: DataFrame, id_column: str) -> tuple[DataFrame, DataFrame]:
@@ -27,9 +31,9 @@ def split_copies(rows: DataFrame, id_column: str) -> tuple[DataFrame, DataFrame]
     return single.withColumn("copies", F.lit(1).cast("bigint")), _count_copies(suspects)
 
 
-def each_once(rows: DataFrame, id_column: str) -> DataFrame:
+def each_once(rows: DataFrame, id_column: str, reread: bool = False) -> DataFrame:
     """Each row once."""
-    return merge_copies(rows, id_column).drop("copies")
+    return merge_copies(rows, id_column, reread).drop("copies")
 
 
 def new_id_filter(offered: DataFrame, known: DataFrame, id_column: str) -> Callable[[DataFrame], DataFrame]:

@@ -46,19 +46,28 @@ def key_filter(wanted: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], D
     return matching
 
 
-def key_sieve(wanted: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], tuple[DataFrame, DataFrame]]:
+def key_sieve(wanted: DataFrame, key: Sequence[str]) -> Callable[..., tuple[DataFrame, DataFrame]]:
     """A function that splits rows, without a shuffle, into those whose `key` may occur in `wanted` and the rest.
 
     Only the first part then needs an exact join. The key must have the same types on both sides; nulls match. The
     sieve is a Bloom filter of at most `SIEVE_WORDS` rows of 16 bytes, so it can always be broadcast. It catches about
-    one other row in twenty at ten million keys, and most of them at a hundred million.
+    one other row in twenty at ten million keys, and most of them at a hundred million. Given a condition `also`, the
+    function puts the rows that meet it in the first part too, whatever their key.
     """
     digest = f"xxhash64({', '.join(f'`{name}`' for name in key)})"
     word = F.expr(f"pmod({digest}, {SIEVE_WORDS})")
     marks = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (32, 40, 48)))
     sieve = F.broadcast(materialize(wanted.groupBy(word.alias("_word")).agg(F.bit_or(marks).alias("_marks"))))
     caught = (word == F.col("_word")) & (F.col("_marks").bitwiseAND(marks) == marks)
-    return lambda rows: (rows.join(sieve, caught, "left_semi"), rows.join(sieve, caught, "left_anti"))
+
+    def sift(rows: DataFrame, also: Column | None = None) -> tuple[DataFrame, DataFrame]:
+        passed = rows.join(sieve, caught, "left_anti")
+        if also is None:
+            return rows.join(sieve, caught, "left_semi"), passed
+        either = rows.join(sieve, caught, "left").where(F.isnotnull("_word") | also).drop(*sieve.columns)
+        return either, passed.where(~also.eqNullSafe(True))
+
+    return sift
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

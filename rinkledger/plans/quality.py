@@ -45,7 +45,8 @@ def shots_repair(spark: SparkSession, data_dir: str, output_dir: str | None = No
     folder = output_folder(spark, output_dir)
     shots = Table(spark, f"{folder}/repaired_shots", partition_by="season")
     shots.write(repair.repair_shots(read_table(spark, data_dir, "shots")))
-    Table(spark, f"{folder}/repair_log").write(shots.read().select("shotID", F.inline("changes")))
+    # Intact shots lie in files of their own, which this filter skips by their statistics.
+    Table(spark, f"{folder}/repair_log").write(shots.read().where("repaired").select("shotID", F.inline("changes")))
     return shots.read().drop("changes")
 
 

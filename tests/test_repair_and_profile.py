@@ -1,12 +1,12 @@
 import pytest
 
-from rinkledger.operators import profiles
+from rinkledger.operators import joins, profiles
 from rinkledger.plans.games import game_results
 from rinkledger.plans.quality import shots_profile, shots_repair
 from rinkledger.sources.schemas import SchemaError
 from rinkledger.storage import workspace
 from rinkledger.storage.tables import open_table
-from tests.support import frame, rows_of, shot, task_metrics, write_tables
+from tests.support import assert_matches_sql, frame, rows_of, shot, task_metrics, write_tables
 
 
 def test_a_game_is_repaired_from_its_own_shots_and_every_change_is_logged(spark, tmp_path):
@@ -37,6 +37,43 @@ def test_repairing_again_changes_no_shot(spark, rough_dir, tmp_path):
     assert twice.where("repaired").count() == 0 < once.where("repaired").count()
 
 
+def test_a_repair_writes_the_archive_once_and_reads_it_in_few_passes(spark, as_if_large, tmp_path):
+    shots = [shot(shotID=number, game_id=number // 100) for number in range(10_000)]
+    shots[5]["time"], shots[900]["homeTeamCode"], shots[2000]["event"] = None, "ZZZ", "goal"
+    data_dir = write_tables(tmp_path / "in", shots=shots + shots[::300])
+    with task_metrics(spark, tmp_path) as tasks:
+        repaired = shots_repair(spark, data_dir, f"{tmp_path}/out")
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) < 6.5 * len(shots)
+    assert sum(task["Output Metrics"]["Records Written"] for task in tasks) < 1.5 * len(shots)
+    assert_matches_sql(repaired, "shots_repair", data_dir)
+    assert rows_of(open_table(spark, f"{tmp_path}/out/repair_log").read(), "shotID") == [(5,), (900,), (2000,)]
+
+
+def test_a_repair_is_right_when_its_sieves_catch_everything(spark, as_if_large, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", 1)
+    # The ids lie so far apart that gaps in the clock open, close and span whole runs of a game.
+    shots = [
+        shot(shotID=n * 20_000, game_id=n // 12, time=n if n % 11 > 6 else None, isPlayOffGame=int(n % 5 == 0))
+        for n in range(2400)
+    ]
+    data_dir = write_tables(tmp_path, shots=shots + shots[::7])
+    assert_matches_sql(shots_repair(spark, data_dir), "shots_repair", data_dir)
+
+
+def test_a_repair_leaves_out_null_keys_and_keeps_rows_that_share_only_their_id(spark, tmp_path):
+    shots = [
+        shot(shotID=None, homeTeamWon=0), shot(shotID=1, season=None), shot(shotID=2, game_id=None, time=None),
+        shot(shotID=3, time=30), shot(shotID=4, time=None, homeTeamWon=0),
+        shot(shotID=5, game_id=2, event=None), shot(shotID=5, game_id=2, period=None),
+        shot(shotID=6, game_id=3, homeTeamCode=None, homeTeamWon=None),
+    ]
+    repaired = shots_repair(spark, write_tables(tmp_path, shots=shots))
+    assert rows_of(repaired, "shotID", "event", "homeTeamCode", "time", "homeTeamWon", "repaired") == [
+        (3, "SHOT", "AAA", 30, 0, True), (4, "SHOT", "AAA", 30, 0, True),
+        (5, None, "AAA", 100, 1, False), (5, "SHOT", "AAA", 100, 1, True), (6, "SHOT", None, 100, None, False),
+    ]
+
+
 def test_a_profile_compares_numbers_as_numbers_and_counts_repeats(spark, tmp_path):
     values = [(9, ""), (10, "b"), (10, None), (-100, "a"), (-100, None)]
     shots = [shot(time=time, shotType=kind, location=None) for time, kind in values]
