@@ -62,9 +62,9 @@ class ShotArchive:
         unmoved, merged = (part.select(*SHOTS, uncorrected) for part in split_copies(shots.select(*SHOTS), "shotID"))
         self.table.load(unmoved, merged, fingerprint)
 
-    def apply(self, latest: DataFrame, batch: int | None = None) -> None:
+    def apply(self, latest: DataFrame, batch: int | None = None, materialized: bool = False) -> None:
         """Insert, replace or delete shots, given the one correction that counts for each of them."""
-        self.table.merge(latest, delete_when=F.col("op") == DELETE, batch=batch)
+        self.table.merge(latest, delete_when=F.col("op") == DELETE, batch=batch, materialized=materialized)
 
     def shots(self) -> DataFrame:
         """The shots that remain, each with the `correction_id` that it came from, if any."""

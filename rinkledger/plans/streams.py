@@ -6,6 +6,8 @@ Run again with the same `output_dir`, it takes in only newer files. With `poll_s
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkledger.functions.shots import GAME
@@ -62,7 +64,7 @@ def stream_corrections_upsert(
     archive = ShotArchive(spark, folder)
     archive.load(read_table(spark, data_dir, "shots"), table_fingerprint(spark, data_dir, "shots"))
     run = StreamRun(f"{folder}/load-{archive.table.version().epoch}", poll_seconds)
-    run.for_each_update(latest_so_far(corrections), archive.apply)
+    run.for_each_update(latest_so_far(corrections), partial(archive.apply, materialized=True))
     return archive.game_summary()
 
 

@@ -212,11 +212,18 @@ class KeyedTable(Table):
             combined = combine(self._scan_ranges(version, touched), rows).select(*version.columns)
             self._swap(version, touched, self._store(combined), batch)
 
-    def merge(self, changes: DataFrame, delete_when: Column | None = None, batch: int | None = None) -> None:
+    def merge(
+        self,
+        changes: DataFrame,
+        delete_when: Column | None = None,
+        batch: int | None = None,
+        materialized: bool = False,
+    ) -> None:
         """Let each row of `changes`, at most one per key, replace or delete all stored rows of its key.
 
         A partition in which that would alter nothing is not written again. In the others, only the rows that a sieve
         of the keys catches are joined with the changes. Many changes are merged in portions and published together.
+        The changes are read several times, so they are copied first unless they come `materialized`.
         """
         version = self._existing_version()
         if not _is_new(batch, version):
@@ -225,9 +232,9 @@ class KeyedTable(Table):
         if not version.folders:
             self._swap(version, [], self._store(changes.where(~deleted).select(*version.columns)), batch)
             return
-        changes = materialize(changes.select(*version.columns, deleted.alias("_deleted")))
+        changes = changes.select(*version.columns, deleted.alias("_deleted"))
         altered, folders = [], []
-        for touched, portion in self._portions(changes):
+        for touched, portion in self._portions(changes if materialized else materialize(changes)):
             partitions, written = self._rewrite(version, touched, portion)
             altered += partitions
             folders += written

@@ -14,6 +14,7 @@ from rinkledger.plans.quality import shots_deduplicate, shots_validation
 from rinkledger.sources.parquet import read_table
 from rinkledger.sources.schemas import SHOTS
 from rinkledger.storage.tables import StaleTable, open_table
+from rinkledger.storage.workspace import materialize
 from tests.rough_data import rough_tables
 from tests.support import (
     Stopped,
@@ -269,6 +270,27 @@ def test_more_corrections_than_one_sieve_holds_do_not_shuffle_the_archive(spark,
     assert_matches_sql(result, "stream_corrections_upsert", data_dir)
 
 
+def test_a_batch_of_corrections_is_stored_once_and_merged_in_two_passes(spark, tmp_path):
+    shots = [shot(shotID=number, game_id=number // 400) for number in range(4000)]
+    corrections = [correction("UPSERT", shots[7], event="GOAL"), correction("DELETE", shots[300])]
+    data_dir = write_tables(tmp_path / "in", shots=shots, shot_corrections=corrections * 2)
+    with mock.patch("rinkledger.storage.tables.materialize", wraps=materialize) as copy:
+        with task_metrics(spark, tmp_path) as tasks:
+            result = JOBS["stream_corrections_upsert"](spark, data_dir, f"{tmp_path}/out")
+    # Loading the archive takes the other four passes.
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) < 6.5 * len(shots)
+    assert not any("_deleted" in call.args[0].columns for call in copy.call_args_list)
+    assert_matches_sql(result, "stream_corrections_upsert", data_dir)
+
+
+def test_streamed_corrections_match_null_ids_and_may_come_twice_or_not_at_all(spark, tmp_path):
+    nameless, kept = shot(shotID=None), shot(event=None, time=None)
+    data_dir = write_tables(tmp_path / "in", shots=[nameless, kept, kept])
+    deliver(data_dir, "shot_corrections", [correction("UPSERT", nameless, event="GOAL", time=7)] * 2)
+    result = JOBS["stream_corrections_upsert"](spark, data_dir, f"{tmp_path}/out", files_per_batch=1)
+    assert rows_of(result) == [(2022, 1, 2, 1, 1, 7)]
+
+
 @pytest.mark.parametrize("size", [8_000, 32_000])
 def test_a_larger_load_is_counted_by_more_tasks_not_larger_ones(spark, as_if_large, tmp_path, monkeypatch, size):
     monkeypatch.setattr(quality, "SHOTS_PER_TASK", 1000, raising=False)
